@@ -1,0 +1,34 @@
+"""A Parquet table that a stream appends to exactly once, however often a micro-batch is retried."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from creditloom.schemas import LONG, layout, types_of
+from creditloom.sources import files
+from creditloom.sources.workspace import small_frame
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """Rows under ``<path>/<partition columns>/batch=<id>/``. A retried batch overwrites its own folders."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str] = ("snapshot_date",)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch."""
+        writer = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", [*self.partition_by, "batch"])
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before a given one."""
+        if not files.exists(self.spark, self.path):
+            return small_frame(self.spark, [], self.schema)
+        rows = self.spark.read.schema(layout(**types_of(self.schema), batch=LONG)).parquet(self.path)
+        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(self.schema.names)

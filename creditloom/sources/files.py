@@ -1,0 +1,34 @@
+"""The few file-system calls that stores need besides Spark's readers and writers. None deletes."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose presence records that something has happened."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, True).close()

@@ -1,0 +1,53 @@
+"""A record of the finished steps of a run, from which an interrupted run carries on."""
+
+import hashlib
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from creditloom.sources import files
+
+log = logging.getLogger(__name__)
+
+_FINISHED = "finished"
+
+
+@dataclass(frozen=True)
+class Journal:
+    """One run's folder of markers. A step gets its marker only after its last write is committed."""
+
+    spark: SparkSession
+    folder: str
+    done: frozenset[str]
+
+    @classmethod
+    def open(cls, spark: SparkSession, runs_folder: str, arguments: str, resume: bool = True) -> "Journal":
+        """Continue the latest run if it is unfinished and had the same arguments; else begin a new one.
+
+        Earlier unfinished runs don't count, since a later run may have overwritten their work.
+        """
+        fingerprint = hashlib.sha256(arguments.encode()).hexdigest()[:16]
+        runs = files.names_in(spark, runs_folder)
+        if resume and runs and runs[-1].endswith(fingerprint):
+            folder = f"{runs_folder}/{runs[-1]}"
+            done = frozenset(files.names_in(spark, folder))
+            if _FINISHED not in done:
+                return cls(spark, folder, done)
+        number = int(runs[-1].partition("-")[0]) + 1 if runs else 1
+        folder = f"{runs_folder}/{number:08d}-{fingerprint}"
+        files.make_folder(spark, folder)
+        return cls(spark, folder, frozenset())
+
+    def step(self, name: str, action: Callable[[], object]) -> None:
+        """Do a step, unless this run has finished it before. Steps must be safe to repeat."""
+        if name in self.done:
+            log.info("%s was finished before the interruption", name)
+            return
+        action()
+        files.leave_marker(self.spark, f"{self.folder}/{name}")
+
+    def close(self) -> None:
+        """End the run, so that the same arguments start a new one."""
+        files.leave_marker(self.spark, f"{self.folder}/{_FINISHED}")

@@ -1,0 +1,52 @@
+"""Intermediate results and default outputs, kept in the folder that the cluster shares.
+
+That folder is the session's ``spark.checkpoint.dir``, so whatever is kept there survives the loss
+of any executor.
+"""
+
+import logging
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a single-machine session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="creditloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """Where a job writes: the caller's choice, or else a new folder under the shared one."""
+    folder = chosen or f"{shared_folder(spark)}/creditloom/{job}-{uuid.uuid4().hex}"
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, for a result that is read again or iterated on."""
+    if rows.sparkSession.sparkContext.getCheckpointDir() is None:
+        shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A table of parameters or of per-column figures, passed through Arrow so that it needs no Python task."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
