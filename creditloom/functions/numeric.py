@@ -1,11 +1,19 @@
 """Arithmetic with defined answers for missing values, infinities and zero denominators."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INFINITY = float("inf")
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """An array literal of exactly these 64-bit numbers."""
+    items = ", ".join(f"'{float(value)!r}'" for value in values)
+    return F.expr(f"CAST(array({items}) AS array<double>)")
+
+
 def nan_to_null(value: Column) -> Column:
     """NaN as null, so that it compares as unknown rather than as the greatest number."""
     return F.when(~F.isnan(value), value)

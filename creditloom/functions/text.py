@@ -36,10 +36,11 @@ def extract_number(text: Column | str) -> Column:
     return number_text(text).try_cast("float")
 
 
-def needed_repair(text: Column, extracted: Column) -> Column:
-    """True if the text, read plainly as a number, is unreadable or differs from what was extracted."""
+def needed_repair(text: Column, match: Column) -> Column:
+    """True if the text, read plainly as a number, is unreadable or differs from its :func:`number_text`."""
     plain = parse_decimal(F.btrim(text, F.lit(" \t\n\r\f\v")), "float")
-    return (text != "") & ~F.coalesce(plain == extracted, F.lit(False))
+    same = text.eqNullSafe(match) | (text == "") | (plain == match.try_cast("float"))
+    return ~F.coalesce(same, F.lit(False))
 
 
 def duration_in_months(text: Column | str) -> Column:

@@ -35,12 +35,23 @@ def clean_numbers(rows: DataFrame, flag_repairs: bool = False) -> DataFrame:
     With ``flag_repairs``, each gets a companion column that :func:`audit_counters` adds up.
     """
     present = {name.lower() for name in rows.columns}
-    cleaned = {name: text.extract_number(name) for name in NUMBERS_IN_TEXT if name in present}
-    if flag_repairs:
-        cleaned |= {_repair_flag(name): text.needed_repair(F.col(name), number) for name, number in cleaned.items()}
+    names = [name for name in NUMBERS_IN_TEXT if name in present]
     if "credit_history_age" in present:
-        cleaned["credit_history_age"] = text.duration_in_months("credit_history_age")
-    return rows.withColumns(cleaned)
+        rows = rows.withColumn("credit_history_age", text.duration_in_months("credit_history_age"))
+    if not flag_repairs:
+        return rows.withColumns({name: text.extract_number(name) for name in names})
+    # Going through arrays keeps the generated code small enough for the JVM to compile.
+    matched = rows.withColumn("_texts", F.expr(f"CAST(array({', '.join(names)}) AS array<string>)")).withColumn(
+        "_matches", F.transform("_texts", text.number_text)
+    )
+    return (
+        matched.withColumn("_repaired", F.zip_with("_texts", "_matches", text.needed_repair))
+        .withColumns(
+            {name: F.expr(f"float(_matches[{index}])") for index, name in enumerate(names)}
+            | {_repair_flag(name): F.expr(f"_repaired[{index}]") for index, name in enumerate(names)}
+        )
+        .drop("_texts", "_matches", "_repaired")
+    )
 
 
 def join_customer_sources(

@@ -69,11 +69,17 @@ def recode_categories(rows: DataFrame, employed: str = policy.EMPLOYED_OCCUPATIO
     )
 
 
-def to_gold_features(silver: DataFrame, bounds: Sequence[Bound] = policy.OUTLIER_BOUNDS) -> DataFrame:
+def drop_collinear(rows: DataFrame, columns: Sequence[str] = policy.COLLINEAR_COLUMNS) -> DataFrame:
+    """The rows without the columns that their logarithms and ratios have made redundant."""
+    return rows.drop(*columns)
+
+
+def to_gold_features(
+    silver: DataFrame, bounds: Sequence[Bound] = policy.OUTLIER_BOUNDS, employed: str = policy.EMPLOYED_OCCUPATION
+) -> DataFrame:
     """The feature store's rows. No month depends on another. ``silver`` is read twice."""
     kept = filter_outliers(enforce_schema(silver, SILVER_FEATURES, skip_missing=True), bounds)
-    engineered = add_ratios(add_monthly_shifted_log(add_logs(kept)))
-    return recode_categories(engineered.drop(*policy.COLLINEAR_COLUMNS))
+    return recode_categories(drop_collinear(add_ratios(add_monthly_shifted_log(add_logs(kept)))), employed)
 
 
 def to_analysis_features(silver: DataFrame, bounds: Sequence[Bound] = policy.OUTLIER_BOUNDS) -> DataFrame:

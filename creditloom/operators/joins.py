@@ -9,15 +9,18 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.operators.schema import quoted
 from creditloom.schemas import INT, layout, types_of
-from creditloom.sources.workspace import small_frame
+from creditloom.sources.workspace import estimated_bytes, small_frame
 
-ROWS_PER_PIECE = 200_000
-MAX_PIECES = 4_096
+ROWS_PER_PIECE = 100_000
+
+# Keys are not counted if Spark estimates all of them at fewer bytes than this; one task would manage them.
+MIN_KEY_BYTES = 4 * 2**20
 
 # The heaviest keys that are split. Any further key causes less than a thousandth of the work.
 MAX_HOT_KEYS = 1_000
@@ -30,7 +33,6 @@ def spread_join(
     lookups: Sequence[DataFrame] = (),
     on: Sequence[str],
     how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Join ``rows`` with ``lookups``, which have at most one row per key, and then with ``partners``.
 
@@ -42,9 +44,10 @@ def spread_join(
     if how not in (("inner", "left") if partners else ("inner", "left", "left_anti")):
         raise ValueError(f"Unsupported join type: {how}")
     keys = list(on)
-    partners = [partner.dropna(subset=keys) for partner in partners]
-    counted = [rows.dropna(subset=keys) if how == "inner" else rows, *partners]
-    hot_keys = _find_hot_keys(counted, keys, rows_per_piece)
+    # Missing keys never match, so they only matter on the side that an outer join keeps.
+    has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+    counted = [rows.where(has_key) if how == "inner" else rows, *(partner.where(has_key) for partner in partners)]
+    hot_keys = _find_hot_keys(counted, keys)
     if not hot_keys:
         return reduce(lambda left, right: left.join(right, keys, how), [*lookups, *partners], rows)
 
@@ -56,7 +59,7 @@ def spread_join(
     joined = _in_pieces(counted[0], 0, splits, schema, keys)
     for lookup in lookups:
         joined = joined.join(_in_pieces(lookup, -1, splits, schema, keys), salted_keys, how)
-    for table, partner in enumerate(partners, start=1):
+    for table, partner in enumerate(counted[1:], start=1):
         pieces = _in_pieces(partner, table, splits, schema, keys).withColumn("_found", F.lit(True))
         # A key that is split by this partner has matches, so a copy that met an empty piece is not a result.
         genuine = F.col("_found").isNotNull() | (F.col("_split_table") != table)
@@ -64,22 +67,26 @@ def spread_join(
     return joined.drop("_split_table", "_piece")
 
 
-def _find_hot_keys(tables: Sequence[DataFrame], keys: list[str], rows_per_piece: int) -> list[tuple]:
+def _find_hot_keys(tables: Sequence[DataFrame], keys: list[str]) -> list[tuple]:
     """Per hot key: its values, the position of the table to split and the number of pieces."""
     tagged = reduce(
-        DataFrame.union, (table.select(*keys, F.lit(index).alias("_table")) for index, table in enumerate(tables))
+        DataFrame.union, (table.selectExpr(*map(quoted, keys), f"{index} AS _table") for index, table in enumerate(tables))
     )
+    if estimated_bytes(tagged) < MIN_KEY_BYTES:
+        return []
     counts = [f"_rows_{index}" for index in range(len(tables))]
     sizes = tagged.groupBy(keys).agg(
         *(F.expr(f"count_if(_table = {index}) AS {name}") for index, name in enumerate(counts))
     )
     work = F.expr(" * ".join(f"greatest(double({name}), 1)" for name in counts))
-    heaviest = sizes.withColumn("_work", work).where(F.col("_work") > rows_per_piece).orderBy(F.desc("_work"))
+    heaviest = sizes.withColumn("_work", work).where(F.col("_work") > ROWS_PER_PIECE).orderBy(F.desc("_work"))
+    # More pieces than this would only add copies without reaching more tasks.
+    most_pieces = 4 * int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return [
         (
             *(row[key] for key in keys),
             max(range(len(tables)), key=lambda index: row[counts[index]]),
-            min(math.ceil(row["_work"] / rows_per_piece), MAX_PIECES),
+            min(math.ceil(row["_work"] / ROWS_PER_PIECE), most_pieces),
         )
         for row in heaviest.take(MAX_HOT_KEYS)
     ]
@@ -100,15 +107,21 @@ def _in_pieces(rows: DataFrame, table: int, splits: DataFrame, schema: StructTyp
     )
 
 
-def as_of_join(
-    events: DataFrame, snapshots: DataFrame, key: str, event_date: str, snapshot_date: str, **spreading
-) -> DataFrame:
+def snapshot_calendar(snapshots: DataFrame, key: str, snapshot_date: str) -> DataFrame:
+    """Per key, its distinct snapshot ``dates``, of which the calendar allows only so many."""
+    return snapshots.groupBy(key).agg(F.collect_set(snapshot_date).alias("dates"))
+
+
+def latest_date_until(event_date: str) -> Column:
+    """The latest of a calendar's ``dates`` that is not after the event, or null."""
+    return F.array_max(F.filter("dates", lambda day: day <= F.col(event_date)))
+
+
+def as_of_join(events: DataFrame, snapshots: DataFrame, key: str, event_date: str, snapshot_date: str) -> DataFrame:
     """Pair each event with all of its key's snapshot rows of the latest date not after the event.
 
-    A key's distinct snapshot dates, of which the calendar allows only so many, are looked up first.
-    That turns the range condition into an equality, so an event never meets a row it doesn't keep.
+    Looking that date up first turns the range condition into an equality, so an event never meets
+    a row that it doesn't keep.
     """
-    calendar = snapshots.groupBy(key).agg(F.collect_set(snapshot_date).alias("_dates"))
-    latest = F.array_max(F.filter("_dates", lambda day: day <= F.col(event_date)))
-    joined = spread_join(events, [snapshots], lookups=[calendar], on=[key], **spreading)
-    return joined.where(F.col(snapshot_date) == latest).drop("_dates")
+    joined = spread_join(events, [snapshots], lookups=[snapshot_calendar(snapshots, key, snapshot_date)], on=[key])
+    return joined.where(F.col(snapshot_date) == latest_date_until(event_date)).drop("dates")

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import double_array, is_finite
 from creditloom.operators.profiling import finite_values
 from creditloom.operators.schema import quoted
 from creditloom.sources.workspace import small_frame
@@ -29,12 +30,13 @@ class Term:
     stddev: float | None
     coefficient: float | None = None
 
-    def standardized(self) -> str:
-        """SQL for the standardized value, which is 0 if the value is missing or the feature constant."""
-        if not self.stddev:
-            return "0D"
-        value = f"double({quoted(self.feature)})"
-        return f"if(abs({value}) < double('inf'), ({value} - ({self.mean!r}D)) / {self.stddev!r}D, 0D)"
+
+def _standardized(terms: Sequence[Term]) -> Column:
+    """The array of standardized features, with 0 where a value is missing or the feature is constant."""
+    values = F.expr(f"array({', '.join(f'double({quoted(term.feature)})' for term in terms)})")
+    means = double_array(term.mean or 0.0 for term in terms)
+    scales = double_array(1 / term.stddev if term.stddev else 0.0 for term in terms)
+    return F.transform(values, lambda value, i: F.when(is_finite(value), (value - means[i]) * scales[i]).otherwise(0.0))
 
 
 @dataclass(frozen=True)
@@ -58,9 +60,9 @@ class LogisticModel:
 
         intercept, coefficients = math.log(rate / (1 - rate)), {}
         if varying := [term for term in terms if term.stddev]:
-            vector = array_to_vector(F.expr(f"array({', '.join(term.standardized() for term in varying)})"))
+            vector = array_to_vector(_standardized(varying))
             estimator = LogisticRegression(
-                family="binomial", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
+                family="binomial", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500
             )
             fitted = estimator.fit(rows.select("label", vector.alias("features")))
             intercept = fitted.intercept
@@ -72,9 +74,9 @@ class LogisticModel:
         """The estimated probability of label 1, which is never null."""
         if self.intercept is None:
             return F.lit(self.bad_rate)
-        log_odds = F.expr(
-            " + ".join([f"({self.intercept!r}D)", *(f"({t.coefficient!r}D) * {t.standardized()}" for t in self.terms)])
-        )
+        coefficients = double_array(term.coefficient for term in self.terms)
+        effects = F.zip_with(_standardized(self.terms), coefficients, lambda value, coefficient: value * coefficient)
+        log_odds = F.aggregate(effects, F.lit(self.intercept), lambda total, effect: total + effect)
         return 1 / (1 + F.exp(-log_odds))
 
     def to_table(self, spark: SparkSession) -> DataFrame:

@@ -42,9 +42,9 @@ def running_totals(tallies: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def tally(values: DataFrame, *aggregates: Column) -> DataFrame:
+def tally(values: DataFrame) -> DataFrame:
     """One row per column name and value with its number of ``rows``, so that a common value is no hot key."""
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("rows"), *aggregates)
+    return values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
 
 
 def value_at(position: Column) -> Column:

@@ -5,19 +5,12 @@ from datetime import date
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import date_array
-from creditloom.months import Months
 from creditloom.sources.workspace import small_frame
 
 
-def month_spine(spark: SparkSession, months: Months) -> DataFrame:
-    """One row per month, as ``snapshot_date``."""
-    return spark.range(1, numPartitions=1).select(F.explode(date_array(months)).alias("snapshot_date"))
-
-
 def distinct_dates(rows: DataFrame, column: str = "snapshot_date") -> list[date]:
     """The dates that occur in a column without nulls, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
@@ -44,9 +37,9 @@ def bad_rate_figures(flag: Column, rows: str = "row_count") -> list[Column]:
     return [F.count(flag).alias(rows), F.count_if(flag == 1).alias("bad_rows"), F.avg(flag).alias("bad_rate")]
 
 
-def row_counts(rows: DataFrame, months: Months) -> DataFrame:
-    """The number of rows in each of the months."""
-    return fill_gaps(rows.groupBy("snapshot_date").agg(F.count("*").alias("row_count")), snapshot_date=months)
+def row_counts(rows: DataFrame, name: str = "row_count") -> DataFrame:
+    """The number of rows per snapshot date."""
+    return rows.groupBy("snapshot_date").agg(F.count("*").alias(name))
 
 
 def preview(rows: DataFrame, count: int = 20) -> DataFrame:

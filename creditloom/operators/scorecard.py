@@ -12,12 +12,12 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import double_array
 from creditloom.operators import screening
 from creditloom.operators.correlation import CompleteCases
 from creditloom.operators.logistic import LogisticModel
 from creditloom.operators.reports import bad_rate_figures
-from creditloom.operators.schema import long_values, quoted
-from creditloom.sources.workspace import small_frame
+from creditloom.sources.workspace import materialize, small_frame
 
 BASE = "base"
 _TABLE = (
@@ -99,9 +99,9 @@ class Characteristic:
             place = F.array_position(F.lit([part.category for part in regular]), F.col(self.name)).cast("int") - 1
             number = F.when(place >= 0, place)
         else:
-            passed = (f"int({quoted(self.name)} > double('{part.up_to!r}'))" for part in regular[:-1])
-            number = F.expr(" + ".join([f"if({quoted(self.name)} IS NULL, NULL, 0)", *passed]))
-        return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")[F.coalesce(number, F.lit(len(regular)))]
+            value, limits = F.col(self.name), double_array(part.up_to for part in regular[:-1])
+            number = F.when(value.isNotNull(), F.array_size(F.filter(limits, lambda limit: limit < value)))
+        return double_array(values)[F.coalesce(number, F.lit(len(regular)))]
 
 
 def monotone_bins(fine: Sequence[Bin], rising: bool, min_rows: float) -> list[Bin]:
@@ -123,7 +123,7 @@ def monotone_bins(fine: Sequence[Bin], rising: bool, min_rows: float) -> list[Bi
 
 def _numeric_candidates(rows: DataFrame, names: Sequence[str], min_rows: float, fine_bins: int) -> list[Characteristic]:
     candidates = []
-    counts = sorted(screening.quantile_bins(rows, names, fine_bins).collect())
+    counts = sorted(screening.quantile_bins(screening.as_outcomes(rows), names, fine_bins).collect())
     for name, found in groupby(counts, key=lambda row: row.feature):
         bins = {row.bin: Bin(row.good_rows, row.bad_rows, row.upper_value) for row in found}
         rest = bins.pop(fine_bins, Bin(0, 0))
@@ -135,12 +135,7 @@ def _numeric_candidates(rows: DataFrame, names: Sequence[str], min_rows: float,
 
 
 def _category_candidates(rows: DataFrame, names: Sequence[str], min_rows: float, totals: Bin) -> list[Characteristic]:
-    counts = (
-        long_values(rows, names, "string", keep=["label"])
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count_if(F.col("label") == 0).alias("good"), F.count_if(F.col("label") == 1).alias("bad"))
-    )
+    counts = screening.tally_outcomes(screening.as_outcomes(rows), names, "string").where("value IS NOT NULL")
     # Each of these holds a fixed share of the rows, which bounds their number.
     common = sorted(counts.where(F.col("good") + F.col("bad") >= min_rows).collect())
     candidates = []
@@ -184,9 +179,8 @@ class Scorecard:
         if not candidates:
             return flat
 
-        evidence = rows.select(
-            "label", *(item.look_up([part.woe for part in item.bins]).alias(name) for name, item in candidates.items())
-        )
+        weights = (item.look_up([part.woe for part in item.bins]).alias(name) for name, item in candidates.items())
+        evidence = materialize(rows.select("label", *weights))
         model = LogisticModel.fit(evidence, _select(evidence, list(candidates.values()), settings))
         # A safer bin must never cost points, so features that the fit turns around are dropped.
         while len(upright := [term.feature for term in model.terms if term.coefficient < 0]) < len(model.terms):
@@ -202,12 +196,17 @@ class Scorecard:
 
     def apply(self, rows: DataFrame, reasons: int = 3) -> DataFrame:
         """Add the ``score`` and its ``reasons``: the features that lose most points against their best bins."""
-        earned = {item.name: item.look_up([part.points for part in item.bins]).cast("int") for item in self.characteristics}
-        best = {item.name: max(part.points for part in item.bins) for item in self.characteristics}
-        gaps = [F.struct((points - best[name]).alias("gap"), F.lit(name).alias("name")) for name, points in earned.items()]
-        losses = F.filter(F.array(*gaps).cast("array<struct<gap: int, name: string>>"), lambda loss: loss["gap"] < 0)
-        score = sum(earned.values(), F.lit(self.base_points))
-        return rows.withColumns({"score": score, "reasons": F.slice(F.array_sort(losses), 1, reasons)["name"]})
+        names = F.lit([item.name for item in self.characteristics]).cast("array<string>")
+        earned = F.array(*(item.look_up([part.points for part in item.bins]) for item in self.characteristics))
+        best = double_array(max(part.points for part in item.bins) for item in self.characteristics)
+        gaps = F.transform("_points", lambda points, i: F.struct((points - best[i]).alias("gap"), names[i].alias("name")))
+        losses = F.array_sort(F.filter(gaps, lambda loss: loss["gap"] < 0))
+        score = F.aggregate("_points", F.lit(self.base_points), lambda total, points: total + points)
+        return (
+            rows.withColumn("_points", earned.cast("array<int>"))
+            .withColumns({"score": score, "reasons": F.slice(losses, 1, reasons)["name"]})
+            .drop("_points")
+        )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per bin, and one for the base points. A numeric bin holds values ``above`` and ``up_to`` its limits."""

@@ -1,9 +1,12 @@
-"""Which features tell bad loans from good ones, and whether features stay as they were."""
+"""Which features tell bad loans from good ones, and whether features stay as they were.
+
+``outcomes`` are feature rows with the numbers of ``good`` and ``bad`` loans that each stands for.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators import ranks
@@ -15,16 +18,23 @@ from creditloom.sources.workspace import materialize
 SMOOTHING = 0.5
 
 
-def _labelled_tallies(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature and value, null included, the ``rows`` and how many of them are ``bad``."""
-    values = long_values(labelled, features, "double", keep=["label"])
-    return ranks.tally(values, F.count_if(F.col("label") == 1).alias("bad"))
+def as_outcomes(labelled: DataFrame) -> DataFrame:
+    """Rows with a 0/1 ``label`` as outcomes of one loan each."""
+    return labelled.withColumns({"good": 1 - F.col("label"), "bad": F.col("label")})
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("good", "bad")]
+
 
+def tally_outcomes(outcomes: DataFrame, features: Sequence[str], kind: str = "double") -> DataFrame:
+    """The good and bad loans per ``column_name`` and ``value``, null included."""
+    return long_values(outcomes, features, kind, keep=["good", "bad"]).groupBy("column_name", "value").agg(*_totals())
 
-def separation(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+
+def separation(outcomes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact area under the ROC curve and Kolmogorov-Smirnov gap, on its non-null rows."""
-    tallies = _labelled_tallies(labelled, features).where(F.col("value").isNotNull())
-    ranked = ranks.running_totals(tallies.withColumn("good", F.col("rows") - F.col("bad")), ["good", "bad"])
+    ranked = ranks.running_totals(tally_outcomes(outcomes, features).where("value IS NOT NULL"), ["good", "bad"])
     good_share, bad_share = (F.try_divide(f"{kind}_through", f"{kind}_total") for kind in ("good", "bad"))
     outranked = F.col("good_through") - F.col("good") / 2
     scores = ranked.groupBy(F.col("column_name").alias("feature")).agg(
@@ -36,20 +46,20 @@ def separation(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     return fill_gaps(scores, feature=features)
 
 
-def quantile_bins(labelled: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
+def quantile_bins(outcomes: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
     """Good and bad rows per feature and bin of about equal size. Equal values share a bin; nulls form bin ``bins``.
 
     A value's bin follows from the number of rows below it, so the table is read only once.
     """
     present = F.col("value").isNotNull()
-    tallies = _labelled_tallies(labelled, features).withColumn("known", F.when(present, F.col("rows")).otherwise(0))
+    tallies = tally_outcomes(outcomes, features).withColumn("known", F.expr("if(value IS NULL, 0, good + bad)"))
     bin_number = F.when(present, F.expr(f"({bins} * (known_through - known)) DIV known_total")).otherwise(bins)
     return (
         ranks.running_totals(tallies, ["known"])
         .groupBy(F.col("column_name").alias("feature"), bin_number.cast("int").alias("bin"))
         .agg(
             F.max("value").alias("upper_value"),
-            F.sum(F.col("rows") - F.col("bad")).alias("good_rows"),
+            F.sum("good").alias("good_rows"),
             F.sum("bad").alias("bad_rows"),
         )
     )
@@ -96,39 +106,34 @@ def stability(rows: DataFrame, features: Sequence[str], baseline_before: date, b
     )
 
 
-def segment_bad_rates(labelled: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """Rows, distinct customers and bad rate for every combination of the segments, with all subtotals.
-
-    Rows are first reduced per customer, so the cube multiplies customers and not their loans.
-    """
-    per_customer = labelled.groupBy(*segments, "customer_id").agg(
-        F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("bad")
-    )
-    cube = per_customer.cube(*segments).agg(
-        F.sum("rows").alias("row_count"),
+def segment_bad_rates(outcomes: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Loans, distinct customers and bad rate for every combination of the segments, with all subtotals."""
+    cube = outcomes.cube(*segments).agg(
+        F.sum(F.col("good") + F.col("bad")).alias("row_count"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("bad").alias("bad_rows"),
     )
     return cube.withColumn("bad_rate", F.col("bad_rows") / F.col("row_count"))
 
 
-def item_bad_rates(labelled: DataFrame, items: str = "loan_types") -> DataFrame:
-    """Bad rate and lift of the rows whose list holds an item, or a pair of items, for each that occurs.
+def item_bad_rates(outcomes: DataFrame, items: str = "loan_types") -> DataFrame:
+    """Bad rate and lift of the loans whose list holds an item, or a pair of items, for each that occurs.
 
     Rows with the same set of items are counted together first, so pairs are formed once per distinct
     set and only from the items inside it.
     """
-    sets = labelled.groupBy(F.array_sort(items).alias("items")).agg(
-        F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("bad")
-    )
-    sets = materialize(sets)
-    overall_rate = sets.select(F.try_divide(F.sum("bad"), F.sum("rows"))).first()[0]
+    sets = materialize(outcomes.groupBy(F.array_sort(items).alias("items")).agg(*_totals()))
+    loans, bad = F.sum(F.col("good") + F.col("bad")), F.sum("bad")
+    overall_rate = F.lit(sets.select(F.try_divide(bad, loans)).first()[0]).cast("double")
     firsts = sets.select("*", F.posexplode("items").alias("position", "type_a"))
     from_first_on = F.slice("items", F.col("position") + 1, F.array_size("items"))
-    counts = (
-        firsts.select("type_a", F.explode(from_first_on).alias("type_b"), "rows", "bad")
+    return (
+        firsts.select("type_a", F.explode(from_first_on).alias("type_b"), "good", "bad")
         .groupBy("type_a", "type_b")
-        .agg(F.sum("rows").alias("row_count"), F.sum("bad").alias("bad_rows"))
+        .agg(
+            loans.alias("row_count"),
+            bad.alias("bad_rows"),
+            (bad / loans).alias("bad_rate"),
+            F.try_divide(bad / loans, overall_rate).alias("lift"),
+        )
     )
-    rate = F.col("bad_rows") / F.col("row_count")
-    return counts.withColumns({"bad_rate": rate, "lift": F.try_divide(rate, F.lit(overall_rate).cast("double"))})

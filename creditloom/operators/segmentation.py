@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
+from creditloom.functions.numeric import double_array
 from creditloom.functions.text import normalize
 from creditloom.operators.schema import complete_rows, quoted
 from creditloom.sources.workspace import materialize, small_frame
@@ -29,10 +30,11 @@ def customer_profiles(clickstream: DataFrame, measures: Sequence[str]) -> DataFr
 def _distances(centres: Sequence[Centre]) -> Column:
     """The Euclidean distances from ``profile`` to each centre."""
 
-    def distance(centre: Centre) -> str:
-        return f"sqrt({' + '.join(f'pow(profile[{axis}] - ({value!r}D), 2)' for axis, value in enumerate(centre))})"
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, central: (own - central) * (own - central))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    return F.expr(f"array({', '.join(map(distance, centres))})")
+    return F.transform(F.array(*map(double_array, centres)), distance)
 
 
 def _nearest(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_number
 from creditloom.functions.text import normalize
-from creditloom.operators.joins import as_of_join, spread_join
+from creditloom.operators.joins import as_of_join, latest_date_until, snapshot_calendar, spread_join
 from creditloom.operators.schema import quoted
 from creditloom.policy import DEFAULT_LABEL
 from creditloom.schemas import CLICK_MEASURES
@@ -21,22 +21,45 @@ from creditloom.sources.workspace import materialize
 _CUSTOMER_START = ["customer_id", "loan_start_date"]
 
 
-def join_labels_to_features(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LABEL.mob) -> DataFrame:
-    """Each label with the customer's latest feature rows from before the loan decision, ``mob`` months earlier.
-
-    Labels without such rows are left out, and repeats on either side multiply.
-    """
-    decisions = labels.select(
+def _decisions(labels: DataFrame, mob: int) -> DataFrame:
+    return labels.select(
         "loan_id",
         "label",
         F.col("snapshot_date").alias("label_date"),
         F.add_months("snapshot_date", -mob).alias("decision_date"),
         normalize("customer_id").alias("customer_id"),
     )
+
+
+def join_labels_to_features(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LABEL.mob) -> DataFrame:
+    """Each label with the customer's latest feature rows from before the loan decision, ``mob`` months earlier.
+
+    Labels without such rows are left out, and repeats on either side multiply.
+    """
+    decisions = _decisions(labels, mob)
     joined = as_of_join(decisions, features, "customer_id", "decision_date", "snapshot_date")
     return joined.select(*decisions.columns, *(name for name in features.columns if name != "customer_id"))
 
 
+def count_outcomes(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LABEL.mob) -> DataFrame:
+    """The feature rows that :func:`join_labels_to_features` would use, with their ``good`` and ``bad`` labels counted.
+
+    Labels are counted before the join, so the result is never larger than ``features``, even where a
+    pooled account has both many loans and many feature rows.
+    """
+    per_decision = (
+        _decisions(labels, mob)
+        .groupBy("customer_id", "decision_date")
+        .agg(F.count_if(F.col("label") == 0).alias("good"), F.count_if(F.col("label") == 1).alias("bad"))
+    )
+    per_snapshot = (
+        per_decision.join(snapshot_calendar(features, "customer_id", "snapshot_date"), "customer_id")
+        .groupBy("customer_id", latest_date_until("decision_date").alias("snapshot_date"))
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    )
+    return spread_join(features, lookups=[per_snapshot], on=["customer_id", "snapshot_date"])
+
+
 def label_coverage(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LABEL.mob) -> DataFrame:
     """Per label month, the labels that find features by raw id, by normalized id, and in time for the decision.
 

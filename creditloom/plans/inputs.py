@@ -15,7 +15,7 @@ from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, GOLD_FEATURES, LOANS, SILVER_FEATURES, Source
 from creditloom.sources.extracts import Extracts, read_extract
-from creditloom.sources.workspace import materialize
+from creditloom.sources.workspace import scratch_table
 
 Data = Extracts | Datamart
 
@@ -64,7 +64,7 @@ def silver_features(spark: SparkSession, data: Data, months: Months) -> DataFram
 def reusable_silver_features(spark: SparkSession, data: Data, months: Months, columns: Collection[str]) -> DataFrame:
     """Some silver columns for reading several times, so that the join and the cleaning run only once."""
     rows = silver_features(spark, data, months).select(*columns)
-    return rows if isinstance(data, Datamart) else materialize(rows)
+    return rows if isinstance(data, Datamart) else scratch_table(rows)
 
 
 def gold_features(spark: SparkSession, data: Data, months: Months, columns: Collection[str] = GOLD_FEATURES.names) -> DataFrame:
@@ -92,3 +92,12 @@ def labelled_features(
     return training.join_labels_to_features(
         labels(spark, data, months, definition), gold_features(spark, data, months, columns), definition.mob
     )
+
+
+def feature_outcomes(
+    spark: SparkSession, data: Data, months: Months, columns: Collection[str], definition: LabelDefinition = DEFAULT_LABEL
+) -> DataFrame:
+    """``columns`` of the feature rows that loans were decided on, with how many of those went ``good`` and ``bad``."""
+    return training.count_outcomes(
+        labels(spark, data, months, definition), gold_features(spark, data, months, columns), definition.mob
+    )

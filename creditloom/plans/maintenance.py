@@ -40,8 +40,9 @@ def label_store_redefine(
     spark: SparkSession,
     extracts: Extracts,
     months: Months = REPORTING_MONTHS,
+    definition: LabelDefinition = DEFAULT_LABEL,
     rerun_months: Months = _YEAR_2023,
-    definition: LabelDefinition = _STRICTER_LABEL,
+    new_definition: LabelDefinition = _STRICTER_LABEL,
     output: str | None = None,
 ) -> DataFrame:
     """Build the label store, relabel ``rerun_months`` under another definition and return the whole store.
@@ -50,8 +51,8 @@ def label_store_redefine(
     """
     mart = open_datamart(spark, output)
     stage_silver_loans(mart, extracts, sorted({*months, *rerun_months}))
-    mart.build_labels(months)
-    mart.build_labels(rerun_months, definition)
+    mart.build_labels(months, definition)
+    mart.build_labels(rerun_months, new_definition)
     return mart.gold_labels.read()
 
 

@@ -65,7 +65,8 @@ def default_model_scores(
     saved = _saved(LogisticModel.fit(with_indicators(earlier, features), features), spark, "default_model", output)
 
     scores = score_with(saved, later).select("loan_id", "customer_id", "decision_date", "label", "score")
-    log.info("Area under the ROC curve on the scored loans: %s", screening.separation(scores, ["score"]).first().auc)
+    quality = screening.separation(screening.as_outcomes(scores), ["score"]).first()
+    log.info("Area under the ROC curve on %d scored loans: %s", quality.good_rows + quality.bad_rows, quality.auc)
     return scores
 
 

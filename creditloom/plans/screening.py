@@ -45,15 +45,15 @@ def feature_information_value(
     spark: SparkSession, data: Data, months: Months = REPORTING_MONTHS, definition: LabelDefinition = DEFAULT_LABEL
 ) -> DataFrame:
     """Each numeric feature in deciles, with their weights of evidence and the feature's information value."""
-    labelled = inputs.labelled_features(spark, data, months, GOLD_NUMBERS, definition)
-    return screening.weights_of_evidence(screening.quantile_bins(labelled, GOLD_NUMBERS))
+    outcomes = inputs.feature_outcomes(spark, data, months, GOLD_NUMBERS, definition)
+    return screening.weights_of_evidence(screening.quantile_bins(outcomes, GOLD_NUMBERS))
 
 
 def feature_label_auc(
     spark: SparkSession, data: Data, months: Months = REPORTING_MONTHS, definition: LabelDefinition = DEFAULT_LABEL
 ) -> DataFrame:
     """How well each numeric feature alone orders bad loans above good ones."""
-    return screening.separation(inputs.labelled_features(spark, data, months, GOLD_NUMBERS, definition), GOLD_NUMBERS)
+    return screening.separation(inputs.feature_outcomes(spark, data, months, GOLD_NUMBERS, definition), GOLD_NUMBERS)
 
 
 def bad_rate_by_segment(
@@ -64,11 +64,11 @@ def bad_rate_by_segment(
     segments: Sequence[str] = tuple(CATEGORY_PLACEHOLDERS),
 ) -> DataFrame:
     """Bad rates for every combination of occupation, credit mix and payment habit, with all subtotals."""
-    return screening.segment_bad_rates(inputs.labelled_features(spark, data, months, segments, definition), segments)
+    return screening.segment_bad_rates(inputs.feature_outcomes(spark, data, months, segments, definition), segments)
 
 
 def loan_type_bad_rates(
     spark: SparkSession, data: Data, months: Months = REPORTING_MONTHS, definition: LabelDefinition = DEFAULT_LABEL
 ) -> DataFrame:
     """Bad rates of borrowers by the kinds of loan that they already hold, singly and in pairs."""
-    return screening.item_bad_rates(inputs.labelled_features(spark, data, months, ["loan_types"], definition))
+    return screening.item_bad_rates(inputs.feature_outcomes(spark, data, months, ["loan_types"], definition))

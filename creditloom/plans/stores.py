@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.concurrency import run_together
 from creditloom.months import Months, parse_date
 from creditloom.operators import label_analysis, reports, training
-from creditloom.operators.reports import fill_gaps, stack_tables
+from creditloom.operators.reports import fill_gaps, row_counts, stack_tables
 from creditloom.operators.schema import enforce_schema
 from creditloom.plans import inputs
 from creditloom.plans.datamart import Datamart
@@ -212,8 +212,8 @@ def feature_store_backfill(
     mart.show("gold_features")
     return _per_month(
         months,
-        mart.bronze[ATTRIBUTES.name].read(months).groupBy("snapshot_date").agg(F.count("*").alias("attribute_rows")),
-        mart.silver_features.read(months).groupBy("snapshot_date").agg(F.count("*").alias("silver_rows")),
+        row_counts(mart.bronze[ATTRIBUTES.name].read(months), "attribute_rows"),
+        row_counts(mart.silver_features.read(months), "silver_rows"),
         mart.gold_features.read(months)
         .groupBy("snapshot_date")
         .agg(
@@ -234,9 +234,9 @@ def control_totals(mart: Datamart, months: Months) -> DataFrame:
     return _per_month(
         months,
         per_month(mart.silver_loans, F.count("*").alias("silver_loan_rows"), F.sum("dpd").alias("dpd_sum")),
-        per_month(mart.silver_features, F.count("*").alias("silver_feature_rows")),
+        row_counts(mart.silver_features.read(months), "silver_feature_rows"),
         per_month(mart.gold_labels, F.count("*").alias("label_rows"), F.sum("label").alias("bad_rows")),
-        per_month(mart.gold_features, F.count("*").alias("gold_feature_rows")),
+        row_counts(mart.gold_features.read(months), "gold_feature_rows"),
     )
 
 

@@ -112,6 +112,7 @@ DELIVERIES = Source("deliveries", "extract_files", layout(file_id=LONG, feed=TEX
 
 CUSTOMER_SOURCES = (ATTRIBUTES, FINANCIALS, CLICKSTREAM)
 MONTHLY_SOURCES = (LOANS, *CUSTOMER_SOURCES)
+ALL_SOURCES = (*MONTHLY_SOURCES, CORRECTIONS, DELIVERIES)
 
 TYPED_LOANS = _loan_layout(FLOAT)
 SILVER_LOANS = layout(**types_of(TYPED_LOANS), mob=INT, installments_missed=INT, first_missed_date=DATE, dpd=INT)

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoints go once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A backfill compiles several hundred stages, and the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""The few file-system calls that stores need besides Spark's readers and writers. None deletes."""
+"""The few file-system calls that stores need besides Spark's readers and writers."""
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +32,9 @@ def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose presence records that something has happened."""
     file_system, location = _locate(spark, path)
     file_system.create(location, True).close()
+
+
+def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.sources import files
+
 log = logging.getLogger(__name__)
 
 
@@ -44,6 +46,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: later passes read only their columns, and Spark knows its size.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/creditloom/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder, mode="errorifexists")
+    files.remove_on_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for the rows, as it does when choosing a broadcast join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of parameters or of per-column figures, passed through Arrow so that it needs no Python task."""
     if isinstance(schema, str):

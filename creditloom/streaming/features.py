@@ -10,7 +10,6 @@ from creditloom.functions.dates import on_dates
 from creditloom.operators import customers
 from creditloom.operators.reports import distinct_dates
 from creditloom.plans.datamart import Datamart
-from creditloom.policy import REPORTING_MONTHS
 from creditloom.schemas import CUSTOMER_SOURCES, PERSONAL_COLUMNS
 from creditloom.sources.batch_log import BatchLog
 from creditloom.sources.extracts import Extracts
@@ -25,7 +24,6 @@ class SilverFeatures(StreamJob):
     """
 
     sources = CUSTOMER_SOURCES
-    months = REPORTING_MONTHS
 
     def writers(self) -> dict[str, DataStreamWriter]:
         tagged = (

@@ -1,6 +1,7 @@
 """What all stream jobs share: an inbox of arriving files, checkpoints, and a way to be started."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creditloom.concurrency import run_together
+from creditloom.months import Months
+from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
 from creditloom.schemas import Source
 from creditloom.sources import csv_files, files
 from creditloom.sources.extracts import Extracts, read_extract
@@ -18,16 +21,22 @@ from creditloom.sources.workspace import output_folder
 _MAX_FILE_AGE = "3650d"
 
 
+@dataclass(frozen=True)
 class StreamJob(ABC):
     """Reads ``<inbox>/<table>/`` for each of its sources and keeps its tables and checkpoints under ``folder``.
 
     A job started on the folder of a stopped or failed one carries on without losing or doubling rows.
+    ``months`` and ``definition`` apply to the jobs that mirror a monthly store or judge loans.
     """
 
     sources: ClassVar[tuple[Source, ...]]
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, file_format: str = "parquet"):
-        self.spark, self.inbox, self.folder, self.file_format = spark, inbox, folder, file_format
+    spark: SparkSession
+    inbox: str
+    folder: str
+    file_format: str = "parquet"
+    months: Months = REPORTING_MONTHS
+    definition: LabelDefinition = DEFAULT_LABEL
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:

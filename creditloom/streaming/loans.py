@@ -8,7 +8,6 @@ from creditloom.functions.dates import month_start, on_dates
 from creditloom.operators import loans, revisions
 from creditloom.operators.reports import distinct_dates
 from creditloom.operators.schema import blanks_to_null
-from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS
 from creditloom.schemas import CORRECTIONS, DATE, FLOAT, GOLD_LABELS, INT, LOANS, LONG, TEXT, layout, types_of
 from creditloom.sources import csv_files
 from creditloom.sources.batch_log import BatchLog
@@ -71,8 +70,6 @@ class GoldLabels(StreamJob):
     """
 
     sources = (LOANS,)
-    months = REPORTING_MONTHS
-    definition = DEFAULT_LABEL
 
     @property
     def _store(self) -> BatchLog:
@@ -96,7 +93,6 @@ class LoanStatus(StreamJob):
     """Upserts each loan's current and worst delinquency. A late report never displaces a newer one."""
 
     sources = (LOANS,)
-    definition = DEFAULT_LABEL
     buckets = DEFAULT_BUCKETS
 
     @property

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from creditloom.functions.dates import on_dates
 from creditloom.operators import customers, label_analysis, loans
-from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS
 from creditloom.schemas import FINANCIAL_NUMBERS, FINANCIALS, LOANS
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.tables import save_table
@@ -39,8 +38,6 @@ class BadRateMonitor(Monitor):
     """The bad rate per snapshot month and month on book. A late report updates its own month."""
 
     sources = (LOANS,)
-    months = REPORTING_MONTHS
-    definition = DEFAULT_LABEL
 
     def figures(self) -> DataFrame:
         silver = loans.to_silver_loans(self.arrivals(LOANS).where(on_dates(self.months)))

@@ -6,15 +6,13 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-from creditloom.schemas import CORRECTIONS, DELIVERIES, MONTHLY_SOURCES
-
-SOURCES = (*MONTHLY_SOURCES, CORRECTIONS, DELIVERIES)
+from creditloom.schemas import ALL_SOURCES
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each extract in the folder."""
     connection = duckdb.connect()
-    for source in SOURCES:
+    for source in ALL_SOURCES:
         connection.sql(f"CREATE VIEW {source.table} AS FROM '{folder}/{source.table}.parquet'")
     return connection
 
