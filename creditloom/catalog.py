@@ -9,7 +9,9 @@ from creditloom.plans import deliveries, maintenance, models, portfolio, profili
 from creditloom.streaming import features, loans, monitors
 from creditloom.streaming.job import StreamJob
 
-_MODULES = (stores, maintenance, deliveries, quality, profiling, portfolio, screening, models, loans, features, monitors)
+_MODULES = (
+    stores, maintenance, deliveries, quality, profiling, portfolio, screening, models, loans, features, monitors
+)
 
 
 def parameters(job: Callable) -> list[str]:

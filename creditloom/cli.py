@@ -30,8 +30,8 @@ def _definition(args: Namespace) -> LabelDefinition:
 
 
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
-    in_folder = {source.name: extract_path(spark, args.extracts, source) for source in ALL_SOURCES} if args.extracts else {}
-    return {**in_folder, **dict(args.extract)}
+    in_folder = ALL_SOURCES if args.extracts else ()
+    return {source.name: extract_path(spark, args.extracts, source) for source in in_folder} | dict(args.extract)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -123,12 +123,14 @@ def _parser() -> argparse.ArgumentParser:
     extracts, datamart, scope, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     extracts.add_argument("--extracts", metavar="FOLDER", help="folder holding <table>.parquet or <table>.csv")
     extracts.add_argument(
-        "--extract", metavar="SOURCE=PATH", type=_named_path, action="append", default=[], help="one extract that lies elsewhere"
+        "--extract", metavar="SOURCE=PATH", type=_named_path, action="append", default=[], help="the path of one source"
     )
     datamart.add_argument("--datamart", metavar="FOLDER", required=True, help="root folder of the stores")
     scope.add_argument("--start", type=_day, default=REPORTING_MONTHS[0], help="a day of the first month (%(default)s)")
     scope.add_argument("--end", type=_day, default=REPORTING_MONTHS[-1], help="a day of the last month (%(default)s)")
-    scope.add_argument("--dpd", type=int, default=DEFAULT_LABEL.dpd, help="days past due that make a loan bad (%(default)s)")
+    scope.add_argument(
+        "--dpd", type=int, default=DEFAULT_LABEL.dpd, help="days past due that make a loan bad (%(default)s)"
+    )
     scope.add_argument("--mob", type=int, default=DEFAULT_LABEL.mob, help="month on book of the label (%(default)s)")
     output.add_argument("--output", metavar="FOLDER", required=True, help="folder to write to")
 
@@ -136,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(action.__name__, parents=shared, help=action.__doc__, description=action.__doc__)
+        subparser = commands.add_parser(
+            action.__name__, parents=shared, help=action.__doc__, description=action.__doc__
+        )
         subparser.set_defaults(action=action)
         return subparser
 
@@ -159,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     running.epilog = "jobs:\n" + "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     running.add_argument("job", choices=JOBS, metavar="JOB")
     running.add_argument("--datamart", metavar="FOLDER", help="read these stores instead of extracts")
-    running.add_argument("--output", metavar="FOLDER", help="folder for the stores, models or quarantines that the job writes")
+    running.add_argument(
+        "--output", metavar="FOLDER", help="folder for the stores, models or quarantines that the job writes"
+    )
     running.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
     running.add_argument("--rows", type=int, default=20, help="rows to show (%(default)s)")
 
@@ -167,7 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--inbox", metavar="FOLDER", required=True, help="files arrive in <inbox>/<table>/")
     streaming.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    streaming.add_argument("--every", metavar="INTERVAL", help="poll, such as every '1 minute'; otherwise catch up and stop")
+    streaming.add_argument(
+        "--every", metavar="INTERVAL", help="poll, such as every '1 minute'; otherwise catch up and stop"
+    )
     return parser
 
 

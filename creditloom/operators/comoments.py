@@ -42,7 +42,9 @@ def of_matrix(values: np.ndarray) -> Comoments:
 
     n, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted * shifted).T @ mask
     offsets = sums / np.maximum(n, 1)
-    result = Comoments(n, medians[:, None] + offsets, raw_squares - sums * offsets, shifted.T @ shifted - sums * offsets.T)
+    result = Comoments(
+        n, medians[:, None] + offsets, raw_squares - sums * offsets, shifted.T @ shifted - sums * offsets.T
+    )
 
     for a, b in np.argwhere(result.squares < _CANCELLATION_LIMIT * raw_squares):
         pair = values[present[:, a] & present[:, b]][:, [a, b]]

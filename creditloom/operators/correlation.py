@@ -52,7 +52,9 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ordered = sorted(columns)
     scale = F.sqrt("squares_a") * F.sqrt("squares_b")
     coefficient = F.when(scale > 0, F.greatest(F.least(F.col("products") / scale, F.lit(1.0)), F.lit(-1.0)))
-    found = pair_moments(rows, ordered).select("a", "b", F.col("n").alias("pair_rows"), coefficient.alias("correlation"))
+    found = pair_moments(rows, ordered).select(
+        "a", "b", F.col("n").alias("pair_rows"), coefficient.alias("correlation")
+    )
     names, positions = F.lit(ordered), range(len(ordered))
     return (
         fill_gaps(found, a=positions, b=positions)
@@ -88,7 +90,8 @@ class CompleteCases:
         scales = np.sqrt(np.diag(products)[keep])
         matrix = np.clip(products[np.ix_(keep, keep)] / np.outer(scales, scales), -1, 1)
         varying = [columns[index] for index in keep]
-        return cls(rows.sparkSession, columns, row_count, varying, means[keep], scales / math.sqrt(row_count or 1), matrix)
+        deviations = scales / math.sqrt(row_count or 1)
+        return cls(rows.sparkSession, columns, row_count, varying, means[keep], deviations, matrix)
 
     def correlations(self) -> DataFrame:
         """One row per pair of columns; the correlation is null if either is constant."""
@@ -102,7 +105,9 @@ class CompleteCases:
             for position, left in enumerate(self.columns)
             for right in self.columns[position + 1 :]
         ]
-        return small_frame(self.spark, pairs, "column_a string, column_b string, complete_rows bigint, correlation double")
+        return small_frame(
+            self.spark, pairs, "column_a string, column_b string, complete_rows bigint, correlation double"
+        )
 
     def inflation_factors(self) -> DataFrame:
         """Each column's 1 / (1 - R²) against all others, and that of the intercept as ``const``, highest first.
@@ -138,9 +143,8 @@ class CompleteCases:
             signed = dict(zip(self.varying, vector * np.sign(vector[np.argmax(np.abs(vector))]), strict=True))
             share = eigenvalue / len(self.varying)
             loadings += [(component, name, float(signed.get(name, 0)), eigenvalue, share) for name in self.columns]
-        return small_frame(
-            self.spark, loadings, "component int, feature string, loading double, eigenvalue double, explained_share double"
-        )
+        schema = "component int, feature string, loading double, eigenvalue double, explained_share double"
+        return small_frame(self.spark, loadings, schema)
 
     def _factors(self, names: Sequence[str]) -> dict[str, float]:
         chosen = [self.varying.index(name) for name in names]

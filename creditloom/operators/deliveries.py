@@ -82,7 +82,7 @@ def type_records(records: DataFrame, schema: StructType) -> DataFrame:
         elif kind != TEXT:
             typed[name] = parsing.parse_decimal(trimmed).try_cast(kind)
 
-    def filled():
+    def filled() -> Column:
         return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in typed))
 
     converted = records.withColumns({"bad_values": filled(), **typed})

@@ -1,6 +1,6 @@
 """A loan's first months of payments, as features for foretelling its label."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.delinquency import dpd_flag
@@ -29,7 +29,7 @@ def early_cases(silver_loans: DataFrame, seen_mob: int = 3, definition: LabelDef
     mob, due, overdue = F.col("mob"), F.col("due_amt"), F.col("overdue_amt")
     is_early = mob <= seen_mob
 
-    def share(part, whole):
+    def share(part: Column, whole: Column) -> Column:
         return F.when(is_early & (whole > 0), F.greatest(F.least(part / whole, F.lit(1.0)), F.lit(-1.0)))
 
     months = (
@@ -47,7 +47,7 @@ def early_cases(silver_loans: DataFrame, seen_mob: int = 3, definition: LabelDef
     day, case_date = F.col("snapshot_date"), F.col("case_date")
     dated = months.withColumn("case_date", F.min(F.when(F.col("is_seen_mob"), day)).over(Window.partitionBy("loan_id")))
 
-    def on_case_date(name: str):
+    def on_case_date(name: str) -> Column:
         return F.max(F.when(day == case_date, F.col(name)))
 
     behind = on_case_date("behind")

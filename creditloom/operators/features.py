@@ -17,7 +17,12 @@ log = logging.getLogger(__name__)
 
 # The silver columns that the feature store is computed from; all others are only passed through.
 GOLD_INPUTS = frozenset(
-    [*(bound.column for bound in policy.OUTLIER_BOUNDS), *policy.CATEGORY_PLACEHOLDERS, "payment_behaviour", "loan_types"]
+    [
+        *(bound.column for bound in policy.OUTLIER_BOUNDS),
+        *policy.CATEGORY_PLACEHOLDERS,
+        "payment_behaviour",
+        "loan_types",
+    ]
 )
 
 

@@ -69,9 +69,8 @@ def spread_join(
 
 def _find_hot_keys(tables: Sequence[DataFrame], keys: list[str]) -> list[tuple]:
     """Per hot key: its values, the position of the table to split and the number of pieces."""
-    tagged = reduce(
-        DataFrame.union, (table.selectExpr(*map(quoted, keys), f"{index} AS _table") for index, table in enumerate(tables))
-    )
+    keys_only = (table.selectExpr(*map(quoted, keys), f"{index} AS _table") for index, table in enumerate(tables))
+    tagged = reduce(DataFrame.union, keys_only)
     if estimated_bytes(tagged) < MIN_KEY_BYTES:
         return []
     counts = [f"_rows_{index}" for index in range(len(tables))]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_start
@@ -48,7 +48,10 @@ def definition_grid(silver_loans: DataFrame, thresholds: Sequence[int], mobs: Se
     per_mob = (
         silver_loans.where(F.col("mob").isin(*mobs))
         .groupBy("mob")
-        .agg(F.count("*").alias("label_rows"), *(F.count_if(F.col("dpd") >= days).alias(f"bad_{days}") for days in thresholds))
+        .agg(
+            F.count("*").alias("label_rows"),
+            *(F.count_if(F.col("dpd") >= days).alias(f"bad_{days}") for days in thresholds),
+        )
     )
     per_threshold = F.array(
         *(F.struct(F.lit(days).alias("dpd_threshold"), F.col(f"bad_{days}").alias("bad_rows")) for days in thresholds)
@@ -91,7 +94,7 @@ def early_label_agreement(
     """For each month on book before the final one, the confusion table of its label against the final outcome."""
     mob, early_mobs = F.col("installment_num"), range(1, final)
 
-    def bad_at(number: int):
+    def bad_at(number: int) -> Column:
         return F.max(F.when(mob == number, F.col("dpd") >= dpd))
 
     outcomes = (
@@ -148,3 +151,46 @@ def vintage_bad_rates(arrears: DataFrame, dpd: int = DEFAULT_LABEL.dpd) -> DataF
         "observed_loans",
         F.sum("going_bad").over(vintage.orderBy("mob")).alias("ever_bad_loans"),
     ).withColumn("cumulative_bad_rate", F.col("ever_bad_loans") / F.col("cohort_loans"))
+
+
+def survival(arrears: DataFrame, dpd: int = DEFAULT_LABEL.dpd) -> DataFrame:
+    """Kaplan-Meier estimate of the share of each start year's loans that have been bad by each month on book.
+
+    A loan is at risk from the first month on book at which it is seen until it goes bad or is seen
+    for the last time. So young loans count for as far as they have come, and need not be left out.
+    """
+    mob = F.col("installment_num")
+    spells = (
+        arrears.dropna(subset=["loan_start_date", "installment_num"])
+        .groupBy("loan_id")
+        .agg(
+            F.year(F.min("loan_start_date")).alias("start_year"),
+            F.min(mob).alias("first_seen"),
+            F.max(mob).alias("last_seen"),
+            F.min(F.when(F.col("dpd") >= dpd, mob)).alias("first_bad"),
+        )
+    )
+    kinds = {
+        "entered": F.col("first_seen"),
+        "went_bad": F.col("first_bad"),
+        "lost_from_view": F.when(F.col("first_bad").isNull(), F.col("last_seen")),
+    }
+    steps = (
+        spells.select("start_year", F.posexplode(F.array(*kinds.values())).alias("kind", "mob"))
+        .dropna()
+        .groupBy("start_year", "mob")
+        .agg(*(F.count_if(F.col("kind") == position).alias(name) for position, name in enumerate(kinds)))
+    )
+    so_far = Window.partitionBy("start_year").orderBy("mob")
+    leaving = F.col("went_bad") + F.col("lost_from_view")
+    at_risk = steps.withColumn("at_risk", F.sum(F.col("entered") - leaving).over(so_far) + leaving)
+    hazard = F.col("went_bad") / F.col("at_risk")
+    return at_risk.select(
+        "start_year",
+        "mob",
+        "at_risk",
+        "went_bad",
+        "lost_from_view",
+        hazard.alias("hazard"),
+        (1 - F.product(1 - hazard).over(so_far)).alias("cumulative_bad_rate"),
+    )

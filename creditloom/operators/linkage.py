@@ -2,18 +2,24 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.text import normalize
 from creditloom.operators.joins import spread_join
-from creditloom.sources.workspace import materialize
+from creditloom.sources.workspace import materialize, scratch_table
 
 # The form of a usable number, and the filler that clerks enter when they have none.
 SSN_PATTERN = r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 SSN_FILLER = "000-00-0000"
 
 
+def _precedence(node: str, attempt: int) -> Column:
+    """Plain order at first, which folds every star around a least node at once; then a new random order each time."""
+    order = F.xxhash64(F.lit(attempt), node) if attempt else F.lit(0)
+    return F.struct(order.alias("order"), F.col(node).alias("node"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the undirected edges ``(a, b)``, a ``root`` that its whole component shares.
 
@@ -22,20 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes is expected to go each time, so even a long chain takes a logarithmic number of passes.
     """
     contractions = []
-    for seed in count():
-        both_ways = edges.where("a != b").select(F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))")))
-        edges = materialize(both_ways.distinct())
+    for attempt in count():
+        # A table and not a checkpoint, through which Spark's size estimates would compound from pass to pass.
+        edges = scratch_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
-
-        def priority(node: str, seed: int = seed):
-            return F.struct(F.xxhash64(F.lit(seed), node).alias("order"), F.col(node).alias("node"))
-
-        roots = materialize(
-            edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least(priority("a"), priority("b")))["node"].alias("root"))
-        )
+        first = F.least(_precedence("a", attempt), _precedence("b", attempt))
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+        roots = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("root")))
         contractions.append(roots)
-        edges = _rename(_rename(edges.where("a < b"), "a", roots), "b", roots)
+        edges = _rename(_rename(edges, "a", roots), "b", roots)
 
     components = edges.toDF("node", "root")
     for roots in reversed(contractions):
@@ -59,7 +61,7 @@ def customer_groups(attributes: DataFrame) -> DataFrame:
     shared = holders.groupBy("ssn").agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("last"))
     ties = spread_join(holders, lookups=[shared.where("a != last")], on=["ssn"])
 
-    members = materialize(connected_components(ties.select("a", F.col("customer_id").alias("b"))))
+    members = scratch_table(connected_components(ties.select("a", F.col("customer_id").alias("b"))))
     groups = members.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = spread_join(members, lookups=[groups], on=["root"]).withColumnRenamed("node", "customer_id")
     return (

@@ -34,7 +34,9 @@ def with_broken_rules(loans: DataFrame) -> DataFrame:
 def count_broken_rules(checked: DataFrame) -> DataFrame:
     """Rows per calendar month and rule; a row counts under every rule it breaks, or else as ``valid``."""
     return (
-        checked.select(month_start("snapshot_date").alias("report_month"), F.explode_outer("broken_rules").alias("rule"))
+        checked.select(
+            month_start("snapshot_date").alias("report_month"), F.explode_outer("broken_rules").alias("rule")
+        )
         .fillna({"rule": VALID})
         .groupBy("report_month", "rule")
         .agg(F.count("*").alias("row_count"))

@@ -50,8 +50,9 @@ class LogisticModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], penalty: float = 0.005) -> "LogisticModel":
         """Minimize the mean log loss plus ``penalty`` times the squared coefficients. ``rows`` is read twice."""
-        figures = finite_values(rows, ["label", *features]).groupBy("column_name")
-        figures = {row[0]: row[1:] for row in figures.agg(F.avg("value"), F.stddev_pop("value"), F.count("*")).collect()}
+        per_column = finite_values(rows, ["label", *features]).groupBy("column_name")
+        moments = per_column.agg(F.avg("value"), F.stddev_pop("value"), F.count("*"))
+        figures = {row.column_name: row[1:] for row in moments.collect()}
         terms = [Term(name, *figures.get(name, (None, None))[:2]) for name in features]
         rate, spread, count = figures.get("label", (0.0, 0.0, 0))
         smoothed_rate = (rate * count + 0.5) / (count + 1)
@@ -66,7 +67,7 @@ class LogisticModel:
             )
             fitted = estimator.fit(rows.select("label", vector.alias("features")))
             intercept = fitted.intercept
-            coefficients = dict(zip((term.feature for term in varying), fitted.coefficients.toArray().tolist(), strict=True))
+            coefficients = {term.feature: float(fitted.coefficients[place]) for place, term in enumerate(varying)}
         terms = [Term(term.feature, term.mean, term.stddev, coefficients.get(term.feature, 0.0)) for term in terms]
         return cls(tuple(terms), intercept, smoothed_rate)
 
@@ -101,4 +102,6 @@ def indicator_name(column: str, value: str) -> str:
 def with_indicators(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add those of the features that are named by :func:`indicator_name`."""
     tests = {name: name.split("=", 1) for name in features if "=" in name}
-    return rows.withColumns({name: F.col(column).eqNullSafe(value).cast("int") for name, (column, value) in tests.items()})
+    return rows.withColumns(
+        {name: F.col(column).eqNullSafe(value).cast("int") for name, (column, value) in tests.items()}
+    )

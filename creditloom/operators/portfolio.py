@@ -4,8 +4,10 @@ Reports are first reduced to one row per loan and month. That happens before the
 leaves a window over a loan with no more rows than there are months, however often rows repeat.
 """
 
+from datetime import date
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_number
@@ -14,8 +16,8 @@ from creditloom.functions.text import normalize
 from creditloom.sources.workspace import small_frame
 
 
-def _by_date(*columns: str):
-    return Window.partitionBy(*columns).orderBy("snapshot_date")
+def _loan_timeline() -> WindowSpec:
+    return Window.partitionBy("loan_id").orderBy("snapshot_date")
 
 
 def _worst_per_month(arrears: DataFrame, *columns: str) -> DataFrame:
@@ -24,7 +26,7 @@ def _worst_per_month(arrears: DataFrame, *columns: str) -> DataFrame:
 
 def _with_next_month(loan_months: DataFrame, column: str) -> DataFrame:
     """Add ``next_<column>``: the value in the very next calendar month, null if that month is missing."""
-    loan = _by_date("loan_id")
+    loan = _loan_timeline()
     adjacent = F.lead("snapshot_date").over(loan) == F.add_months("snapshot_date", 1)
     return loan_months.withColumn(f"next_{column}", F.when(adjacent, F.lead(column).over(loan)))
 
@@ -45,7 +47,7 @@ def state_moves(arrears: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("loans") / leaving)
 
 
-def project_states(arrears: DataFrame, start, steps: int = 12) -> DataFrame:
+def project_states(arrears: DataFrame, start: date, steps: int = 12) -> DataFrame:
     """Expected loans per arrears state in the ``steps`` months after ``start``, as a Markov chain.
 
     Spark counts the moves of all loans; only the five-by-five table of counts is collected.
@@ -73,7 +75,7 @@ def episodes(arrears: DataFrame) -> DataFrame:
     """Each unbroken run of months in arrears. It is cured if the next month's report shows none."""
     overdue = _with_next_month(_worst_per_month(arrears, "dpd"), "dpd").where(F.col("dpd") > 0)
     # Within a run the month and the row number rise together, so their difference names the run.
-    run = month_number("snapshot_date") - F.row_number().over(_by_date("loan_id"))
+    run = month_number("snapshot_date") - F.row_number().over(_loan_timeline())
     return (
         overdue.withColumn("run", run)
         .groupBy("loan_id", "run")

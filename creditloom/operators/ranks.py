@@ -33,11 +33,14 @@ def running_totals(tallies: DataFrame, measures: Sequence[str]) -> DataFrame:
             *(F.sum(name).over(column).alias(f"{name}_total") for name in measures),
         )
     )
-    within_range = Window.partitionBy("column_name", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("column_name", "_range").orderBy("value")
+    within_range = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # There are at most as many offsets as shuffle partitions plus columns.
     return (
         ranged.join(F.broadcast(offsets), ["column_name", "_range"])
-        .withColumns({f"{name}_through": F.col(f"{name}_through") + F.sum(name).over(within_range) for name in measures})
+        .withColumns(
+            {f"{name}_through": F.col(f"{name}_through") + F.sum(name).over(within_range) for name in measures}
+        )
         .drop("_range")
     )
 

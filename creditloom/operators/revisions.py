@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.text import is_meaningful, normalize
@@ -14,7 +14,7 @@ LOAN_MONTH = ("loan_id", "snapshot_date")
 CORRECTION_ORDER = ("received_at", "correction_id")
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key, the whole row that is greatest by ``order``, with any further aggregates of the key.
 
     It is an aggregation and not a window, so each task sends on one row per key.
@@ -68,7 +68,7 @@ def as_status(arrears: DataFrame, dpd: int = DEFAULT_LABEL.dpd) -> DataFrame:
 def combine_statuses(statuses: DataFrame) -> DataFrame:
     """One status per loan: the highest figures of its latest date, and its worst and first bad day ever."""
 
-    def latest(name: str):
+    def latest(name: str) -> Column:
         return F.max(F.struct("last_snapshot_date", name))[name].alias(name)
 
     return statuses.groupBy("loan_id").agg(

@@ -82,7 +82,7 @@ class Characteristic:
 
     @classmethod
     def weighed(cls, name: str, bins: Sequence[Bin], min_rows: float) -> "Characteristic":
-        """Give the bins their weights of evidence. One with too few rows to judge by stays neutral."""
+        """Give the bins their weights of evidence. One with too few rows stays neutral."""
         goods, bads = sum(part.good for part in bins), sum(part.bad for part in bins)
         weighed, information = [], 0.0
         for part in bins:
@@ -113,9 +113,9 @@ def monotone_bins(fine: Sequence[Bin], rising: bool, min_rows: float) -> list[Bi
 
     pooled: list[Bin] = []
     for position, part in enumerate(fine, start=1):
-        while pooled and (
-            pooled[-1].rows < min_rows or not in_order(pooled[-1], part) or (position == len(fine) and part.rows < min_rows)
-        ):
+        # The last bin has no higher one to grow into, so it joins the one below if it is too small.
+        least_rows = min_rows if position == len(fine) else 0
+        while pooled and (pooled[-1].rows < min_rows or part.rows < least_rows or not in_order(pooled[-1], part)):
             part = pooled.pop().joined(part)
         pooled.append(part)
     return [*pooled[:-1], replace(pooled[-1], up_to=None)]
@@ -166,7 +166,9 @@ class Scorecard:
     characteristics: tuple[Characteristic, ...]
 
     @classmethod
-    def build(cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], settings: Settings) -> "Scorecard":
+    def build(
+        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], settings: Settings
+    ) -> "Scorecard":
         """Learn from labelled rows, which are read several times."""
         totals = Bin(*rows.select(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
         flat = cls(round(settings.points_for(math.log((totals.good + 0.5) / (totals.bad + 0.5)))), ())
@@ -199,7 +201,9 @@ class Scorecard:
         names = F.lit([item.name for item in self.characteristics]).cast("array<string>")
         earned = F.array(*(item.look_up([part.points for part in item.bins]) for item in self.characteristics))
         best = double_array(max(part.points for part in item.bins) for item in self.characteristics)
-        gaps = F.transform("_points", lambda points, i: F.struct((points - best[i]).alias("gap"), names[i].alias("name")))
+        gaps = F.transform(
+            "_points", lambda points, i: F.struct((points - best[i]).alias("gap"), names[i].alias("name"))
+        )
         losses = F.array_sort(F.filter(gaps, lambda loss: loss["gap"] < 0))
         score = F.aggregate("_points", F.lit(self.base_points), lambda total, points: total + points)
         return (
@@ -209,7 +213,7 @@ class Scorecard:
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per bin, and one for the base points. A numeric bin holds values ``above`` and ``up_to`` its limits."""
+        """One row per bin, and one for the base points. A numeric bin runs from ``above`` (exclusive) to ``up_to``."""
         rows = [(BASE, 0, None, None, None, False, None, None, None, None, self.base_points)]
         for item in self.characteristics:
             for number, part in enumerate(item.bins):
@@ -245,7 +249,9 @@ def cutoff_table(scored: DataFrame, by: str, settings: Settings) -> DataFrame:
         *bad_rate_figures(F.col("label")), F.avg(settings.bad_probability(F.col("score"))).alias("expected_bad_rate")
     )
     group = Window.partitionBy(by)
-    approved, approved_bad = (F.sum(name).over(group.orderBy(F.desc("min_score"))) for name in ("row_count", "bad_rows"))
+    approved, approved_bad = (
+        F.sum(name).over(group.orderBy(F.desc("min_score"))) for name in ("row_count", "bad_rows")
+    )
     return bands.withColumns(
         {"approval_rate": approved / F.sum("row_count").over(group), "approved_bad_rate": approved_bad / approved}
     )

@@ -52,7 +52,9 @@ def _best_of_several_starts(profiles: DataFrame, count: int, starts: int) -> lis
         vectors.unpersist()
 
 
-def segment(profiles: DataFrame, measures: Sequence[str], count: int = 5, starts: int = 4) -> tuple[DataFrame, DataFrame]:
+def segment(
+    profiles: DataFrame, measures: Sequence[str], count: int = 5, starts: int = 4
+) -> tuple[DataFrame, DataFrame]:
     """Each customer's ``segment`` and ``distance`` to its centre, and the centres, which are their members' means.
 
     K-means can settle on a poor split, so the best of several starts is kept. All ``count`` segments
@@ -66,19 +68,20 @@ def segment(profiles: DataFrame, measures: Sequence[str], count: int = 5, starts
 
     centres = _best_of_several_starts(profiles, count, starts)
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{axis}])' for axis in range(len(measures)))})")
-    for _ in range(2 * count):
+    # Each repeat puts a centre exactly on a profile, which then keeps it in use, so there are few.
+    while True:
         assigned = _nearest(profiles, centres)
         groups = sorted(assigned.groupBy("segment").agg(F.count("*"), mean_profile).collect())
-        if len(groups) == count:
+        centres = [centres[group.segment] for group in groups]
+        if len(centres) == count:
             break
-        # A segment is unused: restart it at the profile that is served worst, if any is not at a centre.
-        gap, outlier = assigned.select(F.max(F.struct(F.array_min("distances"), "profile"))).first()[0]
+        gap, worst_served = assigned.select(F.max(F.struct(F.array_min("distances"), "profile"))).first()[0]
         if not gap:
             break
-        centres = [centres[group.segment] for group in groups] + [outlier]
+        centres.append(worst_served)
 
-    assigned = _nearest(profiles, [centres[group.segment] for group in groups] if len(groups) < len(centres) else centres)
     means = [mean for _, _, mean in groups]
-    members = assigned.select("customer_id", "click_rows", "segment", _distances(means)[F.col("segment")].alias("distance"))
+    distance = _distances(means)[F.col("segment")].alias("distance")
+    members = _nearest(profiles, centres).select("customer_id", "click_rows", "segment", distance)
     summary = [(number, size, *mean) for number, (_, size, mean) in enumerate(groups)]
     return members, small_frame(spark, summary, centre_schema)

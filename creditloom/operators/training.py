@@ -7,7 +7,7 @@ hot keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_number
@@ -74,7 +74,7 @@ def label_coverage(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LA
     )
     first_known = features.groupBy("customer_id").agg(F.min("snapshot_date").alias("known_from"))
 
-    def labels_where(condition, name: str):
+    def labels_where(condition: Column, name: str) -> Column:
         return F.sum(F.when(condition, F.col("labels")).otherwise(0)).alias(name)
 
     known = F.col("known_from").isNotNull()
@@ -90,7 +90,7 @@ def label_coverage(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LA
     )
 
 
-def _originations(loans: DataFrame, *aggregates) -> DataFrame:
+def _originations(loans: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per loan that has a customer and a start: the least of each that its reports show."""
     per_loan = loans.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.min(normalize("customer_id")).alias("customer_id"),
@@ -138,6 +138,8 @@ def activity_before_loans(
     A window is matched to the customer's daily sums through the calendar months it touches, so the
     join is on equal keys and a customer has at most a month of days per key.
     """
+    if not 0 < months < 64:
+        raise ValueError("The window must be from 1 to 63 months, because its active months are bits of one integer")
     loans = _originations(loans)
     start, day = F.col("loan_start_date"), F.col("snapshot_date")
     touched = F.sequence(month_number(start) - months, month_number(F.date_sub(start, 1)))

@@ -86,8 +86,9 @@ class Datamart:
             return {}
         sources = (self.bronze[source.name].read(months) for source in CUSTOMER_SOURCES)
         audit = Observation()
-        joined = customers.join_customer_sources(*sources, flag_repairs=True).observe(audit, *customers.audit_counters())
-        counts = self.store_silver_features(customers.clean_categories(joined), months)
+        joined = customers.join_customer_sources(*sources, flag_repairs=True)
+        cleaned = customers.clean_categories(joined.observe(audit, *customers.audit_counters()))
+        counts = self.store_silver_features(cleaned, months)
         if any(counts.values()):
             figures = audit.get
             for name in NUMBERS_IN_TEXT:
@@ -105,7 +106,11 @@ class Datamart:
         return self.gold_features.replace(features.to_gold_features(self.silver_features.read(months)), months)
 
     def run_label_branch(
-        self, loan_rows: DataFrame, months: Months, definition: LabelDefinition = DEFAULT_LABEL, step: Step = _unrecorded
+        self,
+        loan_rows: DataFrame,
+        months: Months,
+        definition: LabelDefinition = DEFAULT_LABEL,
+        step: Step = _unrecorded,
     ) -> None:
         """Take loan rows through bronze and silver to the label store."""
         step("bronze_loans", partial(self.land, LOANS, loan_rows, months))
@@ -114,7 +119,9 @@ class Datamart:
 
     def land_customer_extracts(self, extracts: Extracts, months: Months, step: Step = _unrecorded) -> None:
         """Land attributes, financials and clickstream side by side."""
-        landings = {f"bronze_{source.name}": partial(self.land_extract, source, extracts, months) for source in CUSTOMER_SOURCES}
+        landings = {
+            f"bronze_{source.name}": partial(self.land_extract, source, extracts, months) for source in CUSTOMER_SOURCES
+        }
         run_together(self.spark, [partial(step, name, landing) for name, landing in landings.items()])
 
     def run_feature_branch(self, extracts: Extracts, months: Months, step: Step = _unrecorded) -> None:
@@ -143,11 +150,13 @@ class Datamart:
         sources = [*([LOANS] if "labels" in branches else []), *(CUSTOMER_SOURCES if "features" in branches else [])]
         paths = {source.name: extract_path(self.spark, extracts, source) for source in sources}
         journal = Journal.open(self.spark, f"{self.root}/runs", repr((paths, sorted(months), definition)), resume)
-        work = {
-            "labels": lambda: self.run_label_branch(read_raw(self.spark, paths, LOANS), months, definition, journal.step),
-            "features": lambda: self.run_feature_branch(paths, months, journal.step),
-        }
-        run_together(self.spark, [work[branch] for branch in BRANCHES if branch in branches])
+        work = []
+        if "labels" in branches:
+            loan_rows = read_raw(self.spark, paths, LOANS)
+            work.append(partial(self.run_label_branch, loan_rows, months, definition, journal.step))
+        if "features" in branches:
+            work.append(partial(self.run_feature_branch, paths, months, journal.step))
+        run_together(self.spark, work)
         journal.close()
 
     def show(self, *names: str, rows: int = 20) -> None:
@@ -155,6 +164,7 @@ class Datamart:
 
         def describe(name: str) -> None:
             table = self.stores[name].read()
-            log.info("%s has %d rows\n%s%s", name, table.count(), table.schema.treeString(), as_text(preview(table, rows)))
+            first_rows = as_text(preview(table, rows))
+            log.info("%s has %d rows\n%s%s", name, table.count(), table.schema.treeString(), first_rows)
 
         run_together(self.spark, [partial(describe, name) for name in names])

@@ -67,7 +67,9 @@ def reusable_silver_features(spark: SparkSession, data: Data, months: Months, co
     return rows if isinstance(data, Datamart) else scratch_table(rows)
 
 
-def gold_features(spark: SparkSession, data: Data, months: Months, columns: Collection[str] = GOLD_FEATURES.names) -> DataFrame:
+def gold_features(
+    spark: SparkSession, data: Data, months: Months, columns: Collection[str] = GOLD_FEATURES.names
+) -> DataFrame:
     """The customer, date and ``columns`` of the model-ready features. They are cheap to read again."""
     selected = [name for name in GOLD_FEATURES.names if name in columns or name in customers.CUSTOMER_MONTH]
     if isinstance(data, Datamart):
@@ -95,7 +97,11 @@ def labelled_features(
 
 
 def feature_outcomes(
-    spark: SparkSession, data: Data, months: Months, columns: Collection[str], definition: LabelDefinition = DEFAULT_LABEL
+    spark: SparkSession,
+    data: Data,
+    months: Months,
+    columns: Collection[str],
+    definition: LabelDefinition = DEFAULT_LABEL,
 ) -> DataFrame:
     """``columns`` of the feature rows that loans were decided on, with how many of those went ``good`` and ``bad``."""
     return training.count_outcomes(

@@ -57,7 +57,11 @@ def label_store_redefine(
 
 
 def rerun_corrected_months(
-    mart: Datamart, loans: DataFrame, corrections: DataFrame, months: Months, definition: LabelDefinition = DEFAULT_LABEL
+    mart: Datamart,
+    loans: DataFrame,
+    corrections: DataFrame,
+    months: Months,
+    definition: LabelDefinition = DEFAULT_LABEL,
 ) -> Months:
     """Rebuild the label branch from corrected loans for those of ``months`` that corrections touch, and return them."""
     corrections = corrections.where(on_dates(months))

@@ -67,6 +67,13 @@ def vintage_curves(
     return label_analysis.vintage_bad_rates(inputs.arrears(spark, data, months), definition.dpd)
 
 
+def default_survival_curve(
+    spark: SparkSession, data: Data, months: Months = REPORTING_MONTHS, definition: LabelDefinition = DEFAULT_LABEL
+) -> DataFrame:
+    """The share of loans expected to have gone bad by each month on book, using loans that are still running too."""
+    return label_analysis.survival(inputs.arrears(spark, data, months), definition.dpd)
+
+
 def roll_rates(spark: SparkSession, data: Data, months: Months = REPORTING_MONTHS) -> DataFrame:
     """How loans move between levels of arrears from each month to the next."""
     return portfolio.state_moves(inputs.arrears(spark, data, months))
@@ -77,7 +84,9 @@ def arrears_episodes(spark: SparkSession, data: Data, months: Months = REPORTING
     return portfolio.episodes(inputs.arrears(spark, data, months))
 
 
-def arrears_projection(spark: SparkSession, data: Data, months: Months = REPORTING_MONTHS, steps: int = 12) -> DataFrame:
+def arrears_projection(
+    spark: SparkSession, data: Data, months: Months = REPORTING_MONTHS, steps: int = 12
+) -> DataFrame:
     """How the last month's loans are expected to spread over levels of arrears in each of the following months."""
     return portfolio.project_states(inputs.arrears(spark, data, months), max(months), steps)
 

@@ -4,8 +4,9 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
@@ -16,11 +17,23 @@ from creditloom.operators.schema import enforce_schema
 from creditloom.plans import inputs
 from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
-from creditloom.schemas import ATTRIBUTES, CLICK_MEASURES, CUSTOMER_SOURCES, LABELLED_FEATURES, LOANS, TEXT, types_of
-from creditloom.sources.csv_files import export_csv, read_export
+from creditloom.schemas import (
+    ATTRIBUTES,
+    CLICK_MEASURES,
+    CUSTOMER_SOURCES,
+    LABELLED_FEATURES,
+    LOANS,
+    MONTHLY_SOURCES,
+    SILVER_FEATURES,
+    SILVER_LOANS,
+    TEXT,
+    Source,
+    types_of,
+)
+from creditloom.sources.csv_files import export_csv, read_csv, read_export
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.monthly_store import MonthlyStore, read_dated_folders
-from creditloom.sources.workspace import output_folder
+from creditloom.sources.workspace import output_folder, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +83,7 @@ def bronze_features(
     mart = open_datamart(spark, output)
     mart.land_customer_extracts(extracts, months)
 
-    def row_sizes(source) -> DataFrame:
+    def row_sizes(source: Source) -> DataFrame:
         types = types_of(source.schema)
         filled = " + ".join(f"int({name} IS NOT NULL)" for name in types)
         chars = " + ".join(f"coalesce(length({name}), 0L)" for name, kind in types.items() if kind == TEXT)
@@ -87,6 +100,26 @@ def bronze_features(
     return fill_gaps(totals, source=list(sizes), snapshot_date=months)
 
 
+def bronze_inferred_types(
+    spark: SparkSession, extracts: Extracts, months: Months = REPORTING_MONTHS, output: str | None = None
+) -> DataFrame:
+    """Land all sources, and set the type that Spark infers for each bronze column beside its type in silver.
+
+    Where they differ, a tool that reads bronze without the declared schemas gets something else than
+    the stores hold: dirty numbers as text, or amounts at another precision.
+    """
+    mart = open_datamart(spark, output)
+
+    def compare(source: Source) -> list[tuple]:
+        mart.land_extract(source, extracts, months)
+        silver = types_of(SILVER_LOANS if source == LOANS else SILVER_FEATURES)
+        inferred = read_csv(spark, mart.bronze[source.name].path, infer_types=True, multi_line=True).dtypes
+        return [(source.name, name, kind, silver[name].simpleString()) for name, kind in inferred if name in silver]
+
+    columns = chain.from_iterable(run_together(spark, [partial(compare, source) for source in MONTHLY_SOURCES]))
+    return small_frame(spark, columns, "source string, column_name string, inferred_type string, silver_type string")
+
+
 def silver_loans(
     spark: SparkSession, extracts: Extracts, months: Months = REPORTING_MONTHS, output: str | None = None
 ) -> DataFrame:
@@ -188,10 +221,11 @@ def label_store_backfill(
     """Run the label branch alone and return each month's loans, arrears, labels and bad rate."""
     mart = open_datamart(spark, output)
     mart.backfill(extracts, months, definition, ["labels"], resume)
-    silver = mart.silver_loans.read(months)
+    silver, labels = mart.silver_loans.read(months), mart.gold_labels.read(months)
 
     def show_curve() -> None:
-        log.info("Bad rate by month on book\n%s", reports.as_text(label_analysis.bad_rate_curve(silver, definition.dpd)))
+        curve = label_analysis.bad_rate_curve(silver, definition.dpd)
+        log.info("Bad rate by month on book\n%s", reports.as_text(curve))
 
     run_together(spark, [show_curve, partial(mart.show, "gold_labels")])
     return _per_month(
@@ -199,12 +233,16 @@ def label_store_backfill(
         silver.groupBy("snapshot_date").agg(
             F.count("*").alias("loan_rows"), F.count_if(F.col("overdue_amt") > 0).alias("overdue_rows")
         ),
-        mart.gold_labels.read(months).groupBy("snapshot_date").agg(*reports.bad_rate_figures(F.col("label"), "label_rows")),
+        labels.groupBy("snapshot_date").agg(*reports.bad_rate_figures(F.col("label"), "label_rows")),
     )
 
 
 def feature_store_backfill(
-    spark: SparkSession, extracts: Extracts, months: Months = REPORTING_MONTHS, output: str | None = None, resume: bool = True
+    spark: SparkSession,
+    extracts: Extracts,
+    months: Months = REPORTING_MONTHS,
+    output: str | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """Run the feature branch alone and return how many rows of each month reach each layer."""
     mart = open_datamart(spark, output)
@@ -228,7 +266,7 @@ def feature_store_backfill(
 def control_totals(mart: Datamart, months: Months) -> DataFrame:
     """Per month, figures of the silver and gold stores by which two builds can be compared."""
 
-    def per_month(store: MonthlyStore, *aggregates) -> DataFrame:
+    def per_month(store: MonthlyStore, *aggregates: Column) -> DataFrame:
         return store.read(months).groupBy("snapshot_date").agg(*aggregates)
 
     return _per_month(
@@ -248,7 +286,8 @@ def describe_stores(mart: Datamart, names: Sequence[str] = ("gold_labels", "gold
             F.count("*").alias("_rows"), *(F.expr(f"count({name}) AS _{name}") for name in store.schema.names)
         )
         columns = ", ".join(
-            f"'{field.name}', '{field.dataType.simpleString()}', coalesce(sum(_{field.name}), 0)" for field in store.schema
+            f"'{field.name}', '{field.dataType.simpleString()}', coalesce(sum(_{field.name}), 0)"
+            for field in store.schema
         )
         return per_month.selectExpr(
             f"stack({len(store.schema)}, {columns}) AS (column_name, data_type, filled_rows)",

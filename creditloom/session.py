@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A skewed join is split even if that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints go once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A backfill compiles several hundred stages, and the default cache of 100 would recompile them.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +21,19 @@ class BatchLog:
     schema: StructType
     partition_by: Sequence[str] = ("snapshot_date",)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch."""
-        writer = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", [*self.partition_by, "batch"])
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of one micro-batch and return them as stored, which is cheaper to read again."""
+        stamped = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
+        writer = stamped.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by, "batch")
+        writer.parquet(self.path, mode="overwrite")
+        return self._batches(F.col("batch") == batch_id)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a given one."""
+        return self._batches(F.lit(True) if before_batch is None else F.col("batch") < before_batch)
+
+    def _batches(self, chosen: Column) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return small_frame(self.spark, [], self.schema)
         rows = self.spark.read.schema(layout(**types_of(self.schema), batch=LONG)).parquet(self.path)
-        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(self.schema.names)
+        return rows.where(chosen).select(self.schema.names)

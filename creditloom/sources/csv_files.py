@@ -16,12 +16,12 @@ ARRIVAL_OPTIONS = {**_DIALECT, "enforceSchema": False}
 READ_OPTIONS = {**ARRIVAL_OPTIONS, "lineSep": "\n", "multiLine": True}
 
 
-def read_csv(spark: SparkSession, path: str | list[str], infer_types: bool = False) -> DataFrame:
-    """Headed CSV with one record per line, so that large files are split among tasks.
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
+    """Headed CSV files. Every column is text unless ``infer_types`` is set, which costs a second pass.
 
-    Every column is text unless ``infer_types`` is set, which costs a second pass.
+    Large files are split among tasks unless ``multi_line`` allows values to span lines.
     """
-    return spark.read.options(**_DIALECT, inferSchema=infer_types).csv(path)
+    return spark.read.options(**_DIALECT, inferSchema=infer_types, multiLine=multi_line).csv(path)
 
 
 def _list_columns(schema: StructType) -> dict[str, ArrayType]:

@@ -78,12 +78,8 @@ class MonthlyStore:
         log.info("%s: %s", self.path, ", ".join(f"{day} has {count} rows" for day, count in counts.items()))
         return counts
 
-    def month_path(self, day: date) -> str:
-        """The folder of one month."""
-        return f"{self.path}/{self.date_column}={day}"
-
     def _clear(self, day: date) -> None:
-        self._writer(small_frame(self.spark, [], self._file_schema)).save(self.month_path(day))
+        self._writer(small_frame(self.spark, [], self._file_schema)).save(f"{self.path}/{self.date_column}={day}")
 
     @property
     def _file_schema(self) -> StructType:

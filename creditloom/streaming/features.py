@@ -36,8 +36,7 @@ class SilverFeatures(StreamJob):
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Log a batch and replace its months in the store. Both are safe to repeat."""
         log = BatchLog(self.spark, f"{self.folder}/arrivals", rows.schema.toNullable(), ["snapshot_date"])
-        log.append(rows.hint("rebalance", "snapshot_date"), batch_id)
-        touched = distinct_dates(rows)
+        touched = distinct_dates(log.append(rows.hint("rebalance", "snapshot_date"), batch_id))
         arrived = log.read().where(on_dates(touched))
         tables = (
             arrived.where(F.col("source") == source.name).select(

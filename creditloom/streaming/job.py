@@ -26,7 +26,7 @@ class StreamJob(ABC):
     """Reads ``<inbox>/<table>/`` for each of its sources and keeps its tables and checkpoints under ``folder``.
 
     A job started on the folder of a stopped or failed one carries on without losing or doubling rows.
-    ``months`` and ``definition`` apply to the jobs that mirror a monthly store or judge loans.
+    ``months`` and ``definition`` apply to the jobs that mirror a monthly store or label loans.
     """
 
     sources: ClassVar[tuple[Source, ...]]

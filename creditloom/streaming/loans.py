@@ -105,9 +105,8 @@ class LoanStatus(StreamJob):
 
     def upsert(self, statuses: DataFrame, _batch_id: int) -> None:
         """Merge a batch. Only minimums and maximums are kept, so merging it twice does no harm."""
-        self._table.merge(
-            revisions.combine_statuses(statuses), lambda stored, new: revisions.combine_statuses(stored.unionByName(new))
-        )
+        changes = revisions.combine_statuses(statuses)
+        self._table.merge(changes, lambda stored, new: revisions.combine_statuses(stored.unionByName(new)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -136,8 +135,7 @@ class CorrectedLoans(StreamJob):
 
     def upsert(self, corrections: DataFrame, batch_id: int) -> None:
         """Record a batch's ids, then merge its winners with their keys' number of versions."""
-        ids = corrections.withColumn("month", month_start("snapshot_date")).select(self._ledger.schema.names)
-        self._ledger.append(ids, batch_id)
+        ids = self._ledger.append(corrections.withColumn("month", month_start("snapshot_date")), batch_id)
         versions = (
             self._ledger.read()
             .where(on_dates(distinct_dates(ids, "month"), "month"))

@@ -30,7 +30,9 @@ JAN, FEB, MAR, APR = month_starts("2023-01-01", "2023-04-01")
 
 def loan(**values) -> dict:
     """A report of a loan that is up to date in its sixth month."""
-    usual = {"loan_id": "L1", "customer_id": "C1", "loan_start_date": date(2022, 7, 1), "tenure": 10, "installment_num": 6}
+    usual = {
+        "loan_id": "L1", "customer_id": "C1", "loan_start_date": date(2022, 7, 1), "tenure": 10, "installment_num": 6
+    }
     amounts = {"loan_amt": 1000.0, "due_amt": 100.0, "paid_amt": 100.0, "overdue_amt": 0.0, "balance": 400.0}
     return {**usual, **amounts, "snapshot_date": JAN, **values}
 
@@ -85,8 +87,12 @@ def deliver(inbox: Path, source: Source, rows: Iterable[dict]) -> None:
 
 
 _ODD_IDS = ["", "  ", None, "C3\t", " c3 ", "C,4", 'C"5', "Ç6", "POOL", "pool "]
-_ODD_NUMBERS = ["", "_", "41_", "__7__", " 8 ", "-3", "1,234.5", ".5", "1e-05", "12.", "+4", "NaN", "3000000000", "４２", "1f"]
-_ODD_TEXTS = ["", " ", "____", "NM", " Employed ", "a,b", '"q"', "back\\", "two\nlines", "cr\r\nlf", "\\N", "#1", "日本", "x\t"]
+_ODD_NUMBERS = [
+    "", "_", "41_", "__7__", " 8 ", "-3", "1,234.5", ".5", "1e-05", "12.", "+4", "NaN", "3000000000", "４２", "1f"
+]
+_ODD_TEXTS = [
+    "", " ", "____", "NM", " Employed ", "a,b", '"q"', "back\\", "two\nlines", "cr\r\nlf", "\\N", "#1", "日本", "x\t"
+]
 _ODD_LISTS = ["Not Specified", "B, A, and B", "A,and B", " and C", "a and and b", ",,", 'A"x, B\\', "A\tand\tB,\tC"]
 
 
@@ -117,13 +123,16 @@ def _awkward_loans(rng: random.Random, customer: str | None, number: int, months
 
 
 def _awkward_files(rng: random.Random) -> list[dict]:
-    cells = ["7", "-3.9", " 12. ", "1e3", "1e39", "3000000000", "9" * 20, "NaN", "", '""', '"a,""b"""', 'x"y', '"x" ', "b\\"]
+    cells = [
+        "7", "-3.9", " 12. ", "1e3", "1e39", "3000000000", "9" * 20, "NaN", "", '""', '"a,""b"""', 'x"y', '"x" ', "b\\"
+    ]
     days = ["2023-07-01", " 2023-07-01", '"2023-07-01"', "2023-02-30", "2023-7-1", ""]
     paths = ["in/a_2023_07_01.csv", "in/2023_01_01/a_2023_08_01.csv", "in/a_2023_02_30.csv", "in/a_2023_07_01.csv.bak"]
     files = [("loans", None), ("loans", None), ("loans", ""), ("attributes", "\r\n\n"), ("attributes", "Age,name\r\n")]
     for _ in range(40):
         source = rng.choice([LOANS, ATTRIBUTES])
-        header = rng.sample(source.schema.names, len(source.schema) - (rng.random() < 0.2)) + ["Extra"] * rng.randrange(2)
+        header = rng.sample(source.schema.names, len(source.schema) - (rng.random() < 0.2))
+        header += ["Extra"] * rng.randrange(2)
         lines = [""] * rng.randrange(3) + [",".join(rng.choice([name, name.upper()]) for name in header)]
         for _ in range(rng.randrange(8)):
             fields = [rng.choice(days if "date" in name else cells + ["5"] * 40) for name in header]
@@ -148,18 +157,27 @@ def write_awkward_extracts(folder: Path) -> str:
     for index in range(260):
         customer, start = text([f"C{rng.randrange(150)}"], _ODD_IDS), rng.randrange(24)
         key = {"customer_id": customer, "snapshot_date": calendar[start]}
-        person = {"name": text(["Test Person"]), "ssn": text([f"900-00-{rng.randrange(500):04d}"], ["000-00-0000", "1", "900-00-0001\n"])}
-        age, occupation = text([str(rng.randrange(17, 102))], ["18", "100", "38_", "?", "-5", "20.9"]), text(["Cook", "Vet"])
+        person = {
+            "name": text(["Test Person"]),
+            "ssn": text([f"900-00-{rng.randrange(500):04d}"], ["000-00-0000", "1", "900-00-0001\n"]),
+        }
+        age, occupation = text(
+            [str(rng.randrange(17, 102))], ["18", "100", "38_", "?", "-5", "20.9"]
+        ), text(["Cook", "Vet"])
         rows[ATTRIBUTES.name].append(applicant(**key, **person, age=age, occupation=occupation))
         for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 2])):
             described = {
                 "type_of_loan": text(["Boat Loan", "Land Loan, and Boat Loan"], _ODD_LISTS + _ODD_TEXTS),
                 "credit_mix": text(["Good", "Bad"]),
-                "credit_history_age": text([f"{rng.randrange(30)} Years and 2 Months"], ["NA", "5 Years", "1 Year and 2 Months"]),
+                "credit_history_age": text(
+                    [f"{rng.randrange(30)} Years and 2 Months"], ["NA", "5 Years", "1 Year and 2 Months"]
+                ),
                 "payment_of_min_amount": text(["Yes", "No"]),
                 "payment_behaviour": text([" HIGH_spent_High_value_payments", "Low_spent_Large_value_payments"]),
             }
-            rows[FINANCIALS.name].append(finances(**key, **{name: number(name) for name in FINANCIAL_NUMBERS}, **described))
+            rows[FINANCIALS.name].append(
+                finances(**key, **{name: number(name) for name in FINANCIAL_NUMBERS}, **described)
+            )
         for month in calendar[max(start - rng.randrange(9), 0) : start + rng.randrange(3)]:
             measures = {name: rng.randrange(-200, 400) for name in CLICK_MEASURES}
             rows[CLICKSTREAM.name].append(clicks(customer_id=customer, **{**measures, "fe_20": 7}, snapshot_date=month))
@@ -167,8 +185,15 @@ def write_awkward_extracts(folder: Path) -> str:
 
     late = [row for row in rows[LOANS.name] if row["snapshot_date"].month in (3, 9)]
     for index in range(300):
-        changed = {**rng.choice(late[:120]), "overdue_amt": rng.choice([0.0, 250.0, NAN]), "is_deleted": rng.random() < 0.25}
-        rows[CORRECTIONS.name].append(correction(index, rng.randrange(1, 4), **{**changed, "loan_id": text([changed["loan_id"]], ["NEW"])}))
+        changed = {
+            **rng.choice(late[:120]), "overdue_amt": rng.choice([0.0, 250.0, NAN]), "is_deleted": rng.random() < 0.25
+        }
+        rows[CORRECTIONS.name].append(
+            correction(index, rng.randrange(1, 4), **{**changed, "loan_id": text([changed["loan_id"]], ["NEW"])})
+        )
     required = ("correction_id", "received_at", "is_deleted", "loan_id", "snapshot_date")
-    roughened = {name: _roughen(rng, [dict(row) for row in table], required if name == CORRECTIONS.name else ()) for name, table in rows.items()}
+    roughened = {
+        name: _roughen(rng, [dict(row) for row in table], required if name == CORRECTIONS.name else ())
+        for name, table in rows.items()
+    }
     return write_extracts(folder, **{**roughened, DELIVERIES.name: _awkward_files(rng)})

@@ -34,9 +34,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     wanted = sorted(map(tuple, expected), key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]} against {wanted[:5]}"
     for got, want in zip(found, wanted, strict=True):
-        wrong = [
-            (name, left, right) for name, left, right in zip(actual.columns, got, want, strict=True) if not _same(left, right)
-        ]
+        cells = zip(actual.columns, got, want, strict=True)
+        wrong = [(name, left, right) for name, left, right in cells if not _same(left, right)]
         assert not wrong, f"{wrong} in {got}"
 
 

@@ -13,7 +13,9 @@ RANGE = ["--start", "2023-01-15", "--end", "2023-02-01"]
 def extracts(tmp_path):
     loans = [loan(overdue_amt=100.0), loan(snapshot_date=FEB, installment_num=7)]
     late = [correction(1, 1)]
-    return write_extracts(tmp_path / "in", loans=loans, attributes=[applicant()], financials=[finances()], corrections=late)
+    return write_extracts(
+        tmp_path / "in", loans=loans, attributes=[applicant()], financials=[finances()], corrections=late
+    )
 
 
 @pytest.mark.parametrize(

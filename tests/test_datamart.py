@@ -50,7 +50,9 @@ def test_one_run_over_a_range_equals_runs_of_single_months_and_their_repeats(mar
 
 
 def test_rerun_from_emptied_extracts_empties_every_store(mart, tmp_path):
-    extracts = write_extracts(tmp_path / "in", loans=[loan()], attributes=[applicant()], financials=[finances()], clickstream=[clicks()])
+    extracts = write_extracts(
+        tmp_path / "in", loans=[loan()], attributes=[applicant()], financials=[finances()], clickstream=[clicks()]
+    )
     mart.backfill(extracts, [JAN])
     assert {row.row_count for row in stores.store_row_counts(mart, [JAN]).collect()} == {1}
     mart.backfill(write_extracts(tmp_path / "in"), [JAN])
@@ -74,7 +76,9 @@ def interrupt(monkeypatch, mart, extracts, store, **arguments):
 
 
 @pytest.mark.parametrize("store", ["bronze_financials", "silver_loans", "gold_features"])
-def test_restart_ends_like_an_unbroken_run_and_keeps_finished_stores(mart, unbroken, awkward_extracts, monkeypatch, store):
+def test_restart_ends_like_an_unbroken_run_and_keeps_finished_stores(
+    mart, unbroken, awkward_extracts, monkeypatch, store
+):
     interrupt(monkeypatch, mart, awkward_extracts, store)
     finished = {file for file in data_files(mart) if "bronze/loans" in str(file)}
     mart.backfill(awkward_extracts, MONTHS)
@@ -113,6 +117,16 @@ def test_csv_extracts_with_other_header_case_give_the_same_stores(spark, mart, s
     assert_same_stores(mart, from_parquet, ["silver_loans", "silver_features", "gold_labels", "gold_features"])
 
 
+def test_one_dirty_value_changes_the_inferred_type_of_its_column(spark, tmp_path):
+    attributes = [applicant(), applicant(age="38_", name="two\nlines", snapshot_date=FEB)]
+    extracts = write_extracts(tmp_path, loans=[loan()], attributes=attributes, financials=[finances()])
+    types = {row[:2]: row[2:] for row in stores.bronze_inferred_types(spark, extracts, [JAN, FEB, MAR]).collect()}
+    assert types["attributes", "age"] == ("string", "int")
+    assert types["financials", "interest_rate"] == ("int", "int")
+    assert types["loans", "balance"] == ("double", "float")
+    assert ("attributes", "ssn") not in types
+
+
 def test_personal_data_stops_at_bronze(spark, unbroken):
     for store in (unbroken.silver_features, unbroken.gold_features):
         assert {"name", "ssn"}.isdisjoint(spark.read.option("mergeSchema", True).parquet(store.path).columns)

@@ -20,7 +20,9 @@ def test_ids_lose_case_and_outer_spaces_but_not_tabs(either_spark):
 
 
 def test_first_number_is_extracted(either_spark):
-    cases = {"41_": 41, "__5000__": 5000, "-500": -500, "1,234.5": 1, ".5": 5, "1e-05": 1, "12.": 12, "12345678.0": 12345678}
+    cases = {
+        "41_": 41, "__5000__": 5000, "-500": -500, "1,234.5": 1, ".5": 5, "1e-05": 1, "12.": 12, "12345678.0": 12345678
+    }
     assert_maps(either_spark, text.extract_number, {**cases, "_": None, "４２": None, "": None, None: None})
 
 
@@ -41,12 +43,18 @@ def test_placeholders_become_na(either_spark):
 
 
 def test_unlisted_behaviours_become_unknown(either_spark):
-    cases = {" Low_spent_Small_value_payments": "low_spent_small_value_payments", "Low_spent_Large_value_payments": "unknown"}
-    assert_maps(either_spark, lambda value: text.restrict_category(value, PAYMENT_BEHAVIOURS), {**cases, None: "unknown"})
+    cases = {
+        " Low_spent_Small_value_payments": "low_spent_small_value_payments", "Low_spent_Large_value_payments": "unknown"
+    }
+    assert_maps(
+        either_spark, lambda value: text.restrict_category(value, PAYMENT_BEHAVIOURS), {**cases, None: "unknown"}
+    )
 
 
 def test_enumerations_keep_first_seen_order(either_spark):
-    cases = {"B Loan, A Loan, and B Loan": ["b loan", "a loan"], "Not Specified": [], "A,and B": ["a", "and b"], None: None}
+    cases = {
+        "B Loan, A Loan, and B Loan": ["b loan", "a loan"], "Not Specified": [], "A,and B": ["a", "and b"], None: None
+    }
     assert_maps(either_spark, lambda value: text.split_enumeration(value, ["not specified"]), cases)
 
 
@@ -56,7 +64,9 @@ def test_null_lists_count_as_empty(either_spark):
 
 
 def test_ratio_is_zero_without_a_positive_denominator(either_spark):
-    assert_maps(either_spark, lambda value: numeric.ratio_or_zero(F.lit(5), value), {2: 2.5, 0: 0, -100: 0, None: 0}, "int")
+    assert_maps(
+        either_spark, lambda value: numeric.ratio_or_zero(F.lit(5), value), {2: 2.5, 0: 0, -100: 0, None: 0}, "int"
+    )
     assert_maps(either_spark, lambda value: numeric.ratio_or_zero(value, F.lit(2)), {None: None}, "int")
 
 
@@ -71,7 +81,9 @@ def test_array_literals_are_exact(spark):
 
 
 def test_decimals_are_read_strictly(either_spark):
-    cases = {"12.": 12, ".5": 0.5, "+1E2": 100, "NaN": None, "1d": None, " 1": None, "1\n": None, ".": None, "0x1p3": None}
+    cases = {
+        "12.": 12, ".5": 0.5, "+1E2": 100, "NaN": None, "1d": None, " 1": None, "1\n": None, ".": None, "0x1p3": None
+    }
     assert_maps(either_spark, parsing.parse_decimal, cases)
 
 

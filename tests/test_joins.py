@@ -11,7 +11,9 @@ from tests.comparison import assert_rows
 
 
 def table(spark, column, **rows_per_key):
-    rows = [(None if key == "null" else key, number % 7) for key, count in rows_per_key.items() for number in range(count)]
+    rows = [
+        (None if key == "null" else key, number % 7) for key, count in rows_per_key.items() for number in range(count)
+    ]
     return small_frame(spark, rows, f"key string, {column} int").repartition(8)
 
 
@@ -31,7 +33,10 @@ def test_result_is_that_of_the_plain_join_wherever_keys_are_hot(uncoalesced_spar
 def test_anti_join_keeps_hot_and_missing_keys_without_a_match(uncoalesced_spark, low_skew_limits):
     rows = table(uncoalesced_spark, "a", kept=40, removed=40, null=40)
     lookup = table(uncoalesced_spark, "b", removed=1, null=1)
-    assert_rows(spread_join(rows, lookups=[lookup], on=["key"], how="left_anti"), rows.join(lookup, "key", "left_anti").collect())
+    assert_rows(
+        spread_join(rows, lookups=[lookup], on=["key"], how="left_anti"),
+        rows.join(lookup, "key", "left_anti").collect(),
+    )
 
 
 @pytest.mark.parametrize("hot_side", ["kept", "optional"])
@@ -39,7 +44,10 @@ def test_hot_key_is_shared_among_tasks(uncoalesced_spark, low_skew_limits, hot_s
     hot = uncoalesced_spark.range(8000, numPartitions=16).selectExpr("'pool' AS key", "id")
     single = table(uncoalesced_spark, "b", pool=1)
     left, right = (hot, single) if hot_side == "kept" else (single, hot)
-    sizes = [row[1] for row in spread_join(left, [right], on=["key"], how="left").groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [
+        row[1]
+        for row in spread_join(left, [right], on=["key"], how="left").groupBy(F.spark_partition_id()).count().collect()
+    ]
     assert sum(sizes) == 8000
     assert max(sizes) <= 3000
 

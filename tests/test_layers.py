@@ -8,7 +8,17 @@ import pytest
 from creditloom.functions.delinquency import MAX_MISSED
 from creditloom.operators import customers, features, loans, schema
 from creditloom.policy import LabelDefinition
-from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, FLOAT, GOLD_FEATURES, INT, LOANS, SILVER_FEATURES, layout
+from creditloom.schemas import (
+    ATTRIBUTES,
+    CLICKSTREAM,
+    FINANCIALS,
+    FLOAT,
+    GOLD_FEATURES,
+    INT,
+    LOANS,
+    SILVER_FEATURES,
+    layout,
+)
 from creditloom.sources.workspace import small_frame
 from tests.builders import FEB, JAN, MAR, NAN, applicant, clicks, finances, frame, loan
 from tests.comparison import assert_rows
@@ -17,7 +27,9 @@ JULY = date(2023, 7, 1)
 
 
 def silver_of(spark, attributes, financials=(), clickstream=()):
-    tables = frame(spark, ATTRIBUTES, attributes), frame(spark, FINANCIALS, financials), frame(spark, CLICKSTREAM, clickstream)
+    tables = frame(spark, ATTRIBUTES, attributes), frame(spark, FINANCIALS, financials), frame(
+        spark, CLICKSTREAM, clickstream
+    )
     return customers.to_silver_features(*tables)
 
 
@@ -55,12 +67,17 @@ def test_missing_installment_number_is_month_on_book_zero(spark):
 
 def test_raising_the_threshold_never_adds_a_bad_label(spark):
     silver = loans.to_silver_loans(frame(spark, LOANS, [loan(loan_id=str(n), overdue_amt=50.0 * n) for n in range(9)]))
-    bad = [set(loans.to_labels(silver, LabelDefinition(dpd)).where("label = 1").select("loan_id").collect()) for dpd in (1, 60, 90)]
+    bad = [
+        set(loans.to_labels(silver, LabelDefinition(dpd)).where("label = 1").select("loan_id").collect())
+        for dpd in (1, 60, 90)
+    ]
     assert bad[0] > bad[1] > bad[2]
 
 
 def test_schema_is_enforced_leniently_and_extras_pass(either_spark):
-    rows = small_frame(either_spark, [("x", "3.7", "oops"), ("y", "3e10", "1.5")], "note string, Count string, AMOUNT string")
+    rows = small_frame(
+        either_spark, [("x", "3.7", "oops"), ("y", "3e10", "1.5")], "note string, Count string, AMOUNT string"
+    )
     typed = schema.enforce_schema(rows, layout(count=INT, amount=FLOAT))
     assert typed.dtypes == [("count", "int"), ("amount", "float"), ("note", "string")]
     assert_rows(typed, [(3, None, "x"), (None, 1.5, "y")])
@@ -84,7 +101,11 @@ def test_sources_join_on_normalized_id_within_one_month(either_spark):
     silver = silver_of(
         either_spark,
         [applicant(customer_id=" C1 "), applicant(customer_id=None), applicant(customer_id="")],
-        [finances(customer_id="c1", interest_rate="4.9_"), finances(interest_rate="3000000000"), finances(customer_id=None)],
+        [
+            finances(customer_id="c1", interest_rate="4.9_"),
+            finances(interest_rate="3000000000"),
+            finances(customer_id=None),
+        ],
         [clicks(snapshot_date=FEB), clicks(customer_id="")],
     )
     assert silver.dtypes == [(field.name, field.dataType.simpleString()) for field in SILVER_FEATURES]
@@ -99,7 +120,9 @@ def test_bounds_are_inclusive_where_stated_and_null_fails(either_spark):
     money = [("num_of_loan", "-100", True), ("num_of_loan", "20", True), ("num_of_loan", "21", False)]
     money += [("total_emi_per_month", "99999", True), ("total_emi_per_month", "100000", False)]
     attributes = [applicant(customer_id=age, age=age) for age in ages] + [applicant(customer_id=v) for _, v, _ in money]
-    financials = [finances(customer_id=age) for age in ages] + [finances(customer_id=v, **{name: v}) for name, v, _ in money]
+    financials = [finances(customer_id=age) for age in ages] + [
+        finances(customer_id=v, **{name: v}) for name, v, _ in money
+    ]
     kept = features.filter_outliers(silver_of(either_spark, [*attributes, applicant(customer_id="alone")], financials))
     expected = [age for age, stays in ages.items() if stays] + [value for _, value, stays in money if stays]
     assert_rows(kept.select("customer_id"), [(name,) for name in expected])
@@ -112,7 +135,9 @@ def test_balance_is_shifted_per_month_in_gold_and_overall_for_analysis(either_sp
         [applicant(customer_id=name, snapshot_date=day) for name, day, _ in balances],
         [finances(customer_id=name, snapshot_date=day, monthly_balance=value) for name, day, value in balances],
     )
-    for table, shifted in ((features.to_gold_features(silver), (2, 12, 2)), (features.to_analysis_features(silver), (2, 12, 62))):
+    for table, shifted in (
+        (features.to_gold_features(silver), (2, 12, 2)), (features.to_analysis_features(silver), (2, 12, 62))
+    ):
         assert_rows(table.select("customer_id", "monthly_balance_log"), zip("abc", map(math.log, shifted), strict=True))
 
 

@@ -1,6 +1,7 @@
 """Groups of linked customers. All social security numbers here are made up."""
 
 import random
+from itertools import pairwise
 
 from creditloom.operators.linkage import connected_components, customer_groups
 from creditloom.schemas import ATTRIBUTES
@@ -10,16 +11,20 @@ from tests.comparison import assert_rows
 
 
 def test_long_chains_hubs_and_loops(uncoalesced_spark):
-    chain = random.Random(2).sample(range(1000), 1000)
-    edges = [*zip(chain, chain[1:], strict=False), *((5000, leaf) for leaf in range(1000, 1400)), (7000, 7001), (7001, 7000), (7000, 7000)]
+    chain = random.Random(2).sample(range(30_000), 30_000)
+    star = [(50_000, leaf) for leaf in range(40_000, 40_400)]
+    edges = [*pairwise(chain), *star, (70_000, 70_001), (70_001, 70_000), (70_000, 70_000)]
     components = {}
     for node, root in connected_components(small_frame(uncoalesced_spark, edges, "a int, b int")).collect():
         components.setdefault(root, []).append(node)
-    assert sorted(map(sorted, components.values())) == [list(range(1000)), [*range(1000, 1400), 5000], [7000, 7001]]
+    expected = [sorted(chain), [*range(40_000, 40_400), 50_000], [70_000, 70_001]]
+    assert sorted(map(sorted, components.values())) == expected
 
 
 def test_only_well_formed_numbers_link(spark):
-    shown = [("B", "900-00-0001"), (" c", "900-00-0001"), ("C", "900-00-0002"), ("A", "900-00-0002"), (None, "900-00-0001")]
+    shown = [
+        ("B", "900-00-0001"), (" c", "900-00-0001"), ("C", "900-00-0002"), ("A", "900-00-0002"), (None, "900-00-0001")
+    ]
     shown += [(name, ssn) for ssn in ("000-00-0000", "900000003", "900-00-0004\n", None) for name in "XY"]
     groups = customer_groups(frame(spark, ATTRIBUTES, [applicant(customer_id=name, ssn=ssn) for name, ssn in shown]))
     assert_rows(groups, [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("x", "x", 1), ("y", "y", 1)])

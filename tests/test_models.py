@@ -86,7 +86,8 @@ def test_model_without_both_labels_has_no_coefficients_but_scores(spark, size):
 
 def test_default_coefficients_minimize_the_objective(spark, sample_extracts):
     extracts = sample_extracts("sf0.01")
-    training = inputs.labelled_features(spark, extracts, REPORTING_MONTHS).where("decision_date < '2024-01-01'").toPandas()
+    labelled = inputs.labelled_features(spark, extracts, REPORTING_MONTHS)
+    training = labelled.where("decision_date < '2024-01-01'").toPandas()
     found = {row.feature: row.coefficient for row in models.default_model_coefficients(spark, extracts).collect()}
     assert found == pytest.approx(newton_solution(training, inputs.GOLD_NUMBERS), abs=1e-3)
 
@@ -94,7 +95,8 @@ def test_default_coefficients_minimize_the_objective(spark, sample_extracts):
 def test_default_scores_beat_the_interest_rate_on_later_loans(spark, sample_extracts):
     extracts = sample_extracts("sf0.1")
     scored = models.default_model_scores(spark, extracts).toPandas()
-    later = inputs.labelled_features(spark, extracts, REPORTING_MONTHS, ["interest_rate"]).where("decision_date >= '2024-01-01'").toPandas()
+    labelled = inputs.labelled_features(spark, extracts, REPORTING_MONTHS, ["interest_rate"])
+    later = labelled.where("decision_date >= '2024-01-01'").toPandas()
     assert len(scored) == len(later) >= 5000
     assert area_under_curve(scored.score, scored.label) >= area_under_curve(later.interest_rate, later.label) + 0.02
     assert scored.score.mean() == pytest.approx(scored.label.mean(), abs=0.05)
@@ -102,7 +104,8 @@ def test_default_scores_beat_the_interest_rate_on_later_loans(spark, sample_extr
 
 def test_early_warning_beats_days_past_due_on_later_loans(spark, sample_extracts):
     extracts = sample_extracts("sf0.1")
-    third_month = inputs.silver_loans(spark, extracts, REPORTING_MONTHS).where("mob = 3").fillna(0).groupBy("loan_id").max("dpd")
+    silver = inputs.silver_loans(spark, extracts, REPORTING_MONTHS)
+    third_month = silver.where("mob = 3").fillna(0).groupBy("loan_id").max("dpd")
     scored = models.early_warning_scores(spark, extracts).join(third_month, "loan_id").toPandas()
     assert len(scored) >= 5000 and scored.case_date.min() == date(2024, 4, 1)
     assert area_under_curve(scored.score, scored.label) >= area_under_curve(scored["max(dpd)"], scored.label)
@@ -113,14 +116,22 @@ def test_early_features_ignore_everything_after_the_case_date(spark):
     rows = []
     for name, later_arrears in (("recovers", 0.0), ("sinks", 900.0)):
         rows += [loan(loan_id=name, installment_num=3, snapshot_date=MAR, overdue_amt=100.0, paid_amt=0.0)] * 2
-        rows += [loan(loan_id=name, installment_num=mob, snapshot_date=APR, overdue_amt=later_arrears) for mob in (2, 3, 6)]
-    rows += [loan(loan_id="too young", installment_num=3), loan(loan_id="unseen"), loan(loan_id=None, installment_num=3)]
+        rows += [
+            loan(loan_id=name, installment_num=mob, snapshot_date=APR, overdue_amt=later_arrears) for mob in (2, 3, 6)
+        ]
+    rows += [
+        loan(loan_id="too young", installment_num=3), loan(loan_id="unseen"), loan(loan_id=None, installment_num=3)
+    ]
     recovers, sinks = sorted(early_warning.early_cases(to_silver_loans(frame(spark, LOANS, rows))).collect())
     assert (recovers[:3], sinks[:3]) == (("recovers", MAR, 0), ("sinks", MAR, 1))
     assert recovers[3:] == sinks[3:] and sinks.one_behind == 1
 
 
-@given(st.lists(st.tuples(st.integers(1, 40), st.integers(0, 40)), min_size=1, max_size=20), st.booleans(), st.integers(0, 90))
+@given(
+    st.lists(st.tuples(st.integers(1, 40), st.integers(0, 40)), min_size=1, max_size=20),
+    st.booleans(),
+    st.integers(0, 90),
+)
 def test_pooled_bins_are_monotone_large_enough_and_complete(counts, rising, min_rows):
     pooled = monotone_bins([Bin(good, bad, float(limit)) for limit, (good, bad) in enumerate(counts)], rising, min_rows)
     assert sum(part.rows for part in pooled) == sum(map(sum, counts))
@@ -142,7 +153,9 @@ def test_scorecard_selects_ranks_and_is_scaled_as_promised(spark):
     assert area_under_curve(-later.score, later.label) > area_under_curve(later.rate, later.label) + 0.02
     assert all("mix" in reasons for reasons in later.reasons[later.mix == "bad"])
     bands = cutoff_table(scored, "flat", settings).collect()
-    assert all(band.bad_rate == pytest.approx(band.expected_bad_rate, abs=0.04) for band in bands if band.row_count > 1000)
+    assert all(
+        band.bad_rate == pytest.approx(band.expected_bad_rate, abs=0.04) for band in bands if band.row_count > 1000
+    )
     assert min(bands, key=lambda band: band.min_score)[-2:] == pytest.approx((1, later.label.mean()))
 
 
@@ -159,7 +172,11 @@ def test_scorecard_jobs_accept_awkward_extracts(spark, awkward_extracts, tmp_pat
 
 
 def profiles(spark, points):
-    return small_frame(spark, [(str(n), 1, list(p)) for n, p in enumerate(points)], "customer_id string, click_rows long, profile array<double>")
+    return small_frame(
+        spark,
+        [(str(n), 1, list(p)) for n, p in enumerate(points)],
+        "customer_id string, click_rows long, profile array<double>",
+    )
 
 
 def test_segments_recover_planted_groups(spark):

@@ -7,7 +7,10 @@ from tests.comparison import assert_rows
 
 
 def files(feed, *contents):
-    return [{"file_id": number, "feed": feed, "path": f"{number}.csv", "content": text} for number, text in enumerate(contents)]
+    return [
+        {"file_id": number, "feed": feed, "path": f"{number}.csv", "content": text}
+        for number, text in enumerate(contents)
+    ]
 
 
 def test_malformed_attribute_lines_are_kept_with_their_place(spark, tmp_path):
@@ -15,7 +18,9 @@ def test_malformed_attribute_lines_are_kept_with_their_place(spark, tmp_path):
     extracts = write_extracts(tmp_path / "in", deliveries=files("attributes", content, None))
     records = deliveries.attribute_files_read(spark, extracts, str(tmp_path / "out"))
     assert_rows(records, [(0, 3, None, '"Test", Jr', "41", None, None, None)])
-    assert_rows(spark.read.parquet(str(tmp_path / "out/malformed_lines")), [(0, 5, "42,too short"), (0, 6, '43,stray"quote,1')])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out/malformed_lines")), [(0, 5, "42,too short"), (0, 6, '43,stray"quote,1')]
+    )
 
 
 def test_loan_files_that_lack_a_column_are_rejected_and_bad_values_counted(spark, tmp_path):
@@ -23,7 +28,9 @@ def test_loan_files_that_lack_a_column_are_rejected_and_bad_values_counted(spark
     complete = f"{header}\nL1, C1 ,2023-02-30,-3.9,3e9, 1.5 ,1e39,NaN,,.5,2023-07-01"
     extracts = write_extracts(tmp_path / "in", deliveries=files("loans", complete, header.replace("tenure", "term")))
     records = deliveries.loan_files_enforce_schema(spark, extracts, str(tmp_path / "out"))
-    shown = records.select("customer_id", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt", "bad_values")
+    shown = records.select(
+        "customer_id", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt", "bad_values"
+    )
     assert_rows(shown, [(" C1 ", None, -3, None, 1.5, None, 4)])
     assert_rows(spark.read.parquet(str(tmp_path / "out/rejected_files")), [(1, "1.csv", ["tenure"])])
 

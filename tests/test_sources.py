@@ -3,8 +3,8 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,9 @@ from tests.builders import APR, FEB, JAN, MAR
 from tests.comparison import assert_rows
 
 NOTES = layout(note=TEXT, snapshot_date=DATE, number=INT)
-AWKWARD_TEXTS = [" x ", '"q", Jr', 'a\\"b,', "a\\", "a\nb", "a\r\nb", "a\rb", "#x", "\t", "é😀", '""', "\\N", "note", None]
+AWKWARD_TEXTS = [
+    " x ", '"q", Jr', 'a\\"b,', "a\\", "a\nb", "a\r\nb", "a\rb", "#x", "\t", "é😀", '""', "\\N", "note", None
+]
 
 
 @pytest.fixture(params=["parquet", "csv"])

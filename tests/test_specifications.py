@@ -30,9 +30,13 @@ def check(spark, folder, name):
 def comparisons(request, spark, lenient_spark, sample_extracts, awkward_extracts):
     """The selected comparisons, run several at a time because small jobs mostly wait on planning."""
     setups = {"sample": (lenient_spark, sample_extracts("sf0.001")), "awkward": (spark, awkward_extracts)}
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_returns_specified_rows"]
+    selected = [
+        item.callspec.params for item in request.session.items if item.originalname == "test_job_returns_specified_rows"
+    ]
     with ThreadPoolExecutor(4) as pool:
-        return {(case["data"], case["name"]): pool.submit(check, *setups[case["data"]], case["name"]) for case in selected}
+        return {
+            (case["data"], case["name"]): pool.submit(check, *setups[case["data"]], case["name"]) for case in selected
+        }
 
 
 @pytest.mark.parametrize("name", SPECIFIED_JOBS)

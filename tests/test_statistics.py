@@ -48,11 +48,15 @@ def finite(table, name):
 
 
 def test_summary_is_exact_across_many_ranges(uncoalesced_spark, table):
-    summary = {row[0]: row[1:] for row in profiling.describe(spread_out(uncoalesced_spark, table), list(table)).collect()}
+    summary = {
+        row[0]: row[1:] for row in profiling.describe(spread_out(uncoalesced_spark, table), list(table)).collect()
+    }
     assert summary.keys() == set(table)
     for name, figures in summary.items():
         expected = pd.Series(finite(table, name), dtype=float).describe().tolist()
-        assert [math.nan if value is None else value for value in figures] == pytest.approx(expected, rel=1e-6, nan_ok=True)
+        assert [math.nan if value is None else value for value in figures] == pytest.approx(
+            expected, rel=1e-6, nan_ok=True
+        )
 
 
 def test_histograms_match_numpy(spark, table):
@@ -71,7 +75,8 @@ def test_density_is_within_half_a_percent_of_the_exact_sum(spark, table):
     for name, curve in curves.groupby("column_name"):
         values = finite(table, name)
         bandwidth, grid = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 200)
-        exact = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+        kernels = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2)
+        exact = kernels.mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
         assert curve.x.tolist() == pytest.approx(grid.tolist())
         assert curve.bandwidth.tolist() == pytest.approx([bandwidth] * 200)
         assert np.abs(curve.density - exact).max() <= 0.005 * exact.max()
@@ -86,11 +91,15 @@ def test_sigma_clipping_matches_a_plain_loop(spark, table):
         while len(kept) > 1 and (far := np.abs(kept - kept.mean()) > 4 * kept.std(ddof=1)).any():
             kept, passes = kept[~far], passes + 1
         deviation = kept.std(ddof=1) if len(kept) > 1 else None
-        assert figures == pytest.approx((len(finite(table, name)), passes, len(kept), kept.mean(), deviation, kept.min(), kept.max()))
+        assert figures == pytest.approx(
+            (len(finite(table, name)), passes, len(kept), kept.mean(), deviation, kept.min(), kept.max())
+        )
 
 
 def test_each_pair_is_correlated_on_its_own_rows(spark, table):
-    found = {row[:2]: row[2:] for row in correlation.pairwise_correlations(spread_out(spark, table), list(table)).collect()}
+    found = {
+        row[:2]: row[2:] for row in correlation.pairwise_correlations(spread_out(spark, table), list(table)).collect()
+    }
     assert found.keys() == set(combinations(sorted(table), 2))
     for pair, (count, coefficient) in found.items():
         both = table[list(pair)][np.isfinite(table[list(pair)]).all(axis=1)]
@@ -99,7 +108,10 @@ def test_each_pair_is_correlated_on_its_own_rows(spark, table):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([np.nan, 0.1, 0.3, -7.0, 1e8]), min_size=3, max_size=3), min_size=2, max_size=12), st.data())
+@given(
+    st.lists(st.lists(st.sampled_from([np.nan, 0.1, 0.3, -7.0, 1e8]), min_size=3, max_size=3), min_size=2, max_size=12),
+    st.data(),
+)
 def test_comoments_do_not_depend_on_how_rows_are_batched(rows, data):
     rows, cut = np.array(rows), data.draw(st.integers(1, len(rows) - 1))
     merged = comoments.merge(comoments.of_matrix(rows[:cut]), comoments.of_matrix(rows[cut:]))
@@ -120,7 +132,9 @@ def least_squares_factor(target, others):
 def factors_by_regression(table, names):
     ones = np.ones(len(table))
     return {
-        name: least_squares_factor(table[name].to_numpy(), np.column_stack([ones, *(table[o] for o in names if o != name)]))
+        name: least_squares_factor(
+            table[name].to_numpy(), np.column_stack([ones, *(table[o] for o in names if o != name)])
+        )
         for name in names
     }
 
@@ -139,12 +153,15 @@ def test_inflation_factors_match_least_squares(spark, collinear):
     expected = factors_by_regression(complete, list(complete))
     expected["const"] = least_squares_factor(np.ones(len(complete)), complete.to_numpy())
     assert {row.feature: row.vif for row in ranking} == pytest.approx({**expected, "flat": None})
-    assert [(row.rank, row.feature) for row in ranking if row.vif in (math.inf, None)] == [(1, "a"), (2, "b"), (3, "sum"), (8, "flat")]
+    assert [(row.rank, row.feature) for row in ranking if row.vif in (math.inf, None)] == [
+        (1, "a"), (2, "b"), (3, "sum"), (8, "flat")
+    ]
 
 
 def test_intercept_is_inflated_without_limit_by_columns_that_add_up_to_a_constant(spark):
     table = pd.DataFrame({"yes": [0.0, 1, 1, 0, 1], "no": [1.0, 0, 0, 1, 0]})
-    assert {row.vif for row in CompleteCases.of(spread_out(spark, table), list(table)).inflation_factors().collect()} == {math.inf}
+    factors = CompleteCases.of(spread_out(spark, table), list(table)).inflation_factors()
+    assert {row.vif for row in factors.collect()} == {math.inf}
 
 
 def test_stepwise_selection_matches_repeated_regressions(spark, collinear):
@@ -168,13 +185,16 @@ def test_without_complete_rows_everything_is_constant(spark, table):
 
 
 def test_components_match_a_singular_value_decomposition(spark, collinear):
-    found = CompleteCases.of(spread_out(spark, collinear * np.arange(1, 8)), list(collinear)).principal_components(4).toPandas()
+    rescaled = spread_out(spark, collinear * np.arange(1, 8))
+    found = CompleteCases.of(rescaled, list(collinear)).principal_components(4).toPandas()
     complete = collinear.dropna().drop(columns="flat")
     _, singular, vectors = np.linalg.svd((complete - complete.mean()) / complete.std(ddof=0), full_matrices=False)
     assert len(found) == 4 * 7
     for number, component in found.groupby("component"):
         vector, loadings = vectors[number - 1], component.set_index("feature").loading
-        assert loadings[list(complete)].tolist() == pytest.approx(vector * np.sign(vector[np.abs(vector).argmax()]), abs=1e-8)
+        assert loadings[list(complete)].tolist() == pytest.approx(
+            vector * np.sign(vector[np.abs(vector).argmax()]), abs=1e-8
+        )
         assert loadings["flat"] == 0
         assert component.explained_share.iloc[0] == pytest.approx(singular[number - 1] ** 2 / (singular**2).sum())
 
@@ -193,11 +213,13 @@ def test_area_under_the_curve_counts_every_pair(uncoalesced_spark, table):
 
 
 def test_profile_report_condenses_the_reports_that_it_writes(spark, awkward_extracts, tmp_path):
-    lines = jobs.feature_profile_report(spark, awkward_extracts, output=str(tmp_path)).toPandas().set_index("column_name")
+    report = jobs.feature_profile_report(spark, awkward_extracts, output=str(tmp_path))
+    lines = report.toPandas().set_index("column_name")
     written = {folder.name: pd.read_parquet(folder) for folder in (tmp_path / "reports" / "feature_profile").iterdir()}
     assert len(lines) == 53 and len(written) == 10
 
-    analysis = jobs.analysis_features(spark, awkward_extracts).drop("customer_id", "snapshot_date").toPandas().astype(float)
+    analysis = jobs.analysis_features(spark, awkward_extracts).drop("customer_id", "snapshot_date")
+    analysis = analysis.toPandas().astype(float)
     matrix = analysis.corr().abs().mask(np.eye(analysis.shape[1], dtype=bool))
     modelled = analysis[sorted(set(written["variance_inflation"].feature) - {"const"})].dropna()
     expected = {

@@ -54,7 +54,10 @@ def test_labels_are_published_once_across_resends_and_a_failure(feed):
 
 
 def test_late_report_updates_the_worst_but_not_the_current_status(feed):
-    feed(LoanStatus, (LOANS, [loan(snapshot_date=APR, balance=5.0), loan(snapshot_date=APR, overdue_amt=1.0, balance=1.0)]))
+    feed(
+        LoanStatus,
+        (LOANS, [loan(snapshot_date=APR, balance=5.0), loan(snapshot_date=APR, overdue_amt=1.0, balance=1.0)]),
+    )
     with pytest.raises(StreamingQueryException, match="lost"):
         feed(dying_after(LoanStatus, "upsert"), (LOANS, [loan(snapshot_date=MAR, overdue_amt=200.0)]))
     assert_rows(feed(LoanStatus), [("L1", APR, 31, 5.0, 59, MAR)])
@@ -93,7 +96,9 @@ def test_running_job_picks_up_csv_files_as_they_arrive(spark, tmp_path):
     (query,) = job.start(every="100 milliseconds")
     try:
         draft = tmp_path / "january.csv"
-        draft.write_text(",".join(loan()).upper() + "\r\n" + ",".join(map(str, loan(overdue_amt=100.0).values())) + "\r\n")
+        draft.write_text(
+            ",".join(loan()).upper() + "\r\n" + ",".join(map(str, loan(overdue_amt=100.0).values())) + "\r\n"
+        )
         draft.rename(inbox / draft.name)
         query.processAllAvailable()
     finally:
