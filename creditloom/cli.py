@@ -6,16 +6,19 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from creditloom.catalog import JOBS, STREAMS, parameters
 from creditloom.months import Months, month_starts, parse_date
+from creditloom.operators.schema import MissingColumnsError
 from creditloom.plans import maintenance, profiling, stores
 from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
 from creditloom.schemas import ALL_SOURCES, CORRECTIONS, LOANS, MONTHLY_SOURCES
 from creditloom.session import get_session
-from creditloom.sources.extracts import Extracts, extract_path, read_extract
+from creditloom.sources.extracts import Extracts, MissingExtractError, extract_path, read_extract
+from creditloom.sources.monthly_store import MissingMonthsError
 from creditloom.sources.tables import save_table
 
 _SHOWN_ROWS = 200
@@ -187,4 +190,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("name the input with --extracts or --extract")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    args.action(get_session(), args)
+    try:
+        args.action(get_session(), args)
+    except (AnalysisException, MissingColumnsError, MissingExtractError, MissingMonthsError) as error:
+        raise SystemExit(f"creditloom: {error}") from None

@@ -23,6 +23,7 @@ from creditloom.operators.reports import as_text, preview
 from creditloom.operators.schema import blanks_to_null
 from creditloom.policy import DEFAULT_LABEL, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, LOANS, MONTHLY_SOURCES, NUMBERS_IN_TEXT, Source
+from creditloom.sources import files
 from creditloom.sources.extracts import Extracts, extract_path, read_raw
 from creditloom.sources.journal import Journal
 from creditloom.sources.monthly_store import MonthlyStore
@@ -140,8 +141,8 @@ class Datamart:
     ) -> None:
         """Build all layers of the chosen branches, which run side by side.
 
-        If the last backfill stopped early and had the same arguments, the stores it finished are kept
-        and all others are written again in full. ``resume=False`` starts over regardless.
+        If the last backfill stopped early with the same arguments and unchanged extracts, the stores
+        it finished are kept and all others are written again in full. ``resume=False`` starts over.
         """
         if unknown := set(branches) - set(BRANCHES):
             raise ValueError(f"Unknown branches: {', '.join(sorted(unknown))}")
@@ -149,7 +150,9 @@ class Datamart:
             return
         sources = [*([LOANS] if "labels" in branches else []), *(CUSTOMER_SOURCES if "features" in branches else [])]
         paths = {source.name: extract_path(self.spark, extracts, source) for source in sources}
-        journal = Journal.open(self.spark, f"{self.root}/runs", repr((paths, sorted(months), definition)), resume)
+        deliveries = {path: files.version(self.spark, path) for path in paths.values()}
+        arguments = repr((paths, deliveries, sorted(months), definition))
+        journal = Journal.open(self.spark, f"{self.root}/runs", arguments, resume)
         work = []
         if "labels" in branches:
             loan_rows = read_raw(self.spark, paths, LOANS)

@@ -1,12 +1,13 @@
 """A Parquet table that a stream appends to exactly once, however often a micro-batch is retried."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.months import Months, parse_date
 from creditloom.schemas import LONG, layout, types_of
 from creditloom.sources import files
 from creditloom.sources.workspace import small_frame
@@ -14,26 +15,27 @@ from creditloom.sources.workspace import small_frame
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows under ``<path>/<partition columns>/batch=<id>/``. A retried batch overwrites its own folders."""
+    """Rows under ``<path>/<date_column>=<day>/batch=<id>/``. A retried batch overwrites its own folders."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: Sequence[str] = ("snapshot_date",)
+    date_column: str = "snapshot_date"
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one micro-batch and return them as stored, which is cheaper to read again."""
-        stamped = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        writer = stamped.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by, "batch")
+    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store the rows of one micro-batch, none of which may be undated, and return their dates."""
+        stamped = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).hint("rebalance", self.date_column)
+        writer = stamped.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.date_column, "batch")
         writer.parquet(self.path, mode="overwrite")
-        return self._batches(F.col("batch") == batch_id)
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
-        return self._batches(F.lit(True) if before_batch is None else F.col("batch") < before_batch)
-
-    def _batches(self, chosen: Column) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+        folders = files.matching(self.spark, f"{self.path}/{self.date_column}=*/batch={batch_id}")
+        return [parse_date(folder.split("/")[-2].partition("=")[2]) for folder in folders]
+
+    def read(self, dates: Months | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows of the given dates, or of all, optionally only from the batches before a given one."""
+        names = [name for name in files.names_in(self.spark, self.path) if name.startswith(f"{self.date_column}=")]
+        folders = [f"{self.path}/{name}" for name in names if dates is None or parse_date(name[-10:]) in dates]
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(layout(**types_of(self.schema), batch=LONG)).parquet(self.path)
-        return rows.where(chosen).select(self.schema.names)
+        reader = self.spark.read.schema(layout(**types_of(self.schema), batch=LONG)).option("basePath", self.path)
+        rows = reader.parquet(*folders)
+        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(self.schema.names)

@@ -15,11 +15,15 @@ from creditloom.sources.csv_files import read_csv
 Extracts = str | Mapping[str, str]
 
 
+class MissingExtractError(LookupError):
+    """A job needs a source for which no path was given."""
+
+
 def extract_path(spark: SparkSession, extracts: Extracts, source: Source) -> str:
     """Where one source's extract lies."""
     if isinstance(extracts, Mapping):
         if source.name not in extracts:
-            raise LookupError(f"No path was given for the {source.name} extract")
+            raise MissingExtractError(f"No path was given for the {source.name} extract")
         return extracts[source.name]
     parquet, csv = (f"{extracts}/{source.table}.{suffix}" for suffix in ("parquet", "csv"))
     return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet

@@ -22,6 +22,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def version(spark: SparkSession, pattern: str) -> list[tuple[int, int]]:
+    """The modification time and total size of each match, which change when it is delivered anew."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(
+        (status.getModificationTime(), file_system.getContentSummary(status.getPath()).getLength())
+        for status in file_system.globStatus(location) or []
+    )
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, folder)

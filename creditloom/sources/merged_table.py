@@ -61,13 +61,13 @@ class MergedTable:
         """
         self._finish_staged_merge()
         changes = materialize(changes)
-        touched = [row[0] for row in changes.select(self.partitioning).distinct().collect()]
-        stored = set(files.names_in(self.spark, self._current))
-        if stored.isdisjoint(f"{_PART}={part}" for part in touched):
+        touched = {f"{_PART}={row[0]}" for row in changes.select(self.partitioning).distinct().collect()}
+        stored = sorted(touched.intersection(files.names_in(self.spark, self._current)))
+        if not stored:
             merged = combine(small_frame(self.spark, [], self.schema), changes)
             self._write(self._placed(merged).hint("rebalance", _PART), self._current, "dynamic")
             return
-        before = self._scan(self._current).where(F.col(_PART).isin(touched)).select(self.schema.names)
+        before = self._scan(self._current, *stored).select(self.schema.names)
         self._write(self._placed(combine(before, changes)).hint("rebalance", _PART), self._staged, "static")
         files.leave_marker(self.spark, f"{self._staged}/_READY")
         self._finish_staged_merge()
@@ -89,8 +89,9 @@ class MergedTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self.partitioning.alias(_PART))
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(layout(**types_of(self.schema), **{_PART: INT})).parquet(folder)
+    def _scan(self, folder: str, *partitions: str) -> DataFrame:
+        reader = self.spark.read.schema(layout(**types_of(self.schema), **{_PART: INT})).option("basePath", folder)
+        return reader.parquet(*([f"{folder}/{name}" for name in partitions] or [folder]))
 
     @staticmethod
     def _write(rows: DataFrame, folder: str, overwrite: str) -> None:

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 # Bounds the size of a CSV file, which one task must read whole because values may span lines.
 MAX_CSV_ROWS_PER_FILE = 1_000_000
 
+# Where a streaming file sink lists the files that count. Spark heeds it only when reading from the root.
+_STREAM_LOG = "_spark_metadata"
+
 _DAY_IN_LAST_FOLDER = r"([0-9]{4}[-_][0-9]{2}[-_][0-9]{2})[^/]*/[^/]*\z"
 
 
@@ -49,14 +52,16 @@ class MonthlyStore:
         return [parse_date(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)]
 
     def read(self, months: Months | None = None) -> DataFrame:
-        """The given months, or the whole store, as one table."""
+        """The given months, or the whole store, as one table. Only the folders of those months are listed."""
         if months is None:
-            return self._scan()
+            return self._scan([self.path])
         if not months:
             return small_frame(self.spark, [], self.schema)
         if missing := sorted(set(months) - set(self.months())):
             raise MissingMonthsError(f"{self.path} has not been built for {', '.join(map(str, missing))}")
-        return self._scan().where(on_dates(months, self.date_column))
+        if files.exists(self.spark, f"{self.path}/{_STREAM_LOG}"):
+            return self._scan([self.path]).where(on_dates(months, self.date_column))
+        return self._scan([self._folder(day) for day in sorted(set(months))])
 
     def replace(self, rows: DataFrame, months: Months) -> dict[date, int]:
         """Make ``months`` hold exactly their share of ``rows`` and return its size. Other months stay.
@@ -66,6 +71,8 @@ class MonthlyStore:
         """
         if not months:
             return {}
+        if files.exists(self.spark, f"{self.path}/{_STREAM_LOG}"):
+            raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see replaced months")
         written = Observation()
         counters = [F.expr(f"count_if({self.date_column} = DATE'{day}') AS `{day}`") for day in set(months)]
         selected = rows.where(on_dates(months, self.date_column)).select(self.schema.names)
@@ -78,16 +85,19 @@ class MonthlyStore:
         log.info("%s: %s", self.path, ", ".join(f"{day} has {count} rows" for day, count in counts.items()))
         return counts
 
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.date_column}={day}"
+
     def _clear(self, day: date) -> None:
-        self._writer(small_frame(self.spark, [], self._file_schema)).save(f"{self.path}/{self.date_column}={day}")
+        self._writer(small_frame(self.spark, [], self._file_schema)).save(self._folder(day))
 
     @property
     def _file_schema(self) -> StructType:
         return StructType([field for field in self.schema if field.name != self.date_column])
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        rows = self.spark.read.load(self.path, self.file_format, self._file_schema, **options)
+        rows = self.spark.read.load(folders, self.file_format, self._file_schema, basePath=self.path, **options)
         day = f"date({self.date_column if self.date_column in rows.columns else 'NULL'}) AS {self.date_column}"
         return rows.selectExpr(*(day if name == self.date_column else name for name in self.schema.names))
 

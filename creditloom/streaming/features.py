@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from creditloom.functions.dates import on_dates
 from creditloom.operators import customers
-from creditloom.operators.reports import distinct_dates
 from creditloom.plans.datamart import Datamart
 from creditloom.schemas import CUSTOMER_SOURCES, PERSONAL_COLUMNS
 from creditloom.sources.batch_log import BatchLog
@@ -35,9 +34,9 @@ class SilverFeatures(StreamJob):
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Log a batch and replace its months in the store. Both are safe to repeat."""
-        log = BatchLog(self.spark, f"{self.folder}/arrivals", rows.schema.toNullable(), ["snapshot_date"])
-        touched = distinct_dates(log.append(rows.hint("rebalance", "snapshot_date"), batch_id))
-        arrived = log.read().where(on_dates(touched))
+        log = BatchLog(self.spark, f"{self.folder}/arrivals", rows.schema.toNullable())
+        touched = log.append(rows, batch_id)
+        arrived = log.read(touched)
         tables = (
             arrived.where(F.col("source") == source.name).select(
                 [name for name in source.schema.names if name not in PERSONAL_COLUMNS]

@@ -82,8 +82,8 @@ class GoldLabels(StreamJob):
     def publish(self, labels: DataFrame, batch_id: int) -> None:
         """Append the labels that no earlier batch has published."""
         labels = materialize(labels.distinct())
-        published = self._store.read(before_batch=batch_id).where(on_dates(distinct_dates(labels)))
-        self._store.append(labels.exceptAll(published).hint("rebalance", "snapshot_date"), batch_id)
+        published = self._store.read(distinct_dates(labels), before_batch=batch_id)
+        self._store.append(labels.exceptAll(published), batch_id)
 
     def read(self) -> DataFrame:
         return self._store.read()
@@ -128,17 +128,16 @@ class CorrectedLoans(StreamJob):
     @property
     def _ledger(self) -> BatchLog:
         schema = layout(loan_id=TEXT, snapshot_date=DATE, correction_id=LONG, month=DATE)
-        return BatchLog(self.spark, f"{self.folder}/ledger", schema, ["month"])
+        return BatchLog(self.spark, f"{self.folder}/ledger", schema, "month")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"corrections": self.arrivals(CORRECTIONS).writeStream.foreachBatch(self.upsert)}
 
     def upsert(self, corrections: DataFrame, batch_id: int) -> None:
         """Record a batch's ids, then merge its winners with their keys' number of versions."""
-        ids = self._ledger.append(corrections.withColumn("month", month_start("snapshot_date")), batch_id)
+        months = self._ledger.append(corrections.withColumn("month", month_start("snapshot_date")), batch_id)
         versions = (
-            self._ledger.read()
-            .where(on_dates(distinct_dates(ids, "month"), "month"))
+            self._ledger.read(months)
             .groupBy(*revisions.LOAN_MONTH)
             .agg(F.count_distinct("correction_id").alias("versions"))
         )

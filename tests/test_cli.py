@@ -34,6 +34,13 @@ def test_bad_arguments_are_refused(arguments):
     assert stop.value.code == 2
 
 
+def test_missing_input_is_reported_in_one_line(spark, extracts, tmp_path):
+    with pytest.raises(SystemExit, match="has not been built for 2023-01-01, 2023-02-01"):
+        main(["relabel", "--datamart", str(tmp_path / "mart"), *RANGE])
+    with pytest.raises(SystemExit, match="No path was given for the attributes extract"):
+        main(["run", "cleaning_audit", "--extract", f"loans={extracts}/loan_daily.parquet"])
+
+
 def test_ingest_lands_one_date(spark, extracts, tmp_path, capsys):
     path = f"loans={extracts}/loan_daily.parquet"
     main(["ingest", "--extract", path, "--datamart", str(tmp_path / "mart"), "--snapshot-date", "2023-02-01"])

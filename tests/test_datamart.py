@@ -92,6 +92,13 @@ def test_interrupted_run_is_not_continued_under_other_arguments(mart, unbroken,
     assert_same_stores(mart, unbroken)
 
 
+def test_interrupted_run_is_not_continued_on_redelivered_extracts(mart, tmp_path, monkeypatch):
+    report = loan(snapshot_date=MONTHS[0])
+    interrupt(monkeypatch, mart, write_extracts(tmp_path / "in", loans=[report]), "gold_labels", branches=["labels"])
+    mart.backfill(write_extracts(tmp_path / "in", loans=[report] * 5), MONTHS, branches=["labels"])
+    assert mart.gold_labels.read().count() == 5
+
+
 def test_months_missing_upstream_are_an_error_and_clear_nothing(unbroken):
     before = data_files(unbroken)
     with pytest.raises(MissingMonthsError):

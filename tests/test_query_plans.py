@@ -53,9 +53,12 @@ def test_months_and_columns_are_pushed_into_the_extract_scan(spark, awkward_extr
 def test_store_reads_prune_months_and_push_the_month_on_book(spark, awkward_extracts, tmp_path):
     store = Datamart(spark, str(tmp_path)).silver_loans
     store.replace(inputs.silver_loans(spark, awkward_extracts, [JAN, FEB]), [JAN, FEB])
-    plan = plan_of(loans.to_labels(store.read([FEB])))
-    assert "2023-02-01" in re.search(r"PartitionFilters: .*", plan)[0]
-    assert "EqualTo(mob,6)" in plan
+    labels = loans.to_labels(store.read([FEB]))
+    assert {re.search(r"snapshot_date=([^/]*)", path)[1] for path in labels.inputFiles()} == {"2023-02-01"}
+    assert "EqualTo(mob,6)" in plan_of(labels)
+    assert "2023-02-01" in re.search(
+        r"PartitionFilters: .*", plan_of(store.read().where(f"snapshot_date = '{FEB}'"))
+    )[0]
 
 
 def test_customer_sources_are_shuffled_once_each_and_personal_data_is_never_read(uncoalesced_spark, awkward_extracts):

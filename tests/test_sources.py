@@ -142,8 +142,10 @@ def test_retried_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), NOTES)
     assert log.read().isEmpty()
     for batch in (0, 1, 1):
-        log.append(notes(spark, ("a", JAN, batch)), batch)
-    assert_rows(log.read(), [("a", JAN, 0), ("a", JAN, 1)])
+        assert log.append(notes(spark, ("a", JAN, batch)), batch) == [JAN]
+    assert log.append(notes(spark, ("b", FEB, 2)), 2) == [FEB]
+    assert log.append(notes(spark), 3) == []
+    assert_rows(log.read([JAN, MAR]), [("a", JAN, 0), ("a", JAN, 1)])
     assert_rows(log.read(before_batch=1), [("a", JAN, 0)])
 
 

@@ -11,7 +11,7 @@ from creditloom.streaming.features import SilverFeatures
 from creditloom.streaming.job import replay
 from creditloom.streaming.loans import BronzeLoans, CorrectedLoans, GoldLabels, LoanStatus
 from creditloom.streaming.monitors import BadRateMonitor
-from tests.builders import APR, FEB, JAN, MAR, NAN, applicant, clicks, correction, deliver, finances, loan
+from tests.builders import APR, FEB, JAN, MAR, NAN, applicant, clicks, correction, deliver, finances, frame, loan
 from tests.comparison import assert_rows
 
 
@@ -43,7 +43,13 @@ def test_bronze_appends_once_and_feeds_the_silver_stage(spark, feed, tmp_path):
     feed(BronzeLoans, (LOANS, [loan(), loan(snapshot_date=None), loan(snapshot_date=date(2023, 1, 15), balance=NAN)]))
     feed(BronzeLoans, (LOANS, [loan(), loan(loan_id="", snapshot_date=date(2030, 1, 1), balance=None)]))
     assert_rows(feed(BronzeLoans), [(JAN, 2, 1, 800.0), (None, 2, 1, 400.0), (date(2030, 1, 1), 1, 0, 0.0)])
-    assert Datamart(spark, str(tmp_path / "job")).build_silver_loans([JAN]) == {JAN: 2}
+
+    mart = Datamart(spark, str(tmp_path / "job"))
+    january = tmp_path / "job" / "bronze" / "loans" / f"snapshot_date={JAN}"
+    (january / "left-by-a-lost-task.csv").write_text(next(january.glob("part-*")).read_text())
+    assert mart.build_silver_loans([JAN]) == {JAN: 2}
+    with pytest.raises(RuntimeError, match="written by a stream"):
+        mart.land(LOANS, frame(spark, LOANS, []), [JAN])
 
 
 def test_labels_are_published_once_across_resends_and_a_failure(feed):
