@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import comoments
 from creditloom.operators.reports import fill_gaps
 from creditloom.operators.schema import complete_rows, quoted
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 
 # A fit that leaves less than this share of the variance unexplained is perfect.
 PERFECT_FIT = 1e-10

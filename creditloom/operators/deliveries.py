@@ -14,7 +14,7 @@ from creditloom.functions import parsing
 from creditloom.functions.numeric import finite
 from creditloom.operators.joins import spread_join
 from creditloom.schemas import DATE, FLOAT, TEXT, types_of
-from creditloom.sources.workspace import materialize
+from creditloom.workspace import materialize
 
 _LINE_END = r"\r?\n"
 _FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"

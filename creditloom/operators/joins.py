@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.operators.schema import quoted
 from creditloom.schemas import INT, layout, types_of
-from creditloom.sources.workspace import estimated_bytes, small_frame
+from creditloom.workspace import estimated_bytes, small_frame
 
 ROWS_PER_PIECE = 100_000
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.text import normalize
 from creditloom.operators.joins import spread_join
-from creditloom.sources.workspace import materialize, scratch_table
+from creditloom.workspace import materialize, scratch_table
 
 # The form of a usable number, and the filler that clerks enter when they have none.
 SSN_PATTERN = r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.numeric import double_array, is_finite
 from creditloom.operators.profiling import finite_values
 from creditloom.operators.schema import quoted
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 
 INTERCEPT = "intercept"
 _TABLE = "feature string, mean double, stddev double, coefficient double, training_bad_rate double"
@@ -63,7 +63,7 @@ class LogisticModel:
         if varying := [term for term in terms if term.stddev]:
             vector = array_to_vector(_standardized(varying))
             estimator = LogisticRegression(
-                family="binomial", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500
+                family="binomial", regParam=2 * penalty, standardization=False, tol=1e-6, maxIter=500
             )
             fitted = estimator.fit(rows.select("label", vector.alias("features")))
             intercept = fitted.intercept

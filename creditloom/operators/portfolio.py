@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import month_number
 from creditloom.functions.delinquency import DEEPEST_STATE, aging_band, booked_amount
 from creditloom.functions.text import normalize
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 
 
 def _loan_timeline() -> WindowSpec:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.sources.workspace import materialize
+from creditloom.workspace import materialize
 
 
 def running_totals(tallies: DataFrame, measures: Sequence[str]) -> DataFrame:

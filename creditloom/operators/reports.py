@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 
 
 def distinct_dates(rows: DataFrame, column: str = "snapshot_date") -> list[date]:
@@ -42,10 +42,9 @@ def row_counts(rows: DataFrame, name: str = "row_count") -> DataFrame:
     return rows.groupBy("snapshot_date").agg(F.count("*").alias(name))
 
 
-def preview(rows: DataFrame, count: int = 20) -> DataFrame:
-    """The first rows by date and then by every column, so that a preview is the same each time."""
-    leading = [name for name in rows.columns if name == "snapshot_date"]
-    return rows.orderBy(*leading, *(name for name in rows.columns if name not in leading)).limit(count)
+def preview(rows: DataFrame, count: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first rows. Ordering them makes the preview repeatable, at the price of reading the whole table."""
+    return (rows.orderBy(*order_by) if order_by else rows).limit(count)
 
 
 def as_text(report: DataFrame) -> str:

@@ -51,10 +51,6 @@ def enforce_schema(rows: DataFrame, schema: StructType, skip_missing: bool = Fal
     delivered = _delivered_names(rows, () if skip_missing else schema.names)
     actual = types_of(rows.schema)
     declared = [(delivered.pop(field.name.lower()), field) for field in schema if field.name.lower() in delivered]
-    if all(name == field.name and actual[name] == field.dataType for name, field in declared):
-        order = [name for name, _ in declared] + list(delivered.values())
-        if not declared or order == rows.columns:
-            return rows
     casts = [f"{_cast(name, actual[name], field.dataType)} AS {quoted(field.name)}" for name, field in declared]
     return rows.selectExpr(*casts, *map(quoted, delivered.values()))
 

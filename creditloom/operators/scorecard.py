@@ -17,7 +17,7 @@ from creditloom.operators import screening
 from creditloom.operators.correlation import CompleteCases
 from creditloom.operators.logistic import LogisticModel
 from creditloom.operators.reports import bad_rate_figures
-from creditloom.sources.workspace import materialize, small_frame
+from creditloom.workspace import materialize, small_frame
 
 BASE = "base"
 _TABLE = (

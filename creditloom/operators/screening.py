@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import ranks
 from creditloom.operators.reports import fill_gaps
 from creditloom.operators.schema import long_values
-from creditloom.sources.workspace import materialize
+from creditloom.workspace import materialize
 
 # Added to every bin's count, so that an empty bin has a finite logarithm.
 SMOOTHING = 0.5

@@ -12,7 +12,7 @@ from creditloom.concurrency import run_together
 from creditloom.functions.numeric import double_array
 from creditloom.functions.text import normalize
 from creditloom.operators.schema import complete_rows, quoted
-from creditloom.sources.workspace import materialize, small_frame
+from creditloom.workspace import materialize, small_frame
 
 Centre = list[float]
 

@@ -16,7 +16,7 @@ from creditloom.operators.joins import as_of_join, latest_date_until, snapshot_c
 from creditloom.operators.schema import quoted
 from creditloom.policy import DEFAULT_LABEL
 from creditloom.schemas import CLICK_MEASURES
-from creditloom.sources.workspace import materialize
+from creditloom.workspace import materialize
 
 _CUSTOMER_START = ["customer_id", "loan_start_date"]
 

@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from creditloom import schemas
+from creditloom import files, schemas
 from creditloom.concurrency import run_together
 from creditloom.months import Months
 from creditloom.operators import customers, features, loans
@@ -23,7 +23,6 @@ from creditloom.operators.reports import as_text, preview
 from creditloom.operators.schema import blanks_to_null
 from creditloom.policy import DEFAULT_LABEL, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, LOANS, MONTHLY_SOURCES, NUMBERS_IN_TEXT, Source
-from creditloom.sources import files
 from creditloom.sources.extracts import Extracts, extract_path, read_raw
 from creditloom.sources.journal import Journal
 from creditloom.sources.monthly_store import MonthlyStore

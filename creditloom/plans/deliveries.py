@@ -11,7 +11,7 @@ from creditloom.operators import deliveries
 from creditloom.schemas import ATTRIBUTES, DELIVERIES, LOANS, TYPED_LOANS, Source
 from creditloom.sources.extracts import Extracts, read_extract
 from creditloom.sources.tables import save_table
-from creditloom.sources.workspace import output_folder
+from creditloom.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

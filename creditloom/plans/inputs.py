@@ -5,9 +5,11 @@ fly with the same operators, so a report can be run before any store exists.
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.concurrency import run_together
 from creditloom.months import Months
 from creditloom.operators import customers, features, loans, training
 from creditloom.operators.schema import enforce_schema, numeric_columns
@@ -15,7 +17,7 @@ from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, GOLD_FEATURES, LOANS, SILVER_FEATURES, Source
 from creditloom.sources.extracts import Extracts, read_extract
-from creditloom.sources.workspace import scratch_table
+from creditloom.workspace import scratch_table
 
 Data = Extracts | Datamart
 
@@ -32,7 +34,8 @@ def source_rows(spark: SparkSession, data: Data, source: Source, months: Months
 
 def customer_sources(spark: SparkSession, data: Data, months: Months | None) -> dict[str, DataFrame]:
     """Attributes, financials and clickstream by name, in that order."""
-    return {source.name: source_rows(spark, data, source, months) for source in CUSTOMER_SOURCES}
+    tables = run_together(spark, [partial(source_rows, spark, data, source, months) for source in CUSTOMER_SOURCES])
+    return {source.name: rows for source, rows in zip(CUSTOMER_SOURCES, tables, strict=True)}
 
 
 def arrears(spark: SparkSession, data: Data, months: Months) -> DataFrame:

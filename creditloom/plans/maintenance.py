@@ -19,7 +19,7 @@ from creditloom.schemas import ATTRIBUTES, CORRECTIONS, GOLD_FEATURES, LOANS, la
 from creditloom.sources.extracts import Extracts, read_extract
 from creditloom.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_key, by_month
 from creditloom.sources.tables import save_table
-from creditloom.sources.workspace import materialize, output_folder
+from creditloom.workspace import materialize, output_path
 
 # The columns of the lookup table after the customer id; their order also decides which row is the newest.
 LOOKUP_COLUMNS = (
@@ -102,9 +102,12 @@ def loan_history_table(spark: SparkSession, path: str) -> MergedTable:
 
 
 def loan_corrections_merge(spark: SparkSession, extracts: Extracts, output: str | None = None) -> DataFrame:
-    """Store the whole loan history, merge the late inserts, updates and deletes into it, and return it."""
-    history = loan_history_table(spark, output_folder(spark, "loan_history", output))
-    history.load(revisions.as_history(read_extract(spark, extracts, LOANS)))
+    """Merge the late inserts, updates and deletes into the stored loan history, and return it.
+
+    The first run stores the history from the loan extract; later runs on the same output only merge.
+    """
+    history = loan_history_table(spark, output_path(spark, "loan_history", output))
+    history.load_once(revisions.as_history(read_extract(spark, extracts, LOANS)))
     history.merge(read_extract(spark, extracts, CORRECTIONS), revisions.merge_corrections)
     return without_nan_amounts(revisions.in_force(history.read(), "correction_id"))
 
@@ -133,7 +136,7 @@ def latest_features_upsert(
     output: str | None = None,
 ) -> DataFrame:
     """Upsert loads of feature months, in the order given, into the lookup table of each customer's newest features."""
-    table = latest_features_table(spark, output_folder(spark, "latest_features", output), buckets)
+    table = latest_features_table(spark, output_path(spark, "latest_features", output), buckets)
     features = inputs.gold_features(spark, data, sorted({month for load in loads for month in load}), LOOKUP_COLUMNS)
     for months in loads:
         upsert_latest_features(table, features.where(on_dates(months)))
@@ -143,4 +146,4 @@ def latest_features_upsert(
 def occupation_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write and return each customer's occupations with the dates between which they held."""
     history = revisions.category_history(inputs.source_rows(spark, data, ATTRIBUTES), "occupation")
-    return save_table(history, output_folder(spark, "occupation_history", output))
+    return save_table(history, output_path(spark, "occupation_history", output))

@@ -16,7 +16,7 @@ from creditloom.plans.inputs import GOLD_NUMBERS, Data
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, TRAINING_CUTOFF, LabelDefinition
 from creditloom.schemas import CLICK_MEASURES, CLICKSTREAM
 from creditloom.sources.tables import save_table
-from creditloom.sources.workspace import materialize, output_folder
+from creditloom.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def _decisions(spark: SparkSession, data: Data, months: Months, definition: Labe
 
 
 def _saved(model: LogisticModel, spark: SparkSession, job: str, output: str | None) -> DataFrame:
-    return save_table(model.to_table(spark).coalesce(1), output_folder(spark, job, output))
+    return save_table(model.to_table(spark).coalesce(1), output_path(spark, job, output))
 
 
 def default_model_coefficients(
@@ -101,7 +101,7 @@ def early_warning_scores(
 def _save_scorecard(decisions: DataFrame, cutoff: date, settings: Settings, output: str | None) -> DataFrame:
     spark = decisions.sparkSession
     card = Scorecard.build(decisions.where(F.col("decision_date") < cutoff), GOLD_NUMBERS, CREDIT_CATEGORIES, settings)
-    return save_table(card.to_table(spark).coalesce(1), output_folder(spark, "scorecard", output))
+    return save_table(card.to_table(spark).coalesce(1), output_path(spark, "scorecard", output))
 
 
 def scorecard_build(
@@ -153,7 +153,7 @@ def clickstream_segments(spark: SparkSession, data: Data, count: int = 5, output
     """Divide customers into segments of similar web behaviour, and write the segments' centres."""
     profiles = segmentation.customer_profiles(inputs.source_rows(spark, data, CLICKSTREAM), CLICK_MEASURES)
     members, centres = segmentation.segment(profiles, CLICK_MEASURES, count)
-    save_table(centres.coalesce(1), output_folder(spark, "segment_centres", output))
+    save_table(centres.coalesce(1), output_path(spark, "segment_centres", output))
     return members
 
 

@@ -11,7 +11,7 @@ from creditloom.plans.inputs import Data
 from creditloom.policy import DEFAULT_LABEL, FINAL_INSTALLMENT, REPORTING_MONTHS, LabelDefinition
 from creditloom.schemas import LOANS
 from creditloom.sources.monthly_store import MonthlyStore
-from creditloom.sources.workspace import output_folder
+from creditloom.workspace import output_path
 
 
 def bad_rate_by_mob(
@@ -48,7 +48,7 @@ def ever_bad_labels(
 ) -> DataFrame:
     """Write by month and return labels that also count arrears which were cleared before the label month."""
     labels = label_analysis.ever_bad(inputs.arrears(spark, data, months), definition)
-    store = MonthlyStore(spark, output_folder(spark, "ever_bad_labels", output), labels.schema.toNullable())
+    store = MonthlyStore(spark, output_path(spark, "ever_bad_labels", output), labels.schema.toNullable())
     store.replace(labels.hint("rebalance", "snapshot_date"), months)
     return store.read(months)
 

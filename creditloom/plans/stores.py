@@ -33,7 +33,7 @@ from creditloom.schemas import (
 from creditloom.sources.csv_files import export_csv, read_csv, read_export
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.monthly_store import MonthlyStore, read_dated_folders
-from creditloom.sources.workspace import output_folder, small_frame
+from creditloom.workspace import output_folder, small_frame
 
 log = logging.getLogger(__name__)
 

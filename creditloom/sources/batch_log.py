@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom import files
 from creditloom.months import Months, parse_date
 from creditloom.schemas import LONG, layout, types_of
-from creditloom.sources import files
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 
 
 @dataclass(frozen=True)

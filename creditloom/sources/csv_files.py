@@ -29,9 +29,9 @@ def _list_columns(schema: StructType) -> dict[str, ArrayType]:
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
-    """Write one headed data set of as many parts as there are tasks. Lists are spelled as JSON."""
+    """Write a new headed data set of as many parts as there are tasks. Lists are spelled as JSON."""
     flat = rows.withColumns({name: F.to_json(name) for name in _list_columns(rows.schema)})
-    flat.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
+    flat.write.options(**WRITE_OPTIONS).csv(path, mode="errorifexists")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditloom import files
 from creditloom.functions.dates import on_dates
 from creditloom.months import Months
 from creditloom.operators.schema import enforce_schema, require_columns
-from creditloom.schemas import DATE, Source, layout
-from creditloom.sources import files
+from creditloom.schemas import Source
 from creditloom.sources.csv_files import read_csv
 
 # A folder holding ``<table>.parquet`` or ``<table>.csv`` for each source, or a path per source name.
@@ -34,7 +35,9 @@ def read_raw(spark: SparkSession, extracts: Extracts, source: Source) -> DataFra
     path = extract_path(spark, extracts, source)
     rows = read_csv(spark, path) if ".csv" in path.rstrip("/").rpartition("/")[2] else spark.read.parquet(path)
     rows = require_columns(rows, source.schema.names)
-    return enforce_schema(rows, layout(snapshot_date=DATE), skip_missing=True)
+    if dict(rows.dtypes).get("snapshot_date", "date") == "date":
+        return rows
+    return rows.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
 
 
 def read_extract(spark: SparkSession, extracts: Extracts, source: Source, months: Months | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from creditloom.sources import files
+from creditloom import files
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ class Journal:
         Earlier unfinished runs don't count, since a later run may have overwritten their work.
         """
         fingerprint = hashlib.sha256(arguments.encode()).hexdigest()[:16]
-        runs = files.names_in(spark, runs_folder)
+        runs = [name for name in files.names_in(spark, runs_folder) if name[0].isdigit()]
         if resume and runs and runs[-1].endswith(fingerprint):
             folder = f"{runs_folder}/{runs[-1]}"
             done = frozenset(files.names_in(spark, folder))

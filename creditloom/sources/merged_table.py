@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom import files
 from creditloom.functions.dates import month_number
 from creditloom.schemas import INT, layout, types_of
-from creditloom.sources import files
-from creditloom.sources.workspace import materialize, small_frame
+from creditloom.workspace import materialize, small_frame
 
 # The number of partitions of a table keyed by id. It is part of the layout and must stay the same.
 DEFAULT_BUCKETS = 8
@@ -48,10 +48,11 @@ class MergedTable:
             return small_frame(self.spark, [], self.schema)
         return self._scan(self._current).select(self.schema.names)
 
-    def load(self, rows: DataFrame) -> None:
-        """Start the table afresh with these rows."""
-        self._finish_staged_merge()
-        self._write(self._placed(rows), self._current, "static")
+    def load_once(self, rows: DataFrame) -> None:
+        """Give the table its initial rows, unless an earlier run has finished doing so."""
+        if not files.exists(self.spark, f"{self.path}/_LOADED"):
+            self._write(self._placed(rows), self._current, "dynamic")
+            files.leave_marker(self.spark, f"{self.path}/_LOADED")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall in with ``combine(their rows, changes)``.

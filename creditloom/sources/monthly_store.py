@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom import files
 from creditloom.concurrency import run_together
 from creditloom.functions.dates import on_dates
 from creditloom.functions.parsing import day_in_path
 from creditloom.months import Months, parse_date
-from creditloom.sources import csv_files, files
-from creditloom.sources.workspace import small_frame
+from creditloom.sources import csv_files
+from creditloom.workspace import small_frame
 
 log = logging.getLogger(__name__)
 

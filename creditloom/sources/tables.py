@@ -1,10 +1,12 @@
-"""Plain Parquet tables that a job writes anew each time, such as reports, models and quarantines."""
+"""Plain Parquet tables that a job writes once, such as reports, models and quarantines."""
 
 from pyspark.sql import DataFrame
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back, so that later steps don't compute it again."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Write a new table and return it as read back, so that later steps don't compute it again.
+
+    It is an error if the path exists: an earlier model or report is never overwritten.
+    """
+    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from creditloom import files
 from creditloom.concurrency import run_together
 from creditloom.months import Months
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
 from creditloom.schemas import Source
-from creditloom.sources import csv_files, files
+from creditloom.sources import csv_files
 from creditloom.sources.extracts import Extracts, read_extract
-from creditloom.sources.workspace import output_folder
+from creditloom.workspace import output_folder
 
 # Spark would otherwise ignore a file stamped a week before the newest one it has seen.
 _MAX_FILE_AGE = "3650d"

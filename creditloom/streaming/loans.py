@@ -14,8 +14,8 @@ from creditloom.sources.batch_log import BatchLog
 from creditloom.sources.extracts import Extracts
 from creditloom.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_key, by_month
 from creditloom.sources.monthly_store import MonthlyStore
-from creditloom.sources.workspace import materialize
 from creditloom.streaming.job import StreamJob, replay
+from creditloom.workspace import materialize
 
 LOAN_STATUS = layout(
     loan_id=TEXT, last_snapshot_date=DATE, current_dpd=INT, current_balance=FLOAT, worst_dpd=INT, first_bad_date=DATE

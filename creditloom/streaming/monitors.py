@@ -9,12 +9,11 @@ from creditloom.functions.dates import on_dates
 from creditloom.operators import customers, label_analysis, loans
 from creditloom.schemas import FINANCIAL_NUMBERS, FINANCIALS, LOANS
 from creditloom.sources.extracts import Extracts
-from creditloom.sources.tables import save_table
 from creditloom.streaming.job import StreamJob, replay
 
 
 class Monitor(StreamJob):
-    """A streaming aggregation whose whole result is written anew after every batch."""
+    """A streaming aggregation whose whole result is published to ``<folder>/figures`` after every batch."""
 
     @abstractmethod
     def figures(self) -> DataFrame:
@@ -25,10 +24,11 @@ class Monitor(StreamJob):
         return f"{self.folder}/figures"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        def publish(figures: DataFrame, _batch_id: int) -> None:
-            save_table(figures, self._table)
+        return {"figures": self.figures().writeStream.outputMode("complete").foreachBatch(self.publish)}
 
-        return {"figures": self.figures().writeStream.outputMode("complete").foreachBatch(publish)}
+    def publish(self, figures: DataFrame, _batch_id: int) -> None:
+        """Replace the published figures. They come from the checkpointed state, so this is safe to repeat."""
+        figures.write.parquet(self._table, mode="overwrite")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self._table)

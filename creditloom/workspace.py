@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.sources import files
+from creditloom import files
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,11 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return folder
 
 
+def output_path(spark: SparkSession, table: str, chosen: str | None = None) -> str:
+    """Where a job writes a single table: under its name in the :func:`output_folder`."""
+    return f"{output_folder(spark, table, chosen)}/{table}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, for a result that is read again or iterated on."""
     if rows.sparkSession.sparkContext.getCheckpointDir() is None:

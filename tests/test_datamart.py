@@ -181,12 +181,19 @@ def test_corrections_merge_alike_in_any_order_and_batching(spark, awkward_extrac
     history = revisions.as_history(read_extract(spark, awkward_extracts, LOANS))
     corrections = read_extract(spark, awkward_extracts, CORRECTIONS)
     table = maintenance.loan_history_table(spark, str(tmp_path))
-    table.load(history)
+    table.load_once(history)
     for batch in ("day(received_at) = 3", "day(received_at) < 3", "day(received_at) = 1"):
         table.merge(corrections.where(batch), revisions.merge_corrections)
     assert_rows(table.read(), revisions.merge_corrections(history, corrections).collect())
 
 
+def test_merging_again_keeps_earlier_corrections(spark, tmp_path):
+    for late in ([correction(2, 9, balance=1.0)], [correction(1, 1, balance=2.0)]):
+        extracts = write_extracts(tmp_path / "in", loans=[loan(), loan()], corrections=late)
+        merged = maintenance.loan_corrections_merge(spark, extracts, str(tmp_path / "out"))
+        assert_rows(merged.select("balance", "correction_id"), [(1.0, 2)])
+
+
 def test_latest_features_ignore_order_and_repeats_of_loads(spark, unbroken):
     august, september = ([month] for month in MONTHS)
     at_once = maintenance.latest_features_upsert(spark, unbroken, [MONTHS])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import numeric, parsing, text
 from creditloom.policy import PAYMENT_BEHAVIOURS
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 
 
 def assert_maps(spark, function, cases: dict, kind: str = "string"):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.joins import as_of_join, spread_join
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 from tests.builders import JAN
 from tests.comparison import assert_rows
 

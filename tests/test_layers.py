@@ -19,7 +19,7 @@ from creditloom.schemas import (
     SILVER_FEATURES,
     layout,
 )
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 from tests.builders import FEB, JAN, MAR, NAN, applicant, clicks, finances, frame, loan
 from tests.comparison import assert_rows
 

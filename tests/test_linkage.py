@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from creditloom.operators.linkage import connected_components, customer_groups
 from creditloom.schemas import ATTRIBUTES
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 from tests.builders import applicant, frame
 from tests.comparison import assert_rows
 

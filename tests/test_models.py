@@ -19,7 +19,7 @@ from creditloom.operators.scorecard import Bin, Scorecard, Settings, cutoff_tabl
 from creditloom.plans import inputs, models
 from creditloom.policy import REPORTING_MONTHS
 from creditloom.schemas import LOANS
-from creditloom.sources.workspace import small_frame
+from creditloom.workspace import small_frame
 from tests.builders import APR, MAR, frame, loan
 
 
@@ -168,7 +168,7 @@ def test_scorecard_without_bad_loans_gives_everyone_its_base_points(spark):
 def test_scorecard_jobs_accept_awkward_extracts(spark, awkward_extracts, tmp_path):
     reasons = models.scorecard_reasons(spark, awkward_extracts, output=str(tmp_path)).collect()
     assert reasons and all(row.score is not None and len(row.reasons) <= 3 for row in reasons)
-    assert Scorecard.from_table(spark.read.parquet(str(tmp_path))).characteristics
+    assert Scorecard.from_table(spark.read.parquet(str(tmp_path / "scorecard"))).characteristics
 
 
 def profiles(spark, points):
@@ -199,7 +199,39 @@ def test_as_many_segments_are_used_as_profiles_allow(spark, distinct):
     assert all(math.isclose(row.distance, 0, abs_tol=1e-9) for row in members.collect())
 
 
+def least_squared_distance(points, count, starts=40):
+    """The best result of many plain k-means runs from far-apart starting points."""
+    rng, results = np.random.default_rng(0), []
+
+    def squared_distances(centres):
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    for _ in range(starts):
+        centres = [rng.choice(points)]
+        while len(centres) < count:
+            gaps = squared_distances(centres).min(axis=1)
+            centres.append(rng.choice(points, p=gaps / gaps.sum()))
+        for _ in range(25):
+            nearest = squared_distances(centres).argmin(axis=1)
+            centres = [points[nearest == number].mean(axis=0) for number in np.unique(nearest)]
+        results.append(squared_distances(centres).min(axis=1).sum())
+    return min(results)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_segments_of_the_samples_are_stable_and_near_the_best(spark, sample_extracts, scale):
+    rows = pd.read_parquet(f"{sample_extracts(scale)}/clickstream.parquet").drop(columns="snapshot_date").dropna()
+    points = rows.drop(columns="customer_id").groupby(rows.customer_id.str.lower().str.strip(" ")).mean()
+    found = models.clickstream_segments(spark, sample_extracts(scale)).toPandas().set_index("customer_id")
+    found = found.loc[points.index]
+    distances = np.linalg.norm(points.to_numpy()[:, None] - points.groupby(found.segment).mean().to_numpy(), axis=2)
+    assert found.distance.tolist() == pytest.approx(distances[np.arange(len(found)), found.segment])
+    assert (distances.argmin(axis=1) == found.segment).mean() >= 0.98
+    assert (found.distance**2).sum() <= 1.2 * least_squared_distance(points.to_numpy(), 5)
+
+
 def test_clickstream_jobs_accept_awkward_extracts(spark, awkward_extracts, tmp_path):
     members = models.clickstream_segments(spark, awkward_extracts, output=str(tmp_path))
-    assert spark.read.parquet(str(tmp_path)).select(F.count("*"), F.sum("customers")).first() == (5, members.count())
+    centres = spark.read.parquet(str(tmp_path / "segment_centres"))
+    assert centres.select(F.count("*"), F.sum("customers")).first() == (5, members.count())
     assert models.clickstream_components(spark, awkward_extracts).count() == 5 * 20

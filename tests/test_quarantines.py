@@ -38,5 +38,5 @@ def test_loan_files_that_lack_a_column_are_rejected_and_bad_values_counted(spark
 def test_invalid_loan_rows_are_quarantined_with_their_rules(spark, tmp_path):
     extracts = write_extracts(tmp_path / "in", loans=[loan(), loan(loan_id=None, due_amt=0.0, overdue_amt=5.0)])
     quality.loan_row_validation(spark, extracts, str(tmp_path / "out"))
-    written = spark.read.parquet(str(tmp_path / "out")).select("verdict", "broken_rules")
+    written = spark.read.parquet(str(tmp_path / "out/loan_rows")).select("verdict", "broken_rules")
     assert_rows(written, [("valid", []), ("quarantined", ["missing_key", "overdue_without_due"])])

@@ -4,16 +4,18 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from creditloom import workspace
 from creditloom.schemas import DATE, FLOAT, INT, TEXT, layout
-from creditloom.sources import csv_files, workspace
+from creditloom.sources import csv_files
 from creditloom.sources.batch_log import BatchLog
 from creditloom.sources.merged_table import MergedTable, by_key
 from creditloom.sources.monthly_store import MissingMonthsError, MonthlyStore, read_dated_folders
-from creditloom.sources.workspace import small_frame
+from creditloom.sources.tables import save_table
+from creditloom.workspace import small_frame
 from tests.builders import APR, FEB, JAN, MAR
 from tests.comparison import assert_rows
 
@@ -91,8 +93,16 @@ def test_export_keeps_empty_text_and_empty_lists_apart_from_null(spark, tmp_path
     schema = layout(note=TEXT, items=ArrayType(TEXT), amount=FLOAT)
     rows = [(note, [note or ""], 0.1) for note in AWKWARD_TEXTS] + [("", [], 3.4e38), (None, None, None)]
     table = small_frame(spark, rows, schema)
-    csv_files.export_csv(table, str(tmp_path))
-    assert_rows(csv_files.read_export(spark, str(tmp_path), schema), table.collect())
+    csv_files.export_csv(table, str(tmp_path / "export"))
+    assert_rows(csv_files.read_export(spark, str(tmp_path / "export"), schema), table.collect())
+
+
+@pytest.mark.parametrize("write", [save_table, csv_files.export_csv])
+def test_reports_and_exports_never_overwrite_a_folder(spark, tmp_path, write):
+    (tmp_path / "precious.txt").write_text("kept")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write(notes(spark), str(tmp_path))
+    assert (tmp_path / "precious.txt").read_text() == "kept"
 
 
 def test_csv_is_read_as_text_unless_types_are_inferred(spark, tmp_path):

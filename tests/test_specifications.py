@@ -5,6 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from creditloom.catalog import JOBS
+from creditloom.plans.datamart import Datamart
+from creditloom.plans.stores import control_totals
+from creditloom.policy import REPORTING_MONTHS
 from creditloom.specifications import specification, specified_names
 from tests.comparison import assert_matches_sql
 
@@ -45,6 +48,12 @@ def test_job_returns_specified_rows(comparisons, data, name):
     comparisons[data, name].result()
 
 
+def test_control_totals_of_a_backfill(spark, awkward_extracts, tmp_path):
+    mart = Datamart(spark, str(tmp_path))
+    mart.backfill(awkward_extracts, REPORTING_MONTHS)
+    assert_matches_sql(control_totals(mart, REPORTING_MONTHS), awkward_extracts, specification("control_totals"))
+
+
 @pytest.mark.parametrize("name", JOINING_JOBS)
 def test_splitting_hot_keys_changes_no_row(uncoalesced_spark, awkward_extracts, low_skew_limits, name):
     check(uncoalesced_spark, awkward_extracts, name)
