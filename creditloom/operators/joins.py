@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creditloom.operators.schema import quoted
 from creditloom.schemas import INT, layout, types_of
@@ -56,11 +55,11 @@ def spread_join(
     splits = F.broadcast(small_frame(rows.sparkSession, hot_keys, schema))
     salted_keys = [*keys, "_split_table", "_piece"]
 
-    joined = _in_pieces(counted[0], 0, splits, schema, keys)
+    joined = _in_pieces(counted[0], 0, splits, keys)
     for lookup in lookups:
-        joined = joined.join(_in_pieces(lookup, -1, splits, schema, keys), salted_keys, how)
+        joined = joined.join(_in_pieces(lookup, None, splits, keys), salted_keys, how)
     for table, partner in enumerate(counted[1:], start=1):
-        pieces = _in_pieces(partner, table, splits, schema, keys).withColumn("_found", F.lit(True))
+        pieces = _in_pieces(partner, table, splits, keys).withColumn("_found", F.lit(True))
         # A key that is split by this partner has matches, so a copy that met an empty piece is not a result.
         genuine = F.col("_found").isNotNull() | (F.col("_split_table") != table)
         joined = joined.join(pieces, salted_keys, how).where(genuine).drop("_found")
@@ -91,19 +90,24 @@ def _find_hot_keys(tables: Sequence[DataFrame], keys: list[str]) -> list[tuple]:
     ]
 
 
-def _in_pieces(rows: DataFrame, table: int, splits: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
+def _salt(rows: DataFrame, keys: list[str]) -> Column:
+    """A number per row that a retried task reproduces, which a random one would not be.
+
+    Two values tell most rows apart without keeping Spark from pruning the other columns, and the
+    input partition tells identical rows apart.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    return F.hash(F.spark_partition_id(), *map(quoted, values[:1] + values[-1:]))
+
+
+def _in_pieces(rows: DataFrame, table: int | None, splits: DataFrame, keys: list[str]) -> DataFrame:
     """Assign each row to one piece if its key is split by this table, else copy it to all pieces."""
-    marked = rows.join(splits, [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left")
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # The input partition is a salt that a retried task reproduces, and it also parts identical rows.
-    own_piece = F.array(F.pmod(F.col("_partition"), pieces))
-    assigned = F.when(F.col("_split_table") == table, own_piece).otherwise(F.sequence(F.lit(0), pieces - 1))
-    return (
-        marked.withColumn("_partition", F.spark_partition_id())
-        .withColumn("_piece", F.explode(assigned))
-        .withColumn("_split_table", F.coalesce("_split_table", F.lit(0)))
-        .drop("_partition", *(name for name in schema.names if name != "_split_table"))
-    )
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    marked = rows.withColumn("_salt", _salt(rows, keys)).join(splits, is_hot, "left")
+    pieces, split_table = F.coalesce("_pieces", F.lit(1)), F.coalesce("_split_table", F.lit(0))
+    own_piece, all_pieces = F.array(F.pmod("_salt", pieces)), F.sequence(F.lit(0), pieces - 1)
+    piece = F.explode(F.when(split_table == table, own_piece).otherwise(all_pieces))
+    return marked.select(*map(quoted, rows.columns), split_table.alias("_split_table"), piece.alias("_piece"))
 
 
 def snapshot_calendar(snapshots: DataFrame, key: str, snapshot_date: str) -> DataFrame:

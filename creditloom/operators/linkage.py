@@ -33,24 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = scratch_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
-        first = F.least(_precedence("a", attempt), _precedence("b", attempt))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-        roots = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("root")))
+        ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+        first = F.min(F.least(_precedence("a", attempt), _precedence("b", attempt)))
+        roots = materialize(ends.groupBy("node").agg(first["node"].alias("root")))
         contractions.append(roots)
-        edges = _rename(_rename(edges, "a", roots), "b", roots)
+        renamed = spread_join(ends, lookups=[roots], on=["node"]).groupBy("a", "b")
+        edges = renamed.agg(F.min("root").alias("low"), F.max("root").alias("high")).selectExpr("low AS a", "high AS b")
 
+    # Going back through the passes, each node takes the final root of the node that it was merged into.
     components = edges.toDF("node", "root")
     for roots in reversed(contractions):
-        components = _rename(roots, "root", components)
+        followed = spread_join(roots, lookups=[components.toDF("root", "final_root")], on=["root"], how="left")
+        components = followed.select("node", F.coalesce("final_root", "root").alias("root"))
     return components
 
 
-def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace nodes by their roots. A hub is a skewed key on the left only, which adaptive execution splits."""
-    renamed = rows.join(roots.toDF(column, "_root"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
-
-
 def customer_groups(attributes: DataFrame) -> DataFrame:
     """Every customer with the least id and the size of their group. The numbers themselves are not returned.
 

@@ -24,11 +24,12 @@ def stack_tables(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
 def fill_gaps(report: DataFrame, **axes: Sequence) -> DataFrame:
     """Give a report a row for every combination of the axes' values.
 
-    In the rows added, counts (the 64-bit integer columns) are 0 and other figures are null.
+    In the rows added, counts (the 64-bit integer columns) are 0 and other figures are null. The report
+    must have at most one row per combination and no others, which bounds what is broadcast.
     """
     expected = small_frame(report.sparkSession, product(*axes.values()), report.select(*axes).schema.toNullable())
     counts = [name for name, kind in report.dtypes if kind == "bigint" and name not in axes]
-    filled = expected.join(report, list(axes), "left")
+    filled = expected.join(F.broadcast(report), list(axes), "left")
     return (filled.fillna(0, counts) if counts else filled).select(report.columns)
 
 

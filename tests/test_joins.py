@@ -40,8 +40,9 @@ def test_anti_join_keeps_hot_and_missing_keys_without_a_match(uncoalesced_spark,
 
 
 @pytest.mark.parametrize("hot_side", ["kept", "optional"])
-def test_hot_key_is_shared_among_tasks(uncoalesced_spark, low_skew_limits, hot_side):
-    hot = uncoalesced_spark.range(8000, numPartitions=16).selectExpr("'pool' AS key", "id")
+@pytest.mark.parametrize(("value", "partitions"), [("id", 1), ("'identical'", 64)])
+def test_hot_key_is_shared_among_tasks(uncoalesced_spark, low_skew_limits, hot_side, value, partitions):
+    hot = uncoalesced_spark.range(8000, numPartitions=partitions).selectExpr("'pool' AS key", f"{value} AS a")
     single = table(uncoalesced_spark, "b", pool=1)
     left, right = (hot, single) if hot_side == "kept" else (single, hot)
     sizes = [

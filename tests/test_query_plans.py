@@ -67,6 +67,14 @@ def test_customer_sources_are_shuffled_once_each_and_personal_data_is_never_read
     assert "ssn" not in plan
 
 
+def test_salted_join_still_shuffles_each_source_once_and_prunes_columns(
+    uncoalesced_spark, awkward_extracts, low_skew_limits
+):
+    plan = plan_of(inputs.silver_features(uncoalesced_spark, awkward_extracts, REPORTING_MONTHS).select("credit_mix"))
+    assert "_piece" in plan and plan.count("hashpartitioning") == 3
+    assert "fe_7" not in plan and "interest_rate" not in plan
+
+
 @pytest.mark.parametrize("name", ["top_customer_exposures", "top_category_values"])
 def test_rankings_are_cut_before_their_shuffle(spark, awkward_extracts, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, awkward_extracts)))
