@@ -112,7 +112,7 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
 def audit_files(deliveries: DataFrame) -> DataFrame:
     """Per file: its date, its lines by whether they are well-formed and on that date, and the first file it repeats.
 
-    Files are compared by path and SHA-256 of their content, so the content itself is never shuffled.
+    Files are compared by path and SHA-256 of their content, so the comparison shuffles no content.
     """
     lines = data_lines(with_header(deliveries), keep=["feed", "file_date"], keep_empty_files=True)
     on_date = parsing.unquote(_raw_field("snapshot_date")) == F.col("file_date").cast("string")

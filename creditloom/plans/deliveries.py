@@ -11,13 +11,17 @@ from creditloom.operators import deliveries
 from creditloom.schemas import ATTRIBUTES, DELIVERIES, LOANS, TYPED_LOANS, Source
 from creditloom.sources.extracts import Extracts, read_extract
 from creditloom.sources.tables import save_table
-from creditloom.workspace import output_folder
+from creditloom.workspace import output_folder, over_all_cores
 
 log = logging.getLogger(__name__)
 
 
+def _delivered(spark: SparkSession, extracts: Extracts) -> DataFrame:
+    return over_all_cores(read_extract(spark, extracts, DELIVERIES))
+
+
 def _files_of(spark: SparkSession, extracts: Extracts, source: Source) -> DataFrame:
-    return deliveries.with_header(read_extract(spark, extracts, DELIVERIES).where(F.col("feed") == source.name))
+    return deliveries.with_header(_delivered(spark, extracts).where(F.col("feed") == source.name))
 
 
 def _set_aside(rows: DataFrame, folder: str, what: str) -> None:
@@ -54,9 +58,9 @@ def loan_files_enforce_schema(spark: SparkSession, extracts: Extracts, output: s
 
 def extract_type_inference(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """The type that each column would be inferred as per feed and month, which shows where dirt changes the schema."""
-    return deliveries.infer_types(read_extract(spark, extracts, DELIVERIES))
+    return deliveries.infer_types(_delivered(spark, extracts))
 
 
 def extract_file_audit(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """Each file's date from its path, its lines checked against header and date, and whether it was sent before."""
-    return deliveries.audit_files(read_extract(spark, extracts, DELIVERIES))
+    return deliveries.audit_files(_delivered(spark, extracts))

@@ -17,7 +17,7 @@ from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, GOLD_FEATURES, LOANS, SILVER_FEATURES, Source
 from creditloom.sources.extracts import Extracts, read_extract
-from creditloom.workspace import scratch_table
+from creditloom.workspace import over_all_cores, scratch_table
 
 Data = Extracts | Datamart
 
@@ -38,6 +38,12 @@ def customer_sources(spark: SparkSession, data: Data, months: Months | None) ->
     return {source.name: rows for source, rows in zip(CUSTOMER_SOURCES, tables, strict=True)}
 
 
+def sources_to_clean(spark: SparkSession, data: Data, months: Months) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Attributes, financials and clickstream, with the two that hold dirty text spread over the cores."""
+    attributes, financials, clickstream = customer_sources(spark, data, months).values()
+    return over_all_cores(attributes), over_all_cores(financials), clickstream
+
+
 def arrears(spark: SparkSession, data: Data, months: Months) -> DataFrame:
     """The reports of identified loans with their days past due and arrears state."""
     return loans.with_arrears(source_rows(spark, data, LOANS, months))
@@ -61,7 +67,7 @@ def silver_features(spark: SparkSession, data: Data, months: Months) -> DataFram
     """The joined and cleaned customer sources, for reading once."""
     if isinstance(data, Datamart):
         return data.silver_features.read(months)
-    return customers.to_silver_features(*customer_sources(spark, data, months).values())
+    return customers.to_silver_features(*sources_to_clean(spark, data, months))
 
 
 def reusable_silver_features(spark: SparkSession, data: Data, months: Months, columns: Collection[str]) -> DataFrame:

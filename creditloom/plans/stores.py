@@ -180,9 +180,10 @@ def labelled_features(
     return store.read(months)
 
 
-def store_row_counts(mart: Datamart, months: Months, names: Sequence[str] | None = None) -> DataFrame:
+def store_row_counts(mart: Datamart, months: Months) -> DataFrame:
     """The rows that each store holds for each month."""
-    dates = {name: mart.stores[name].read(months).select("snapshot_date") for name in names or mart.stores}
+    tables = run_together(mart.spark, [partial(store.read, months) for store in mart.stores.values()])
+    dates = {name: rows.select("snapshot_date") for name, rows in zip(mart.stores, tables, strict=True)}
     counts = stack_tables(dates, "store").groupBy("store", "snapshot_date").agg(F.count("*").alias("row_count"))
     return fill_gaps(counts, store=list(dates), snapshot_date=months)
 

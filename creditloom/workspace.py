@@ -1,7 +1,7 @@
-"""Intermediate results and default outputs, kept in the folder that the cluster shares.
+"""Working room for jobs: intermediate results, default outputs and the sizes of inputs.
 
-That folder is the session's ``spark.checkpoint.dir``, so whatever is kept there survives the loss
-of any executor.
+Files go to the folder that the cluster shares, the session's ``spark.checkpoint.dir``, so they
+survive the loss of any executor.
 """
 
 import logging
@@ -18,6 +18,9 @@ from creditloom import files
 
 log = logging.getLogger(__name__)
 
+_MIN_BYTES_PER_TASK = 128 * 2**10
+_MAX_DEALT_BYTES = 512 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may fall back on a temporary one."""
@@ -68,6 +71,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a modest input that lies in a few files, before costly work on its text would keep one core busy.
+
+    Larger inputs have enough tasks of their own, and are returned as they are.
+    """
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    if tasks < 2 or size > _MAX_DEALT_BYTES or len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of parameters or of per-column figures, passed through Arrow so that it needs no Python task."""
     if isinstance(schema, str):

@@ -166,6 +166,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_inputs_in_too_few_files_are_dealt_out(spark, tmp_path):
+    def read_from(files, rows):
+        path = str(tmp_path / f"{files}-{rows}")
+        spark.range(rows, numPartitions=files).selectExpr("sha2(string(id), 256) AS text").write.parquet(path)
+        return spark.read.parquet(path)
+
+    for enough in (read_from(1, 10), read_from(16, 20_000)):
+        assert workspace.over_all_cores(enough) is enough
+    dealt = workspace.over_all_cores(read_from(1, 20_000))
+    assert dealt.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 2)
+    assert dealt.distinct().count() == 20_000
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
