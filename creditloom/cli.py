@@ -38,10 +38,11 @@ def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Land one snapshot date of one source in bronze."""
-    source = next(source for source in MONTHLY_SOURCES if source.name == args.source)
-    counts = Datamart(spark, args.datamart).land_extract(source, _extracts(spark, args), [args.snapshot_date])
-    print(f"{counts[args.snapshot_date]} {source.name} rows landed for {args.snapshot_date}")
+    """Land one snapshot date of some sources in bronze."""
+    mart, extracts, day = Datamart(spark, args.datamart), _extracts(spark, args), args.snapshot_date
+    for source in MONTHLY_SOURCES:
+        if source.name in args.sources:
+            print(f"{mart.land_extract(source, extracts, [day])[day]} {source.name} rows landed for {day}")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
 
     ingesting = command(ingest, extracts, datamart)
     ingesting.add_argument("--snapshot-date", type=_day, required=True, help="YYYY-MM-DD")
-    ingesting.add_argument("--source", choices=[source.name for source in MONTHLY_SOURCES], default=LOANS.name)
+    names = [source.name for source in MONTHLY_SOURCES]
+    ingesting.add_argument("--sources", nargs="+", choices=names, default=[LOANS.name], help="by default the loans")
 
     backfilling = command(backfill, extracts, datamart, scope)
     backfilling.add_argument("--branch", choices=["both", "labels", "features"], default="both")

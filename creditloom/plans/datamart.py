@@ -21,7 +21,7 @@ from creditloom.months import Months
 from creditloom.operators import customers, features, loans
 from creditloom.operators.reports import as_text, preview
 from creditloom.operators.schema import blanks_to_null
-from creditloom.policy import DEFAULT_LABEL, LabelDefinition
+from creditloom.policy import DEFAULT_LABEL, OUTLIER_BOUNDS, Bound, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, LOANS, MONTHLY_SOURCES, NUMBERS_IN_TEXT, Source
 from creditloom.sources.extracts import Extracts, extract_path, read_raw
 from creditloom.sources.journal import Journal
@@ -101,9 +101,9 @@ class Datamart:
         by_month = rows.select(self.silver_features.schema.names).hint("rebalance", "snapshot_date")
         return self.silver_features.replace(by_month, months)
 
-    def build_features(self, months: Months) -> RowCounts:
-        """Turn the silver features into model-ready ones."""
-        return self.gold_features.replace(features.to_gold_features(self.silver_features.read(months)), months)
+    def build_features(self, months: Months, bounds: Sequence[Bound] = OUTLIER_BOUNDS) -> RowCounts:
+        """Turn the silver features within the bounds into model-ready ones."""
+        return self.gold_features.replace(features.to_gold_features(self.silver_features.read(months), bounds), months)
 
     def run_label_branch(
         self,

@@ -11,17 +11,19 @@ from creditloom.schemas import TEXT, layout, types_of
 _DIALECT = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A header that differs from the schema is an error. In the library's own files, values may span lines.
-ARRIVAL_OPTIONS = {**_DIALECT, "enforceSchema": False}
-READ_OPTIONS = {**ARRIVAL_OPTIONS, "lineSep": "\n", "multiLine": True}
+# Spark reads columns by position, so a file whose header differs from the expected one must be an error.
+DELIVERY_OPTIONS = {**_DIALECT, "enforceSchema": False}
+
+# For the files that were written with WRITE_OPTIONS, in which values may span lines.
+READ_OPTIONS = {**DELIVERY_OPTIONS, "lineSep": "\n", "multiLine": True}
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
-    """Headed CSV files. Every column is text unless ``infer_types`` is set, which costs a second pass.
+    """CSV files with one common header. Columns are text unless ``infer_types`` is set, which costs a second pass.
 
     Large files are split among tasks unless ``multi_line`` allows values to span lines.
     """
-    return spark.read.options(**_DIALECT, inferSchema=infer_types, multiLine=multi_line).csv(path)
+    return spark.read.options(**DELIVERY_OPTIONS, inferSchema=infer_types, multiLine=multi_line).csv(path)
 
 
 def _list_columns(schema: StructType) -> dict[str, ArrayType]:

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         """The stream of a source's rows."""
         reader = self.spark.readStream.schema(source.schema).option("maxFileAge", _MAX_FILE_AGE)
         if self.file_format == "csv":
-            reader = reader.options(**csv_files.ARRIVAL_OPTIONS)
+            reader = reader.options(**csv_files.DELIVERY_OPTIONS)
         return reader.load(f"{self.inbox}/{source.table}", self.file_format)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:

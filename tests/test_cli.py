@@ -48,6 +48,15 @@ def test_ingest_lands_one_date(spark, extracts, tmp_path, capsys):
     assert Datamart(spark, str(tmp_path / "mart")).bronze["loans"].months() == [FEB]
 
 
+def test_ingest_lands_several_sources(spark, extracts, tmp_path, capsys):
+    where = ["--extracts", extracts, "--datamart", str(tmp_path / "mart")]
+    main(["ingest", *where, "--snapshot-date", "2023-01-01", "--sources", "attributes", "clickstream"])
+    assert capsys.readouterr().out.splitlines() == [
+        "1 attributes rows landed for 2023-01-01",
+        "0 clickstream rows landed for 2023-01-01",
+    ]
+
+
 def test_backfill_then_maintain_and_report(spark, extracts, tmp_path, capsys):
     mart, location = Datamart(spark, str(tmp_path / "mart")), ["--datamart", str(tmp_path / "mart")]
 

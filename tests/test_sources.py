@@ -112,6 +112,13 @@ def test_csv_is_read_as_text_unless_types_are_inferred(spark, tmp_path):
     assert_rows(csv_files.read_csv(spark, str(path), infer_types=True), [('"Test", Jr', 41)])
 
 
+def test_csv_parts_with_columns_in_another_order_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("due,paid\n1,2\n")
+    (tmp_path / "b.csv").write_text("paid,due\n2,1\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="header"):
+        csv_files.read_csv(spark, str(tmp_path)).select("due").collect()
+
+
 def highest(stored, new):
     return stored.unionByName(new).groupBy("key").agg(F.max("value").alias("value"))
 
