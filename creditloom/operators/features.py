@@ -1,7 +1,7 @@
 """From silver to model-ready features: outlier bounds, logarithms, ratios and recoded categories."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,6 @@ from creditloom.schemas import SILVER_FEATURES
 
 log = logging.getLogger(__name__)
 
-# The silver columns that the feature store is computed from; all others are only passed through.
-GOLD_INPUTS = frozenset(
-    [
-        *(bound.column for bound in policy.OUTLIER_BOUNDS),
-        *policy.CATEGORY_PLACEHOLDERS,
-        "payment_behaviour",
-        "loan_types",
-    ]
-)
-
 
 def within(*bounds: Bound) -> Column:
     """True if all bounds hold, false if one is broken, and otherwise null because of a missing value."""
@@ -63,15 +53,18 @@ def add_ratios(rows: DataFrame, ratios: Mapping[str, tuple[str, str]] = policy.R
 
 
 def recode_categories(rows: DataFrame, employed: str = policy.EMPLOYED_OCCUPATION) -> DataFrame:
-    """Give missing categories the one value ``unknown``, missing lists no items, and add ``is_employed``."""
+    """Give missing categories the one value ``unknown``, missing lists no items, and add ``is_employed``.
+
+    Columns that the table doesn't have are skipped.
+    """
     placeholders = {**policy.CATEGORY_PLACEHOLDERS, "payment_behaviour": ()}
-    return rows.withColumns(
-        {
-            **{name: text.recode_unknown(F.col(name), values) for name, values in placeholders.items()},
-            "loan_types": text.empty_if_null("loan_types"),
-            "is_employed": F.when(F.col("occupation") == employed, 1).otherwise(0),
-        }
-    )
+    present = set(rows.columns)
+    recoded = {name: text.recode_unknown(F.col(name), placeholders[name]) for name in placeholders if name in present}
+    if "loan_types" in present:
+        recoded["loan_types"] = text.empty_if_null("loan_types")
+    if "occupation" in present:
+        recoded["is_employed"] = F.when(F.col("occupation") == employed, 1).otherwise(0)
+    return rows.withColumns(recoded)
 
 
 def drop_collinear(rows: DataFrame, columns: Sequence[str] = policy.COLLINEAR_COLUMNS) -> DataFrame:
@@ -87,6 +80,15 @@ def to_gold_features(
     return recode_categories(drop_collinear(add_ratios(add_monthly_shifted_log(add_logs(kept)))), employed)
 
 
+def silver_inputs(gold_columns: Collection[str]) -> list[str]:
+    """The silver columns from which :func:`to_gold_features` computes these gold columns."""
+    # The bounded columns decide which rows stay, and include the inputs of all logarithms and ratios.
+    needed = {*gold_columns, *(bound.column for bound in policy.OUTLIER_BOUNDS)}
+    if "is_employed" in needed:
+        needed.add("occupation")
+    return [name for name in SILVER_FEATURES.names if name in needed]
+
+
 def to_analysis_features(silver: DataFrame, bounds: Sequence[Bound] = policy.OUTLIER_BOUNDS) -> DataFrame:
     """The numeric table that profiling works on: silver without outliers, with its logarithms added.
 

@@ -83,8 +83,8 @@ def gold_features(
     selected = [name for name in GOLD_FEATURES.names if name in columns or name in customers.CUSTOMER_MONTH]
     if isinstance(data, Datamart):
         return data.gold_features.read(months).select(selected)
-    needed = [name for name in SILVER_FEATURES.names if name in selected or name in features.GOLD_INPUTS]
-    return features.to_gold_features(reusable_silver_features(spark, data, months, needed)).select(selected)
+    silver = reusable_silver_features(spark, data, months, features.silver_inputs(selected))
+    return features.to_gold_features(silver).select(selected)
 
 
 def analysis_features(spark: SparkSession, data: Data, months: Months, keys: Collection[str] = ()) -> DataFrame:
