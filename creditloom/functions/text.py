@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.parsing import parse_decimal
 
-# What counts as a number inside dirty text, and the parts of "12 Years and 3 Months".
+# What counts as a number inside dirty text, the parts of "12 Years and 3 Months", and what parts list items.
+# The look-behinds change no match. They keep a long run of digits or spaces from taking quadratic time.
 NUMBER_PATTERN = r"-?[0-9]+\.?[0-9]*"
-YEARS_PATTERN = r"([0-9]+)\s+Years"
-MONTHS_PATTERN = r"([0-9]+)\s+Months"
+YEARS_PATTERN = r"(?<![0-9])([0-9]+)\s+Years"
+MONTHS_PATTERN = r"(?<![0-9])([0-9]+)\s+Months"
+AND_PATTERN = r"(?<!\s)\s+and\s+"
+COMMA_PATTERN = r"(?:(?<! ) +)?, *"
 
 MISSING = "na"
 UNKNOWN = "unknown"
@@ -76,8 +79,8 @@ def recode_unknown(category: Column, placeholders: Sequence[str] = ()) -> Column
 
 def split_enumeration(text: Column | str, ignored: Sequence[str] = ()) -> Column:
     """``B, A, and B`` as ``[b, a]``: normalized items, each once, in first-seen order. Null stays null."""
-    commas_only = F.regexp_replace(F.lower(text), r"\s+and\s+", ",")
-    return F.array_except(F.split(F.trim(commas_only), " *, *"), F.lit(["", *ignored]))
+    commas_only = F.regexp_replace(F.lower(text), AND_PATTERN, ",")
+    return F.array_except(F.split(F.trim(commas_only), COMMA_PATTERN), F.lit(["", *ignored]))
 
 
 def item_count(items: Column | str) -> Column:

@@ -43,7 +43,8 @@ def data_lines(headed: DataFrame, keep: Sequence[str] = (), keep_empty_files: bo
     numbered = (lines if keep_empty_files else lines.where(is_data)).select(
         *carried, (F.col("position") + 1).alias("line_no"), F.when(is_data, F.col("text")).alias("line")
     )
-    split = numbered.withColumn("fields", parsing.split_csv_line(F.col("line")))
+    # One file can hold a large share of all lines, so lines are dealt out evenly before they are parsed.
+    split = numbered.hint("rebalance").withColumn("fields", parsing.split_csv_line(F.col("line")))
     return split.withColumn("fields", F.when(F.array_size("fields") == F.array_size("header"), F.col("fields")))
 
 
@@ -51,17 +52,25 @@ def _raw_field(name: str) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
+def _only_where(condition: Column, value: Column) -> Column:
+    """The value, in the rows that meet the condition and no others.
+
+    Spark would move a plain filter before the lines are dealt out, and parse each line again for it.
+    """
+    return F.explode(F.when(condition, F.array(value)))
+
+
 def text_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The well-formed lines with the named fields as text, null where the header lacks a name."""
-    picked = lines.where(F.col("fields").isNotNull()).select(
-        "file_id", "line_no", *(_raw_field(name).alias(name) for name in columns)
-    )
+    fields = F.col("fields")
+    well_formed = lines.select("file_id", "line_no", "header", _only_where(fields.isNotNull(), fields).alias("fields"))
+    picked = well_formed.select("file_id", "line_no", *(_raw_field(name).alias(name) for name in columns))
     return picked.withColumns({name: parsing.unquote(F.col(name)) for name in columns})
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that could not be read, with their file and line number."""
-    return lines.where(F.col("fields").isNull()).select("file_id", "line_no", "line")
+    return lines.select("file_id", "line_no", _only_where(F.col("fields").isNull(), F.col("line")).alias("line"))
 
 
 def with_missing_columns(headed: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -1,7 +1,9 @@
 """Column expressions on edge cases, with ANSI mode on and off. The corrupted texts are made up."""
 
 import math
+import re
 from datetime import date
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -58,6 +60,19 @@ def test_enumerations_keep_first_seen_order(either_spark):
     assert_maps(either_spark, lambda value: text.split_enumeration(value, ["not specified"]), cases)
 
 
+def test_enumerations_match_a_plain_split_on_every_short_text(spark):
+    texts = ["".join(parts) for parts in product(["a", "and", " ", "\t", ","], repeat=6)]
+    items = ([item.strip(" ") for item in re.split(r",|\s+and\s+", value)] for value in texts)
+    expected = [[item for item in dict.fromkeys(found) if item] for found in items]
+    assert_maps(spark, text.split_enumeration, dict(zip(texts, expected, strict=True)))
+
+
+def test_very_long_runs_are_read_in_full_and_in_linear_time(spark):
+    gap, digits = " " * 1_000_000, "1" * 1_000_000
+    assert_maps(spark, text.split_enumeration, {f"a{gap}b{gap}and c": [f"a{gap}b", "c"]})
+    assert_maps(spark, text.duration_in_months, {f"{digits}{gap}x 2 Years and 1 Months": 25})
+
+
 def test_null_lists_count_as_empty(either_spark):
     assert_maps(either_spark, lambda value: text.item_count(F.split(value, ",")), {"a,b": 2, None: 0})
     assert_maps(either_spark, lambda value: text.empty_if_null(F.split(value, ",")), {"a": ["a"], None: []})

@@ -75,6 +75,12 @@ def test_salted_join_still_shuffles_each_source_once_and_prunes_columns(
     assert "fe_7" not in plan and "interest_rate" not in plan
 
 
+def test_delivered_lines_are_parsed_only_after_they_are_dealt_out(spark, awkward_extracts):
+    plan = plan_of(JOBS["attribute_files_read"](spark, awkward_extracts))
+    before_shuffle, _, after_shuffle = plan.partition("REBALANCE")
+    assert "RLIKE" in after_shuffle and "RLIKE" not in before_shuffle
+
+
 @pytest.mark.parametrize("name", ["top_customer_exposures", "top_category_values"])
 def test_rankings_are_cut_before_their_shuffle(spark, awkward_extracts, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, awkward_extracts)))
