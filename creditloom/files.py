@@ -53,3 +53,9 @@ def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has created and no longer needs."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
