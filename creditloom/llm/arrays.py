@@ -55,10 +55,14 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in ascending order."""
-    values = np.sort(values)
-    return values[changes(values)]
+def distinct_per_piece(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each piece in ascending order, and their offsets."""
+    values = values.copy()
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    first = changes(values)
+    first[offsets[offsets < len(values)]] = True
+    return values[first], offsets_of(first)[offsets]
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:

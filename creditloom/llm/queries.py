@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm import decontamination, language, secret_scan, sentence_pieces
+from creditloom.llm import (
+    decontamination,
+    jaccard_join,
+    language,
+    line_dedup,
+    repeated_windows,
+    secret_scan,
+    sentence_pieces,
+)
 from creditloom.llm.corpus import in_fold, read_documents, read_table, span_list
 
 
@@ -41,3 +49,25 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that every document overlaps."""
     return decontamination.find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to 200-byte strings that occur twice, and a digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return repeated_windows.remove_repeats(read_documents(spark, folder), length=200).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or nearly."""
+    return line_dedup.dedup_lines(read_documents(spark, folder))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document under a Jaccard similarity of 0.85 on four-word shingles."""
+    return jaccard_join.near_duplicates(read_documents(spark, folder), width=4, threshold=0.85)
