@@ -111,13 +111,17 @@ def eight_bytes(data: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(len(data), f"{order}u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every maximal run of bytes marked ``in_word``, and the offsets of each text's words."""
-    joined = np.zeros(len(data) + 1, bool)
+def word_spans(offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the maximal runs of bytes marked ``in_word`` within each text."""
+    joined = np.zeros(len(in_word) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]
     joined[offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
-    lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+    return starts, np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each non-empty span."""
     chunks = eight_bytes(data)
 
     def chunk_hashes(positions: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -131,7 +135,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
         skipped = 8 * ranges(np.ones_like(further), further)
         rest = chunk_hashes(np.repeat(starts[long], further) + skipped, np.repeat(lengths[long], further) - skipped)
         hashes[long] += np.add.reduceat(rest, offsets_of(further)[:-1])
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes
 
 
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:

@@ -89,7 +89,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's distinct word shingles, and their offsets."""
     data, offsets = arrays.flat_bytes(texts)
     data = data | (((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) << 5)
-    words, offsets = arrays.word_hashes(data, offsets, (data != ord(" ")) & ((data < 9) | (data > 13)))
+    starts, lengths = arrays.word_spans(offsets, (data != ord(" ")) & ((data < 9) | (data > 13)))
+    words, offsets = arrays.span_hashes(data, starts, lengths), np.searchsorted(starts, offsets)
     return arrays.distinct_per_piece(*arrays.shingle_hashes(words, offsets, width))
 
 

@@ -10,9 +10,11 @@ from creditloom.llm import (
     jaccard_join,
     language,
     line_dedup,
+    personal_data,
     repeated_windows,
     secret_scan,
     sentence_pieces,
+    toxicity,
 )
 from creditloom.llm.corpus import in_fold, read_documents, read_table, span_list
 
@@ -27,6 +29,13 @@ def _span_summary(base: Column, kinds: Sequence[str]) -> list[Column]:
     return [*map(count, kinds), digest, span_list(F.col("spans")).alias("spans")]
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with counts of what the rules alone find."""
+    docs = read_documents(spark, folder)
+    found = personal_data.find_personal_data(docs, personal_data.train_on_corpus(docs))
+    return found.select("doc_id", *_span_summary(F.filter("spans", lambda span: span.by_rule), personal_data.KINDS))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     return sentence_pieces.encode(read_documents(spark, folder), sentence_pieces.PieceModel.load())
@@ -51,6 +60,13 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of them; the others are ``held_out``."""
+    docs, held_out = read_documents(spark, folder), in_fold(0, 5)
+    model = toxicity.train(docs.where(~held_out), read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to 200-byte strings that occur twice, and a digest of what is left."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
