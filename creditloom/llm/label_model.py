@@ -1,7 +1,7 @@
 """A generative model of noisy votes, which estimates how accurate and how correlated the voters are.
 
-The true label is hidden. Given it, each voter depends on at most one other, along the tree that keeps
-most conditional mutual information (Chow and Liu), so voters that echo each other don't count twice.
+The true label is hidden. Given it, each voter depends on at most one other, along the forest of strong
+correlations that keeps most mutual information (Chow and Liu), so voters that echo each other don't count twice.
 Expectation-maximization fits the model to counts of vote patterns; known labels, if any, anchor it.
 """
 
@@ -11,7 +11,10 @@ import numpy as np
 
 UNKNOWN = -1
 
-_ROUNDS = 30
+# Weaker dependence is left for the label to explain. Without that, votes alone could not identify it.
+MIN_CORRELATION = 0.5
+
+_ROUNDS = 100
 _PSEUDO_ROWS = 2.0
 
 
@@ -38,13 +41,13 @@ class LabelModel:
         return np.where(known == UNKNOWN, 0.5 + 0.5 * np.tanh(odds / 2), known)
 
 
-def _spanning_tree(information: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the heaviest spanning tree, by Prim's method; -1 for the root."""
+def _spanning_forest(information: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the heaviest forest of positive edges, by Prim's method; -1 for a root."""
     parents, inside = np.full(len(information), -1), np.arange(len(information)) == 0
     while not inside.all():
         crossing = np.where(inside[:, None] & ~inside, information, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if crossing[parent, child] > 0 else -1, True
     return parents
 
 
@@ -63,12 +66,13 @@ def _estimate(cast: np.ndarray, weights: np.ndarray, positive: np.ndarray) -> La
     seen = np.stack([(states.mT * own)[:, None] @ states[None] for own in weights])
     joint = (seen + _PSEUDO_ROWS * independent) / totals[:, None, None, None, None]
     shares = totals / totals.sum()
-    parents = _spanning_tree(np.tensordot(shares, (joint * np.log(joint / independent)).sum(axis=(1, 2)), 1))
+    spread = np.sqrt(rates * (1 - rates))
+    correlations = np.tensordot(shares, (joint - independent)[:, 1, 1] / (spread[:, :, None] * spread[:, None]), 1)
+    information = np.tensordot(shares, (joint * np.log(joint / independent)).sum(axis=(1, 2)), 1)
+    parents = _spanning_forest(information * (np.abs(correlations) >= MIN_CORRELATION))
 
     given = joint[:, :, :, parents, voters]
     chances = np.where(parents >= 0, given[:, :, 1] / given.sum(axis=2), rates[:, None])
-    spread = np.sqrt(rates * (1 - rates))
-    correlations = np.tensordot(shares, (joint - independent)[:, 1, 1] / (spread[:, :, None] * spread[:, None]), 1)
     votes = shares[:, None] * rates
     accuracies = votes[positive.astype(int), voters] / votes.sum(axis=0)
     return LabelModel(shares[1], parents, chances.transpose(2, 0, 1), accuracies, correlations)

@@ -54,7 +54,7 @@ MAX_VOTERS = 20
 # for each clean text that it is found in.
 STEM_BYTES = range(3, 9)
 MIN_GAIN = 2.0
-CLEAN_TEXT_COST = 25
+CLEAN_TEXT_COST = 8
 
 
 def standard_voters(lexicons: Mapping[str, str] = LEXICONS) -> tuple[Voter, ...]:
