@@ -34,12 +34,12 @@ BASE_RULES = (
 # Published formats of keys and tokens.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{20,}"),
-    Rule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("web_token", r"(?<!\w)eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("bearer", r"(?<!\w)Bearer [A-Za-z0-9._~+/-]{20,}"),
+    Rule("github", r"(?<!\w)gh[oprsu]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    Rule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/:@]{6,128}@"),
 )
 
