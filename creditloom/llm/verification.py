@@ -122,10 +122,12 @@ def _tile_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of large groups, dealt to every pair of tiles that could still hold a new link."""
     counts = members.groupBy("label", "component").count()
     main = counts.groupBy("label").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    # A crowd of near copies fills many groups. Those with the same main component become one.
+    pooled = members.join(scratch.table(main), "label").groupBy("main", "node", "component", "elements")
     # Members are tiled by side: bit 0 says that they probe, bit 1 that they are in the main component.
-    side = F.col("probes").cast("long") + 2 * (F.col("component") == F.col("main")).cast("long")
-    sided = scratch.table(members.join(main, "label").withColumn("side", side))
-    layout = sided.groupBy("label", "side").agg(_tile_count())
+    side = F.max("probes").cast("long") + 2 * (F.col("component") == F.col("main")).cast("long")
+    sided = scratch.table(pooled.agg(side.alias("side")).withColumnRenamed("main", "label"))
+    layout = scratch.table(sided.groupBy("label", "side").agg(_tile_count()))
     others = layout.select("label", F.col("side").alias("other_side"), F.col("tiles").alias("other_tiles"))
 
     needed = F.expr("(side | other_side) & 1 = 1 AND side & other_side & 2 = 0")
@@ -146,17 +148,19 @@ def similar_components(
     """
     contents = payloads.select("node", "payload")
     weighed = groups.join(payloads.select("node", "elements"), "node")
-    members = scratch.table(weighed.join(weighed.groupBy("label").agg(_tile_count()), "label"))
+    # As a table of their own, the few large groups are looked up by a join that Spark can broadcast or split.
+    large = scratch.table(weighed.groupBy("label").agg(_tile_count()).where("tiles > 1"))
+    members = groups.join(large, "label", "left").fillna(1, "tiles")
 
     own_tiles = F.when(F.col("node") == F.col("label"), F.sequence(F.lit(0), F.col("tiles") - 1))
     tiles = members.select("label", "node", F.explode(F.coalesce(own_tiles, F.array(_own_tile()))).alias("tile"))
     tiles = tiles.join(contents, "node").withColumnRenamed("node", "vertex")
     found = components(_links(tiles, to_sets, threshold), scratch)
 
-    large = members.where("tiles > 1").drop("tiles")
     if large.isEmpty():
         return found
     found = scratch.table(found)
-    placed = large.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = weighed.join(large, "label", "left_semi").join(found, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
     merged = components(_links(_tile_pairs(placed, scratch).join(contents, "node"), to_sets, threshold), scratch)
     return relabel(found, merged).union(merged.join(found, "node", "left_anti"))
