@@ -79,11 +79,10 @@ def _near_copies(lines: DataFrame, count: int, similarity: LineSimilarity, scrat
     texts = lines.select("node", F.make_valid_utf8("line").alias("line"))
     buckets = scratch.table(shared_postings(texts, postings, count * similarity.bands))
     groups = scratch.table(verification.candidate_groups(buckets.withColumn("probes", F.lit(True))))
-    # Spread over several keys, a line that fills a third of the corpus is no burden to one task.
-    wanted = texts.join(groups.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
-    payloads = scratch.table(wanted.select("node", "line").distinct().dropDuplicates(["node"]).select(
-        "node", F.col("line").alias("payload"), F.octet_length("line").alias("elements")
-    ))
+    # With nothing built on it, Spark can split this join where one line fills a third of the corpus.
+    wanted = scratch.table(texts.join(groups.select("node").hint("shuffle_hash"), "node", "left_semi"))
+    payloads = wanted.select("node", F.col("line").alias("payload")).dropDuplicates(["node"])
+    payloads = scratch.table(payloads.withColumn("elements", F.octet_length("payload")))
     threshold = verification.exact_fraction(similarity.threshold)
     return verification.similar_components(groups, payloads, similarity.sets, threshold, scratch)
 
