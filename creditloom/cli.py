@@ -100,6 +100,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{args.job} starts from extracts; name the folder that it writes to with --output")
     data = Datamart(spark, args.datamart) if args.datamart else _extracts(spark, args)
     options = {"months": _months(args), "definition": _definition(args), "output": args.output}
+    options["scorecard"] = args.scorecard
     result = job(spark, data, **{name: value for name, value in options.items() if name in parameters(job)})
     (save_table(result, args.save) if args.save else result).show(args.rows, truncate=40)
 

@@ -37,16 +37,26 @@ def version(spark: SparkSession, pattern: str) -> list[tuple[int, int]]:
     )
 
 
+def size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes and the number of files under a folder; zeros if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
 
 
-def leave_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, whose presence records that something has happened."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, True).close()
+def leave_marker(spark: SparkSession, *paths: str) -> None:
+    """Create empty files in one file system, whose presence records that something has happened."""
+    file_system, as_path = _locate(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    for path in paths:
+        file_system.create(as_path(path), True).close()
 
 
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Absurd arrears saturate at five million years, which still fits a 32-bit count of days.
-MAX_MISSED = 60_000_000
+# The Gregorian calendar repeats after 400 years, which have so many months and days.
+_CYCLE_MONTHS, _CYCLE_DAYS = 4_800, 146_097
 
 # Arrears states count missed installments; this one stands for itself and everything deeper.
 DEEPEST_STATE = 4
@@ -21,25 +21,30 @@ def booked_amount(amount: Column) -> Column:
     return F.coalesce(F.nanvl(amount.cast("float"), zero), zero)
 
 
-def installments_missed(overdue: Column, due: Column) -> Column:
-    """Arrears in installments, rounded up. It is 0 when nothing is due and negative after overpaying."""
-    missed = F.coalesce(F.ceil(F.try_divide(overdue.cast("double"), due.cast("double"))), F.lit(0))
-    return F.greatest(F.least(missed, F.lit(MAX_MISSED)), F.lit(-MAX_MISSED)).cast("int")
+def _nearest_int(value: Column) -> Column:
+    """A 64-bit count as a 32-bit one. Only a count beyond that type becomes its nearest limit."""
+    return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(2**31 - 1)), F.lit(-(2**31)))).cast("int")
 
 
-def _months_back(snapshot: Column, missed: Column) -> Column:
-    return F.when(missed > 0, F.add_months(snapshot, -missed))
+def installments_missed(overdue: Column, due: Column) -> Column:
+    """Arrears in installments, rounded up. It is 0 when nothing is due and negative after overpaying."""
+    return F.coalesce(_nearest_int(F.ceil(F.try_divide(overdue.cast("double"), due.cast("double")))), F.lit(0))
 
 
 def first_missed_date(snapshot: Column, missed: Column) -> Column:
     """The day ``missed`` calendar months back; null if none were missed or that is before year 1."""
-    day = _months_back(snapshot, missed)
-    return F.when(F.year(day) >= date.min.year, day)
+    months_since_year_one = (F.year(snapshot) - date.min.year) * 12 + F.month(snapshot) - 1
+    return F.when((missed > 0) & (missed <= months_since_year_one), F.add_months(snapshot, -missed))
 
 
 def days_past_due(snapshot: Column, missed: Column, overdue: Column) -> Column:
-    """Days since the first missed installment: 0 without arrears, null for arrears with nothing due."""
-    return F.when(overdue > 0, F.datediff(snapshot, _months_back(snapshot, missed))).otherwise(0)
+    """Days since the first missed installment: 0 without arrears, null for arrears with nothing due.
+
+    Whole calendar cycles are counted apart, so that no date is needed from millions of years ago.
+    """
+    within_cycle = F.datediff(snapshot, F.add_months(snapshot, -(missed % _CYCLE_MONTHS)))
+    days = F.floor(missed / _CYCLE_MONTHS) * _CYCLE_DAYS + within_cycle
+    return F.when(overdue > 0, F.when(missed > 0, _nearest_int(days))).otherwise(0)
 
 
 def dpd_flag(dpd: Column, threshold: int | Column) -> Column:

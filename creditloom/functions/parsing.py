@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Quantifiers are possessive so that matching takes linear time and constant stack on any input.
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_PARTS = r"\A[+-]?([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
@@ -20,6 +21,22 @@ def parse_decimal(text: Column, kind: str = "double") -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
 
 
+def parse_whole(text: Column, kind: str = "int") -> Column:
+    """A decimal as for :func:`parse_decimal`, truncated toward zero; null if that doesn't fit the integer type.
+
+    The point is moved and the text cut there. As a double, ``2.99999999999999999`` would be 3 before it is cut.
+    """
+    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in (1, 2, 3))
+    digits = F.concat(whole, fraction)
+    significant = F.ltrim(digits, F.lit("0"))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    places = F.length(whole) - (F.length(digits) - F.length(significant)) + shift
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    cut = F.concat(sign, F.rpad(significant, places.try_cast("int"), F.lit("0")))
+    truncated = F.when((significant == "") | (places <= 0), "0").when(places <= 19, cut)
+    return F.when(text.rlike(_INTEGER), text).when(text.rlike(_DECIMAL), truncated).try_cast(kind)
+
+
 def parse_day(text: Column) -> Column:
     """A real calendar day written as ``yyyy-MM-dd``."""
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))

@@ -89,7 +89,7 @@ def type_records(records: DataFrame, schema: StructType) -> DataFrame:
         elif kind == FLOAT:
             typed[name] = finite(parsing.parse_decimal(trimmed, "float"))
         elif kind != TEXT:
-            typed[name] = parsing.parse_decimal(trimmed).try_cast(kind)
+            typed[name] = parsing.parse_whole(trimmed, kind.simpleString())
 
     def filled() -> Column:
         return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in typed))

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Pooled accounts, guest ids and missing ids are such keys. Adaptive execution can't split them on the
-optional side of an outer join or in a chain of joins, so they are counted first and then salted.
+optional side of an outer join or in a chain of joins, so they are counted in a sample and then salted.
 Counting only steers the partitioning; the result is always that of the plain join.
 """
 
@@ -21,8 +21,11 @@ ROWS_PER_PIECE = 100_000
 # Keys are not counted if Spark estimates all of them at fewer bytes than this; one task would manage them.
 MIN_KEY_BYTES = 4 * 2**20
 
-# The heaviest keys that are split. Any further key causes less than a thousandth of the work.
-MAX_HOT_KEYS = 1_000
+# A key that is hot as the product of two tables' rows is expected this often in each one's sample.
+_SAMPLED_ROWS_OF_HOT_KEY = 10
+
+# The heaviest keys that are split, per shuffle partition. Any further key causes a small part of one task's work.
+HOT_KEYS_PER_PARTITION = 16
 
 
 def spread_join(
@@ -73,20 +76,23 @@ def _find_hot_keys(tables: Sequence[DataFrame], keys: list[str]) -> list[tuple]:
     if estimated_bytes(tagged) < MIN_KEY_BYTES:
         return []
     counts = [f"_rows_{index}" for index in range(len(tables))]
-    sizes = tagged.groupBy(keys).agg(
-        *(F.expr(f"count_if(_table = {index}) AS {name}") for index, name in enumerate(counts))
+    share = min(_SAMPLED_ROWS_OF_HOT_KEY / math.sqrt(ROWS_PER_PIECE), 1.0)
+    # A key's first sampled row stands only for itself, or every rare key that is drawn would look common.
+    sizes = tagged.sample(share, seed=0).groupBy(keys).agg(
+        *(F.expr(f"1 + (count_if(_table = {index}) - 1) / {share}D AS {name}") for index, name in enumerate(counts))
     )
     work = F.expr(" * ".join(f"greatest(double({name}), 1)" for name in counts))
     heaviest = sizes.withColumn("_work", work).where(F.col("_work") > ROWS_PER_PIECE).orderBy(F.desc("_work"))
+    partitions = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # More pieces than this would only add copies without reaching more tasks.
-    most_pieces = 4 * int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = 4 * partitions
     return [
         (
             *(row[key] for key in keys),
             max(range(len(tables)), key=lambda index: row[counts[index]]),
             min(math.ceil(row["_work"] / ROWS_PER_PIECE), most_pieces),
         )
-        for row in heaviest.take(MAX_HOT_KEYS)
+        for row in heaviest.take(HOT_KEYS_PER_PARTITION * partitions)
     ]
 
 

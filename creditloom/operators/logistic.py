@@ -1,4 +1,4 @@
-"""A logistic model of the 0/1 ``label``, fitted by Spark MLlib and kept as a small table of terms.
+"""A logistic model of default, fitted by Spark MLlib and kept as a small table of terms.
 
 As a table the model can be read by a credit officer, and scoring with it is one column expression.
 """
@@ -9,15 +9,19 @@ from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import double_array, is_finite
-from creditloom.operators.profiling import finite_values
-from creditloom.operators.schema import quoted
+from creditloom.operators.profiling import top_values
+from creditloom.operators.schema import long_values, quoted
+from creditloom.operators.screening import as_outcomes
 from creditloom.workspace import small_frame
 
 INTERCEPT = "intercept"
+# The values of a category that have no indicator of their own share this many by their hash.
+CATEGORY_BUCKETS = 64
+
 _TABLE = "feature string, mean double, stddev double, coefficient double, training_bad_rate double"
 
 
@@ -39,6 +43,23 @@ def _standardized(terms: Sequence[Term]) -> Column:
     return F.transform(values, lambda value, i: F.when(is_finite(value), (value - means[i]) * scales[i]).otherwise(0.0))
 
 
+def _weighted_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float, int]]:
+    """Per column with finite values: their mean, population deviation and count, with each row counted ``loans`` times.
+
+    Moments are taken per weight, of which there are few, and then pooled. Sums of squares would cancel instead.
+    """
+    values = long_values(rows, columns, "double", keep=["loans"]).where(is_finite(F.col("value")))
+    parts = values.groupBy("column_name", "loans").agg(
+        F.sum("loans").alias("weight"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
+    )
+    column, weight = Window.partitionBy("column_name"), F.col("weight")
+    least = F.min("mean").over(column)
+    parts = parts.withColumn("overall", least + F.sum(weight * (F.col("mean") - least)).over(column) / F.sum(weight).over(column))
+    spread = F.sum(weight * (F.col("variance") + F.pow(F.col("mean") - F.col("overall"), 2))) / F.sum(weight)
+    pooled = parts.groupBy("column_name").agg(F.first("overall"), F.sqrt(spread), F.sum(weight))
+    return {row.column_name: row[1:] for row in pooled.collect()}
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """Unless both labels occurred in training, all coefficients are ``None`` and the model predicts its bad rate."""
@@ -49,23 +70,26 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], penalty: float = 0.005) -> "LogisticModel":
-        """Minimize the mean log loss plus ``penalty`` times the squared coefficients. ``rows`` is read twice."""
-        per_column = finite_values(rows, ["label", *features]).groupBy("column_name")
-        moments = per_column.agg(F.avg("value"), F.stddev_pop("value"), F.count("*"))
-        figures = {row.column_name: row[1:] for row in moments.collect()}
+        """Minimize the mean log loss per loan plus ``penalty`` times the squared coefficients.
+
+        ``rows`` have a 0/1 ``label``, or stand each for so many ``good`` and ``bad`` loans. They are read twice.
+        """
+        outcomes = as_outcomes(rows).withColumn("loans", F.col("good") + F.col("bad")).where("loans > 0")
+        figures = _weighted_moments(outcomes.withColumn("bad_share", F.expr("bad / loans")), ["bad_share", *features])
         terms = [Term(name, *figures.get(name, (None, None))[:2]) for name in features]
-        rate, spread, count = figures.get("label", (0.0, 0.0, 0))
+        rate, _, count = figures.get("bad_share", (0.0, 0.0, 0))
         smoothed_rate = (rate * count + 0.5) / (count + 1)
-        if not spread:
+        if rate in (0, 1):
             return cls(tuple(terms), None, smoothed_rate)
 
         intercept, coefficients = math.log(rate / (1 - rate)), {}
         if varying := [term for term in terms if term.stddev]:
             vector = array_to_vector(_standardized(varying))
             estimator = LogisticRegression(
-                family="binomial", regParam=2 * penalty, standardization=False, tol=1e-6, maxIter=500
+                family="binomial", weightCol="loans", regParam=2 * penalty, standardization=False, tol=1e-6, maxIter=500
             )
-            fitted = estimator.fit(rows.select("label", vector.alias("features")))
+            weighted = outcomes.select(vector.alias("features"), F.posexplode(F.array("good", "bad")).alias("label", "loans"))
+            fitted = estimator.fit(weighted.where("loans > 0"))
             intercept = fitted.intercept
             coefficients = {term.feature: float(fitted.coefficients[place]) for place, term in enumerate(varying)}
         terms = [Term(term.feature, term.mean, term.stddev, coefficients.get(term.feature, 0.0)) for term in terms]
@@ -94,14 +118,29 @@ class LogisticModel:
         return cls(terms, intercept.coefficient, intercept.training_bad_rate)
 
 
-def indicator_name(column: str, value: str) -> str:
-    """The name of the 0/1 feature that tells whether a category has one value."""
-    return f"{column}={value}"
+def _bucket(value: str) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(CATEGORY_BUCKETS))
+
+
+def indicator_names(rows: DataFrame, categories: Sequence[str], common: int = 10) -> list[str]:
+    """The names of 0/1 features that encode every value of the categories, in a bounded number of columns.
+
+    The ``common`` most frequent values are each ``<column>=<value>``. Every other one sets ``<column>#<bucket>``.
+    """
+    own = [f"{row.column_name}={row.value}" for row in sorted(top_values(rows, categories, common).collect())]
+    values = long_values(rows, categories, "string").where("value IS NOT NULL")
+    others = values.where(~F.concat_ws("=", "column_name", "value").isin(own))
+    return own + sorted(row[0] for row in others.select(F.concat_ws("#", "column_name", _bucket("value"))).distinct().collect())
 
 
 def with_indicators(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add those of the features that are named by :func:`indicator_name`."""
-    tests = {name: name.split("=", 1) for name in features if "=" in name}
-    return rows.withColumns(
-        {name: F.col(column).eqNullSafe(value).cast("int") for name, (column, value) in tests.items()}
-    )
+    """Add those of the features that are named as by :func:`indicator_names`."""
+    added = {}
+    for name in features:
+        if "=" in name:
+            column, value = name.split("=", 1)
+            added[name] = F.col(column).eqNullSafe(value)
+        elif "#" in name:
+            column, bucket = name.split("#")
+            added[name] = F.col(column).isNotNull() & (_bucket(column) == int(bucket))
+    return rows.withColumns({name: holds.cast("int") for name, holds in added.items()})

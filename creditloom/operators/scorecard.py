@@ -16,7 +16,6 @@ from creditloom.functions.numeric import double_array
 from creditloom.operators import screening
 from creditloom.operators.correlation import CompleteCases
 from creditloom.operators.logistic import LogisticModel
-from creditloom.operators.reports import bad_rate_figures
 from creditloom.workspace import materialize, small_frame
 
 BASE = "base"
@@ -123,7 +122,7 @@ def monotone_bins(fine: Sequence[Bin], rising: bool, min_rows: float) -> list[Bi
 
 def _numeric_candidates(rows: DataFrame, names: Sequence[str], min_rows: float, fine_bins: int) -> list[Characteristic]:
     candidates = []
-    counts = sorted(screening.quantile_bins(screening.as_outcomes(rows), names, fine_bins).collect())
+    counts = sorted(screening.quantile_bins(rows, names, fine_bins).collect())
     for name, found in groupby(counts, key=lambda row: row.feature):
         bins = {row.bin: Bin(row.good_rows, row.bad_rows, row.upper_value) for row in found}
         rest = bins.pop(fine_bins, Bin(0, 0))
@@ -135,7 +134,7 @@ def _numeric_candidates(rows: DataFrame, names: Sequence[str], min_rows: float,
 
 
 def _category_candidates(rows: DataFrame, names: Sequence[str], min_rows: float, totals: Bin) -> list[Characteristic]:
-    counts = screening.tally_outcomes(screening.as_outcomes(rows), names, "string").where("value IS NOT NULL")
+    counts = screening.tally_outcomes(rows, names, "string").where("value IS NOT NULL")
     # Each of these holds a fixed share of the rows, which bounds their number.
     common = sorted(counts.where(F.col("good") + F.col("bad") >= min_rows).collect())
     candidates = []
@@ -147,7 +146,7 @@ def _category_candidates(rows: DataFrame, names: Sequence[str], min_rows: float,
 
 
 def _select(evidence: DataFrame, candidates: Sequence[Characteristic], settings: Settings) -> list[str]:
-    """The strongest candidates, skipping each that a stronger one nearly repeats."""
+    """The strongest candidates, skipping each that a stronger one nearly repeats over the feature rows."""
     cases = CompleteCases.of(evidence, [candidate.name for candidate in candidates])
     chosen: list[int] = []
     for candidate in sorted(candidates, key=lambda candidate: (-candidate.information_value, candidate.name)):
@@ -169,8 +168,9 @@ class Scorecard:
     def build(
         cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], settings: Settings
     ) -> "Scorecard":
-        """Learn from labelled rows, which are read several times."""
-        totals = Bin(*rows.select(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
+        """Learn from rows with a ``label``, or with counts of ``good`` and ``bad`` loans. They are read several times."""
+        rows = screening.as_outcomes(rows)
+        totals = Bin(*(total or 0 for total in rows.select(F.sum("good"), F.sum("bad")).first()))
         flat = cls(round(settings.points_for(math.log((totals.good + 0.5) / (totals.bad + 0.5)))), ())
         if not (totals.good and totals.bad):
             return flat
@@ -182,7 +182,7 @@ class Scorecard:
             return flat
 
         weights = (item.look_up([part.woe for part in item.bins]).alias(name) for name, item in candidates.items())
-        evidence = materialize(rows.select("label", *weights))
+        evidence = materialize(rows.select("good", "bad", *weights))
         model = LogisticModel.fit(evidence, _select(evidence, list(candidates.values()), settings))
         # A safer bin must never cost points, so features that the fit turns around are dropped.
         while len(upright := [term.feature for term in model.terms if term.coefficient < 0]) < len(model.terms):
@@ -245,8 +245,13 @@ def cutoff_table(scored: DataFrame, by: str, settings: Settings) -> DataFrame:
     A band is as wide as the points that double the odds. The cut-off approves it and all higher bands.
     """
     width = settings.points_to_double_odds
-    bands = scored.groupBy(by, (F.floor(F.col("score") / width) * width).cast("int").alias("min_score")).agg(
-        *bad_rate_figures(F.col("label")), F.avg(settings.bad_probability(F.col("score"))).alias("expected_bad_rate")
+    band = (F.floor(F.col("score") / width) * width).cast("int").alias("min_score")
+    loans = F.col("good") + F.col("bad")
+    bands = screening.as_outcomes(scored).groupBy(by, band).agg(
+        F.sum(loans).alias("row_count"),
+        F.sum("bad").alias("bad_rows"),
+        (F.sum("bad") / F.sum(loans)).alias("bad_rate"),
+        (F.sum(loans * settings.bad_probability(F.col("score"))) / F.sum(loans)).alias("expected_bad_rate"),
     )
     group = Window.partitionBy(by)
     approved, approved_bad = (

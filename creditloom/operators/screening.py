@@ -19,7 +19,9 @@ SMOOTHING = 0.5
 
 
 def as_outcomes(labelled: DataFrame) -> DataFrame:
-    """Rows with a 0/1 ``label`` as outcomes of one loan each."""
+    """Rows with a 0/1 ``label`` as outcomes of one loan each. Rows that are outcomes already stay as they are."""
+    if {"good", "bad"} <= set(labelled.columns):
+        return labelled
     return labelled.withColumns({"good": 1 - F.col("label"), "bad": F.col("label")})
 
 

@@ -6,6 +6,7 @@ hot keys.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def _decisions(labels: DataFrame, mob: int) -> DataFrame:
     )
 
 
+def decided_before(cutoff: date, mob: int = DEFAULT_LABEL.mob) -> Column:
+    """Whether the loan of a label was granted before a day."""
+    return F.add_months("snapshot_date", -mob) < cutoff
+
+
 def join_labels_to_features(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LABEL.mob) -> DataFrame:
     """Each label with the customer's latest feature rows from before the loan decision, ``mob`` months earlier.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from creditloom import files, schemas
 from creditloom.concurrency import run_together
+from creditloom.functions.dates import on_dates
 from creditloom.months import Months
 from creditloom.operators import customers, features, loans
 from creditloom.operators.reports import as_text, preview
@@ -66,7 +67,9 @@ class Datamart:
 
     def land(self, source: Source, rows: DataFrame, months: Months) -> RowCounts:
         """Copy a source's rows of exactly these dates into bronze, uncleaned."""
-        return self.bronze[source.name].replace(blanks_to_null(rows), months)
+        # Without regrouping, an extract in no date order would give every month a file per task.
+        by_month = blanks_to_null(rows).where(on_dates(months)).hint("rebalance", "snapshot_date")
+        return self.bronze[source.name].replace(by_month, months)
 
     def land_extract(self, source: Source, extracts: Extracts, months: Months) -> RowCounts:
         """Land a source straight from its extract."""

@@ -112,20 +112,20 @@ def loan_corrections_merge(spark: SparkSession, extracts: Extracts, output: str
     return without_nan_amounts(revisions.in_force(history.read(), "correction_id"))
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    return revisions.greatest_per_key(rows, ["customer_id"], LOOKUP_COLUMNS)
+
+
 def latest_features_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
     """The lookup table with one row of gold features per customer."""
     types = types_of(GOLD_FEATURES)
     schema = layout(**{name: types[name] for name in ("customer_id", *LOOKUP_COLUMNS)})
-    return MergedTable(spark, path, schema, by_key("customer_id", buckets))
+    return MergedTable(spark, path, schema, by_key("customer_id", buckets), lambda old, new: _newest(old.unionByName(new)))
 
 
 def upsert_latest_features(table: MergedTable, gold_features: DataFrame) -> None:
     """Keep each customer's newest row. An older or repeated load changes nothing."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return revisions.greatest_per_key(rows, ["customer_id"], LOOKUP_COLUMNS)
-
-    table.merge(newest(gold_features.select(table.schema.names)), lambda stored, new: newest(stored.unionByName(new)))
+    table.upsert(_newest(gold_features.select(table.schema.names)))
 
 
 def latest_features_upsert(

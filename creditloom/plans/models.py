@@ -1,22 +1,30 @@
-"""Models learned from the stores. Each is saved as a table, and scoring uses the saved copy."""
+"""Models learned from the stores. Each is saved as a table, and scoring uses the saved copy.
+
+Training reads each feature row once, weighted by the loans that were decided on it. Only a result that
+has a row per loan joins loans to feature rows, and then just to their scores.
+"""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom import files
 from creditloom.months import Months
-from creditloom.operators import early_warning, profiling, screening, segmentation
+from creditloom.operators import early_warning, screening, segmentation, training
 from creditloom.operators.correlation import CompleteCases
-from creditloom.operators.logistic import LogisticModel, indicator_name, with_indicators
+from creditloom.operators.logistic import LogisticModel, indicator_names, with_indicators
+from creditloom.operators.reports import stack_tables
 from creditloom.operators.scorecard import Scorecard, Settings, cutoff_table
 from creditloom.plans import inputs
 from creditloom.plans.inputs import GOLD_NUMBERS, Data
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, TRAINING_CUTOFF, LabelDefinition
 from creditloom.schemas import CLICK_MEASURES, CLICKSTREAM
 from creditloom.sources.tables import save_table
-from creditloom.workspace import materialize, output_path
+from creditloom.workspace import materialize, output_path, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +34,35 @@ CREDIT_CATEGORIES = ("credit_mix", "payment_of_min_amount", "payment_behaviour")
 DEFAULT_SCALING = Settings()
 
 
-def _decisions(spark: SparkSession, data: Data, months: Months, definition: LabelDefinition) -> DataFrame:
-    return materialize(inputs.labelled_features(spark, data, months, [*GOLD_NUMBERS, *CREDIT_CATEGORIES], definition))
+@dataclass(frozen=True)
+class _History:
+    """Labels and features, divided by whether the loan was decided before a cutoff."""
+
+    labels: DataFrame
+    features: DataFrame
+    mob: int
+    cutoff: date
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data, months: Months, definition: LabelDefinition, cutoff: date) -> "_History":
+        features = inputs.gold_features(spark, data, months, [*GOLD_NUMBERS, *CREDIT_CATEGORIES])
+        return cls(inputs.labels(spark, data, months, definition), features, definition.mob, cutoff)
+
+    def _labels(self, earlier: bool) -> DataFrame:
+        return self.labels.where(training.decided_before(self.cutoff, self.mob) == earlier)
+
+    def outcomes(self, earlier: bool, rows: DataFrame | None = None) -> DataFrame:
+        """The feature rows, or rows derived from them, with their earlier or later ``good`` and ``bad`` loans."""
+        return training.count_outcomes(self._labels(earlier), self.features if rows is None else rows, self.mob)
+
+    def later_loans(self, scored: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Each later loan with some columns of the scored feature rows that it was decided on."""
+        joined = training.join_labels_to_features(self._labels(False), scored, self.mob)
+        return joined.select("loan_id", "customer_id", "decision_date", "label", *columns)
+
+
+def _scores_only(scored: DataFrame, *columns: str) -> DataFrame:
+    return scratch_table(scored.select("customer_id", "snapshot_date", *columns))
 
 
 def _saved(model: LogisticModel, spark: SparkSession, job: str, output: str | None) -> DataFrame:
@@ -43,9 +78,9 @@ def default_model_coefficients(
     output: str | None = None,
 ) -> DataFrame:
     """Fit, save and return a ridge logistic model of default on the standardized numeric features."""
-    labelled = inputs.labelled_features(spark, data, months, GOLD_NUMBERS, definition)
-    training = materialize(labelled.where(F.col("decision_date") < cutoff).select("label", *GOLD_NUMBERS))
-    saved = _saved(LogisticModel.fit(training, GOLD_NUMBERS), spark, "default_coefficients", output)
+    earlier = _History.of(spark, data, months, definition, cutoff).outcomes(earlier=True)
+    model = LogisticModel.fit(materialize(earlier.select("good", "bad", *GOLD_NUMBERS)), GOLD_NUMBERS)
+    saved = _saved(model, spark, "default_coefficients", output)
     return saved.select("feature", "mean", "stddev", "coefficient")
 
 
@@ -58,16 +93,15 @@ def default_model_scores(
     output: str | None = None,
 ) -> DataFrame:
     """Learn default risk from the loans decided before ``cutoff``, and give each later one its probability."""
-    decisions = _decisions(spark, data, months, definition)
-    earlier, later = decisions.where(F.col("decision_date") < cutoff), decisions.where(F.col("decision_date") >= cutoff)
-    common_values = sorted(profiling.top_values(earlier, CREDIT_CATEGORIES).collect())
-    features = [*GOLD_NUMBERS, *(indicator_name(row.column_name, row.value) for row in common_values)]
+    history = _History.of(spark, data, months, definition, cutoff)
+    earlier = materialize(history.outcomes(earlier=True))
+    features = [*GOLD_NUMBERS, *indicator_names(earlier, CREDIT_CATEGORIES)]
     saved = _saved(LogisticModel.fit(with_indicators(earlier, features), features), spark, "default_model", output)
 
-    scores = score_with(saved, later).select("loan_id", "customer_id", "decision_date", "label", "score")
-    quality = screening.separation(screening.as_outcomes(scores), ["score"]).first()
+    scores = _scores_only(score_with(saved, history.features), "score")
+    quality = screening.separation(history.outcomes(earlier=False, rows=scores), ["score"]).first()
     log.info("Area under the ROC curve on %d scored loans: %s", quality.good_rows + quality.bad_rows, quality.auc)
-    return scores
+    return history.later_loans(scores, ["score"])
 
 
 def score_with(model_table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -98,10 +132,18 @@ def early_warning_scores(
     )
 
 
-def _save_scorecard(decisions: DataFrame, cutoff: date, settings: Settings, output: str | None) -> DataFrame:
-    spark = decisions.sparkSession
-    card = Scorecard.build(decisions.where(F.col("decision_date") < cutoff), GOLD_NUMBERS, CREDIT_CATEGORIES, settings)
-    return save_table(card.to_table(spark).coalesce(1), output_path(spark, "scorecard", output))
+def _save_scorecard(history: _History, settings: Settings, path: str) -> DataFrame:
+    card = Scorecard.build(materialize(history.outcomes(earlier=True)), GOLD_NUMBERS, CREDIT_CATEGORIES, settings)
+    return save_table(card.to_table(history.labels.sparkSession).coalesce(1), path)
+
+
+def _scorecard(history: _History, settings: Settings, saved: str | None, output: str | None) -> Scorecard:
+    """The card saved at a given path or under the output. Only if there is neither is one built and saved."""
+    spark = history.labels.sparkSession
+    path = saved or output_path(spark, "scorecard", output)
+    if saved or files.exists(spark, f"{path}/_SUCCESS"):
+        return Scorecard.from_table(spark.read.parquet(path))
+    return Scorecard.from_table(_save_scorecard(history, settings, path))
 
 
 def scorecard_build(
@@ -114,7 +156,8 @@ def scorecard_build(
     output: str | None = None,
 ) -> DataFrame:
     """Build, save and return a scorecard from the loans decided before ``cutoff``: the points of every bin."""
-    return _save_scorecard(_decisions(spark, data, months, definition), cutoff, settings, output)
+    history = _History.of(spark, data, months, definition, cutoff)
+    return _save_scorecard(history, settings, output_path(spark, "scorecard", output))
 
 
 def scorecard_cutoffs(
@@ -125,12 +168,13 @@ def scorecard_cutoffs(
     cutoff: date = TRAINING_CUTOFF,
     settings: Settings = DEFAULT_SCALING,
     output: str | None = None,
+    scorecard: str | None = None,
 ) -> DataFrame:
-    """Check the scorecard per band of scores on its training loans and on later ones, and price each cut-off."""
-    decisions = _decisions(spark, data, months, definition)
-    card = Scorecard.from_table(_save_scorecard(decisions, cutoff, settings, output))
-    period = F.when(F.col("decision_date") < cutoff, "training").otherwise("later")
-    return cutoff_table(card.apply(decisions).withColumn("period", period), "period", settings)
+    """Check a saved scorecard per band of scores on its training loans and on later ones, and price each cut-off."""
+    history = _History.of(spark, data, months, definition, cutoff)
+    scores = _scores_only(_scorecard(history, settings, scorecard, output).apply(history.features), "score")
+    periods = {"training": history.outcomes(True, scores), "later": history.outcomes(False, scores)}
+    return cutoff_table(stack_tables(periods, "period"), "period", settings)
 
 
 def scorecard_reasons(
@@ -141,12 +185,12 @@ def scorecard_reasons(
     cutoff: date = TRAINING_CUTOFF,
     settings: Settings = DEFAULT_SCALING,
     output: str | None = None,
+    scorecard: str | None = None,
 ) -> DataFrame:
-    """Each later loan's score with the three features that cost it most points, as owed to a declined applicant."""
-    decisions = _decisions(spark, data, months, definition)
-    card = Scorecard.from_table(_save_scorecard(decisions, cutoff, settings, output))
-    scored = card.apply(decisions.where(F.col("decision_date") >= cutoff))
-    return scored.select("loan_id", "customer_id", "decision_date", "label", "score", "reasons")
+    """Each later loan's score under a saved scorecard, with the three features that cost it most points."""
+    history = _History.of(spark, data, months, definition, cutoff)
+    scored = _scorecard(history, settings, scorecard, output).apply(history.features)
+    return history.later_loans(_scores_only(scored, "score", "reasons"), ["score", "reasons"])
 
 
 def clickstream_segments(spark: SparkSession, data: Data, count: int = 5, output: str | None = None) -> DataFrame:

@@ -106,7 +106,7 @@ def bronze_inferred_types(
     """Land all sources, and set the type that Spark infers for each bronze column beside its type in silver.
 
     Where they differ, a tool that reads bronze without the declared schemas gets something else than
-    the stores hold: dirty numbers as text, or amounts at another precision.
+    the stores hold: dirty numbers as text, or amounts at another precision. Personal data has no silver type.
     """
     mart = open_datamart(spark, output)
 
@@ -114,7 +114,7 @@ def bronze_inferred_types(
         mart.land_extract(source, extracts, months)
         silver = types_of(SILVER_LOANS if source == LOANS else SILVER_FEATURES)
         inferred = read_csv(spark, mart.bronze[source.name].path, infer_types=True, multi_line=True).dtypes
-        return [(source.name, name, kind, silver[name].simpleString()) for name, kind in inferred if name in silver]
+        return [(source.name, name, kind, silver[name].simpleString() if name in silver else None) for name, kind in inferred]
 
     columns = chain.from_iterable(run_together(spark, [partial(compare, source) for source in MONTHLY_SOURCES]))
     return small_frame(spark, columns, "source string, column_name string, inferred_type string, silver_type string")

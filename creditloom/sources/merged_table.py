@@ -1,4 +1,4 @@
-"""A Parquet table that takes inserts, updates and deletes by rewriting the partitions they touch."""
+"""A Parquet table that takes inserts, updates and deletes: small ones as deltas, large ones by partition."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,8 +15,14 @@ from creditloom.workspace import materialize, small_frame
 # The number of partitions of a table keyed by id. It is part of the layout and must stay the same.
 DEFAULT_BUCKETS = 8
 
+# Deltas are merged in once they have this share of the table's bytes, or this many files.
+MAX_DELTA_SHARE = 0.25
+MAX_DELTA_FILES = 256
+
 _PART = "part"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def by_key(column: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Partition by a hash of the key."""
@@ -35,18 +41,40 @@ class MergedTable:
     ``partitioning`` is an integer that depends on the key alone. A merge is first written in full
     to ``<path>/staged`` and then copied over the old partitions. If the application dies during
     the copy, the next merge repeats it before anything else, so no stored row is lost.
+
+    A table that is given its ``combine`` rule also takes upserts, which wait under ``<path>/deltas``.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Column
+    combine: Combine | None = None
 
     def read(self) -> DataFrame:
-        """The whole table, which is empty before the first write."""
+        """The whole table with any waiting deltas applied. It is empty before the first write."""
         if not files.exists(self.spark, self._current):
             return small_frame(self.spark, [], self.schema)
-        return self._scan(self._current).select(self.schema.names)
+        stored = self._scan(self._current).select(self.schema.names)
+        if self.combine is None or not files.matching(self.spark, f"{self._deltas}/*/*.parquet"):
+            return stored
+        return self.combine(stored, self._waiting()).select(self.schema.names)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Apply changes at a cost in proportion to them. Repeating an upsert, after a crash or not, does no harm.
+
+        They are appended as a delta. Partitions are rewritten only when the deltas have grown to a fixed
+        share of the table, or into many files.
+        """
+        self._finish_staged_merge()
+        stored_bytes, _ = files.size(self.spark, self._current)
+        if not stored_bytes:
+            return self.merge(changes, self.combine)
+        self._placed(changes).withColumn(_PART, F.lit(0)).write.parquet(self._deltas, mode="append", partitionBy=_PART)
+        delta_bytes, delta_files = files.size(self.spark, self._deltas)
+        if delta_bytes >= MAX_DELTA_SHARE * stored_bytes or delta_files > MAX_DELTA_FILES:
+            self.merge(self._waiting(), self.combine)
+            self._write(self._placed(changes).limit(0), self._deltas, "static")
 
     def load_once(self, rows: DataFrame) -> None:
         """Give the table its initial rows, unless an earlier run has finished doing so."""
@@ -54,7 +82,7 @@ class MergedTable:
             self._write(self._placed(rows), self._current, "dynamic")
             files.leave_marker(self.spark, f"{self.path}/_LOADED")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that ``changes`` fall in with ``combine(their rows, changes)``.
 
         ``combine`` must give the same rows when applied twice, and must keep a row for every changed
@@ -81,6 +109,13 @@ class MergedTable:
     def _staged(self) -> str:
         return f"{self.path}/staged"
 
+    @property
+    def _deltas(self) -> str:
+        return f"{self.path}/deltas"
+
+    def _waiting(self) -> DataFrame:
+        return self._scan(self._deltas).select(self.schema.names)
+
     def _finish_staged_merge(self) -> None:
         markers = files.names_in(self.spark, self._staged)
         if "_READY" in markers and "_COPIED" not in markers:

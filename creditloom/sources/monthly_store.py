@@ -25,11 +25,14 @@ MAX_CSV_ROWS_PER_FILE = 1_000_000
 # Where a streaming file sink lists the files that count. Spark heeds it only when reading from the root.
 _STREAM_LOG = "_spark_metadata"
 
+# Left in a month's folder once all its files are there. It goes with the folder when the month is replaced.
+_COMPLETE = "_COMPLETE"
+
 _DAY_IN_LAST_FOLDER = r"([0-9]{4}[-_][0-9]{2}[-_][0-9]{2})[^/]*/[^/]*\z"
 
 
 class MissingMonthsError(LookupError):
-    """A store was asked for months that have never been built."""
+    """A store was asked for months that have never been built, or whose last write did not finish."""
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class MonthlyStore:
     """Rows under ``<path>/<date_column>=<day>/``, as Parquet or as headed CSV.
 
     A month that was built without rows keeps a folder with an empty file. That tells it apart from
-    a month that was never built, from which nothing may be derived.
+    a month that was never built, from which nothing may be derived. A folder counts only once it is
+    marked complete, so no reader takes a half-written month for a finished one.
     """
 
     spark: SparkSession
@@ -47,20 +51,21 @@ class MonthlyStore:
     date_column: str = "snapshot_date"
 
     def months(self) -> list[date]:
-        """The months that have been built."""
-        prefix = f"{self.date_column}="
-        folders = files.names_in(self.spark, self.path)
-        return [parse_date(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)]
+        """The months that have been built completely."""
+        if self._is_streamed():
+            return self._started_months()
+        markers = files.matching(self.spark, f"{self.path}/{self.date_column}=*/{_COMPLETE}")
+        return [parse_date(marker.split("/")[-2].partition("=")[2]) for marker in markers]
 
     def read(self, months: Months | None = None) -> DataFrame:
         """The given months, or the whole store, as one table. Only the folders of those months are listed."""
+        if months is not None and not months:
+            return small_frame(self.spark, [], self.schema)
+        if missing := sorted(set(self._started_months() if months is None else months) - set(self.months())):
+            raise MissingMonthsError(f"{self.path} has not been completely built for {', '.join(map(str, missing))}")
         if months is None:
             return self._scan([self.path])
-        if not months:
-            return small_frame(self.spark, [], self.schema)
-        if missing := sorted(set(months) - set(self.months())):
-            raise MissingMonthsError(f"{self.path} has not been built for {', '.join(map(str, missing))}")
-        if files.exists(self.spark, f"{self.path}/{_STREAM_LOG}"):
+        if self._is_streamed():
             return self._scan([self.path]).where(on_dates(months, self.date_column))
         return self._scan([self._folder(day) for day in sorted(set(months))])
 
@@ -72,7 +77,7 @@ class MonthlyStore:
         """
         if not months:
             return {}
-        if files.exists(self.spark, f"{self.path}/{_STREAM_LOG}"):
+        if self._is_streamed():
             raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see replaced months")
         written = Observation()
         counters = [F.expr(f"count_if({self.date_column} = DATE'{day}') AS `{day}`") for day in set(months)]
@@ -83,9 +88,18 @@ class MonthlyStore:
         observed = written.get
         counts = {day: observed[str(day)] for day in months}
         run_together(self.spark, [partial(self._clear, day) for day, count in counts.items() if not count])
+        files.leave_marker(self.spark, *(f"{self._folder(day)}/{_COMPLETE}" for day in counts))
         log.info("%s: %s", self.path, ", ".join(f"{day} has {count} rows" for day, count in counts.items()))
         return counts
 
+    def _is_streamed(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
+
+    def _started_months(self) -> list[date]:
+        prefix = f"{self.date_column}="
+        folders = files.names_in(self.spark, self.path)
+        return [parse_date(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)]
+
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,13 +13,16 @@ from creditloom import files
 from creditloom.concurrency import run_together
 from creditloom.months import Months
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
-from creditloom.schemas import Source
+from creditloom.schemas import PERSONAL_COLUMNS, Source
 from creditloom.sources import csv_files
 from creditloom.sources.extracts import Extracts, read_extract
 from creditloom.workspace import output_folder
 
-# Spark would otherwise ignore a file stamped a week before the newest one it has seen.
-_MAX_FILE_AGE = "3650d"
+# Spark ignores files stamped this long before the newest one it has seen. No two time stamps are so far apart.
+_MAX_FILE_AGE = f"{2**62}ms"
+
+# A backlog is worked off in batches of about this much per source.
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ class StreamJob(ABC):
     file_format: str = "parquet"
     months: Months = REPORTING_MONTHS
     definition: LabelDefinition = DEFAULT_LABEL
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -49,7 +53,8 @@ class StreamJob(ABC):
 
     def arrivals(self, source: Source) -> DataFrame:
         """The stream of a source's rows."""
-        reader = self.spark.readStream.schema(source.schema).option("maxFileAge", _MAX_FILE_AGE)
+        reader = self.spark.readStream.schema(source.schema)
+        reader = reader.options(maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=self.batch_bytes)
         if self.file_format == "csv":
             reader = reader.options(**csv_files.DELIVERY_OPTIONS)
         return reader.load(f"{self.inbox}/{source.table}", self.file_format)
@@ -77,23 +82,32 @@ class StreamJob(ABC):
         run_together(self.spark, [partial(watch, query) for query in queries])
 
 
+def _place_in_file(rows: DataFrame) -> Column:
+    """What tells the rows of an extract apart, alike in every scan: Parquet numbers them, CSV has only their values."""
+    if all(path.endswith(".parquet") for path in rows.inputFiles()):
+        return F.col("_metadata.row_index")
+    return F.struct("*")
+
+
 def replay(job_type: type[StreamJob], spark: SparkSession, extracts: Extracts, output: str | None = None) -> DataFrame:
     """Feed whole extracts to a new stream job and return its result, to check it against the batch stores.
 
-    The rows come in two deliveries that ignore dates and keys, so many of them are out of order. The
-    job stops after the first and is started afresh for the second.
+    The rows come in two deliveries that ignore dates and keys, so many of them are out of order and copies
+    of a row often arrive apart. The job stops after the first and is started afresh for the second. Names
+    and social security numbers, which no stream job reads, are not copied into the inbox.
     """
     folder = output_folder(spark, job_type.__name__, output)
     inbox = f"{folder}/inbox"
     if files.exists(spark, inbox):
         raise FileExistsError(f"{folder} holds an earlier replay, whose rows would be delivered twice")
-    tables = {source.table: read_extract(spark, extracts, source) for source in job_type.sources}
 
-    def deliver(table: str, is_first: bool) -> None:
-        tables[table].where(F.expr("xxhash64(*) < 0") == is_first).write.parquet(f"{inbox}/{table}", mode="append")
+    def deliver(source: Source, is_first: bool) -> None:
+        rows = read_extract(spark, extracts, source).drop(*PERSONAL_COLUMNS)
+        share = rows.where((F.xxhash64(_place_in_file(rows)) < 0) == is_first)
+        share.write.parquet(f"{inbox}/{source.table}", mode="append")
 
     for is_first in (True, False):
-        run_together(spark, [partial(deliver, table, is_first) for table in tables])
+        run_together(spark, [partial(deliver, source, is_first) for source in job_type.sources])
         job = job_type(spark, inbox, folder)
         job.run()
     return job.read()

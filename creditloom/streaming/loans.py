@@ -97,7 +97,8 @@ class LoanStatus(StreamJob):
 
     @property
     def _table(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.folder}/loan_status", LOAN_STATUS, by_key("loan_id", self.buckets))
+        path = f"{self.folder}/loan_status"
+        return MergedTable(self.spark, path, LOAN_STATUS, by_key("loan_id", self.buckets), _worst_and_latest)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         statuses = revisions.as_status(loans.with_arrears(self.arrivals(LOANS)), self.definition.dpd)
@@ -105,8 +106,7 @@ class LoanStatus(StreamJob):
 
     def upsert(self, statuses: DataFrame, _batch_id: int) -> None:
         """Merge a batch. Only minimums and maximums are kept, so merging it twice does no harm."""
-        changes = revisions.combine_statuses(statuses)
-        self._table.merge(changes, lambda stored, new: revisions.combine_statuses(stored.unionByName(new)))
+        self._table.upsert(revisions.combine_statuses(statuses))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -123,7 +123,7 @@ class CorrectedLoans(StreamJob):
     @property
     def _table(self) -> MergedTable:
         schema = layout(**types_of(CORRECTIONS.schema), versions=LONG)
-        return MergedTable(self.spark, f"{self.folder}/corrected_loans", schema, by_month("snapshot_date"))
+        return MergedTable(self.spark, f"{self.folder}/corrected_loans", schema, by_month("snapshot_date"), _newer)
 
     @property
     def _ledger(self) -> BatchLog:
@@ -141,12 +141,16 @@ class CorrectedLoans(StreamJob):
             .groupBy(*revisions.LOAN_MONTH)
             .agg(F.count_distinct("correction_id").alias("versions"))
         )
-        self._table.merge(revisions.winning_corrections(corrections).join(versions, list(revisions.LOAN_MONTH)), _newer)
+        self._table.upsert(revisions.winning_corrections(corrections).join(versions, list(revisions.LOAN_MONTH)))
 
     def read(self) -> DataFrame:
         return loans.without_nan_amounts(revisions.in_force(self._table.read(), "correction_id", "versions"))
 
 
+def _worst_and_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return revisions.combine_statuses(stored.unionByName(new))
+
+
 def _newer(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The winning correction of each key with its highest version count, which a losing correction also raises."""
     counted = revisions.greatest_per_key(

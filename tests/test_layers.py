@@ -5,7 +5,6 @@ from datetime import date
 
 import pytest
 
-from creditloom.functions.delinquency import MAX_MISSED
 from creditloom.operators import customers, features, loans, schema
 from creditloom.policy import LabelDefinition
 from creditloom.schemas import (
@@ -56,10 +55,19 @@ def test_delinquency_and_label(either_spark):
 def test_absurd_arrears_are_bad_and_stop_nothing(either_spark):
     rows = [loan(due_amt=1e-30, overdue_amt=1e30), loan(overdue_amt=1e300)]
     silver = loans.to_silver_loans(frame(either_spark, LOANS, rows))
-    assert_rows(silver.select("installments_missed", "first_missed_date"), [(MAX_MISSED, None)] * 2)
+    assert_rows(silver.select("installments_missed", "first_missed_date"), [(2**31 - 1, None)] * 2)
     assert_rows(loans.to_labels(silver).select("label"), [(1,)] * 2)
 
 
+def test_huge_arrears_keep_their_true_counts(either_spark):
+    rows = [loan(due_amt=2**-7, overdue_amt=overdue) for overdue in (1e6, -1e6, 525_000.0)]
+    silver = loans.to_silver_loans(frame(either_spark, LOANS, rows))
+    # 67,200,000 months are 14,000 cycles of 146,097 days.
+    expected = [(128_000_000, 2**31 - 1), (-128_000_000, 0), (67_200_000, 2_045_358_000)]
+    assert_rows(silver.select("installments_missed", "dpd"), expected)
+    assert_rows(loans.to_labels(silver).select("label"), [(1,), (0,), (1,)])
+
+
 def test_missing_installment_number_is_month_on_book_zero(spark):
     silver = loans.to_silver_loans(frame(spark, LOANS, [loan(installment_num=None, tenure=None, loan_start_date=None)]))
     assert_rows(silver.select("mob", "tenure", "loan_start_date"), [(0, 0, None)])

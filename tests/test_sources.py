@@ -70,6 +70,23 @@ def test_failed_write_leaves_the_old_month(spark, store):
     assert_rows(store.read(), [("old", JAN, 1)])
 
 
+def test_month_of_an_aborted_write_is_refused_until_it_is_written_again(spark, store, monkeypatch):
+    def die(*_):
+        raise KeyboardInterrupt
+
+    store.replace(notes(spark, *(("old", day, 1) for day in (JAN, FEB, MAR))), [JAN, FEB, MAR])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(MonthlyStore, "_clear", die)
+        store.replace(notes(spark, ("new", JAN, 2)), [JAN, FEB])
+    for months in ([JAN], None):
+        with pytest.raises(MissingMonthsError, match="2023-01-01"):
+            store.read(months)
+    assert_rows(store.read([MAR]), [("old", MAR, 1)])
+
+    store.replace(notes(spark, ("new", JAN, 2)), [JAN, FEB])
+    assert_rows(store.read(), [("new", JAN, 2), ("old", MAR, 1)])
+
+
 def test_empty_csv_month_has_its_header(spark, tmp_path):
     MonthlyStore(spark, str(tmp_path), NOTES, "csv").replace(notes(spark), [JAN])
     assert [file.read_text() for file in tmp_path.glob("snapshot_date=2023-01-01/*.csv")] == ["note,number\n"]
@@ -78,6 +95,7 @@ def test_empty_csv_month_has_its_header(spark, tmp_path):
 def test_csv_month_that_lacks_a_column_is_an_error(spark, tmp_path):
     (tmp_path / "snapshot_date=2023-01-01").mkdir()
     (tmp_path / "snapshot_date=2023-01-01" / "part.csv").write_text("number\n1\n")
+    (tmp_path / "snapshot_date=2023-01-01" / "_COMPLETE").touch()
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
         MonthlyStore(spark, str(tmp_path), NOTES, "csv").read().collect()
 
@@ -155,6 +173,21 @@ def test_merge_that_died_while_copying_is_finished_by_the_next(spark, merged, mo
     assert_rows(merged.read(), [(key, {3: 5, 4: 6}.get(key, 1)) for key in range(20)])
 
 
+def test_small_upserts_leave_the_stored_files_alone_until_they_add_up(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), layout(key=INT, value=INT), by_key("key", 4), highest)
+    table.upsert(spark.range(50_000).selectExpr("int(id) AS key", "1 AS value"))
+    before = set(tmp_path.glob("current/*/*.parquet"))
+    for _ in range(2):
+        table.upsert(small_frame(spark, [(3, 5)], table.schema))
+    assert set(tmp_path.glob("current/*/*.parquet")) == before
+    assert_rows(table.read().groupBy("value").count(), [(1, 49_999), (5, 1)])
+
+    table.upsert(spark.range(30_000).selectExpr("int(id) AS key", "2 AS value"))
+    expected = [(1, 20_000), (2, 29_999), (5, 1)]
+    assert_rows(spark.read.parquet(str(tmp_path / "current")).groupBy("value").count(), expected)
+    assert_rows(table.read().groupBy("value").count(), expected)
+
+
 def test_retried_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), NOTES)
     assert log.read().isEmpty()

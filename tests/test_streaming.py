@@ -1,5 +1,6 @@
 """Stream jobs across stops, failures and rows that arrive out of order."""
 
+import os
 from datetime import date
 
 import pytest
@@ -11,7 +12,21 @@ from creditloom.streaming.features import SilverFeatures
 from creditloom.streaming.job import replay
 from creditloom.streaming.loans import BronzeLoans, CorrectedLoans, GoldLabels, LoanStatus
 from creditloom.streaming.monitors import BadRateMonitor
-from tests.builders import APR, FEB, JAN, MAR, NAN, applicant, clicks, correction, deliver, finances, frame, loan
+from tests.builders import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    NAN,
+    applicant,
+    clicks,
+    correction,
+    deliver,
+    finances,
+    frame,
+    loan,
+    write_extracts,
+)
 from tests.comparison import assert_rows
 
 
@@ -112,6 +127,23 @@ def test_running_job_picks_up_csv_files_as_they_arrive(spark, tmp_path):
     assert_rows(job.read(), [("L1", "C1", 1, "30dpd_6mob", JAN)])
 
 
+def test_file_with_an_ancient_time_stamp_is_read(feed, tmp_path):
+    feed(GoldLabels, (LOANS, [loan()]))
+    known = set((tmp_path / "inbox" / LOANS.table).iterdir())
+    deliver(tmp_path / "inbox", LOANS, [loan(loan_id="L2")])
+    for restored in set((tmp_path / "inbox" / LOANS.table).iterdir()) - known:
+        os.utime(restored, (0, 0))
+    assert_rows(feed(GoldLabels).select("loan_id"), [("L1",), ("L2",)])
+
+
+def test_replay_parts_copies_and_leaves_no_personal_data(spark, tmp_path):
+    extracts = write_extracts(tmp_path / "in", attributes=[applicant()] * 40)
+    assert replay(SilverFeatures, spark, extracts, str(tmp_path / "job")).count() == 40
+    delivered = spark.read.parquet(str(tmp_path / "job" / "inbox" / ATTRIBUTES.table))
+    assert {"name", "ssn"}.isdisjoint(delivered.columns)
+    assert delivered.select("_metadata.file_name").distinct().count() == 2
+
+
 def test_replay_refuses_to_deliver_into_an_earlier_one(spark, awkward_extracts, tmp_path):
     (tmp_path / "inbox").mkdir()
     with pytest.raises(FileExistsError):
