@@ -63,6 +63,16 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def least_draws(rows: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` distinct rows in order of ``draw``, a 64-bit hash: a repeatable sample of bounded size.
+
+    Only about twice that many pass a first filter, so what tasks send to the driver doesn't grow with their number.
+    """
+    share = 2 * count / max(rows.count(), 1)
+    likely = rows.where(F.col("draw") < int(share * 2**64) - 2**63) if share < 1 else rows
+    return likely.distinct().orderBy("draw", *rows.columns).limit(count)
+
+
 def span_list(spans: Column) -> Column:
     """An array of ``(kind, start, end)`` as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays, label_model
-from creditloom.llm.corpus import Scratch, map_texts, text_of, valid_text
+from creditloom.llm.corpus import Scratch, least_draws, map_texts, text_of, valid_text
 from creditloom.llm.label_model import UNKNOWN, LabelModel
 from creditloom.llm.toxicity_voters import Panel, Voter, Words, adapted_lexicons, standard_voters
 
@@ -106,7 +106,7 @@ def _fit_classifier(
 
 def _sample(docs: DataFrame, rows: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, pa.Table]:
     """The texts and the rows of a pseudo-random sample of ``rows``, which have a ``draw`` and a ``size``."""
-    drawn = rows.where(F.col("size") <= max_bytes).distinct().orderBy("draw").limit(max_rows).toArrow()
+    drawn = least_draws(rows.where(F.col("size") <= max_bytes), max_rows).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["draw"])))
     texts = docs.select(_draw(), valid_text()).join(wanted, "draw", "left_semi").distinct().toArrow()
@@ -138,18 +138,21 @@ def train(
     agreed = labels.groupBy("doc_id").agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("known"))
     rows = docs.select("doc_id", _draw(), F.octet_length(text_of()).alias("size"), valid_text())
 
-    if voters is None:
-        seeds = rows.drop("text").join(agreed.dropna(), "doc_id").drop("doc_id")
-        texts, seeds = _sample(docs, seeds, sample_rows, sample_bytes)
-        voters = standard_voters(adapted_lexicons(texts, seeds["known"].to_numpy() == 1))
-    panel, bits = Panel(voters), 1 << np.arange(len(voters))
-    toxic = np.array([voter.toxic for voter in voters])
+    with Scratch(docs.sparkSession) as scratch:
+        if voters is None:
+            seeds = scratch.table(rows.drop("text").join(agreed.dropna(), "doc_id").drop("doc_id"))
+            texts, seeds = _sample(docs, seeds, sample_rows, sample_bytes)
+            voters = standard_voters(adapted_lexicons(texts, seeds["known"].to_numpy() == 1))
+        panel, toxic = Panel(voters), np.array([voter.toxic for voter in voters])
+        bits = 1 << np.arange(len(voters))
 
-    def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return (table["votes"].to_numpy()[:, None] & bits) > 0, table["known"].to_numpy()
+        def votes(part: pa.Array) -> list:
+            return [panel.votes(part, Words(part)) @ bits]
 
-    with Scratch(docs.sparkSession) as scratch:
-        voted = map_texts(rows, lambda part: [panel.votes(part, Words(part)) @ bits], "votes long", slice_bytes=_SLICE_BYTES)
+        def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            return (table["votes"].to_numpy()[:, None] & bits) > 0, table["known"].to_numpy()
+
+        voted = map_texts(rows, votes, "votes long", slice_bytes=_SLICE_BYTES)
         voted = scratch.table(voted.join(agreed, "doc_id", "left").fillna(UNKNOWN, "known").drop("doc_id"))
         patterns = voted.groupBy("votes", "known").count().toArrow()
         patterns = patterns.sort_by([("votes", "ascending"), ("known", "ascending")])
