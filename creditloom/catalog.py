@@ -5,12 +5,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from creditloom.plans import deliveries, maintenance, models, portfolio, profiling, quality, screening, stores
+from creditloom.plans import (
+    deliveries,
+    landing,
+    maintenance,
+    models,
+    portfolio,
+    predictions,
+    profiling,
+    quality,
+    retention,
+    screening,
+    stores,
+)
 from creditloom.streaming import features, loans, monitors
 from creditloom.streaming.job import StreamJob
 
 _MODULES = (
-    stores, maintenance, deliveries, quality, profiling, portfolio, screening, models, loans, features, monitors
+    stores, maintenance, retention, deliveries, landing, quality, profiling, portfolio, screening, models, predictions,
+    loans, features, monitors,
 )
 
 

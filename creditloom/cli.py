@@ -39,7 +39,7 @@ def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land one snapshot date of some sources in bronze."""
-    mart, extracts, day = Datamart(spark, args.datamart), _extracts(spark, args), args.snapshot_date
+    mart, extracts, day = Datamart(spark, args.datamart, args.date_format), _extracts(spark, args), args.snapshot_date
     for source in MONTHLY_SOURCES:
         if source.name in args.sources:
             print(f"{mart.land_extract(source, extracts, [day])[day]} {source.name} rows landed for {day}")
@@ -153,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     ingesting.add_argument("--snapshot-date", type=_day, required=True, help="YYYY-MM-DD")
     names = [source.name for source in MONTHLY_SOURCES]
     ingesting.add_argument("--sources", nargs="+", choices=names, default=[LOANS.name], help="by default the loans")
+    ingesting.add_argument("--date-format", help="a second spelling of dates in CSV extracts, such as dd/MM/yyyy")
 
     backfilling = command(backfill, extracts, datamart, scope)
     backfilling.add_argument("--branch", choices=["both", "labels", "features"], default="both")
@@ -173,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output", metavar="FOLDER", help="folder for the stores, models or quarantines that the job writes"
     )
     running.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
+    running.add_argument("--scorecard", metavar="FOLDER", help="score with this saved scorecard")
     running.add_argument("--rows", type=int, default=20, help="rows to show (%(default)s)")
 
     streaming = command(stream, scope, output)

@@ -52,11 +52,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def leave_marker(spark: SparkSession, *paths: str) -> None:
-    """Create empty files in one file system, whose presence records that something has happened."""
+def leave_marker(spark: SparkSession, *paths: str, note: str = "") -> None:
+    """Create files in one file system, whose presence records that something has happened."""
     file_system, as_path = _locate(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
     for path in paths:
-        file_system.create(as_path(path), True).close()
+        stream = file_system.create(as_path(path), True)
+        if note:
+            stream.write(note.encode())
+        stream.close()
+
+
+def marker_notes(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The notes in the markers that match a glob pattern, by their paths."""
+    file_system, location = _locate(spark, pattern)
+    notes = {}
+    for status in file_system.globStatus(location) or []:
+        path, note = status.getPath(), ""
+        if status.getLen():
+            stream = file_system.open(path)
+            note = stream.readAllBytes().decode()
+            stream.close()
+        notes[path.toString()] = note
+    return notes
 
 
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:

@@ -1,5 +1,7 @@
 """Strict readers for delivered text. What doesn't fit exactly becomes null and never raises."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def parse_day_as(text: Column, day_format: str | None) -> Column:
+    """A real calendar day written exactly in a format of ``yyyy``, ``MM``, ``dd`` and separators; null without one."""
+    if day_format is None:
+        return F.lit(None).cast("date")
+    fields = ("yyyy", "MM", "dd")
+    if any(day_format.count(field) != 1 for field in fields):
+        raise ValueError(f"{day_format!r} must hold each of yyyy, MM and dd once")
+    shape = "".join("[0-9]" if character in "yMd" else re.escape(character) for character in day_format)
+    parts = (F.substring(text, day_format.index(field) + 1, len(field)) for field in fields)
+    return F.when(text.rlike(rf"\A{shape}\z"), parse_day(F.concat_ws("-", *parts)))
+
+
 def day_in_path(path: Column | str, pattern: str = _FILE_DAY) -> Column:
     """The day in a path's first ``pattern`` group; by default the ``yyyy_MM_dd`` before a final ``.csv``."""
     return parse_day(F.translate(F.regexp_extract(path, pattern, 1), "_", "-"))

@@ -4,14 +4,16 @@ Spark's CSV reader takes one header for all files and forgets line numbers, so l
 split here with column expressions. No field spans lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.functions import parsing
+from creditloom.functions.dates import on_dates
 from creditloom.functions.numeric import finite
+from creditloom.months import Months
 from creditloom.operators.joins import spread_join
 from creditloom.schemas import DATE, FLOAT, TEXT, types_of
 from creditloom.workspace import materialize
@@ -68,6 +70,27 @@ def text_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return picked.withColumns({name: parsing.unquote(F.col(name)) for name in columns})
 
 
+def dated_lines(lines: DataFrame, months: Months, second_format: str | None = None) -> DataFrame:
+    """Add each line's ``delivered_date`` as text, its ``snapshot_date``, and its ``outcome`` when landed in ``months``."""
+    text, day = F.col("delivered_date"), F.col("snapshot_date")
+    dated = lines.withColumn("delivered_date", parsing.unquote(_raw_field("snapshot_date"))).withColumn(
+        "snapshot_date", F.coalesce(parsing.parse_day(F.trim(text)), parsing.parse_day_as(F.trim(text), second_format))
+    )
+    outcome = (
+        F.when(F.col("fields").isNull(), "malformed")
+        .when(text.isNull(), "no_date")
+        .when(day.isNull(), "unreadable_date")
+        .when(on_dates(months), "landed")
+        .otherwise("off_schedule")
+    )
+    return dated.withColumn("outcome", outcome)
+
+
+def named_fields(names: Mapping[str, str]) -> list[Column]:
+    """Columns of a line's fields as text, given the header name of each; null where the header lacks it."""
+    return [parsing.unquote(_raw_field(header_name)).alias(column) for column, header_name in names.items()]
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that could not be read, with their file and line number."""
     return lines.select("file_id", "line_no", _only_where(F.col("fields").isNull(), F.col("line")).alias("line"))

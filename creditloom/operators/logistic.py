@@ -16,13 +16,14 @@ from creditloom.functions.numeric import double_array, is_finite
 from creditloom.operators.profiling import top_values
 from creditloom.operators.schema import long_values, quoted
 from creditloom.operators.screening import as_outcomes
+from creditloom.schemas import DOUBLE, TEXT, layout
 from creditloom.workspace import small_frame
 
 INTERCEPT = "intercept"
 # The values of a category that have no indicator of their own share this many by their hash.
 CATEGORY_BUCKETS = 64
 
-_TABLE = "feature string, mean double, stddev double, coefficient double, training_bad_rate double"
+MODEL_TABLE = layout(feature=TEXT, mean=DOUBLE, stddev=DOUBLE, coefficient=DOUBLE, training_bad_rate=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ class LogisticModel:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term and one for the intercept."""
         rows = [(*astuple(term), None) for term in self.terms]
-        return small_frame(spark, [*rows, (INTERCEPT, None, None, self.intercept, self.bad_rate)], _TABLE)
+        return small_frame(spark, [*rows, (INTERCEPT, None, None, self.intercept, self.bad_rate)], MODEL_TABLE)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LogisticModel":

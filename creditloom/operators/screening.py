@@ -36,16 +36,20 @@ def tally_outcomes(outcomes: DataFrame, features: Sequence[str], kind: str = "do
 
 def separation(outcomes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact area under the ROC curve and Kolmogorov-Smirnov gap, on its non-null rows."""
-    ranked = ranks.running_totals(tally_outcomes(outcomes, features).where("value IS NOT NULL"), ["good", "bad"])
+    return fill_gaps(tallied_separation(tally_outcomes(outcomes, features)), feature=features)
+
+
+def tallied_separation(tallies: DataFrame) -> DataFrame:
+    """:func:`separation` from the ``good`` and ``bad`` loans per ``column_name`` and ``value``."""
+    ranked = ranks.running_totals(tallies.where("value IS NOT NULL"), ["good", "bad"])
     good_share, bad_share = (F.try_divide(f"{kind}_through", f"{kind}_total") for kind in ("good", "bad"))
     outranked = F.col("good_through") - F.col("good") / 2
-    scores = ranked.groupBy(F.col("column_name").alias("feature")).agg(
+    return ranked.groupBy(F.col("column_name").alias("feature")).agg(
         F.sum("bad").alias("bad_rows"),
         F.sum("good").alias("good_rows"),
         F.try_divide(F.sum(F.col("bad") * outranked), F.sum("bad").cast("double") * F.sum("good")).alias("auc"),
         F.max(F.abs(bad_share - good_share)).alias("ks"),
     )
-    return fill_gaps(scores, feature=features)
 
 
 def quantile_bins(outcomes: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:

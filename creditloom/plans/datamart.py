@@ -14,6 +14,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom import files, schemas
 from creditloom.concurrency import run_together
@@ -24,7 +25,7 @@ from creditloom.operators.reports import as_text, preview
 from creditloom.operators.schema import blanks_to_null
 from creditloom.policy import DEFAULT_LABEL, OUTLIER_BOUNDS, Bound, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, LOANS, MONTHLY_SOURCES, NUMBERS_IN_TEXT, Source
-from creditloom.sources.extracts import Extracts, extract_path, read_raw
+from creditloom.sources.extracts import UNREADABLE_DATE, Extracts, extract_path, read_for_landing
 from creditloom.sources.journal import Journal
 from creditloom.sources.monthly_store import MonthlyStore
 
@@ -41,10 +42,13 @@ def _unrecorded(_name: str, action: Callable[[], object]) -> None:
 
 
 class Datamart:
-    """The bronze, silver and gold stores under one root folder, for one writer at a time."""
+    """The bronze, silver and gold stores under one root folder, for one writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    ``date_format`` is a second way, such as ``dd/MM/yyyy``, in which CSV extracts may spell the snapshot date.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, date_format: str | None = None):
+        self.spark, self.root, self.date_format = spark, root, date_format
         self.bronze = {
             source.name: MonthlyStore(spark, f"{root}/bronze/{source.name}", schemas.bronze_layout(source), "csv")
             for source in MONTHLY_SOURCES
@@ -66,18 +70,29 @@ class Datamart:
         }
 
     def land(self, source: Source, rows: DataFrame, months: Months) -> RowCounts:
-        """Copy a source's rows of exactly these dates into bronze, uncleaned."""
+        """Copy a source's rows of exactly these dates into bronze, uncleaned, and warn of unreadable dates."""
+        audit = Observation() if months and UNREADABLE_DATE in rows.columns else None
+        if audit:
+            rows = rows.observe(audit, F.count_if(UNREADABLE_DATE).alias("rows")).drop(UNREADABLE_DATE)
         # Without regrouping, an extract in no date order would give every month a file per task.
         by_month = blanks_to_null(rows).where(on_dates(months)).hint("rebalance", "snapshot_date")
-        return self.bronze[source.name].replace(by_month, months)
+        counts = self.bronze[source.name].replace(by_month, months)
+        if audit and any(counts.values()) and audit.get["rows"]:
+            log.warning("%d %s rows have an unreadable snapshot date and were not landed", audit.get["rows"], source.name)
+        return counts
 
     def land_extract(self, source: Source, extracts: Extracts, months: Months) -> RowCounts:
-        """Land a source straight from its extract."""
-        return self.land(source, read_raw(self.spark, extracts, source), months)
+        """Land a source straight from its extract, with any columns beyond its schema."""
+        return self.land(source, read_for_landing(self.spark, extracts, source, self.date_format), months)
+
+    def read_bronze(self, source: Source, months: Months) -> DataFrame:
+        """A source's bronze rows with the extra columns that may go on to silver: all but personal data."""
+        rows = self.bronze[source.name].read(months, extras=True)
+        return rows.drop(*(schemas.extra_column(source, name) for name in schemas.PERSONAL_COLUMNS))
 
     def build_silver_loans(self, months: Months) -> RowCounts:
         """Type the bronze loans and derive their delinquency."""
-        return self.silver_loans.replace(loans.to_silver_loans(self.bronze[LOANS.name].read(months)), months)
+        return self.silver_loans.replace(loans.to_silver_loans(self.read_bronze(LOANS, months)), months)
 
     def build_labels(self, months: Months, definition: LabelDefinition = DEFAULT_LABEL) -> RowCounts:
         """Label the silver loans under one definition."""
@@ -87,7 +102,7 @@ class Datamart:
         """Join and clean the three bronze customer sources. The same pass counts what cleaning did."""
         if not months:
             return {}
-        sources = (self.bronze[source.name].read(months) for source in CUSTOMER_SOURCES)
+        sources = (self.read_bronze(source, months) for source in CUSTOMER_SOURCES)
         audit = Observation()
         joined = customers.join_customer_sources(*sources, flag_repairs=True)
         cleaned = customers.clean_categories(joined.observe(audit, *customers.audit_counters()))
@@ -101,12 +116,13 @@ class Datamart:
     def store_silver_features(self, rows: DataFrame, months: Months) -> RowCounts:
         """Replace months of silver features with rows that are already joined and clean."""
         # The join scatters every month over all tasks; regrouping keeps the files few and evenly sized.
-        by_month = rows.select(self.silver_features.schema.names).hint("rebalance", "snapshot_date")
-        return self.silver_features.replace(by_month, months)
+        stored = rows.select(*self.silver_features.schema.names, *schemas.extra_columns(rows.columns))
+        return self.silver_features.replace(stored.hint("rebalance", "snapshot_date"), months)
 
     def build_features(self, months: Months, bounds: Sequence[Bound] = OUTLIER_BOUNDS) -> RowCounts:
         """Turn the silver features within the bounds into model-ready ones."""
-        return self.gold_features.replace(features.to_gold_features(self.silver_features.read(months), bounds), months)
+        silver = self.silver_features.read(months, extras=True)
+        return self.gold_features.replace(features.to_gold_features(silver, bounds), months)
 
     def run_label_branch(
         self,
@@ -153,11 +169,11 @@ class Datamart:
         sources = [*([LOANS] if "labels" in branches else []), *(CUSTOMER_SOURCES if "features" in branches else [])]
         paths = {source.name: extract_path(self.spark, extracts, source) for source in sources}
         deliveries = {path: files.version(self.spark, path) for path in paths.values()}
-        arguments = repr((paths, deliveries, sorted(months), definition))
+        arguments = repr((paths, deliveries, sorted(months), definition, self.date_format))
         journal = Journal.open(self.spark, f"{self.root}/runs", arguments, resume)
         work = []
         if "labels" in branches:
-            loan_rows = read_raw(self.spark, paths, LOANS)
+            loan_rows = read_for_landing(self.spark, paths, LOANS, self.date_format)
             work.append(partial(self.run_label_branch, loan_rows, months, definition, journal.step))
         if "features" in branches:
             work.append(partial(self.run_feature_branch, paths, months, journal.step))

@@ -1,6 +1,8 @@
 """Declared layouts of the extracts and of every layer built from them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql.types import (
     ArrayType,
@@ -144,3 +146,22 @@ LABELLED_FEATURES = layout(loan_id=TEXT, label=INT, label_date=DATE, decision_da
 def bronze_layout(source: Source) -> StructType:
     """Bronze keeps every value as text, so that nothing is lost or guessed before cleaning."""
     return layout(**{name: DATE if name == "snapshot_date" else TEXT for name in source.schema.names})
+
+
+def extra_column(source: Source, delivered_name: str) -> str:
+    """The name in the stores of a column that a source delivers beyond its schema, such as ``loans__note``.
+
+    The prefix keeps the sources' columns apart, and odd characters are escaped as in a URL.
+    """
+    return "__".join(quote(part, safe="").replace(".", "%2E") for part in (source.name, delivered_name.lower()))
+
+
+def extra_columns(names: Iterable[str]) -> list[str]:
+    """Those of the names that :func:`extra_column` gave."""
+    return [name for name in names if "__" in name]
+
+
+def extra_origin(name: str) -> tuple[str, str]:
+    """The source's name and the delivered name of an extra column."""
+    source, _, delivered_name = name.partition("__")
+    return unquote(source), unquote(delivered_name)

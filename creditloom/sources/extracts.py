@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from creditloom import files
 from creditloom.functions.dates import on_dates
+from creditloom.functions.parsing import parse_day_as
 from creditloom.months import Months
-from creditloom.operators.schema import enforce_schema, require_columns
-from creditloom.schemas import Source
+from creditloom.operators.schema import enforce_schema, quoted, require_columns
+from creditloom.schemas import Source, extra_column
 from creditloom.sources.csv_files import read_csv
 
 # A folder holding ``<table>.parquet`` or ``<table>.csv`` for each source, or a path per source name.
 Extracts = str | Mapping[str, str]
 
+UNREADABLE_DATE = "unreadable_date"
+
 
 class MissingExtractError(LookupError):
     """A job needs a source for which no path was given."""
@@ -30,14 +33,38 @@ def extract_path(spark: SparkSession, extracts: Extracts, source: Source) -> str
     return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
 
 
+def _read_delivered(spark: SparkSession, extracts: Extracts, source: Source) -> DataFrame:
+    path = extract_path(spark, extracts, source)
+    return read_csv(spark, path) if ".csv" in path.rstrip("/").rpartition("/")[2] else spark.read.parquet(path)
+
+
+def _has_text_dates(rows: DataFrame) -> bool:
+    return dict(rows.dtypes).get("snapshot_date", "date") != "date"
+
+
 def read_raw(spark: SparkSession, extracts: Extracts, source: Source) -> DataFrame:
     """The source's columns as delivered, with only the snapshot date typed. A missing column is an error."""
-    path = extract_path(spark, extracts, source)
-    rows = read_csv(spark, path) if ".csv" in path.rstrip("/").rpartition("/")[2] else spark.read.parquet(path)
-    rows = require_columns(rows, source.schema.names)
-    if dict(rows.dtypes).get("snapshot_date", "date") == "date":
+    rows = require_columns(_read_delivered(spark, extracts, source), source.schema.names)
+    return rows.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date")) if _has_text_dates(rows) else rows
+
+
+def read_for_landing(
+    spark: SparkSession, extracts: Extracts, source: Source, date_format: str | None = None
+) -> DataFrame:
+    """Like :func:`read_raw`, with any further columns as text under their :func:`schemas.extra_column` names.
+
+    A date that is delivered as text may also be in ``date_format``. :data:`UNREADABLE_DATE` marks those in neither.
+    """
+    rows = _read_delivered(spark, extracts, source)
+    further = [name for name in rows.columns if name.lower() not in source.schema.names]
+    rows = require_columns(rows, [*source.schema.names, *further])
+    extras = (F.col(quoted(name)).cast("string").alias(extra_column(source, name)) for name in further)
+    rows = rows.select(*source.schema.names, *extras)
+    if not _has_text_dates(rows):
         return rows
-    return rows.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
+    text = F.col("snapshot_date")
+    day = F.coalesce(text.try_cast("date"), parse_day_as(F.trim(text), date_format))
+    return rows.withColumns({UNREADABLE_DATE: text.isNotNull() & day.isNull(), "snapshot_date": day})
 
 
 def read_extract(spark: SparkSession, extracts: Extracts, source: Source, months: Months | None = None) -> DataFrame:

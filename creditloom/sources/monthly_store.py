@@ -1,9 +1,11 @@
 """A table with one folder per snapshot date, in which any set of months can be replaced."""
 
 import logging
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from creditloom.concurrency import run_together
 from creditloom.functions.dates import on_dates
 from creditloom.functions.parsing import day_in_path
 from creditloom.months import Months, parse_date
+from creditloom.operators.schema import quoted
+from creditloom.schemas import TEXT, extra_columns, layout, types_of
 from creditloom.sources import csv_files
 from creditloom.workspace import small_frame
 
@@ -25,7 +29,8 @@ MAX_CSV_ROWS_PER_FILE = 1_000_000
 # Where a streaming file sink lists the files that count. Spark heeds it only when reading from the root.
 _STREAM_LOG = "_spark_metadata"
 
-# Left in a month's folder once all its files are there. It goes with the folder when the month is replaced.
+# Left in a month's folder once all its files are there. It goes with the folder when the month is replaced,
+# and lists the month's extra columns.
 _COMPLETE = "_COMPLETE"
 
 _DAY_IN_LAST_FOLDER = r"([0-9]{4}[-_][0-9]{2}[-_][0-9]{2})[^/]*/[^/]*\z"
@@ -42,6 +47,8 @@ class MonthlyStore:
     A month that was built without rows keeps a folder with an empty file. That tells it apart from
     a month that was never built, from which nothing may be derived. A folder counts only once it is
     marked complete, so no reader takes a half-written month for a finished one.
+
+    Beside those of the schema, a month keeps the :func:`schemas.extra_columns` that it was written with.
     """
 
     spark: SparkSession
@@ -52,22 +59,30 @@ class MonthlyStore:
 
     def months(self) -> list[date]:
         """The months that have been built completely."""
-        if self._is_streamed():
-            return self._started_months()
-        markers = files.matching(self.spark, f"{self.path}/{self.date_column}=*/{_COMPLETE}")
-        return [parse_date(marker.split("/")[-2].partition("=")[2]) for marker in markers]
+        return sorted(self._extras_by_month())
 
-    def read(self, months: Months | None = None) -> DataFrame:
-        """The given months, or the whole store, as one table. Only the folders of those months are listed."""
+    def read(self, months: Months | None = None, extras: bool = False) -> DataFrame:
+        """The given months, or the whole store, as one table. Only the folders of those months are listed.
+
+        With ``extras`` it has the extra columns of all these months too, null in the months that lack them.
+        """
         if months is not None and not months:
             return small_frame(self.spark, [], self.schema)
-        if missing := sorted(set(self._started_months() if months is None else months) - set(self.months())):
+        built = self._extras_by_month()
+        wanted = sorted(set(self._started_months() if months is None else months))
+        if missing := [day for day in wanted if day not in built]:
             raise MissingMonthsError(f"{self.path} has not been completely built for {', '.join(map(str, missing))}")
-        if months is None:
+        if months is None and not any(built.values()):
             return self._scan([self.path])
         if self._is_streamed():
             return self._scan([self.path]).where(on_dates(months, self.date_column))
-        return self._scan([self._folder(day) for day in sorted(set(months))])
+
+        folders = defaultdict(list)
+        for day in wanted:
+            folders[built[day]].append(self._folder(day))
+        parts = (self._scan(alike, names) for names, alike in folders.items())
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return rows if extras or not any(folders) else rows.select(self.schema.names)
 
     def replace(self, rows: DataFrame, months: Months) -> dict[date, int]:
         """Make ``months`` hold exactly their share of ``rows`` and return its size. Other months stay.
@@ -81,20 +96,27 @@ class MonthlyStore:
             raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see replaced months")
         written = Observation()
         counters = [F.expr(f"count_if({self.date_column} = DATE'{day}') AS `{day}`") for day in set(months)]
-        selected = rows.where(on_dates(months, self.date_column)).select(self.schema.names)
+        extras = extra_columns(rows.columns)
+        selected = rows.where(on_dates(months, self.date_column)).select(*self.schema.names, *extras)
         writer = self._writer(selected.observe(written, *counters)).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).save(self.path)
 
         observed = written.get
         counts = {day: observed[str(day)] for day in months}
-        run_together(self.spark, [partial(self._clear, day) for day, count in counts.items() if not count])
-        files.leave_marker(self.spark, *(f"{self._folder(day)}/{_COMPLETE}" for day in counts))
+        run_together(self.spark, [partial(self._clear, day, extras) for day, count in counts.items() if not count])
+        files.leave_marker(self.spark, *(f"{self._folder(day)}/{_COMPLETE}" for day in counts), note=" ".join(extras))
         log.info("%s: %s", self.path, ", ".join(f"{day} has {count} rows" for day, count in counts.items()))
         return counts
 
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
 
+    def _extras_by_month(self) -> dict[date, tuple[str, ...]]:
+        if self._is_streamed():
+            return dict.fromkeys(self._started_months(), ())
+        notes = files.marker_notes(self.spark, f"{self.path}/{self.date_column}=*/{_COMPLETE}")
+        return {parse_date(path.split("/")[-2].partition("=")[2]): tuple(note.split()) for path, note in notes.items()}
+
     def _started_months(self) -> list[date]:
         prefix = f"{self.date_column}="
         folders = files.names_in(self.spark, self.path)
@@ -103,18 +125,19 @@ class MonthlyStore:
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
-    def _clear(self, day: date) -> None:
-        self._writer(small_frame(self.spark, [], self._file_schema)).save(self._folder(day))
+    def _clear(self, day: date, extras: Sequence[str]) -> None:
+        self._writer(small_frame(self.spark, [], self._file_schema(extras))).save(self._folder(day))
 
-    @property
-    def _file_schema(self) -> StructType:
-        return StructType([field for field in self.schema if field.name != self.date_column])
+    def _file_schema(self, extras: Sequence[str]) -> StructType:
+        declared = {name: kind for name, kind in types_of(self.schema).items() if name != self.date_column}
+        return layout(**declared, **dict.fromkeys(extras, TEXT))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], extras: Sequence[str] = ()) -> DataFrame:
         options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        rows = self.spark.read.load(folders, self.file_format, self._file_schema, basePath=self.path, **options)
+        rows = self.spark.read.load(folders, self.file_format, self._file_schema(extras), basePath=self.path, **options)
         day = f"date({self.date_column if self.date_column in rows.columns else 'NULL'}) AS {self.date_column}"
-        return rows.selectExpr(*(day if name == self.date_column else name for name in self.schema.names))
+        declared = (day if name == self.date_column else name for name in self.schema.names)
+        return rows.selectExpr(*declared, *map(quoted, extras))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")

@@ -131,7 +131,7 @@ def test_one_dirty_value_changes_the_inferred_type_of_its_column(spark, tmp_path
     assert types["attributes", "age"] == ("string", "int")
     assert types["financials", "interest_rate"] == ("int", "int")
     assert types["loans", "balance"] == ("double", "float")
-    assert ("attributes", "ssn") not in types
+    assert types["attributes", "ssn"] == ("string", None)
 
 
 def test_personal_data_stops_at_bronze(spark, unbroken):
