@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays, span_examples, tagger
-from creditloom.llm.corpus import map_texts, text_of, valid_text
+from creditloom.llm.corpus import least_draws, map_texts, text_of, valid_text
 from creditloom.llm.tagger import Span, Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -94,17 +94,17 @@ def train_on_spans(labelled: DataFrame, max_examples: int = 5_000, max_chars: in
 
     It is fitted on a sample of at most ``max_examples`` distinct rows of at most ``max_chars`` characters.
     """
-    rows = labelled.select(valid_text(), "spans").where(F.length("text") <= max_chars).distinct()
-    sample = rows.orderBy(F.xxhash64("text")).limit(max_examples).collect()
-    return tagger.train([(text, [(s.kind, s.start, s.end) for s in spans or []]) for text, spans in sample], KINDS)
+    rows = labelled.select(F.xxhash64("text").alias("draw"), valid_text(), "spans").where(F.length("text") <= max_chars)
+    sample = least_draws(rows, max_examples).collect()
+    return tagger.train([(row.text, [(s.kind, s.start, s.end) for s in row.spans or []]) for row in sample], KINDS)
 
 
 def train_on_corpus(docs: DataFrame, max_snippets: int = 1_000, examples: int = 4_000) -> Tagger:
     """A tagger for a corpus without labels, from made-up values set into at most ``max_snippets`` bits of its prose."""
-    chosen = docs.select(F.xxhash64("doc_id").alias("order"), text_of().alias("text"))
-    start = 1 + F.pmod("order", F.greatest(F.length("text") - _SNIPPET, F.lit(1))).cast("int")
-    snippets = chosen.select("order", F.make_valid_utf8(F.substring("text", start, _SNIPPET)).alias("snippet"))
-    prose = [row.snippet for row in snippets.orderBy("order", "snippet").limit(max_snippets).collect()]
+    chosen = docs.select(F.xxhash64("doc_id").alias("draw"), text_of().alias("text"))
+    start = 1 + F.pmod("draw", F.greatest(F.length("text") - _SNIPPET, F.lit(1))).cast("int")
+    snippets = chosen.select("draw", F.make_valid_utf8(F.substring("text", start, _SNIPPET)).alias("snippet"))
+    prose = [row.snippet for row in least_draws(snippets, max_snippets).collect()]
     return tagger.train(span_examples.make_examples(prose, examples), KINDS)
 
 
