@@ -161,7 +161,8 @@ def _covered(pieces: DataFrame, owner: list[str], length: int, places: int, scra
 
     # Merged first, the ranges of a stretch are few however finely it was split.
     ranges = _merged(ranges, ["digest"]).select("digest", F.inline("spans")).toDF("digest", "first", "last")
-    placed = pieces.select(*owner, "start", "digest").join(ranges, "digest")
+    # Against a stored table, Spark can split this join where one stretch fills a third of the corpus.
+    placed = pieces.select(*owner, "start", "digest").join(scratch.table(ranges), "digest")
     return placed.select(*owner, *((F.col("start") + F.col(end)).alias(end) for end in ("first", "last")))
 
 
