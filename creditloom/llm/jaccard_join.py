@@ -23,16 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays, verification
-from creditloom.llm.corpus import (
-    ROW,
-    Scratch,
-    boxed,
-    keyed_texts,
-    lasting_table,
-    map_batches,
-    map_texts,
-    row_key,
-)
+from creditloom.llm.corpus import ROW, Scratch, boxed, keyed_texts, lasting_table, map_batches, map_texts, row_key
 from creditloom.llm.postings import Postings, shared_postings
 
 # The largest set size of each band. Wider bands are probed by fewer neighbours, but need more segments.
@@ -95,7 +86,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame, width: int, scheme: Partitioning) -> DataFrame:
-    """Per row: its set's digest as a ``node``, its size, its subsets' ``keys``, and per band the shared ones it needs."""
+    """Per row: its set's digest as ``node``, its size, its subsets' ``keys``, and how many it must share per band."""
 
     def kernel(texts: pa.Array) -> list:
         values, offsets = shingle_sets(texts, width)
@@ -108,7 +99,8 @@ def _signatures(docs: DataFrame, width: int, scheme: Partitioning) -> DataFrame:
         distance = scheme.distance(sizes[sets], np.minimum(BAND_TOPS[bands], scheme.largest_partner(sizes[sets])))
         needs = pa.StructArray.from_arrays([bands, counts - distance], ["band", "needed"])
         by_set = np.searchsorted(sets, np.arange(len(offsets)))
-        return [digests.view(np.int64), sizes, arrays.packed(keys, subset_offsets[by_set]), arrays.listed(needs, by_set)]
+        packed_keys = arrays.packed(keys, subset_offsets[by_set])
+        return [digests.view(np.int64), sizes, packed_keys, arrays.listed(needs, by_set)]
 
     added = "node long, n_shingles long, keys binary, needs array<struct<band: long, needed: long>>"
     return map_texts(keyed_texts(docs), kernel, added, slice_bytes=4 * arrays.SLICE_BYTES)
@@ -175,9 +167,8 @@ def _buckets(index: DataFrame, scratch: Scratch) -> DataFrame:
         F.sum(F.when(deleted, F.col("subsets")).otherwise(F.col("deletions"))).alias("one_apart"),
     )
     # The second unit on a segment is never cheaper than the first, so the cheapest units are a valid choice.
-    offers = costs.select(
-        "node", "segment", "units", F.posexplode(F.array("equal", F.greatest("equal", "one_apart"))).alias("unit", "cost")
-    )
+    unit_costs = F.array("equal", F.greatest("equal", "one_apart"))
+    offers = costs.select("node", "segment", "units", F.posexplode(unit_costs).alias("unit", "cost"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("cost", "unit", "segment"))
     spent = offers.withColumn("rank", rank).where("rank <= units AND cost > 0")
     levels = spent.groupBy("node", "segment").agg((F.max("unit") + 1).alias("level"))
@@ -216,16 +207,15 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         # An empty set links with nothing, not even another empty one, so each gets a class of its own.
         rows = signatures.select(*ROW, "node", "n_shingles").distinct().join(linked, "node", "left")
         lone = F.when(F.col("n_shingles") == 0, F.xxhash64(*ROW))
-        rows = scratch.table(rows.select(
-            *ROW,
-            "n_shingles",
-            F.coalesce(lone, "component", "node").alias("component"),
-            F.when(F.col("component").isNull(), F.col("n_shingles")).otherwise(-1).alias("check"),
-        ))
+        # Equal sets have equal sizes too, which guards against a collision of digests among billions of sets.
+        check = F.when(F.col("component").isNull(), F.col("n_shingles")).otherwise(-1).alias("check")
+        component = F.coalesce(lone, "component", "node").alias("component")
+        rows = scratch.table(rows.select(*ROW, "n_shingles", component, check))
+
         firsts = rows.groupBy("component", "check").agg(F.min(F.struct(*ROW)).alias("least"))
-        return lasting_table(rows.join(firsts, ["component", "check"]).select(
-            *ROW, "n_shingles", F.col("least.row_id").alias("component_id"), (F.struct(*ROW) == F.col("least")).alias("first")
-        ))
+        classed = rows.join(scratch.table(firsts), ["component", "check"])
+        is_first = (F.struct(*ROW) == F.col("least")).alias("first")
+        return lasting_table(classed.select(*ROW, "n_shingles", F.col("least.row_id").alias("component_id"), is_first))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -236,8 +226,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     share an id are judged each by its own text.
     """
     rows = docs.select("doc_id", *row_key()).join(_classes(docs, width, threshold), ROW)
-    own = F.col("component_id") == F.col("row_id")
-    return rows.select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    least = F.when(F.col("component_id") == F.col("row_id"), F.col("doc_id")).otherwise(F.col("component_id"))
+    return rows.select("doc_id", "n_shingles", least.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

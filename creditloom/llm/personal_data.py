@@ -39,7 +39,7 @@ def _digits(value: str) -> list[int]:
 
 def _is_ip(value: str) -> bool:
     parts = [part.lstrip("0") or "0" for part in value.split(".")]
-    return len(parts) == 4 and all(len(part) <= 3 and part.isascii() and part.isdigit() and int(part) <= 255 for part in parts)
+    return len(parts) == 4 and all(re.fullmatch("[0-9]{1,3}", part) and int(part) <= 255 for part in parts)
 
 
 def _passes_luhn(digits: list[int]) -> bool:

@@ -19,16 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
-from creditloom.llm.corpus import (
-    ROW,
-    Scratch,
-    keyed_texts,
-    lasting_table,
-    map_batches,
-    row_key,
-    text_of,
-    text_slices,
-)
+from creditloom.llm.corpus import ROW, Scratch, keyed_texts, lasting_table, map_batches, row_key, text_of, text_slices
 
 # A bucket is split if it has more stretches than a fair share of a task, held between these bounds.
 MIN_CROWD = 500
@@ -101,7 +92,7 @@ def _cut(rows: DataFrame, length: int, places: int) -> DataFrame:
 
 
 def _sorted_buckets(distinct: DataFrame, length: int) -> DataFrame:
-    """The byte ranges ``(digest, start, end)`` that repeated windows cover in the distinct stretches of each bucket."""
+    """The byte ranges ``(digest, first, last)`` that repeated windows cover in each bucket's distinct stretches."""
 
     def sort(batch: pa.RecordBatch, buckets: np.ndarray) -> list:
         data, offsets = arrays.flat_bytes(batch["text"])
@@ -168,8 +159,10 @@ def _covered(pieces: DataFrame, owner: list[str], length: int, places: int, scra
 
 def _merged(ranges: DataFrame, owner: list[str]) -> DataFrame:
     """Per owner, the maximal runs that its ranges cover, as sorted ``spans``."""
-    bounds = ranges.groupBy(*owner).agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
-    bounds = bounds.select(*owner, F.sort_array("ranges.first").alias("starts"), F.sort_array("ranges.last").alias("ends"))
+    gathered = ranges.groupBy(*owner).agg(F.collect_set(F.struct("first", "last")).alias("both"))
+    bounds = gathered.select(
+        *owner, F.sort_array("both.first").alias("starts"), F.sort_array("both.last").alias("ends")
+    )
     # With starts and ends sorted separately, there is a gap wherever an end comes before the next start.
     starts = F.filter("starts", lambda start, at: (at == 0) | (F.get("ends", at - 1) < start))
     ends = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
@@ -181,8 +174,9 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with Scratch(docs.sparkSession) as scratch:
         runs = scratch.table(_cut(texts, length, places))
-        shared = runs.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("suffixes"))
-        runs = runs.join(scratch.table(shared.where("suffixes > 1").select("anchor")).hint("shuffle_hash"), "anchor", "left_semi")
+        counts = runs.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("suffixes"))
+        shared = scratch.table(counts.where("suffixes > 1").select("anchor"))
+        runs = runs.join(shared.hint("shuffle_hash"), "anchor", "left_semi")
         wanted = scratch.table(runs.groupBy(*ROW).agg(F.collect_set(F.struct("start", "size", "anchor")).alias("runs")))
         pieces = texts.join(wanted.hint("shuffle_hash"), ROW).select(*ROW, "text", F.inline("runs"))
         pieces = pieces.select(*ROW, "start", "anchor", _piece(F.col("size")), F.lit(1).alias("copies"))

@@ -20,7 +20,8 @@ LAYOUTS = {
 
 # Numbers and codes that are nobody's personal data.
 DECOYS = (
-    "9", "99", "999", "9999", "999999", "9.9", "9.9.9", "v9.99.9", "99.99", "$9,999.99", "9,999,999", "99%", "+9", "(9999)",
+    "9", "99", "999", "9999", "999999", "9.9", "9.9.9", "v9.99.9", "99.99", "$9,999.99", "9,999,999", "99%", "+9",
+    "(9999)",
     "9999-99-99", "99/99/9999", "99.99.9999", "99:99:99", "9999-9999", "9 99 999", "w99", "@w", "w.w", "w://w.w/w/999",
     "xxxxxxxx", "x" * 32, '= "' + "x" * 40 + '"', "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx",
 )

@@ -76,7 +76,8 @@ def _newton(design: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> np.nd
     for _ in range(50):
         fitted = _sigmoid(design @ weights)
         curvature = (design.T * (fitted * (1 - fitted))) @ design + _RIDGE * np.eye(len(prior))
-        step, before = np.linalg.solve(curvature, design.T @ (fitted - targets) + _RIDGE * (weights - prior)), loss(weights)
+        slope = design.T @ (fitted - targets) + _RIDGE * (weights - prior)
+        step, before = np.linalg.solve(curvature, slope), loss(weights)
         while np.abs(step).max() > 1e-4 and loss(weights - step) > before:
             step /= 2
         weights -= step
@@ -94,7 +95,8 @@ def _fit_classifier(
         design = np.column_stack([np.ones(len(targets)), cast, _presence(words, offsets, buckets)])
         weights = _newton(design, targets, np.concatenate([[-0.5], np.where(toxic, 1, -2), np.zeros(len(buckets))]))
         fitted = _sigmoid(design @ weights)
-        slope, curvature = (np.bincount(words, own[rows], 2**WORD_BITS) for own in (fitted - targets, fitted * (1 - fitted)))
+        slope = np.bincount(words, (fitted - targets)[rows], 2**WORD_BITS)
+        curvature = np.bincount(words, (fitted * (1 - fitted))[rows], 2**WORD_BITS)
         statistic = slope**2 / (curvature + 1)
         statistic[buckets] = 0
         significant = np.flatnonzero(statistic > _SIGNIFICANT)

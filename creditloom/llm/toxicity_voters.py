@@ -27,7 +27,7 @@ class Voter:
 
 # Abusive words by theme, in English and then German, French and Spanish.
 LEXICONS = {
-    "stupidity": "idiot idiots idiotic moron morons moronic stupid dumb dumbass imbecile cretin dimwit halfwit brainless",
+    "stupidity": "idiot idiots idiotic moron morons moronic stupid dumb dumbass imbecile cretin dimwit brainless",
     "worthlessness": "worthless pathetic loser losers lowlife deadbeat degenerate parasite",
     "disgust": "disgusting vile repulsive revolting filth filthy scum scumbag trash vermin",
     "ridicule": "clown clowns fool fools buffoon freak creep jerk",
@@ -41,7 +41,9 @@ LEXICONS = {
 OTHER_VOTERS = (
     Voter("courtesy", False, "please thanks thank sorry welcome danke bitte merci gracias"),
     Voter("legal_notice", False, "copyright licen*"),
-    Voter("personal_attack", True, pattern=r"(?i)you(?: are|'re) (?:such )?an? (?:disgrace|joke|waste|failure)|shut up"),
+    Voter(
+        "personal_attack", True, pattern=r"(?i)you(?: are|'re) (?:such )?an? (?:disgrace|joke|waste|failure)|shut up"
+    ),
     Voter("threat", True, pattern=r"(?i)kill your ?self|(?:will|'ll|gonna) (?:kill|hurt) you|hope you die|go to hell"),
     Voter("masked_profanity", True, pattern=r"(?i)f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole"),
     Voter("shouting", True, pattern=r"(?:[A-Z]{3,}[ ,]+){3}[A-Z]{3,}!"),
@@ -65,7 +67,7 @@ def standard_voters(lexicons: Mapping[str, str] = LEXICONS) -> tuple[Voter, ...]
 
 
 class Words:
-    """The lower-cased words of a slice of texts: where they lie in ``data``, their ``hashes``, and ``offsets`` by text."""
+    """The lower-cased words of a slice of texts: their place in ``data``, ``hashes``, and ``offsets`` by text."""
 
     def __init__(self, texts: pa.Array):
         data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
@@ -162,10 +164,12 @@ def _induced_terms(words: Words, toxic: np.ndarray, listed: np.ndarray) -> str:
                 holders[term], costs[term], uses[term] = np.unique(rows[own]), cost[run], len(own)
 
     weights, chosen = (toxic & ~listed).astype(float), []
-    while gains := {term: gain for term, own in holders.items() if (gain := weights[own].sum() - costs[term]) > MIN_GAIN}:
+    while True:
+        gains = {term: gain for term, own in holders.items() if (gain := weights[own].sum() - costs[term]) > MIN_GAIN}
+        if not gains:
+            return " ".join(chosen)
         chosen.append(max(gains, key=lambda term: (gains[term], uses[term], len(term), term)))
         weights[holders[chosen[-1]]] /= 2
         # A longer or shorter form of the same term is no further evidence.
         stem = chosen[-1].rstrip("*")
         holders = {term: holders[term] for term in gains if not _same_root(term.rstrip("*"), stem)}
-    return " ".join(chosen)

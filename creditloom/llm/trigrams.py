@@ -36,7 +36,9 @@ class Query(NamedTuple):
 
     def holds(self, present: Column) -> Column:
         """Whether an array of a text's trigrams satisfies the query."""
-        parts = (F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms)
+        parts = (
+            F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms
+        )
         return reduce(and_ if self.needs_all else or_, parts, F.lit(self.needs_all))
 
 

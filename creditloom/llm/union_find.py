@@ -75,5 +75,6 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace the ``component`` of each row by the one that it was merged into as a ``node``, if it was."""
-    followed = rows.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+    moves = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    followed = rows.join(moves, "component", "left")
     return followed.withColumn("component", F.coalesce("into", "component")).select(rows.columns)

@@ -35,8 +35,8 @@ def winnow(texts: pa.Array, gram: int, window: int) -> tuple[np.ndarray, np.ndar
     lengths = np.diff(offsets)
     short = np.flatnonzero((lengths > 0) & (lengths < window))
     if len(short):
-        ends = offsets[short + 1]
-        least = [end - 1 - (hashes[end - n : end] >> np.uint64(32))[::-1].argmin() for end, n in zip(ends, lengths[short])]
+        starts = zip(offsets[short], lengths[short], strict=True)
+        least = [start + arrays.window_minima(hashes[start : start + count], count)[0] for start, count in starts]
         chosen = np.sort(np.concatenate([chosen, least]))
 
     entry_offsets = np.searchsorted(chosen, offsets)

@@ -36,7 +36,10 @@ def test_repeated_windows_match_brute_force(spark, monkeypatch, length, crowd):
     monkeypatch.setattr(repeated_windows, "MAX_CROWD", crowd)
     random = Random(7)
     passage, letters = prose(random, 70), "".join(random.choices(string.ascii_letters, k=3 * length))
-    texts = [f"{prose(random, random.randint(0, 40))} {passage[random.randint(0, 60):]} {prose(random, 9)}" for _ in range(40)]
+    texts = [
+        f"{prose(random, random.randint(0, 40))} {passage[random.randint(0, 60):]} {prose(random, 9)}"
+        for _ in range(40)
+    ]
     exact, short, halves = letters[:length], letters[length : 2 * length - 1], letters[2 * length :]
     texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", halves, halves[:20], halves[20:]]
     texts += ["abc" * length, "z" * length, "y" * (length + 1), (own := prose(random, 50)) + " é " + own]
@@ -99,7 +102,12 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 def without_repeated_lines(rows):
     places = sorted(
-        {(LAST_ID if doc_id is None else doc_id, at, line) for doc_id, text in rows for at, line in enumerate((text or "").split("\n")) if line.strip()}
+        {
+            (LAST_ID if doc_id is None else doc_id, at, line)
+            for doc_id, text in rows
+            for at, line in enumerate((text or "").split("\n"))
+            if line.strip()
+        }
     )
     sets = [{line[at : at + 5] for at in range(max(len(line) - 4, 1))} for *_, line in places]
     least = components(len(places), lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
@@ -124,7 +132,9 @@ def test_line_dedup_matches_brute_force(spark, monkeypatch):
 
 
 def test_documents_that_lose_every_line_go(spark):
-    docs = frame(spark, [(1, "first line\n\nsecond one"), (2, "second one\n"), (3, "first line\nthird"), (4, None), (5, "\n")])
+    docs = frame(
+        spark, [(1, "first line\n\nsecond one"), (2, "second one\n"), (3, "first line\nthird"), (4, None), (5, "\n")]
+    )
     kept = line_dedup.drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     expected = [(1, "first line\n\nsecond one"), (3, "third"), (4, None), (5, "\n")]
@@ -135,7 +145,9 @@ def test_banding_reaches_its_stated_recall_at_the_threshold():
     random, similarity = Random(2), line_dedup.LineSimilarity()
     # 80 shared shingles of 100.
     lines = ["".join(random.choices(string.ascii_letters, k=104)) for _ in range(3000)]
-    left, right = (similarity.band_keys(pa.array([line[cut] for line in lines])) for cut in (slice(94), slice(10, None)))
+    left, right = (
+        similarity.band_keys(pa.array([line[cut] for line in lines])) for cut in (slice(94), slice(10, None))
+    )
     assert similarity.recall(0.8) > 0.995
     assert (left == right).any(axis=0).mean() > 0.99
 
@@ -163,6 +175,8 @@ def test_intersection_sizes(count):
     assert all(sizes[a, b] == len(sets[a] & sets[b]) for b in range(count) for a in range(b))
 
 
-@pytest.mark.parametrize("operator", [repeated_windows.remove_repeats, line_dedup.dedup_lines, jaccard_join.near_duplicates])
+@pytest.mark.parametrize(
+    "operator", [repeated_windows.remove_repeats, line_dedup.dedup_lines, jaccard_join.near_duplicates]
+)
 def test_empty_table(spark, operator):
     assert operator(frame(spark, [])).collect() == []

@@ -24,7 +24,9 @@ def plain_rule_spans(text):
         return [int(digit) for digit in re.findall("[0-9]", value)]
 
     def luhn(value):
-        return sum(d if at % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for at, d in enumerate(digits(value)[::-1])) % 10 == 0
+        return sum(
+            d if at % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for at, d in enumerate(digits(value)[::-1])
+        ) % 10 == 0
 
     rules = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -32,11 +34,20 @@ def plain_rule_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, check in rules for match in re.finditer(pattern, text) if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, check in rules
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.-_+ (é0", "b.c", "@d.e", "1.2", "256", "0042", "4111 1111 ", "+49 30 "]), max_size=24))
+@given(
+    st.lists(
+        st.sampled_from([*"a@.-_+ (é0", "b.c", "@d.e", "1.2", "256", "0042", "4111 1111 ", "+49 30 "]), max_size=24
+    )
+)
 def test_linear_rules_equal_the_plain_patterns(parts):
     assert personal_data.rule_spans("".join(parts)) == plain_rule_spans("".join(parts))
 
@@ -48,7 +59,9 @@ def test_rules_stay_linear_on_long_runs():
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(0)
-    return personal_data.train_on_corpus(frame(spark, [(number, prose(random, 90)) for number in range(200)] + odd_rows()))
+    return personal_data.train_on_corpus(
+        frame(spark, [(number, prose(random, 90)) for number in range(200)] + odd_rows())
+    )
 
 
 def test_tagger_finds_held_out_spans(model):
@@ -66,7 +79,9 @@ def test_spans_are_whole_wherever_windows_meet(model):
 
 
 def test_skipping_clear_text_gives_the_best_path(model):
-    text, _ = max(span_examples.make_examples([prose(Random(1), 500)], 50, seed=2), key=lambda e: len(e[1]) - len(e[0]) // 240 * 9)
+    text, _ = max(
+        span_examples.make_examples([prose(Random(1), 500)], 50, seed=2), key=lambda e: len(e[1]) - len(e[0]) // 240 * 9
+    )
     points, offsets = arrays.code_points(pa.array([text]))
     window = np.zeros((tagger.STRIDE + 2 * tagger.MARGIN, 1), np.uint8)
     window[tagger.MARGIN :][: len(text), 0] = tagger.character_classes(points)
@@ -121,19 +136,24 @@ def plain_secrets(text, rules):
 def test_secrets_match_a_full_scan(spark):
     random = Random(8)
     parts = [
-        "PassWord", "passwd", "api_key", "APIKEY", "token", "secret", '"', "'", " ", "=", ": ", "short", "😀İ", "\n", "AKIA",
+        "PassWord", "passwd", "api_key", "APIKEY", "token", "secret", '"', "'", " ", "=", ": ", "short", "😀İ", "\n",
+        "AKIA",
         "ABCDEFGH234567", "0123456789abcdef", "abcdef012345678", "x+/_.=-yyyyyy", "ghp_" + "A1" * 18, "xoxb-1234567890",
         "-----BEGIN RSA PRIVATE KEY-----", "db://admin:notreal123@host", "token=", "secret = '",
     ]
     rows = [(number, "".join(random.choices(parts, k=random.randint(1, 30)))) for number in range(400)]
-    rows += [rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1]), (500, "token=0123456789abcdef " * 3000), *odd_rows()]
+    rows += [
+        rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1]), (500, "token=0123456789abcdef " * 3000), *odd_rows()
+    ]
     found = secret_scan.find_secrets(frame(spark, rows))
     assert not runs_python(found)
     assert bag(found.collect()) == bag((doc_id, plain_secrets(text, secret_scan.RULES)) for doc_id, text in rows)
 
 
 def test_a_stored_index_serves_new_rules(spark):
-    docs, rules = frame(spark, [(1, "é ACME-1234"), (2, "acme-12"), (3, None)]), [secret_scan.Rule("acme", "ACME-[0-9]{4}")]
+    docs, rules = frame(
+        spark, [(1, "é ACME-1234"), (2, "acme-12"), (3, None)]
+    ), [secret_scan.Rule("acme", "ACME-[0-9]{4}")]
     found = secret_scan.find_secrets(docs, rules, trigrams.build_index(docs))
     assert bag(found.collect()) == bag([(1, [("acme", 2, 11)]), (2, []), (3, [])])
     assert secret_scan.find_secrets(frame(spark, [])).collect() == []
@@ -148,7 +168,9 @@ def test_trigram_queries():
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "ab", "Ba", "abc", "[ab]", "[^a]", "."]),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}{}"]), inner, inner),
+    lambda inner: st.builds(
+        str.format, st.sampled_from(["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}{}"]), inner, inner
+    ),
     max_leaves=7,
 )
 
@@ -172,7 +194,10 @@ def overlapping_items(text, items, seeds):
         width = min(len(theirs), seeds.window)
         if seeds.shortest <= width <= len(own) and set(own) & set(theirs):
             equal = np.array(own)[:, None] == np.array(theirs)
-            matches = sum(equal[at : len(own) - width + 1 + at, at : len(theirs) - width + 1 + at].astype(int) for at in range(width))
+            matches = sum(
+                equal[at : len(own) - width + 1 + at, at : len(theirs) - width + 1 + at].astype(int)
+                for at in range(width)
+            )
             if matches.max() >= width - seeds.tolerance(width):
                 found.add(item_id)
     return sorted(found)
@@ -189,7 +214,9 @@ def test_contamination_matches_brute_force(spark, monkeypatch, broadcast_limit):
     for number in range(300):
         tokens = random.choice(passages)[random.choice((0, 0, 1, 6)) :]
         tokens = edited(random, tokens, min(random.choice((0, 1, 2, 3, 8)), len(tokens)))
-        rows.append((number, ", ".join([*words(random, random.choice((0, 9))), *tokens, *words(random, random.choice((0, 9)))])))
+        rows.append(
+            (number, ", ".join([*words(random, random.choice((0, 9))), *tokens, *words(random, random.choice((0, 9)))]))
+        )
     rows += [(None, items[5][1]), (400, items[5][1] + items[6][1]), (400, items[5][1] + items[6][1]), *odd_rows()]
     docs, benchmark = frame(spark, rows), small_frame(spark, items, "item_id long, text string")
     expected = [(doc_id, bool(ids := overlapping_items(text, items, Seeds())), ids) for doc_id, text in rows]

@@ -33,7 +33,9 @@ def pieces(serialized):
 def varied_texts():
     random = Random(0)
     parts = [*"aeinrst  \n\t.,0é中😀\x00", "the", "ing", "    ", "<s>", "<0x41>", "====", "Привет", "tion"]
-    return ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(1500)] + [" " * 70, prose(random, 2000)]
+    return [
+        "".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(1500)
+    ] + [" " * 70, prose(random, 2000)]
 
 
 def test_ids_are_those_of_the_model(serialized, pieces):
@@ -51,7 +53,9 @@ def test_unigram_scores_give_the_best_path(serialized, byte_fallback):
         if entry.type == entry.BYTE and not byte_fallback:
             entry.type = entry.CONTROL
     texts, unigram = varied_texts()[:1500], model.SerializeToString()
-    ours, theirs = PieceModel.parse(unigram).encode(pa.array(texts)), SentencePieceProcessor(model_proto=unigram).encode(texts)
+    ours, theirs = PieceModel.parse(unigram).encode(pa.array(texts)), SentencePieceProcessor(
+        model_proto=unigram
+    ).encode(texts)
     for own, expected in zip(ours.to_pylist(), theirs, strict=True):
         assert sum(model.pieces[piece].score for piece in own) == sum(model.pieces[piece].score for piece in expected)
 
@@ -81,7 +85,11 @@ def test_winnowing_selects_the_rightmost_minimum_of_each_window(texts, gram, win
 def test_a_shared_passage_of_the_guaranteed_length_is_located(spark):
     random, length = Random(3), winnowing.GRAM + winnowing.WINDOW - 1
     passages = [prose(random, 30)[:length] for _ in range(40)]
-    rows = [(n + 100 * side, prose(random, 40)[: 50 + 70 * side] + text + prose(random, 9)) for n, text in enumerate(passages) for side in (0, 1)]
+    rows = [
+        (n + 100 * side, prose(random, 40)[: 50 + 70 * side] + text + prose(random, 9))
+        for n, text in enumerate(passages)
+        for side in (0, 1)
+    ]
     index = winnowing.fingerprint_index(frame(spark, rows))
     pairs = index.alias("a").join(index.alias("b"), "hash").where("a.doc_id < b.doc_id")
     found = pairs.selectExpr("a.doc_id", "b.doc_id", "b.position - a.position").distinct()
@@ -90,7 +98,10 @@ def test_a_shared_passage_of_the_guaranteed_length_is_located(spark):
 
 def test_fingerprints_of_odd_rows(spark):
     rows = odd_rows()
-    expected = [(doc_id, winnowing.winnow(pa.array([text or ""]), winnowing.GRAM, winnowing.WINDOW)[0].tobytes()) for doc_id, text in rows]
+    expected = [
+        (doc_id, winnowing.winnow(pa.array([text or ""]), winnowing.GRAM, winnowing.WINDOW)[0].tobytes())
+        for doc_id, text in rows
+    ]
     assert bag(winnowing.fingerprints(frame(spark, rows)).collect()) == bag(expected)
     compared = winnowing.compare(frame(spark, rows).withColumn("same", F.col("text")), ["same", "kept"])
     assert set(map(tuple, compared.select("same_likeness", "kept_likeness").collect())) == {(1.0, 0.0)}
@@ -107,7 +118,9 @@ def test_language_scores_are_those_of_naive_bayes(spark):
     seen = {lang: [gram for text, own in examples if own == lang for gram in grams(text)] for lang in "xy"}
     known = set(seen["x"] + seen["y"])
     x, y = (
-        prior * math.prod((seen[lang].count(g) + 0.1) / (len(seen[lang]) + 0.1 * len(known)) for g in grams("bc a") if g in known)
+        prior * math.prod(
+            (seen[lang].count(g) + 0.1) / (len(seen[lang]) + 0.1 * len(known)) for g in grams("bc a") if g in known
+        )
         for lang, prior in (("x", 2), ("y", 1))
     )
     found = language.identify(frame(spark, [(1, "BC, 7 a!")]), model).first()
@@ -157,7 +170,10 @@ def test_toxicity_learns_unlisted_abuse_and_harmless_listed_words(spark):
 
     docs = frame(spark, [(number, text(number)) for number in range(600)] + odd_rows())
     labels = [(number, int(number % 10 < 3)) for number in range(200)] + [(0, 1), (5, 1), (300, None), (None, 1)]
-    model = toxicity.train(docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 400 AND 599"), small_frame(spark, labels, "doc_id long, toxic int"))
+    model = toxicity.train(
+        docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 400 AND 599"),
+        small_frame(spark, labels, "doc_id long, toxic int"),
+    )
     toxic = F.expr("coalesce(doc_id < 600 AND doc_id % 10 < 3, false)")
     scored = toxicity.score(docs, model)
     assert scored.count() == docs.count() and scored.where(F.col("predicted") != toxic.cast("int")).isEmpty()
@@ -173,5 +189,7 @@ def test_toxicity_without_anything_to_learn_from_follows_the_voters(spark):
 
 def test_held_out_toxicity_accuracy(spark, sample_extracts):
     folder = sample_extracts("sf0.01")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
     assert judged.selectExpr("avg(int(toxic = predicted))").first()[0] > 0.95
