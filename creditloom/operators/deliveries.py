@@ -71,7 +71,7 @@ def text_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dated_lines(lines: DataFrame, months: Months, second_format: str | None = None) -> DataFrame:
-    """Add each line's ``delivered_date`` as text, its ``snapshot_date``, and its ``outcome`` when landed in ``months``."""
+    """Add each line's ``delivered_date`` as text, its ``snapshot_date``, and the ``outcome`` of landing ``months``."""
     text, day = F.col("delivered_date"), F.col("snapshot_date")
     dated = lines.withColumn("delivered_date", parsing.unquote(_raw_field("snapshot_date"))).withColumn(
         "snapshot_date", F.coalesce(parsing.parse_day(F.trim(text)), parsing.parse_day_as(F.trim(text), second_format))

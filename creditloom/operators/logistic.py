@@ -54,8 +54,10 @@ def _weighted_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, tupl
         F.sum("loans").alias("weight"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
     )
     column, weight = Window.partitionBy("column_name"), F.col("weight")
+    # Measured from the least of the means, a constant column gets exactly its value.
     least = F.min("mean").over(column)
-    parts = parts.withColumn("overall", least + F.sum(weight * (F.col("mean") - least)).over(column) / F.sum(weight).over(column))
+    excess = F.sum(weight * (F.col("mean") - least)).over(column) / F.sum(weight).over(column)
+    parts = parts.withColumn("overall", least + excess)
     spread = F.sum(weight * (F.col("variance") + F.pow(F.col("mean") - F.col("overall"), 2))) / F.sum(weight)
     pooled = parts.groupBy("column_name").agg(F.first("overall"), F.sqrt(spread), F.sum(weight))
     return {row.column_name: row[1:] for row in pooled.collect()}
@@ -89,8 +91,8 @@ class LogisticModel:
             estimator = LogisticRegression(
                 family="binomial", weightCol="loans", regParam=2 * penalty, standardization=False, tol=1e-6, maxIter=500
             )
-            weighted = outcomes.select(vector.alias("features"), F.posexplode(F.array("good", "bad")).alias("label", "loans"))
-            fitted = estimator.fit(weighted.where("loans > 0"))
+            per_label = F.posexplode(F.array("good", "bad")).alias("label", "loans")
+            fitted = estimator.fit(outcomes.select(vector.alias("features"), per_label).where("loans > 0"))
             intercept = fitted.intercept
             coefficients = {term.feature: float(fitted.coefficients[place]) for place, term in enumerate(varying)}
         terms = [Term(term.feature, term.mean, term.stddev, coefficients.get(term.feature, 0.0)) for term in terms]
@@ -131,7 +133,8 @@ def indicator_names(rows: DataFrame, categories: Sequence[str], common: int = 10
     own = [f"{row.column_name}={row.value}" for row in sorted(top_values(rows, categories, common).collect())]
     values = long_values(rows, categories, "string").where("value IS NOT NULL")
     others = values.where(~F.concat_ws("=", "column_name", "value").isin(own))
-    return own + sorted(row[0] for row in others.select(F.concat_ws("#", "column_name", _bucket("value"))).distinct().collect())
+    buckets = others.select(F.concat_ws("#", "column_name", _bucket("value"))).distinct()
+    return own + sorted(row[0] for row in buckets.collect())
 
 
 def with_indicators(rows: DataFrame, features: Sequence[str]) -> DataFrame:

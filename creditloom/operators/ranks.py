@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from creditloom.workspace import materialize
 
+# A sketch misplaces a rank by at most the number of rows divided by this.
+_SKETCH_ACCURACY = 2_000
+
 
 def running_totals(tallies: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add ``<measure>_through``, the sum up to and including a row's value, and ``<measure>_total``.
@@ -62,6 +65,30 @@ def interpolated_quantile(share: float) -> Column:
     return below + (above - below) * F.first(position - F.floor(position))
 
 
+def quantile_brackets(shares: Sequence[float]) -> Column:
+    """An aggregate: for each share, a lower and an upper value from a sketch, sure to enclose that quantile's rank."""
+    edges = [min(max(share + side * 2 / _SKETCH_ACCURACY, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    return F.percentile_approx("value", edges, _SKETCH_ACCURACY)
+
+
+def tally_near(values: DataFrame, brackets: DataFrame, count: int) -> DataFrame:
+    """Like :func:`tally`, but exact only within a column's ``count`` ``brackets`` and for the values next to them.
+
+    Between two brackets only the least and the greatest value are told apart, so little is left to shuffle.
+    """
+    edges_passed = " + ".join(
+        f"int(brackets[{2 * at}] <= value) + int(brackets[{2 * at + 1}] < value)" for at in range(count)
+    )
+    inside = " OR ".join(f"value BETWEEN brackets[{2 * at}] AND brackets[{2 * at + 1}]" for at in range(count))
+    zones = (
+        values.join(F.broadcast(brackets), "column_name")
+        .groupBy("column_name", F.expr(edges_passed), F.expr(f"if({inside}, value, NULL)"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    ends = "if(low = high, map(low, rows), map(low, rows - 1, high, 1L))"
+    return zones.selectExpr("column_name", f"explode({ends}) AS (value, rows)")
+
+
 def quantile_cuts(values: DataFrame, bins: int = 10) -> DataFrame:
     """Per column name with values, ``cuts``: the values at positions ceil(k * n / bins) for k below ``bins``."""
     ranked = running_totals(tally(values.where(F.col("value").isNotNull())), ["rows"])

@@ -168,7 +168,7 @@ class Scorecard:
     def build(
         cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], settings: Settings
     ) -> "Scorecard":
-        """Learn from rows with a ``label``, or with counts of ``good`` and ``bad`` loans. They are read several times."""
+        """Learn from rows with a ``label``, or with counts of ``good`` and ``bad`` loans, read several times."""
         rows = screening.as_outcomes(rows)
         totals = Bin(*(total or 0 for total in rows.select(F.sum("good"), F.sum("bad")).first()))
         flat = cls(round(settings.points_for(math.log((totals.good + 0.5) / (totals.bad + 0.5)))), ())

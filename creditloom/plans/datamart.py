@@ -78,7 +78,9 @@ class Datamart:
         by_month = blanks_to_null(rows).where(on_dates(months)).hint("rebalance", "snapshot_date")
         counts = self.bronze[source.name].replace(by_month, months)
         if audit and any(counts.values()) and audit.get["rows"]:
-            log.warning("%d %s rows have an unreadable snapshot date and were not landed", audit.get["rows"], source.name)
+            log.warning(
+                "%d %s rows have an unreadable snapshot date and were not landed", audit.get["rows"], source.name
+            )
         return counts
 
     def land_extract(self, source: Source, extracts: Extracts, months: Months) -> RowCounts:

@@ -171,11 +171,15 @@ def delivered_files_backfill(
 
     def feature_branch() -> None:
         no_clicks = small_frame(spark, [], CLICKSTREAM.schema)
-        mart.store_silver_features(customers.to_silver_features(bronze(ATTRIBUTES), bronze(FINANCIALS), no_clicks), months)
+        mart.store_silver_features(
+            customers.to_silver_features(bronze(ATTRIBUTES), bronze(FINANCIALS), no_clicks), months
+        )
         mart.build_features(months)
 
     run_together(spark, [label_branch, feature_branch])
     names = ("silver_loans", "silver_features", "gold_labels", "gold_features")
-    figures = stack_tables({name: _extra_figures(mart.stores[name].read(months, extras=True)) for name in names}, "store")
+    figures = stack_tables(
+        {name: _extra_figures(mart.stores[name].read(months, extras=True)) for name in names}, "store"
+    )
     report = fill_gaps(figures, store=names, snapshot_date=months)
     return report.withColumn("extra_columns", F.coalesce("extra_columns", F.array()))

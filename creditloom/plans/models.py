@@ -44,7 +44,9 @@ class _History:
     cutoff: date
 
     @classmethod
-    def of(cls, spark: SparkSession, data: Data, months: Months, definition: LabelDefinition, cutoff: date) -> "_History":
+    def of(
+        cls, spark: SparkSession, data: Data, months: Months, definition: LabelDefinition, cutoff: date
+    ) -> "_History":
         features = inputs.gold_features(spark, data, months, [*GOLD_NUMBERS, *CREDIT_CATEGORIES])
         return cls(inputs.labels(spark, data, months, definition), features, definition.mob, cutoff)
 

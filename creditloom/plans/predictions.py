@@ -41,7 +41,9 @@ def _scores_of(day: date, models: MonthlyStore, features: DataFrame) -> DataFram
 
 def _backtest(outcomes: DataFrame) -> DataFrame:
     """Per month, the loans that were decided on its feature rows, and how well its scores ranked them."""
-    by_score = outcomes.groupBy(F.col("snapshot_date").cast("string").alias("column_name"), F.col("score").alias("value"))
+    by_score = outcomes.groupBy(
+        F.col("snapshot_date").cast("string").alias("column_name"), F.col("score").alias("value")
+    )
     tallies = scratch_table(by_score.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
     loans = tallies.groupBy(F.col("column_name").alias("feature")).agg(
         F.sum(F.col("good") + F.col("bad")).alias("labelled_rows"), F.sum("bad").alias("bad_rows")
@@ -65,7 +67,8 @@ def prediction_store_backfill(
     if not scored_months:
         raise ValueError("At least one month must be scored")
     folder = output_folder(spark, "predictions", output)
-    models, store = MonthlyStore(spark, f"{folder}/models", MODELS), MonthlyStore(spark, f"{folder}/scores", PREDICTIONS)
+    models = MonthlyStore(spark, f"{folder}/models", MODELS)
+    store = MonthlyStore(spark, f"{folder}/scores", PREDICTIONS)
     labels = scratch_table(inputs.labels(spark, data, months, definition))
     features = scratch_table(inputs.gold_features(spark, data, months, GOLD_NUMBERS))
 

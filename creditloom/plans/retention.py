@@ -71,7 +71,7 @@ def customer_retention_purge(
     cutoff: date = RETENTION_CUTOFF,
     output: str | None = None,
 ) -> DataFrame:
-    """Build all stores, erase the customers not seen since ``cutoff``, and report each month's rows before and after."""
+    """Build all stores, erase the customers not seen since ``cutoff``, and count the rows before and after."""
     mart = open_datamart(spark, output)
     mart.backfill(extracts, months)
     before = materialize(store_row_counts(mart, months).withColumnRenamed("row_count", "rows_before"))

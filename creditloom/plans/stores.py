@@ -112,9 +112,10 @@ def bronze_inferred_types(
 
     def compare(source: Source) -> list[tuple]:
         mart.land_extract(source, extracts, months)
-        silver = types_of(SILVER_LOANS if source == LOANS else SILVER_FEATURES)
+        schema = SILVER_LOANS if source == LOANS else SILVER_FEATURES
+        silver = {field.name: field.dataType.simpleString() for field in schema}
         inferred = read_csv(spark, mart.bronze[source.name].path, infer_types=True, multi_line=True).dtypes
-        return [(source.name, name, kind, silver[name].simpleString() if name in silver else None) for name, kind in inferred]
+        return [(source.name, name, kind, silver.get(name)) for name, kind in inferred]
 
     columns = chain.from_iterable(run_together(spark, [partial(compare, source) for source in MONTHLY_SOURCES]))
     return small_frame(spark, columns, "source string, column_name string, inferred_type string, silver_type string")

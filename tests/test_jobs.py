@@ -31,7 +31,9 @@ def csv_file(number, feed, *rows):
 def test_extra_columns_follow_their_lines_through_months_with_different_columns(spark, tmp_path):
     short = {name: value for name, value in loan(loan_id="rejected").items() if name != "balance"}
     files = [
-        csv_file(1, "loans", loan(Note="né"), loan(Note="", snapshot_date="01/01/2023"), loan(Note="x", snapshot_date="?")),
+        csv_file(
+            1, "loans", loan(Note="né"), loan(Note="", snapshot_date="01/01/2023"), loan(Note="x", snapshot_date="?")
+        ),
         csv_file(2, "loans", {**loan(snapshot_date=FEB), "dpd": "own", "a.b `c": "1", "ssn": "900-00-0002"}),
         csv_file(3, "loans", short),
         csv_file(4, "attributes", applicant(note="seen"), applicant(customer_id="C2", note="no finances")),
@@ -52,7 +54,10 @@ def test_extra_columns_follow_their_lines_through_months_with_different_columns(
     assert "loans__ssn" not in whole.columns
     stored = whole.select("snapshot_date", "dpd", "loans__dpd", "loans__a%2Eb%20%60c", "loans__note")
     assert_rows(stored, [(JAN, 0, None, None, "né"), (JAN, 0, None, None, None), (FEB, 0, "own", "1", None)])
-    assert_rows(spark.read.parquet(f"{root}/quarantine/lines").select("file_id", "line_no", "outcome"), [(1, 4, "unreadable_date")])
+    assert_rows(
+        spark.read.parquet(f"{root}/quarantine/lines").select("file_id", "line_no", "outcome"),
+        [(1, 4, "unreadable_date")],
+    )
     assert_rows(spark.read.parquet(f"{root}/quarantine/files").select("file_id", "missing_columns"), [(3, ["balance"])])
 
 
@@ -80,15 +85,21 @@ def test_purged_stores_equal_a_backfill_without_the_expired_customers(spark, tmp
         return {
             "loans": [loan(customer_id=name.upper(), snapshot_date=day) for name, day, _ in customers],
             "attributes": [applicant(customer_id=f" {name}", snapshot_date=day) for name, day, _ in customers],
-            "financials": [finances(customer_id=name, snapshot_date=day, monthly_balance=left) for name, day, left in customers],
+            "financials": [
+                finances(customer_id=name, snapshot_date=day, monthly_balance=left) for name, day, left in customers
+            ],
             "clickstream": [clicks(customer_id="Stays", snapshot_date=date(2025, 3, 15)), clicks(customer_id=None)],
         }
 
-    staying, expired = [("stays", JAN, "50"), ("stays", MAR, "7"), (" ", JAN, "60")], [("goes", JAN, "1"), ("goes", FEB, "1")]
+    staying, expired = [
+        ("stays", JAN, "50"), ("stays", MAR, "7"), (" ", JAN, "60")
+    ], [("goes", JAN, "1"), ("goes", FEB, "1")]
     extracts, months = write_extracts(tmp_path / "all", **sources(*staying, *expired)), [JAN, FEB, MAR]
     report = retention.customer_retention_purge(spark, extracts, months, output=str(tmp_path / "purged"))
     features = report.where("store = 'gold_features'").drop("store")
-    assert_rows(features, [(JAN, 3, 2, float(np.log([2, 12]).mean())), (FEB, 1, 0, None), (MAR, 1, 1, float(np.log(2)))])
+    assert_rows(
+        features, [(JAN, 3, 2, float(np.log([2, 12]).mean())), (FEB, 1, 0, None), (MAR, 1, 1, float(np.log(2)))]
+    )
 
     purged, rebuilt = Datamart(spark, str(tmp_path / "purged")), Datamart(spark, str(tmp_path / "rebuilt"))
     rebuilt.backfill(write_extracts(tmp_path / "fewer", **sources(*staying)), months)
@@ -99,7 +110,9 @@ def test_purged_stores_equal_a_backfill_without_the_expired_customers(spark, tmp
 
 def test_each_month_is_scored_by_a_model_of_the_labels_known_then(spark, sample_extracts, tmp_path):
     folder, scored = sample_extracts("sf0.01"), [JAN, date(2024, 3, 1)]
-    report = {row[0]: row for row in predictions.prediction_store_backfill(spark, folder, scored_months=scored).collect()}
+    report = {
+        row[0]: row for row in predictions.prediction_store_backfill(spark, folder, scored_months=scored).collect()
+    }
     assert report[JAN].training_rows == 0 and report[JAN].scored_rows > 0 and report[JAN].mean_score is None
 
     labelled = inputs.labelled_features(spark, folder, REPORTING_MONTHS, inputs.GOLD_NUMBERS).toPandas()
@@ -114,17 +127,23 @@ def test_each_month_is_scored_by_a_model_of_the_labels_known_then(spark, sample_
 
 
 def test_weighted_outcomes_give_the_model_of_their_loans(spark):
-    counted = spark.range(60).selectExpr("sin(id) AS x", "if(id % 7 = 0, NULL, id) AS y", "id % 4 AS good", "int(sin(id) * 3 + 2.5) AS bad")
+    counted = spark.range(60).selectExpr(
+        "sin(id) AS x", "if(id % 7 = 0, NULL, id) AS y", "id % 4 AS good", "int(sin(id) * 3 + 2.5) AS bad"
+    )
     labels = F.concat(F.array_repeat(F.lit(0), F.col("good").cast("int")), F.array_repeat(F.lit(1), "bad"))
     weighted = LogisticModel.fit(counted, ["x", "y"])
     plain = LogisticModel.fit(counted.select("x", "y", F.explode(labels).alias("label")), ["x", "y"])
     assert weighted.intercept == pytest.approx(plain.intercept, abs=1e-4)
     for own, other in zip(weighted.terms, plain.terms, strict=True):
-        assert (own.mean, own.stddev, own.coefficient) == pytest.approx((other.mean, other.stddev, other.coefficient), abs=1e-4)
+        assert (own.mean, own.stddev, own.coefficient) == pytest.approx(
+            (other.mean, other.stddev, other.coefficient), abs=1e-4
+        )
 
 
 def test_an_eleventh_category_reaches_the_model(spark):
-    rows = spark.range(1100).selectExpr("if(id < 60, 'rare', string(id % 10)) AS mix", "int(id < 55 OR id % 23 = 0) AS label")
+    rows = spark.range(1100).selectExpr(
+        "if(id < 60, 'rare', string(id % 10)) AS mix", "int(id < 55 OR id % 23 = 0) AS label"
+    )
     features = indicator_names(rows, ["mix"])
     encoded = with_indicators(rows, features)
     scores = dict(encoded.select("mix", LogisticModel.fit(encoded, features).probability()).distinct().collect())
@@ -137,24 +156,37 @@ def test_a_saved_scorecard_is_applied_without_refitting(spark, tmp_path, monkeyp
     Scorecard(600, (mix, rate)).to_table(spark).write.parquet(str(tmp_path / "out" / "scorecard"))
     monkeypatch.setattr(Scorecard, "build", None)
     people = [("a", "5", "Good"), ("b", "30", "Good"), ("c", "30", "Bad")]
-    granted = [("a", JULY, 0), ("a", NEXT_JULY, 0), ("a", NEXT_JULY, 0), ("b", NEXT_JULY, 0), ("b", NEXT_JULY, 200), ("c", NEXT_JULY, 200)]
+    granted = [
+        ("a", JULY, 0),
+        ("a", NEXT_JULY, 0),
+        ("a", NEXT_JULY, 0),
+        ("b", NEXT_JULY, 0),
+        ("b", NEXT_JULY, 200),
+        ("c", NEXT_JULY, 200),
+    ]
     extracts = write_extracts(
         tmp_path / "in",
         attributes=[applicant(customer_id=name) for name, *_ in people],
-        financials=[finances(customer_id=name, interest_rate=percent, credit_mix=kind) for name, percent, kind in people],
+        financials=[
+            finances(customer_id=name, interest_rate=percent, credit_mix=kind) for name, percent, kind in people
+        ],
         loans=[loan(customer_id=name, snapshot_date=day, overdue_amt=float(overdue)) for name, day, overdue in granted],
     )
     bands = models.scorecard_cutoffs(spark, extracts, output=str(tmp_path / "out")).drop("expected_bad_rate")
     later = [(620, 2, 0, 0.0, 0.4, 0.0), (580, 2, 1, 0.5, 0.8, 0.25), (520, 1, 1, 1.0, 1.0, 0.4)]
     assert_rows(bands, [("training", 620, 1, 0, 0.0, 1.0, 0.0), *(("later", *band) for band in later)])
     reasons = models.scorecard_reasons(spark, extracts, scorecard=str(tmp_path / "out" / "scorecard"))
-    expected = [("a", 625, [])] * 2 + [("b", 585, ["interest_rate"])] * 2 + [("c", 535, ["credit_mix", "interest_rate"])]
+    expected = [("a", 625, [])] * 2 + [("b", 585, ["interest_rate"])] * 2 + [
+        ("c", 535, ["credit_mix", "interest_rate"])
+    ]
     assert_rows(reasons.select("customer_id", "score", "reasons"), expected)
 
 
 def test_scorecard_jobs_run_in_turn_on_one_output(spark, awkward_extracts, tmp_path):
     card = models.scorecard_build(spark, awkward_extracts, output=str(tmp_path))
-    training = inputs.labelled_features(spark, awkward_extracts, REPORTING_MONTHS, []).where(F.col("decision_date") < NEXT_JAN)
+    training = inputs.labelled_features(
+        spark, awkward_extracts, REPORTING_MONTHS, []
+    ).where(F.col("decision_date") < NEXT_JAN)
     loans = training.count()
     per_feature = card.where("feature != 'base'").groupBy("feature").agg(F.sum(F.col("good_rows") + F.col("bad_rows")))
     assert {row[1] for row in per_feature.collect()} == {loans}
@@ -166,7 +198,13 @@ def test_survival_curve_by_hand(spark, tmp_path):
     months = month_starts("2023-04-01", "2023-07-01")
     arrears = {"bad early": [0, 200], "lost": [0, 0, 0], "bad late": [0, 0, 0, 200], "good": [0, 0, 0, 0]}
     rows = [
-        loan(loan_id=name, loan_start_date=APR, installment_num=mob, snapshot_date=months[mob], overdue_amt=float(overdue))
+        loan(
+            loan_id=name,
+            loan_start_date=APR,
+            installment_num=mob,
+            snapshot_date=months[mob],
+            overdue_amt=float(overdue),
+        )
         for name, history in arrears.items()
         for mob, overdue in enumerate(history)
     ]
@@ -184,7 +222,9 @@ def applicants(tmp_path_factory):
         tmp_path_factory.mktemp("applicants"),
         attributes=[applicant(customer_id=str(age), age=str(age)) for age in ages],
         financials=[finances(customer_id=str(age), annual_income=str(age**3)) for age in ages],
-        clickstream=[clicks(customer_id=str(age), fe_1=a, fe_2=b, fe_3=a + b) for age, (a, b) in zip(ages, measures, strict=True)],
+        clickstream=[
+            clicks(customer_id=str(age), fe_1=a, fe_2=b, fe_3=a + b) for age, (a, b) in zip(ages, measures, strict=True)
+        ],
     )
     return folder, np.array(ages[:-1], float)
 
@@ -199,7 +239,9 @@ def test_density_job_draws_the_varying_columns_of_the_kept_rows(spark, applicant
 
 
 def test_stepwise_job_drops_a_sum_and_then_one_of_two_near_twins(spark, applicants):
-    rounds = {row.feature: row.dropped_round for row in profiling.vif_stepwise_selection(spark, applicants[0]).collect()}
+    rounds = {
+        row.feature: row.dropped_round for row in profiling.vif_stepwise_selection(spark, applicants[0]).collect()
+    }
     assert "annual_income" not in rounds and rounds["interest_rate"] == 0
     assert (rounds["fe_1"], rounds["fe_2"], rounds["fe_3"]) == (1, None, None)
     assert {rounds["age"], rounds["annual_income_log"]} == {2, None}
