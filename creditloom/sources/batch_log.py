@@ -10,12 +10,16 @@ from pyspark.sql.types import StructType
 from creditloom import files
 from creditloom.months import Months, parse_date
 from creditloom.schemas import LONG, layout, types_of
+from creditloom.sources.monthly_store import COMPLETE
 from creditloom.workspace import small_frame
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows under ``<path>/<date_column>=<day>/batch=<id>/``. A retried batch overwrites its own folders."""
+    """Rows under ``<path>/<date_column>=<day>/batch=<id>/``. A retried batch overwrites its own folders.
+
+    Days are marked complete as in a monthly store, so the log can also be read as one.
+    """
 
     spark: SparkSession
     path: str
@@ -28,7 +32,10 @@ class BatchLog:
         writer = stamped.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.date_column, "batch")
         writer.parquet(self.path, mode="overwrite")
         folders = files.matching(self.spark, f"{self.path}/{self.date_column}=*/batch={batch_id}")
-        return [parse_date(folder.split("/")[-2].partition("=")[2]) for folder in folders]
+        days = [folder.rpartition("/")[0] for folder in folders]
+        if days:
+            files.leave_marker(self.spark, *(f"{day}/{COMPLETE}" for day in days))
+        return [parse_date(day.rpartition("=")[2]) for day in days]
 
     def read(self, dates: Months | None = None, before_batch: int | None = None) -> DataFrame:
         """The rows of the given dates, or of all, optionally only from the batches before a given one."""

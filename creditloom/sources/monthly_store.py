@@ -31,7 +31,7 @@ _STREAM_LOG = "_spark_metadata"
 
 # Left in a month's folder once all its files are there. It goes with the folder when the month is replaced,
 # and lists the month's extra columns.
-_COMPLETE = "_COMPLETE"
+COMPLETE = "_COMPLETE"
 
 _DAY_IN_LAST_FOLDER = r"([0-9]{4}[-_][0-9]{2}[-_][0-9]{2})[^/]*/[^/]*\z"
 
@@ -71,7 +71,8 @@ class MonthlyStore:
         built = self._extras_by_month()
         wanted = sorted(set(self._started_months() if months is None else months))
         if missing := [day for day in wanted if day not in built]:
-            raise MissingMonthsError(f"{self.path} has not been completely built for {', '.join(map(str, missing))}")
+            torn = ", as a write did not finish" if set(missing) & set(self._started_months()) else ""
+            raise MissingMonthsError(f"{self.path} has not been built for {', '.join(map(str, missing))}{torn}")
         if months is None and not any(built.values()):
             return self._scan([self.path])
         if self._is_streamed():
@@ -104,7 +105,7 @@ class MonthlyStore:
         observed = written.get
         counts = {day: observed[str(day)] for day in months}
         run_together(self.spark, [partial(self._clear, day, extras) for day, count in counts.items() if not count])
-        files.leave_marker(self.spark, *(f"{self._folder(day)}/{_COMPLETE}" for day in counts), note=" ".join(extras))
+        files.leave_marker(self.spark, *(f"{self._folder(day)}/{COMPLETE}" for day in counts), note=" ".join(extras))
         log.info("%s: %s", self.path, ", ".join(f"{day} has {count} rows" for day, count in counts.items()))
         return counts
 
@@ -114,7 +115,7 @@ class MonthlyStore:
     def _extras_by_month(self) -> dict[date, tuple[str, ...]]:
         if self._is_streamed():
             return dict.fromkeys(self._started_months(), ())
-        notes = files.marker_notes(self.spark, f"{self.path}/{self.date_column}=*/{_COMPLETE}")
+        notes = files.marker_notes(self.spark, f"{self.path}/{self.date_column}=*/{COMPLETE}")
         return {parse_date(path.split("/")[-2].partition("=")[2]): tuple(note.split()) for path, note in notes.items()}
 
     def _started_months(self) -> list[date]:
