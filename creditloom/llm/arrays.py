@@ -12,6 +12,7 @@ SLICE_BYTES = 2**17
 ROW_OVERHEAD = 64
 
 GOLDEN = 0x9E3779B97F4A7C15
+_SPANS_AT_ONCE = 2**15
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -128,13 +129,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
         unused = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
         return mix((chunks[positions] << unused) + mix(left.astype(np.uint64)))
 
-    hashes = chunk_hashes(starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    if len(long):
-        further = (lengths[long] - 1) // 8
-        skipped = 8 * ranges(np.ones_like(further), further)
-        rest = chunk_hashes(np.repeat(starts[long], further) + skipped, np.repeat(lengths[long], further) - skipped)
-        hashes[long] += np.add.reduceat(rest, offsets_of(further)[:-1])
+    def whole_hashes(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        hashes, long = chunk_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+        if len(long):
+            further = (lengths[long] - 1) // 8
+            skipped = 8 * ranges(np.ones_like(further), further)
+            rest = chunk_hashes(np.repeat(starts[long], further) + skipped, np.repeat(lengths[long], further) - skipped)
+            hashes[long] += np.add.reduceat(rest, offsets_of(further)[:-1])
+        return hashes
+
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        block = slice(first, first + _SPANS_AT_ONCE)
+        hashes[block] = whole_hashes(starts[block], lengths[block])
     return hashes
 
 

@@ -58,6 +58,9 @@ STEM_BYTES = range(3, 9)
 MIN_GAIN = 2.0
 CLEAN_TEXT_COST = 8
 
+# Terms are sorted with the number of their text in so many low bits.
+_ROW_BITS = np.uint64(24)
+
 
 def standard_voters(lexicons: Mapping[str, str] = LEXICONS) -> tuple[Voter, ...]:
     """A voter per lexicon, two that read all lexicons, and :data:`OTHER_VOTERS`."""
@@ -79,11 +82,12 @@ class Words:
         self.hashes = arrays.span_hashes(data, self.starts, self.lengths)
         self.offsets = np.searchsorted(self.starts, offsets)
 
-    def terms(self, stem: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words that have a stem of so many bytes, and its hashes. With 0, all words and their own hashes."""
+    def terms(self, stem: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Which words, of some or all, have a stem of so many bytes, and its hashes. Stem 0 is the whole word."""
+        among = np.arange(len(self.hashes)) if among is None else among
         if not stem:
-            return np.arange(len(self.hashes)), self.hashes
-        long = np.flatnonzero(self.lengths >= stem)
+            return among, self.hashes[among]
+        long = among[self.lengths[among] >= stem]
         return long, arrays.span_hashes(self.data, self.starts[long], np.full(len(long), stem))
 
 
@@ -130,11 +134,12 @@ def _same_root(term: str, other: str) -> bool:
 def adapted_lexicons(texts: pa.Array, toxic: np.ndarray) -> dict[str, str]:
     """The lexicons without the words that labelled texts show to be harmless here, and an ``induced`` one."""
     words, listed = Words(texts), np.zeros(len(texts), bool)
-    rows, lexicons = arrays.owners(words.offsets), {}
+    lexicons = {}
     for theme, entries in LEXICONS.items():
         kept = []
         for entry in entries.split():
-            holders = np.unique(rows[words.hashes == Words(pa.array([entry])).hashes[0]])
+            places = np.flatnonzero(words.hashes == Words(pa.array([entry])).hashes[0])
+            holders = np.unique(np.searchsorted(words.offsets, places, "right") - 1)
             if 2 * toxic[holders].sum() >= len(holders):
                 kept.append(entry)
                 listed[holders] = True
@@ -148,11 +153,14 @@ def _induced_terms(words: Words, toxic: np.ndarray, listed: np.ndarray) -> str:
     Terms are chosen greedily by how many toxic texts they explain. A text counts half as much with each
     term found in it, so the many chance words of one text and its copies are not taken for abuse.
     """
-    rows, holders, costs, uses = arrays.owners(words.offsets), {}, {}, {}
+    rows, holders, costs = arrays.owners(words.offsets).astype(np.int32), {}, {}
+    # Each word of a text is counted once, at one of its places.
+    places = np.argsort((words.hashes << _ROW_BITS) | rows.astype(np.uint64)).astype(np.int32)
+    places = places[arrays.changes(words.hashes[places], rows[places])]
     for stem in (0, *STEM_BYTES):
-        positions, hashes = words.terms(stem)
-        order = np.argsort((hashes >> np.uint64(24) << np.uint64(24)) | rows[positions].astype(np.uint64))
-        positions, hashes = positions[order], hashes[order] >> np.uint64(24)
+        positions, hashes = words.terms(stem, places)
+        positions = positions[np.argsort((hashes << _ROW_BITS) | rows[positions].astype(np.uint64))]
+        hashes = words.terms(stem, positions)[1]
         runs, once = arrays.run_offsets(hashes), arrays.changes(hashes, rows[positions])
         found, in_toxic = (np.diff(arrays.offsets_of(seen)[runs]) for seen in (once, once & toxic[rows[positions]]))
         cost = CLEAN_TEXT_COST * (found - in_toxic)
@@ -161,14 +169,14 @@ def _induced_terms(words: Words, toxic: np.ndarray, listed: np.ndarray) -> str:
             spelled = words.data[words.starts[own[0]] :][: stem or words.lengths[own[0]]].tobytes()
             if (term := spelled.decode(errors="ignore")).encode() == spelled:
                 term += "*" * bool(stem)
-                holders[term], costs[term], uses[term] = np.unique(rows[own]), cost[run], len(own)
+                holders[term], costs[term] = np.unique(rows[own]), cost[run]
 
     weights, chosen = (toxic & ~listed).astype(float), []
     while True:
         gains = {term: gain for term, own in holders.items() if (gain := weights[own].sum() - costs[term]) > MIN_GAIN}
         if not gains:
             return " ".join(chosen)
-        chosen.append(max(gains, key=lambda term: (gains[term], uses[term], len(term), term)))
+        chosen.append(max(gains, key=lambda term: (gains[term], len(holders[term]), len(term), term)))
         weights[holders[chosen[-1]]] /= 2
         # A longer or shorter form of the same term is no further evidence.
         stem = chosen[-1].rstrip("*")
