@@ -1,5 +1,6 @@
 """The three deduplicators and their parts, against brute force."""
 
+import hashlib
 import re
 import string
 from collections import Counter
@@ -9,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditloom.llm import jaccard_join, line_dedup, repeated_windows, union_find, verification
-from creditloom.llm.corpus import LAST_ID, Scratch
+from creditloom.llm import jaccard_join, line_dedup, queries, repeated_windows, union_find, verification
+from creditloom.llm.corpus import LAST_ID, Scratch, read_table
 from creditloom.llm.postings import shared_postings
 from creditloom.workspace import small_frame
 from tests.llm.corpora import CLASHING, bag, components, edited, frame, odd_rows, prose, words
@@ -91,6 +92,16 @@ def test_jaccard_join_matches_brute_force(spark, monkeypatch, width, percent, ti
     assert bag(found.collect()) == bag(jaccard_classes(rows, width, percent))
 
 
+def test_sample_corpus_matches_brute_force(spark, sample_extracts):
+    folder = sample_extracts("sf0.01")
+    rows = read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    assert bag(queries.near_duplicate_classes(spark, folder).collect()) == bag(jaccard_classes(rows, 4, 85))
+    assert bag(queries.repeated_passages(spark, folder).collect()) == bag(
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in without_repeats(rows, 200)
+    )
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(Random(1), 80)
     docs = frame(spark, [(5, text), (2, text + " end"), (2, text + " end"), (None, text), (7, None), (8, "")])
