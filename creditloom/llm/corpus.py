@@ -66,7 +66,7 @@ def in_fold(fold: int, folds: int) -> Column:
 def least_draws(rows: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` distinct rows in order of ``draw``, a 64-bit hash: a repeatable sample of bounded size.
 
-    Only about twice that many pass a first filter, so what tasks send to the driver doesn't grow with their number.
+    Only about twice that many pass a first filter, so what is gathered doesn't grow with the number of tasks.
     """
     share = 2 * count / max(rows.count(), 1)
     likely = rows.where(F.col("draw") < int(share * 2**64) - 2**63) if share < 1 else rows
