@@ -2,10 +2,11 @@
 
 The true label is hidden. Given it, each voter depends on at most one other, along the forest of strong
 correlations that keeps most mutual information (Chow and Liu), so voters that echo each other don't count twice.
-Expectation-maximization fits the model to counts of vote patterns; known labels, if any, anchor it.
+Expectation-maximization fits the model to counts of vote patterns. Known labels, if any, anchor it: they
+speak for the other rows with the same votes too, which keeps many unlabelled rows from outvoting them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -23,7 +24,7 @@ class LabelModel:
     """The share of label 1, each voter's parent, and its chance to vote by ``(voter, label, parent's vote)``.
 
     ``accuracies`` are the chances that a cast vote is right. ``correlations`` are those of the votes among rows
-    of one label, averaged over both.
+    of one label, averaged over both. ``anchors`` are the known labels 0 and 1, counted by pattern of votes.
     """
 
     prior: float
@@ -31,6 +32,7 @@ class LabelModel:
     chances: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
+    anchors: dict[bytes, np.ndarray] = field(default_factory=dict)
 
     def posterior(self, cast: np.ndarray, known: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of votes, or its known label."""
@@ -38,7 +40,9 @@ class LabelModel:
         chances = self.chances[np.arange(cast.shape[1]), :, above]
         evidence = np.log(np.where(cast[:, :, None], chances, 1 - chances)).sum(axis=1)
         odds = np.log(self.prior / (1 - self.prior)) + evidence[:, 1] - evidence[:, 0]
-        return np.where(known == UNKNOWN, 0.5 + 0.5 * np.tanh(odds / 2), known)
+        zeros, ones = np.array([self.anchors.get(row.tobytes(), (0, 0)) for row in cast]).reshape(-1, 2).T
+        anchored = (ones + _PSEUDO_ROWS * (0.5 + 0.5 * np.tanh(odds / 2))) / (zeros + ones + _PSEUDO_ROWS)
+        return np.where(known == UNKNOWN, anchored, known)
 
 
 def _spanning_forest(information: np.ndarray) -> np.ndarray:
@@ -83,8 +87,12 @@ def fit(cast: np.ndarray, known: np.ndarray, counts: np.ndarray, positive: np.nd
 
     ``positive`` says which voters vote for label 1. The first guess at the labels is their majority.
     """
+    anchors = {}
+    for row, label, count in zip(cast, known, counts, strict=True):
+        if label != UNKNOWN:
+            anchors.setdefault(row.tobytes(), np.zeros(2))[label] += count
     posterior = np.where(known == UNKNOWN, cast @ np.where(positive, 1, -1) > 0, known).astype(float)
     for _ in range(_ROUNDS):
-        model = _estimate(cast, counts * np.stack([1 - posterior, posterior]), positive)
+        model = replace(_estimate(cast, counts * np.stack([1 - posterior, posterior]), positive), anchors=anchors)
         posterior = model.posterior(cast, known)
     return model

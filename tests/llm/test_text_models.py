@@ -161,6 +161,14 @@ def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert model.parents[5] == 2 or model.parents[2] == 5
 
 
+def test_known_labels_speak_for_unlabelled_rows_with_the_same_votes():
+    # Three voters that agree, one that votes alone on other toxic rows, and one that votes when all abstain.
+    cast = np.array([[1, 1, 1, 0, 0], [0, 0, 0, 1, 0], [0, 0, 0, 0, 1]] * 2, bool)
+    known, counts = np.array([1, 1, 0, *[label_model.UNKNOWN] * 3]), np.array([70, 30, 900, 7_000, 3_000, 90_000])
+    model = label_model.fit(cast, known, counts, np.array([True, True, True, True, False]))
+    assert model.posterior(cast, known)[3:] == pytest.approx([1, 1, 0], abs=0.1)
+
+
 def test_toxicity_learns_unlisted_abuse_and_harmless_listed_words(spark):
     random = Random(2)
 
@@ -188,8 +196,9 @@ def test_toxicity_without_anything_to_learn_from_follows_the_voters(spark):
 
 
 def test_held_out_toxicity_accuracy(spark, sample_extracts):
-    folder = sample_extracts("sf0.01")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(
-        read_table(spark, folder, "labels"), "doc_id"
-    )
-    assert judged.selectExpr("avg(int(toxic = predicted))").first()[0] > 0.95
+    folder = sample_extracts("sf0.1")
+    scored = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = scored.join(read_table(spark, folder, "labels"), "doc_id")
+    figures = "avg(int(toxic = predicted))", "sum(toxic * predicted) / sum(toxic)"
+    accuracy, recall = judged.selectExpr(*figures).first()
+    assert accuracy > 0.97 and recall > 0.8
