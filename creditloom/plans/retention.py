@@ -1,6 +1,7 @@
 """Erasing customers who have long been inactive from all stores."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
 
@@ -29,9 +30,9 @@ def _customer() -> Column:
     return F.nullif(normalize("customer_id"), F.lit("")).alias("_customer")
 
 
-def active_customers(spark: SparkSession, extracts: Extracts, cutoff: date) -> DataFrame:
+def active_customers(sources: Iterable[DataFrame], cutoff: date) -> DataFrame:
     """The customers of whom any source has a row dated from the cutoff on."""
-    recent = (read_raw(spark, extracts, source).where(F.col("snapshot_date") >= cutoff) for source in MONTHLY_SOURCES)
+    recent = (rows.where(F.col("snapshot_date") >= cutoff) for rows in sources)
     return reduce(DataFrame.union, (rows.select(_customer()) for rows in recent)).dropna().distinct()
 
 
@@ -75,7 +76,7 @@ def customer_retention_purge(
     mart = open_datamart(spark, output)
     mart.backfill(extracts, months)
     before = materialize(store_row_counts(mart, months).withColumnRenamed("row_count", "rows_before"))
-    purge(mart, active_customers(spark, extracts, cutoff))
+    purge(mart, active_customers((read_raw(spark, extracts, source) for source in MONTHLY_SOURCES), cutoff))
 
     after = store_row_counts(mart, months).withColumnRenamed("row_count", "rows_after")
     balances = mart.gold_features.read(months).groupBy(F.lit("gold_features").alias("store"), "snapshot_date")

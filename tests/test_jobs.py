@@ -14,7 +14,8 @@ from creditloom.operators.scorecard import Bin, Characteristic, Scorecard
 from creditloom.plans import inputs, landing, models, portfolio, predictions, profiling, retention
 from creditloom.plans.datamart import Datamart
 from creditloom.policy import REPORTING_MONTHS
-from creditloom.schemas import ATTRIBUTES
+from creditloom.schemas import ATTRIBUTES, CLICKSTREAM
+from creditloom.sources.extracts import read_raw
 from creditloom.workspace import small_frame
 from tests.builders import APR, FEB, JAN, MAR, applicant, clicks, finances, loan, write_extracts
 from tests.comparison import assert_rows
@@ -105,7 +106,8 @@ def test_purged_stores_equal_a_backfill_without_the_expired_customers(spark, tmp
     rebuilt.backfill(write_extracts(tmp_path / "fewer", **sources(*staying)), months)
     for name, store in purged.stores.items():
         assert_rows(store.read(), rebuilt.stores[name].read().collect())
-    assert not any(retention.purge(purged, retention.active_customers(spark, extracts, NEXT_JAN)).values())
+    active = retention.active_customers([read_raw(spark, extracts, CLICKSTREAM)], NEXT_JAN)
+    assert not any(retention.purge(purged, active).values())
 
 
 def test_each_month_is_scored_by_a_model_of_the_labels_known_then(spark, sample_extracts, tmp_path):
