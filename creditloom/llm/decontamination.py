@@ -129,7 +129,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
     words, end excluded, from the first to the last matching window of one alignment. An item shorter
     than the window must occur whole, with fewer substitutions (:meth:`Seeds.tolerance`). One that is
     null or shorter than every mask is too common a phrase to be evidence, and matches nothing. A null
-    ``item_id`` is reported as null, and repeated items once. Repeated rows each get the same result.
+    ``item_id`` is reported as null, and repeated items once. A null or empty text is clean, as is every
+    text if the benchmark is empty. Each row, repeated or without an id, gets its text's result.
     """
     rows = docs.select("doc_id", *row_key()).join(_overlaps(docs, benchmark, seeds), ROW, "left")
     overlaps = F.coalesce("overlaps", F.array())

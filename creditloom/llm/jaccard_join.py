@@ -223,7 +223,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
     Documents link if their similarity is at least the threshold, a tie included. One without words
     links with nothing. ``component_id`` is null only if no row of the component has an id. Rows that
-    share an id are judged each by its own text.
+    share an id are judged each by its own text. A null text has no words, a long one is read whole, a
+    repeated row gets its result each time, and other columns are ignored.
     """
     rows = docs.select("doc_id", *row_key()).join(_classes(docs, width, threshold), ROW)
     least = F.when(F.col("component_id") == F.col("row_id"), F.col("doc_id")).otherwise(F.col("component_id"))

@@ -121,7 +121,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest language ``lang_pred`` and its posterior probability ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    has learned no language. A tie goes to the first language in the alphabet.
+    has learned no language. A tie goes to the first language in the alphabet. Long texts are read whole.
+    Each row, repeated or without an id, gets its own result; other columns are ignored.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = np.array([*model.languages, UNDETERMINED], object), model.log_priors

@@ -123,7 +123,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """``doc_id``, the ``text`` that is left, ``n_lines`` before, ``n_removed``, and the ``removed`` line numbers.
 
     Line numbers start at 0. A null text stays null and has no lines. Different texts under one id are
-    ordered by their hash. Rows equal in id and text are one document, and each gets its result.
+    ordered by their hash. Rows equal in id and text are one document, and each gets its result. A
+    similarity equal to the threshold links. Null ids come last, and other columns are ignored.
     """
     return _deduplicated(docs.select("doc_id", "text"), similarity).select(
         "document.doc_id",

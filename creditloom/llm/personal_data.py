@@ -121,7 +121,8 @@ def find_personal_data(docs: DataFrame, model: Tagger) -> DataFrame:
     """``doc_id`` and ``spans``: ``(kind, start, end, by_rule)`` in code points, by kind and then start.
 
     The end is excluded. All spans of the rules are there, and may overlap if their kinds differ. The
-    tagger's are added where no rule found anything. A null or empty text has no spans.
+    tagger's are added where no rule found anything. A null or empty text has no spans, and a long one is
+    read whole. Each row, repeated or without an id, gets its own result; other columns are ignored.
     """
     texts = docs.select("doc_id", valid_text())
     return map_texts(texts, lambda part: [_spans_per_text(part, model)], f"spans {_SPANS}", slice_bytes=_SLICE_BYTES)
@@ -137,7 +138,10 @@ def _masked(text: str, spans: list[tuple]) -> str:
 
 
 def mask_personal_data(docs: DataFrame, model: Tagger) -> DataFrame:
-    """``doc_id`` and ``text`` with a marker such as ``<EMAIL>`` for each span, or each run of overlapping ones."""
+    """``doc_id`` and ``text`` with a marker such as ``<EMAIL>`` for each span, or each run of overlapping ones.
+
+    A null text comes back empty.
+    """
 
     def kernel(texts: pa.Array) -> list:
         return [list(map(_masked, texts.to_pylist(), _spans_per_text(texts, model)))]

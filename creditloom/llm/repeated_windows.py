@@ -188,7 +188,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Every occurrence goes, the first too, and windows are judged on the input. They may overlap and lie
     in one text, but never cross from one text to the next. Repeated rows are copies of each other. A
-    cut may fall inside a character, so ``kept`` is binary.
+    cut may fall inside a character, so ``kept`` is binary. A null text has no bytes, and one shorter than
+    ``length`` loses none. Null and shared ids change nothing, and other columns are ignored.
     """
     if length < 1:
         raise ValueError("The length must be positive")

@@ -87,7 +87,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     Spans are ordered by start, then as the rules are. Those of different kinds may overlap. A rule
     with mandatory trigrams is run only on the texts that the index names for it, and any other on all
     texts. ``index`` is a stored :func:`trigrams.build_index` of the same documents; by default the
-    posting lists that the rules need are built here. Repeated rows each get the same spans.
+    posting lists that the rules need are built here. A null or empty text has no spans, and a long one is
+    searched whole. Each row, repeated or without an id, gets its text's spans; other columns are ignored.
     """
     if not rules:
         raise ValueError("At least one rule is needed")

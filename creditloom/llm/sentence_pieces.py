@@ -233,7 +233,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null or empty text has no tokens. Characters outside the vocabulary become byte pieces, or the
     unknown piece if the model has none. Unless the model normalizes its input, a literal U+2581 is
-    such a character and not a space, so that it survives decoding.
+    such a character and not a space, so that it survives decoding. Long texts are encoded whole. Each
+    row, repeated or without an id, gets its own result; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -173,7 +173,8 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, the probability ``score`` that its text is toxic, and ``predicted``: 1 from 0.5 up, else 0.
 
-    Only the text is read. A null or empty one is scored like any other in which nobody finds abuse.
+    Only the text is read, however long. A null or empty one is scored like any other in which nobody finds
+    abuse. Each row, repeated or without an id, gets its own result; other columns are ignored.
     """
     scored = _scored(docs.select("doc_id", valid_text()), model)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

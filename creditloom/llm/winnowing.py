@@ -57,7 +57,10 @@ def _jaccard(left: set[int], right: set[int]) -> float:
 
 
 def fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``fingerprint``. Equal texts have equal fingerprints, whatever rows surround them."""
+    """``doc_id`` and ``fingerprint``. Equal texts have equal fingerprints, whatever rows surround them.
+
+    Long texts are read whole. Each row, repeated or without an id, gets its own result; other columns are ignored.
+    """
     return compare(docs.select("doc_id", "text"), [], gram, window)
 
 
