@@ -199,7 +199,7 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         contenders = scratch.table(_contenders(signatures))
         texts = keyed_texts(docs).join(contenders.hint("shuffle_hash"), ROW).dropDuplicates(["node"]).drop(*ROW)
         sets = scratch.table(map_texts(texts, packed_sets, "payload binary, elements long"))
-        groups = scratch.table(verification.candidate_groups(scratch.table(_buckets(_index(sets, scheme), scratch))))
+        groups = verification.candidate_groups(scratch.table(_buckets(_index(sets, scheme), scratch)), scratch)
         linked = verification.similar_components(
             groups, sets, lambda payloads: arrays.unpacked(payloads, np.uint64), scheme.threshold, scratch
         )

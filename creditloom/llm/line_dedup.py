@@ -78,7 +78,7 @@ def _near_copies(lines: DataFrame, count: int, similarity: LineSimilarity, scrat
 
     texts = lines.select("node", F.make_valid_utf8("line").alias("line"))
     buckets = scratch.table(shared_postings(texts, postings, count * similarity.bands))
-    groups = scratch.table(verification.candidate_groups(buckets.withColumn("probes", F.lit(True))))
+    groups = verification.candidate_groups(buckets.withColumn("probes", F.lit(True)), scratch)
     # With nothing built on it, Spark can split this join where one line fills a third of the corpus.
     wanted = scratch.table(texts.join(groups.select("node").hint("shuffle_hash"), "node", "left_semi"))
     payloads = wanted.select("node", F.col("line").alias("payload")).dropDuplicates(["node"])

@@ -98,7 +98,7 @@ def _links(tiles: DataFrame, to_sets: ToSets, threshold: Fraction) -> DataFrame:
     return map_batches(rows.sortWithinPartitions("label", "tile"), work, "a long, b long")
 
 
-def candidate_groups(buckets: DataFrame) -> DataFrame:
+def candidate_groups(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     """The members ``(label, node, probes)`` of the groups that buckets ``(key, node, probes)`` are pooled into.
 
     Two nodes are candidates if they share a bucket in which at least one of them probes.
@@ -106,8 +106,9 @@ def candidate_groups(buckets: DataFrame) -> DataFrame:
     labels = buckets.groupBy("key").agg(
         F.min("node").alias("label"), F.max("node").alias("last"), F.max("probes").alias("probed")
     )
-    members = buckets.join(labels.where("probed AND label != last").select("key", "label"), "key")
-    return members.groupBy("label", "node").agg(F.max("probes").alias("probes"))
+    # Against a stored table, Spark can split this join where one bucket holds a third of the nodes.
+    members = buckets.join(scratch.table(labels.where("probed AND label != last").select("key", "label")), "key")
+    return scratch.table(members.groupBy("label", "node").agg(F.max("probes").alias("probes")))
 
 
 def _tile_count() -> Column:
