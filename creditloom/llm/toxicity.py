@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditloom.llm import arrays, label_model
 from creditloom.llm.corpus import Scratch, least_draws, map_texts, text_of, valid_text
 from creditloom.llm.label_model import UNKNOWN, LabelModel
-from creditloom.llm.toxicity_voters import Panel, Voter, Words, adapted_lexicons, standard_voters
+from creditloom.llm.toxicity_voters import Panel, Voter, Words, adapted_voters
 
 THRESHOLD = 0.5
 WORD_BITS = 20
@@ -144,7 +144,7 @@ def train(
         if voters is None:
             seeds = scratch.table(rows.drop("text").join(agreed.dropna(), "doc_id").drop("doc_id"))
             texts, seeds = _sample(docs, seeds, sample_rows, sample_bytes)
-            voters = standard_voters(adapted_lexicons(texts, seeds["known"].to_numpy() == 1))
+            voters = adapted_voters(texts, seeds["known"].to_numpy() == 1)
         panel, toxic = Panel(voters), np.array([voter.toxic for voter in voters])
         bits = 1 << np.arange(len(voters))
 

@@ -1,5 +1,7 @@
 """Noisy voters on whether a text is toxic. Each either casts its one vote or abstains."""
 
+import heapq
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +16,9 @@ from creditloom.llm import arrays
 class Voter:
     """Votes ``toxic`` or clean if a text has ``at_least`` so many of its ``words``, or matches its RE2 ``pattern``.
 
-    With ``at_least=0`` it votes if the text has none of the words. Words are lower-case and separated by
-    spaces. One that ends in ``*`` is a stem, and stands for all words that begin so.
+    A word that is repeated counts once towards that number, but each time towards ``min_share``, the share of
+    the text's words that they must make up. With ``at_least=0`` it votes if the text has none of the words.
+    Words are lower-case and separated by spaces. One that ends in ``*`` stands for all words that begin so.
     """
 
     name: str
@@ -23,6 +26,7 @@ class Voter:
     words: str = ""
     at_least: int = 1
     pattern: str = ""
+    min_share: float = 0.0
 
 
 # Abusive words by theme, in English and then German, French and Spanish.
@@ -52,11 +56,28 @@ OTHER_VOTERS = (
 # Votes are packed into the bits of one integer, and the label model holds one row per pattern of them.
 MAX_VOTERS = 20
 
-# An induced term is a word or a stem of so many bytes. It must explain several toxic texts, and many more
-# for each clean text that it is found in.
-STEM_BYTES = range(3, 9)
-MIN_GAIN = 2.0
-CLEAN_TEXT_COST = 8
+
+@dataclass(frozen=True)
+class Induction:
+    """What makes a term of a lexicon: a whole word, stem 0, or the start of one of so many bytes.
+
+    The toxic texts that it is found in must outweigh ``clean_cost`` for each clean one by over ``min_gain``. A text's
+    weight shrinks by ``decay`` with each term found in it, so that the many chance words of one text and its
+    copies are not taken for abuse.
+    """
+
+    stems: tuple[int, ...]
+    clean_cost: float
+    decay: float
+    min_gain: float
+
+
+# Terms that are abuse on their own, and words that clean texts use too, but seldom several at once.
+TELLING = Induction(stems=(0, 3, 4, 5, 6, 7, 8), clean_cost=8, decay=0.5, min_gain=2)
+SUGGESTIVE = Induction(stems=(0,), clean_cost=1, decay=0.9, min_gain=1.5)
+
+# Suggestive words must make up this share of a text, as a long one holds a few by chance.
+SUGGESTIVE_SHARE = 0.002
 
 # Terms are sorted with the number of their text in so many low bits.
 _ROW_BITS = np.uint64(24)
@@ -108,31 +129,43 @@ class Panel:
 
     def votes(self, texts: pa.Array, words: Words) -> np.ndarray:
         """Whether each voter, a column, votes on each text."""
-        hits = np.zeros((len(texts), len(self.voters)), np.int64)
+        hits, different = np.zeros((2, len(texts), len(self.voters)), np.int64)
         for stem, terms in self._lists.items():
             positions, hashes = words.terms(stem)
             sieve = np.zeros(2**18, bool)
             sieve[[term >> 46 for term in terms]] = True
             at = np.flatnonzero(sieve[hashes >> np.uint64(46)])
-            for row, term in zip(np.searchsorted(words.offsets, positions[at], "right") - 1, hashes[at].tolist()):
+            rows = np.searchsorted(words.offsets, positions[at], "right") - 1
+            uses = Counter(zip(rows.tolist(), hashes[at].tolist(), words.hashes[positions[at]].tolist()))
+            for (row, term, _), count in uses.items():
                 if term in terms:
-                    hits[row] += terms[term]
+                    hits[row] += count * terms[term]
+                    different[row] += terms[term]
 
         cast = np.empty(hits.shape, bool)
         for column, voter in enumerate(self.voters):
             if voter.pattern:
                 cast[:, column] = pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)
+            elif voter.at_least:
+                dense = hits[:, column] >= voter.min_share * np.diff(words.offsets)
+                cast[:, column] = dense & (different[:, column] >= voter.at_least)
             else:
-                cast[:, column] = hits[:, column] >= voter.at_least if voter.at_least else hits[:, column] == 0
+                cast[:, column] = hits[:, column] == 0
         return cast
 
 
 def _same_root(term: str, other: str) -> bool:
+    """Whether one term is a longer or shorter form of the other, and so no further evidence."""
+    term, other = term.rstrip("*"), other.rstrip("*")
     return term.startswith(other) or other.startswith(term)
 
 
-def adapted_lexicons(texts: pa.Array, toxic: np.ndarray) -> dict[str, str]:
-    """The lexicons without the words that labelled texts show to be harmless here, and an ``induced`` one."""
+def adapted_voters(texts: pa.Array, toxic: np.ndarray) -> tuple[Voter, ...]:
+    """The standard voters, adapted to labelled texts.
+
+    Listed words that prove harmless here are dropped. From the toxic texts without a listed word come a lexicon
+    of :data:`TELLING` terms, and two voters that count :data:`SUGGESTIVE` words.
+    """
     words, listed = Words(texts), np.zeros(len(texts), bool)
     lexicons = {}
     for theme, entries in LEXICONS.items():
@@ -144,27 +177,27 @@ def adapted_lexicons(texts: pa.Array, toxic: np.ndarray) -> dict[str, str]:
                 kept.append(entry)
                 listed[holders] = True
         lexicons[theme] = " ".join(kept)
-    return {**lexicons, "induced": _induced_terms(words, toxic, listed)}
+    telling, suggestive = (_induced_terms(words, toxic, listed, rule) for rule in (TELLING, SUGGESTIVE))
+    counting = (Voter(f"suggestive_{count}", True, suggestive, count, min_share=SUGGESTIVE_SHARE) for count in (2, 3))
+    return *standard_voters({**lexicons, "induced": telling}), *counting
 
 
-def _induced_terms(words: Words, toxic: np.ndarray, listed: np.ndarray) -> str:
-    """Words and stems that mark the toxic texts in which no listed word is found.
-
-    Terms are chosen greedily by how many toxic texts they explain. A text counts half as much with each
-    term found in it, so the many chance words of one text and its copies are not taken for abuse.
-    """
+def _induced_terms(words: Words, toxic: np.ndarray, listed: np.ndarray, rule: Induction) -> str:
+    """Terms that mark the toxic texts in which no listed word is found, chosen greedily by how many they explain."""
     rows, holders, costs = arrays.owners(words.offsets).astype(np.int32), {}, {}
     # Each word of a text is counted once, at one of its places.
     places = np.argsort((words.hashes << _ROW_BITS) | rows.astype(np.uint64)).astype(np.int32)
     places = places[arrays.changes(words.hashes[places], rows[places])]
-    for stem in (0, *STEM_BYTES):
+    for stem in rule.stems:
         positions, hashes = words.terms(stem, places)
         positions = positions[np.argsort((hashes << _ROW_BITS) | rows[positions].astype(np.uint64))]
         hashes = words.terms(stem, positions)[1]
         runs, once = arrays.run_offsets(hashes), arrays.changes(hashes, rows[positions])
-        found, in_toxic = (np.diff(arrays.offsets_of(seen)[runs]) for seen in (once, once & toxic[rows[positions]]))
-        cost = CLEAN_TEXT_COST * (found - in_toxic)
-        for run in np.flatnonzero(in_toxic - cost > MIN_GAIN):
+        in_clean, in_unexplained = (
+            np.diff(arrays.offsets_of(once & kind[rows[positions]])[runs]) for kind in (~toxic, toxic & ~listed)
+        )
+        cost = rule.clean_cost * in_clean
+        for run in np.flatnonzero(in_unexplained - cost > rule.min_gain):
             own = positions[runs[run] : runs[run + 1]]
             spelled = words.data[words.starts[own[0]] :][: stem or words.lengths[own[0]]].tobytes()
             if (term := spelled.decode(errors="ignore")).encode() == spelled:
@@ -172,12 +205,18 @@ def _induced_terms(words: Words, toxic: np.ndarray, listed: np.ndarray) -> str:
                 holders[term], costs[term] = np.unique(rows[own]), cost[run]
 
     weights, chosen = (toxic & ~listed).astype(float), []
-    while True:
-        gains = {term: gain for term, own in holders.items() if (gain := weights[own].sum() - costs[term]) > MIN_GAIN}
-        if not gains:
-            return " ".join(chosen)
-        chosen.append(max(gains, key=lambda term: (gains[term], len(holders[term]), len(term), term)))
-        weights[holders[chosen[-1]]] /= 2
-        # A longer or shorter form of the same term is no further evidence.
-        stem = chosen[-1].rstrip("*")
-        holders = {term: holders[term] for term in gains if not _same_root(term.rstrip("*"), stem)}
+
+    def offer(term: str) -> tuple:
+        return costs[term] - weights[holders[term]].sum(), -len(holders[term]), -len(term), term
+
+    # Gains only fall, so a term whose offer still stands when it comes first is the best.
+    offers = sorted(map(offer, holders))
+    while offers and -offers[0][0] > rule.min_gain:
+        best = heapq.heappop(offers)
+        term = best[-1]
+        if (current := offer(term)) != best:
+            heapq.heappush(offers, current)
+        elif not any(_same_root(term, other) for other in chosen):
+            chosen.append(term)
+            weights[holders[term]] *= rule.decay
+    return " ".join(chosen)

@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from creditloom.llm import arrays, label_model, language, queries, sentence_pieces, toxicity, winnowing
 from creditloom.llm.corpus import read_table
 from creditloom.llm.sentence_pieces import PieceModel
+from creditloom.llm.toxicity_voters import Panel, Voter, Words, adapted_voters
 from creditloom.workspace import small_frame
 from tests.llm.corpora import bag, frame, odd_rows, prose, words
 
@@ -188,6 +189,26 @@ def test_toxicity_learns_unlisted_abuse_and_harmless_listed_words(spark):
     assert bag(toxicity.drop_toxic(docs, model).collect()) == bag(docs.where(~toxic).collect())
 
 
+def test_a_counting_voter_needs_different_words_that_are_not_lost_in_a_long_text():
+    voter = Voter("pair", True, "grub slug mud*", at_least=2, min_share=0.01)
+    texts = pa.array(["grub SLUG", "grub grub grub", "muddy mudlark", "grub slug " + "leaf " * 300, ""])
+    assert Panel([voter]).votes(texts, Words(texts))[:, 0].tolist() == [True, False, True, False, False]
+
+
+def test_words_that_clean_texts_use_too_count_only_together():
+    random = Random(3)
+    marks = words(random, 12)
+
+    def text(count):
+        return " ".join(words(random, 40) + random.sample(marks, count))
+
+    counts = [3] * 60 + [1] * 60 + [0] * 100
+    voters = adapted_voters(pa.array(map(text, counts)), np.array(counts) == 3)
+    unseen = pa.array(map(text, [3] * 20 + [1] * 20))
+    abusive = Panel(voters).votes(unseen, Words(unseen))[:, [voter.name == "suggestive_2" for voter in voters]]
+    assert abusive[:, 0].tolist() == [True] * 20 + [False] * 20
+
+
 def test_toxicity_without_anything_to_learn_from_follows_the_voters(spark):
     model = toxicity.train(frame(spark, []))
     scored = toxicity.score(frame(spark, [(1, "stupid loser"), (2, "good day"), (3, None)]), model)
@@ -201,4 +222,4 @@ def test_held_out_toxicity_accuracy(spark, sample_extracts):
     judged = scored.join(read_table(spark, folder, "labels"), "doc_id")
     figures = "avg(int(toxic = predicted))", "sum(toxic * predicted) / sum(toxic)"
     accuracy, recall = judged.selectExpr(*figures).first()
-    assert accuracy > 0.97 and recall > 0.8
+    assert accuracy > 0.98 and recall > 0.9
