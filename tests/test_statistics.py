@@ -96,6 +96,15 @@ def test_sigma_clipping_matches_a_plain_loop(spark, table):
         )
 
 
+def test_sigma_clipping_that_cuts_into_the_pooled_middle_stays_exact(spark):
+    # Each power of ten is clipped in turn, until far more than a tail's share is gone.
+    values = [1e9 + number % 3 for number in range(80)] + [1e9 + 10.0**power for power in range(2, 17)]
+    rows = spark.createDataFrame([(value,) for value in values], "amount double")
+    ((_, count, rounds, kept, mean, stddev, least, greatest),) = distributions.sigma_clip(rows, ["amount"]).collect()
+    assert (count, rounds, kept, least, greatest) == (95, 15, 80, 1e9, 1e9 + 2)
+    assert (mean - 1e9, stddev) == pytest.approx((np.mean(values[:80]) - 1e9, np.std(values[:80], ddof=1)))
+
+
 def test_each_pair_is_correlated_on_its_own_rows(spark, table):
     found = {
         row[:2]: row[2:] for row in correlation.pairwise_correlations(spread_out(spark, table), list(table)).collect()
