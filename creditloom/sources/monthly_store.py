@@ -33,6 +33,11 @@ _STREAM_LOG = "_spark_metadata"
 # and lists the month's extra columns.
 COMPLETE = "_COMPLETE"
 
+# What that marker says while some of the month's buckets are being replaced.
+_UNFINISHED = "?"
+
+BUCKET = "bucket"
+
 _DAY_IN_LAST_FOLDER = r"([0-9]{4}[-_][0-9]{2}[-_][0-9]{2})[^/]*/[^/]*\z"
 
 
@@ -109,6 +114,21 @@ class MonthlyStore:
         log.info("%s: %s", self.path, ", ".join(f"{day} has {count} rows" for day, count in counts.items()))
         return counts
 
+    def replace_buckets(self, rows: DataFrame, months: Months) -> None:
+        """Replace the buckets of ``months`` that ``rows`` name in a column ``bucket``. Other buckets stay.
+
+        Each is a folder within its month, so a store is written either this way or by whole months. The
+        months can't be read until the write, or a repeat of it, has finished.
+        """
+        if not months:
+            return
+        markers = [f"{self._folder(day)}/{COMPLETE}" for day in months]
+        selected = rows.where(on_dates(months, self.date_column)).select(*self.schema.names, BUCKET)
+        writer = self._writer(selected.hint("rebalance", self.date_column, BUCKET))
+        files.leave_marker(self.spark, *markers, note=_UNFINISHED)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.date_column, BUCKET).save(self.path)
+        files.leave_marker(self.spark, *markers)
+
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
 
@@ -116,7 +136,8 @@ class MonthlyStore:
         if self._is_streamed():
             return dict.fromkeys(self._started_months(), ())
         notes = files.marker_notes(self.spark, f"{self.path}/{self.date_column}=*/{COMPLETE}")
-        return {parse_date(path.split("/")[-2].partition("=")[2]): tuple(note.split()) for path, note in notes.items()}
+        days = {parse_date(path.split("/")[-2].partition("=")[2]): note for path, note in notes.items()}
+        return {day: tuple(note.split()) for day, note in days.items() if note != _UNFINISHED}
 
     def _started_months(self) -> list[date]:
         prefix = f"{self.date_column}="

@@ -1,28 +1,34 @@
 """The silver feature store, kept current from three independent streams."""
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from creditloom.functions import text
 from creditloom.functions.dates import on_dates
 from creditloom.operators import customers
 from creditloom.plans.datamart import Datamart
 from creditloom.schemas import CUSTOMER_SOURCES, PERSONAL_COLUMNS
 from creditloom.sources.batch_log import BatchLog
 from creditloom.sources.extracts import Extracts
+from creditloom.sources.merged_table import DEFAULT_BUCKETS
+from creditloom.sources.monthly_store import BUCKET
 from creditloom.streaming.job import StreamJob, replay
 
 
 class SilverFeatures(StreamJob):
-    """Logs arriving rows without their personal data, and rejoins the months that a batch touches.
+    """Logs arriving rows without their personal data, and rejoins the buckets of customers that a batch touches.
 
     A stream-to-stream outer join can't take back a row that it has emitted with nulls, and a match
-    may come any time later. Rejoining a month from the log can, and gives the rows of a batch build.
+    may come any time later. Rejoining a bucket from the log can, and gives the rows of a batch build.
+    The number of ``buckets`` per month is part of the layout and must stay the same.
     """
 
     sources = CUSTOMER_SOURCES
+    buckets = DEFAULT_BUCKETS
 
     def writers(self) -> dict[str, DataStreamWriter]:
         tagged = (
@@ -33,17 +39,27 @@ class SilverFeatures(StreamJob):
         return {"features": rows.where(on_dates(self.months)).writeStream.foreachBatch(self.update)}
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
-        """Log a batch and replace its months in the store. Both are safe to repeat."""
-        log = BatchLog(self.spark, f"{self.folder}/arrivals", rows.schema.toNullable())
-        touched = log.append(rows, batch_id)
-        arrived = log.read(touched)
+        """Log a batch and replace its buckets in the store. Both are safe to repeat."""
+        rows = rows.withColumn(BUCKET, self._bucket(text.normalize("customer_id")))
+        log = BatchLog(self.spark, f"{self.folder}/arrivals", rows.schema.toNullable(), order=(BUCKET,))
+        months = log.append(rows, batch_id)
+        if not months:
+            return
+        touched = log.read(months, from_batch=batch_id).groupBy("snapshot_date").agg(F.collect_set(BUCKET)).collect()
+        in_touched = ((F.col("snapshot_date") == day) & F.col(BUCKET).isin(buckets) for day, buckets in touched)
+        arrived = log.read(months).where(reduce(or_, in_touched))
         tables = (
             arrived.where(F.col("source") == source.name).select(
                 [name for name in source.schema.names if name not in PERSONAL_COLUMNS]
             )
             for source in self.sources
         )
-        Datamart(self.spark, self.folder).store_silver_features(customers.to_silver_features(*tables), touched)
+        features = customers.to_silver_features(*tables).withColumn(BUCKET, self._bucket(F.col("customer_id")))
+        Datamart(self.spark, self.folder).silver_features.replace_buckets(features, months)
+
+    def _bucket(self, customer_id: Column) -> Column:
+        """The bucket of a normalized id. Cleaning turns an empty id into a missing one, so both have the same."""
+        return F.pmod(F.hash(F.coalesce(customer_id, F.lit(""))), F.lit(self.buckets))
 
     def read(self) -> DataFrame:
         store = Datamart(self.spark, self.folder).silver_features

@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from creditloom.plans.datamart import Datamart
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, CORRECTIONS, FINANCIALS, LOANS
+from creditloom.sources.monthly_store import MissingMonthsError
 from creditloom.streaming.features import SilverFeatures
 from creditloom.streaming.job import replay
 from creditloom.streaming.loans import BronzeLoans, CorrectedLoans, GoldLabels, LoanStatus
@@ -104,6 +106,29 @@ def test_late_match_replaces_the_row_with_nulls(spark, feed, tmp_path):
     assert {"name", "ssn"}.isdisjoint(spark.read.parquet(str(tmp_path / "job" / "arrivals")).columns)
 
 
+def test_one_late_row_rewrites_only_its_own_bucket(feed, tmp_path):
+    ids = [f"c{number}" for number in range(60)] + [None, "", " "]
+    applicants = [applicant(customer_id=one, snapshot_date=day) for one in ids for day in (JAN, FEB)]
+    feed(SilverFeatures, (ATTRIBUTES, applicants), (FINANCIALS, []), (CLICKSTREAM, []))
+    before = set((tmp_path / "job" / "silver").rglob("*.parquet"))
+    stored = feed(SilverFeatures, (FINANCIALS, [finances(customer_id=" C7 ")]))
+    after = set((tmp_path / "job" / "silver").rglob("*.parquet"))
+    assert (len(before), len(before - after), len(after - before)) == (2 * SilverFeatures.buckets, 1, 1)
+    assert_rows(stored.where("interest_rate IS NOT NULL").select("customer_id", "snapshot_date"), [("c7", JAN)])
+    assert feed(SilverFeatures, (ATTRIBUTES, [applicant(customer_id="")])).count() == len(applicants) + 1
+
+
+def test_month_is_refused_until_its_buckets_are_replaced(spark, feed, tmp_path):
+    rows = feed(SilverFeatures, (ATTRIBUTES, [applicant()]), (FINANCIALS, []), (CLICKSTREAM, []))
+    store = Datamart(spark, str(tmp_path / "copy")).silver_features
+    with pytest.raises(Exception, match="lost"):
+        store.replace_buckets(rows.withColumn("bucket", F.raise_error("lost").cast("int")), [JAN])
+    with pytest.raises(MissingMonthsError, match="did not finish"):
+        store.read()
+    store.replace_buckets(rows.withColumn("bucket", F.lit(0)), [JAN, FEB])
+    assert (store.months(), store.read().count(), store.read([FEB]).count()) == ([JAN, FEB], 1, 0)
+
+
 def test_late_report_counts_in_its_own_month(feed):
     feed(BadRateMonitor, (LOANS, [loan(), loan(snapshot_date=FEB)]))
     figures = feed(BadRateMonitor, (LOANS, [loan(overdue_amt=100.0)]))
