@@ -165,6 +165,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = _new_folder(spark)
+        self._tables: list[tuple[DataFrame, str]] = []
 
     def __enter__(self) -> "Scratch":
         return self
@@ -174,4 +175,14 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and return them as read back."""
-        return _write(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        self._tables.append((_write(rows, folder), folder))
+        return self._tables[-1][0]
+
+    def replace(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        """Like :meth:`table`, for the next step of an iteration: ``earlier`` is then removed if it was stored here."""
+        table = self.table(rows)
+        for stored, folder in self._tables:
+            if stored is earlier:
+                files.remove(self._spark, folder)
+        return table

@@ -1,22 +1,27 @@
 """Each corpus operator applied, with its production settings, to the tables in a folder."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm import (
+    clustering,
     decontamination,
     jaccard_join,
     language,
     line_dedup,
+    periodic_runs,
     personal_data,
     repeated_windows,
     secret_scan,
     sentence_pieces,
+    sharding,
     toxicity,
 )
 from creditloom.llm.corpus import in_fold, read_documents, read_table, span_list
+from creditloom.workspace import over_all_cores, small_frame
 
 
 def _span_summary(base: Column, kinds: Sequence[str]) -> list[Column]:
@@ -87,3 +92,50 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of every document under a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard_join.near_duplicates(read_documents(spark, folder), width=4, threshold=0.85)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 24 shards, whose numbers of rows differ by at most one.
+
+    ``grown_shard`` is null: under bounded loads a row's next shard depends on the others, not on its key alone.
+    """
+    ring = sharding.Ring(shards=24, balance="rows")
+    return sharding.assign_shards(read_documents(spark, folder), ring).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit(ring.balance).alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 16 after three rounds, with the inertias and a digest of its centroid."""
+    embeddings = over_all_cores(read_table(spark, folder, "embeddings"))
+    found = clustering.cluster(embeddings, clusters=16, dimensions=64, rounds=3)
+    digests = (hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids)
+    total = clustering.as_long(sum(found.inertias))
+    summaries = small_frame(
+        spark,
+        ((number, clustering.as_long(found.inertias[number]), total, digest) for number, digest in enumerate(digests)),
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.assignments.join(F.broadcast(summaries), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the first of the longest, and digests of them and of what is left."""
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return periodic_runs.find_runs(docs, min_words=6, min_repeats=4).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
