@@ -12,16 +12,26 @@ from pyspark.sql import SparkSession
 from creditloom.catalog import JOBS, STREAMS, parameters
 from creditloom.months import Months, month_starts, parse_date
 from creditloom.operators.schema import MissingColumnsError
-from creditloom.plans import maintenance, profiling, stores
+from creditloom.plans import maintenance, profiling, retention, stores
+from creditloom.plans import versions as store_versions
 from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
 from creditloom.schemas import ALL_SOURCES, CORRECTIONS, LOANS, MONTHLY_SOURCES
 from creditloom.session import get_session
-from creditloom.sources.extracts import Extracts, MissingExtractError, extract_path, read_extract
+from creditloom.sources.extracts import Extracts, MissingExtractError, extract_path, read_extract, read_raw
+from creditloom.sources.manifest import ConcurrentWriteError, MissingVersionError
 from creditloom.sources.monthly_store import MissingMonthsError
 from creditloom.sources.tables import save_table
 
 _SHOWN_ROWS = 200
+_USER_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    MissingColumnsError,
+    MissingExtractError,
+    MissingMonthsError,
+    MissingVersionError,
+)
 
 
 def _months(args: Namespace) -> Months:
@@ -46,7 +56,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Build bronze, silver and gold for a range of months, carrying on if the same backfill stopped early."""
+    """Build bronze, silver and gold for a range of months, writing only the months that are missing or stale."""
     common = {"months": _months(args), "output": args.datamart, "resume": not args.start_over}
     if not common["months"]:
         print("The range holds no months; nothing was changed")
@@ -59,6 +69,42 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     report.orderBy(report.columns).show(_SHOWN_ROWS, truncate=False)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring all stores in line with a new delivery in one version, and show the months that were rebuilt."""
+    with Datamart(spark, args.datamart).publication("refreshed from a new delivery") as draft:
+        delivery = draft.delivery(_extracts(spark, args))
+        report = store_versions.refresh_and_compare(draft, delivery, _months(args), _definition(args))
+    report.where("rebuilt").drop("rebuilt").orderBy("store", "snapshot_date").show(_SHOWN_ROWS, truncate=False)
+
+
+def versions(spark: SparkSession, args: Namespace) -> None:
+    """List the kept versions of the stores, or the folders that none of them needs."""
+    mart = Datamart(spark, args.datamart)
+    history = (f"{version.number}  {version.published_at}  {version.note}" for version in mart.manifest.history())
+    for line in mart.unneeded_folders() if args.unneeded else history:
+        print(line)
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Make an earlier version of the stores the current one, without rebuilding anything."""
+    restored = Datamart(spark, args.datamart).manifest.restore(args.version)
+    print(f"Version {args.version} is current again, as version {restored.number}")
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Give up all but the latest versions, and list the folders that may then be deleted."""
+    mart = Datamart(spark, args.datamart)
+    mart.manifest.expire(mart.manifest.current().kept[: -max(args.keep, 1)])
+    for folder in mart.unneeded_folders():
+        print(folder)
+
+
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Erase the customers of whom no extract has a row from a day on, and give up all earlier versions."""
+    sources = (read_raw(spark, _extracts(spark, args), source) for source in MONTHLY_SOURCES)
+    retention.purge(Datamart(spark, args.datamart), retention.active_customers(sources, args.cutoff))
+
+
 def relabel(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of months in the label store under another definition."""
     counts = Datamart(spark, args.datamart).build_labels(_months(args), _definition(args))
@@ -75,7 +121,7 @@ def correct(spark: SparkSession, args: Namespace) -> None:
 
 def inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows, schemas, sizes and months of the stores that have been built."""
-    mart = Datamart(spark, args.datamart)
+    mart = Datamart(spark, args.datamart).at()
     built = [name for name in ("gold_labels", "gold_features") if mart.stores[name].months()]
     if not built:
         raise SystemExit(f"No gold store has been built under {args.datamart}")
@@ -90,7 +136,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Write all profiles of the silver features and show a line per column."""
-    profiling.write_profile(Datamart(spark, args.datamart), args.output).orderBy("column_name").show(_SHOWN_ROWS)
+    profiling.write_profile(Datamart(spark, args.datamart).at(), args.output).orderBy("column_name").show(_SHOWN_ROWS)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +144,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     job = JOBS[args.job]
     if args.datamart and "data" not in parameters(job):
         raise SystemExit(f"{args.job} starts from extracts; name the folder that it writes to with --output")
-    data = Datamart(spark, args.datamart) if args.datamart else _extracts(spark, args)
+    data = Datamart(spark, args.datamart).at(args.version) if args.datamart else _extracts(spark, args)
     options = {"months": _months(args), "definition": _definition(args), "output": args.output}
     options["scorecard"] = args.scorecard
     result = job(spark, data, **{name: value for name, value in options.items() if name in parameters(job)})
@@ -157,8 +203,13 @@ def _parser() -> argparse.ArgumentParser:
 
     backfilling = command(backfill, extracts, datamart, scope)
     backfilling.add_argument("--branch", choices=["both", "labels", "features"], default="both")
-    backfilling.add_argument("--start-over", action="store_true", help="ignore what an interrupted backfill finished")
+    backfilling.add_argument("--start-over", action="store_true", help="write the months that are up to date too")
 
+    command(refresh, extracts, datamart, scope)
+    command(versions, datamart).add_argument("--unneeded", action="store_true", help="list folders instead")
+    command(restore, datamart).add_argument("--version", type=int, required=True, help="its number")
+    command(expire, datamart).add_argument("--keep", type=int, required=True, help="how many versions stay")
+    command(purge, extracts, datamart).add_argument("--cutoff", type=_day, required=True, help="YYYY-MM-DD")
     command(relabel, datamart, scope)
     command(correct, extracts, datamart, scope)
     command(inspect, datamart)
@@ -170,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     running.epilog = "jobs:\n" + "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     running.add_argument("job", choices=JOBS, metavar="JOB")
     running.add_argument("--datamart", metavar="FOLDER", help="read these stores instead of extracts")
+    running.add_argument("--version", type=int, help="read this version of the stores and not the current one")
     running.add_argument(
         "--output", metavar="FOLDER", help="folder for the stores, models or quarantines that the job writes"
     )
@@ -197,5 +249,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("creditloom").setLevel(logging.INFO)
     try:
         args.action(get_session(), args)
-    except (AnalysisException, MissingColumnsError, MissingExtractError, MissingMonthsError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(f"creditloom: {error}") from None

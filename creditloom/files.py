@@ -1,5 +1,7 @@
 """The few file-system calls that stores need besides Spark's readers and writers."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,15 +30,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def version(spark: SparkSession, pattern: str) -> list[tuple[int, int]]:
-    """The modification time and total size of each match, which change when it is delivered anew."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(
-        (status.getModificationTime(), file_system.getContentSummary(status.getPath()).getLength())
-        for status in file_system.globStatus(location) or []
-    )
-
-
 def size(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The bytes and the number of files under a folder; zeros if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -46,34 +39,34 @@ def size(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getLength(), summary.getFileCount()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they are there."""
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+def leave_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a small file, whose presence records that something has happened."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(note.encode())
+    finally:
+        stream.close()
 
 
-def leave_marker(spark: SparkSession, *paths: str, note: str = "") -> None:
-    """Create files in one file system, whose presence records that something has happened."""
-    file_system, as_path = _locate(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
-    for path in paths:
-        stream = file_system.create(as_path(path), True)
-        if note:
-            stream.write(note.encode())
-        stream.close()
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that readers see whole or not at all. False if there already is one."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        return False
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    leave_marker(spark, draft, text)
+    return file_system.rename(_locate(spark, draft)[1], location)
 
 
-def marker_notes(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """The notes in the markers that match a glob pattern, by their paths."""
-    file_system, location = _locate(spark, pattern)
-    notes = {}
-    for status in file_system.globStatus(location) or []:
-        path, note = status.getPath(), ""
-        if status.getLen():
-            stream = file_system.open(path)
-            note = stream.readAllBytes().decode()
-            stream.close()
-        notes[path.toString()] = note
-    return notes
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom import policy
 from creditloom.functions import text
 from creditloom.functions.dates import month_start
-from creditloom.operators.joins import spread_join
+from creditloom.operators.joins import KeyCounts, spread_join
 from creditloom.operators.schema import enforce_schema, long_values
 from creditloom.schemas import NUMBERS_IN_TEXT, PERSONAL_COLUMNS, SILVER_FEATURES
 
@@ -20,9 +20,14 @@ def drop_personal_data(attributes: DataFrame) -> DataFrame:
     return attributes.drop(*PERSONAL_COLUMNS)
 
 
+def matching_id() -> Column:
+    """The customer id in the form in which it is matched; an empty id is a missing one."""
+    return text.normalize(text.empty_to_null("customer_id"))
+
+
 def normalize_customer_ids(rows: DataFrame) -> DataFrame:
-    """Ids in the form in which they are matched; an empty id is a missing one."""
-    return rows.withColumn("customer_id", text.normalize(text.empty_to_null("customer_id")))
+    """The rows with their :func:`matching_id`."""
+    return rows.withColumn("customer_id", matching_id())
 
 
 def _repair_flag(column: str) -> str:
@@ -55,16 +60,21 @@ def clean_numbers(rows: DataFrame, flag_repairs: bool = False) -> DataFrame:
 
 
 def join_customer_sources(
-    attributes: DataFrame, financials: DataFrame, clickstream: DataFrame, flag_repairs: bool = False
+    attributes: DataFrame,
+    financials: DataFrame,
+    clickstream: DataFrame,
+    flag_repairs: bool = False,
+    key_counts: Sequence[KeyCounts] | None = None,
 ) -> DataFrame:
     """Each attribute row with the financials and clickstream of the same customer and snapshot date.
 
     Missing ids never match and repeated keys multiply. Personal data is dropped and numbers are
-    cleaned before the join, so that neither names nor numeric text go through the shuffle.
+    cleaned before the join, so that neither names nor numeric text go through the shuffle. Given the
+    sources' ``key_counts`` by :func:`matching_id` and date, each source is read just once.
     """
     applicants = clean_numbers(normalize_customer_ids(drop_personal_data(attributes)), flag_repairs)
     partners = [clean_numbers(normalize_customer_ids(financials), flag_repairs), normalize_customer_ids(clickstream)]
-    return spread_join(applicants, partners, on=CUSTOMER_MONTH, how="left")
+    return spread_join(applicants, partners, on=CUSTOMER_MONTH, how="left", key_counts=key_counts)
 
 
 def clean_categories(joined: DataFrame, payment_behaviours: Sequence[str] = policy.PAYMENT_BEHAVIOURS) -> DataFrame:

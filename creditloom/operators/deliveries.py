@@ -15,6 +15,7 @@ from creditloom.functions.dates import on_dates
 from creditloom.functions.numeric import finite
 from creditloom.months import Months
 from creditloom.operators.joins import spread_join
+from creditloom.operators.schema import quoted
 from creditloom.schemas import DATE, FLOAT, TEXT, types_of
 from creditloom.workspace import materialize
 
@@ -91,6 +92,29 @@ def named_fields(names: Mapping[str, str]) -> list[Column]:
     return [parsing.unquote(_raw_field(header_name)).alias(column) for column, header_name in names.items()]
 
 
+def with_other_fields(lines: DataFrame, named: Sequence[str], column: str) -> DataFrame:
+    """Add a JSON object of each line's non-null fields under its own header's names, but for those ``named``.
+
+    Of a repeated name the first field counts. Sorting finds those, so any width takes near-linear time.
+    """
+
+    def entry(name: Column, at: Column) -> Column:
+        return F.struct(name.alias("name"), at.alias("at"), parsing.unquote(F.get("fields", at)).alias("value"))
+
+    def counts(field: Column, at: Column) -> Column:
+        is_repeat = field["name"].eqNullSafe(F.get(quoted(column), at - 1)["name"])
+        return field.value.isNotNull() & ~is_repeat & ~field["name"].isin(list(named))
+
+    by_name = lines.withColumn(column, F.sort_array(F.transform("header", entry)))
+    pairs = F.transform(F.filter(quoted(column), counts), lambda field: F.struct(field["name"], field.value))
+    return by_name.withColumn(column, F.nullif(F.to_json(F.map_from_entries(pairs)), F.lit("{}")))
+
+
+def other_fields(column: str) -> Column:
+    """What :func:`with_other_fields` wrote, as a map from name to value."""
+    return F.from_json(F.coalesce(quoted(column), F.lit("{}")), "map<string, string>")
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that could not be read, with their file and line number."""
     return lines.select("file_id", "line_no", _only_where(F.col("fields").isNull(), F.col("line")).alias("line"))

@@ -1,12 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Pooled accounts, guest ids and missing ids are such keys. Adaptive execution can't split them on the
-optional side of an outer join or in a chain of joins, so they are counted in a sample and then salted.
+optional side of an outer join or in a chain of joins, so they are counted and then salted. The counts come
+from the stores, which take them while writing, or else from a sample.
 Counting only steers the partitioning; the result is always that of the plain join.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,12 @@ _SAMPLED_ROWS_OF_HOT_KEY = 10
 # The heaviest keys that are split, per shuffle partition. Any further key causes a small part of one task's work.
 HOT_KEYS_PER_PARTITION = 16
 
+# Up to this many values are looked up by a filter that reaches the files.
+MAX_LOOKUP_VALUES = 2_000
+
+# The rows of a table's frequent keys. Every key listed must occur in the table.
+KeyCounts = Mapping[tuple, float]
+
 
 def spread_join(
     rows: DataFrame,
@@ -35,13 +42,14 @@ def spread_join(
     lookups: Sequence[DataFrame] = (),
     on: Sequence[str],
     how: str = "inner",
+    key_counts: Sequence[KeyCounts] | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``lookups``, which have at most one row per key, and then with ``partners``.
 
     ``how`` is ``inner`` or ``left``, or ``left_anti`` against lookups alone. For each hot key, the
     table with most of its rows is split into pieces, and the other tables' rows of that key are
-    copied to every piece. The key columns of ``rows`` and ``partners`` are scanned when this is
-    called, so pass tables that are cheap to read twice.
+    copied to every piece. Unless the ``key_counts`` of ``rows`` and of each partner are given, their
+    key columns are scanned when this is called, so they should be cheap to read twice.
     """
     if how not in (("inner", "left") if partners else ("inner", "left", "left_anti")):
         raise ValueError(f"Unsupported join type: {how}")
@@ -49,7 +57,9 @@ def spread_join(
     # Missing keys never match, so they only matter on the side that an outer join keeps.
     has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
     counted = [rows.where(has_key) if how == "inner" else rows, *(partner.where(has_key) for partner in partners)]
-    hot_keys = _find_hot_keys(counted, keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = _sampled_sizes(counted, keys, partitions) if key_counts is None else _known_sizes(key_counts)
+    hot_keys = _splits(sizes, partitions)
     if not hot_keys:
         return reduce(lambda left, right: left.join(right, keys, how), [*lookups, *partners], rows)
 
@@ -69,12 +79,22 @@ def spread_join(
     return joined.drop("_split_table", "_piece")
 
 
-def _find_hot_keys(tables: Sequence[DataFrame], keys: list[str]) -> list[tuple]:
-    """Per hot key: its values, the position of the table to split and the number of pieces."""
+def _known_sizes(key_counts: Sequence[KeyCounts]) -> dict[tuple, Sequence[float]]:
+    """The rows in each table of the keys that are frequent in any. A missing key meets no partner's rows."""
+    own, *partners = key_counts
+    return {
+        key: [own.get(key, 0), *(0 if None in key else counts.get(key, 0) for counts in partners)]
+        for listed in key_counts
+        for key in listed
+    }
+
+
+def _sampled_sizes(tables: Sequence[DataFrame], keys: list[str], partitions: int) -> dict[tuple, Sequence[float]]:
+    """The rows in each table of the heaviest keys, as estimated from a sample."""
     keys_only = (table.selectExpr(*map(quoted, keys), f"{index} AS _table") for index, table in enumerate(tables))
     tagged = reduce(DataFrame.union, keys_only)
     if estimated_bytes(tagged) < MIN_KEY_BYTES:
-        return []
+        return {}
     counts = [f"_rows_{index}" for index in range(len(tables))]
     share = min(_SAMPLED_ROWS_OF_HOT_KEY / math.sqrt(ROWS_PER_PIECE), 1.0)
     # A key's first sampled row stands only for itself, or every rare key that is drawn would look common.
@@ -83,16 +103,19 @@ def _find_hot_keys(tables: Sequence[DataFrame], keys: list[str]) -> list[tuple]:
     )
     work = F.expr(" * ".join(f"greatest(double({name}), 1)" for name in counts))
     heaviest = sizes.withColumn("_work", work).where(F.col("_work") > ROWS_PER_PIECE).orderBy(F.desc("_work"))
-    partitions = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = heaviest.take(HOT_KEYS_PER_PARTITION * partitions)
+    return {row[: len(keys)]: row[len(keys) : -1] for row in found}
+
+
+def _splits(sizes: Mapping[tuple, Sequence[float]], partitions: int) -> list[tuple]:
+    """Per hot key: its values, the position of the table to split and the number of pieces."""
+    work = {key: math.prod(max(count, 1) for count in counts) for key, counts in sizes.items()}
+    hot = sorted((key for key in work if work[key] > ROWS_PER_PIECE), key=work.get, reverse=True)
     # More pieces than this would only add copies without reaching more tasks.
     most_pieces = 4 * partitions
     return [
-        (
-            *(row[key] for key in keys),
-            max(range(len(tables)), key=lambda index: row[counts[index]]),
-            min(math.ceil(row["_work"] / ROWS_PER_PIECE), most_pieces),
-        )
-        for row in heaviest.take(HOT_KEYS_PER_PARTITION * partitions)
+        (*key, sizes[key].index(max(sizes[key])), min(math.ceil(work[key] / ROWS_PER_PIECE), most_pieces))
+        for key in hot[: HOT_KEYS_PER_PARTITION * partitions]
     ]
 
 
@@ -116,6 +139,18 @@ def _in_pieces(rows: DataFrame, table: int | None, splits: DataFrame, keys: list
     return marked.select(*map(quoted, rows.columns), split_table.alias("_split_table"), piece.alias("_piece"))
 
 
+def lookup_filter(wanted: DataFrame, column: str) -> Column | None:
+    """A filter for the values of a column, null included, by which sorted files are mostly skipped.
+
+    It is None if there are more than :data:`MAX_LOOKUP_VALUES`, and a join must do.
+    """
+    values = [row[0] for row in wanted.select(column).distinct().take(MAX_LOOKUP_VALUES + 1)]
+    if len(values) > MAX_LOOKUP_VALUES:
+        return None
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.col(column).isNull() if None in values else listed
+
+
 def snapshot_calendar(snapshots: DataFrame, key: str, snapshot_date: str) -> DataFrame:
     """Per key, its distinct snapshot ``dates``, of which the calendar allows only so many."""
     return snapshots.groupBy(key).agg(F.collect_set(snapshot_date).alias("dates"))

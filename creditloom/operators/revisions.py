@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.text import is_meaningful, normalize
 from creditloom.operators.joins import spread_join
+from creditloom.operators.schema import quoted
 from creditloom.policy import DEFAULT_LABEL
 from creditloom.schemas import LOANS
 
@@ -53,6 +54,24 @@ def in_force(history: DataFrame, *extra: str) -> DataFrame:
     return history.where(~F.col("is_deleted")).select(*LOANS.schema.names, *extra)
 
 
+def corrected(loans: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The loan rows as they stand after the corrections."""
+    return in_force(merge_corrections(as_history(loans), corrections))
+
+
+def row_changes(before: DataFrame, after: DataFrame, by: str) -> DataFrame:
+    """Per value of a column, the whole rows gained and lost. Each repeat counts, and null equals null.
+
+    A column that only one table has is null in the other.
+    """
+    gained, lost = after.withColumn("_sign", F.lit(1)), before.withColumn("_sign", F.lit(-1))
+    signed = gained.unionByName(lost, allowMissingColumns=True)
+    net = signed.groupBy(*map(quoted, signed.drop("_sign").columns)).agg(F.sum("_sign").alias("_net"))
+    return net.groupBy(by).agg(
+        F.expr("sum(greatest(_net, 0)) AS rows_added"), F.expr("sum(greatest(-_net, 0)) AS rows_removed")
+    )
+
+
 def as_status(arrears: DataFrame, dpd: int = DEFAULT_LABEL.dpd) -> DataFrame:
     """Each dated report as the status of a loan of which nothing else is known."""
     return arrears.where(F.col("snapshot_date").isNotNull()).select(

@@ -5,18 +5,22 @@
     financials  -> bronze -+> silver features -> feature store
     clickstream -> bronze -+
 
-A stage handles any set of months in one Spark job and replaces exactly those months.
+A stage handles any set of months in one Spark job and replaces exactly those months. Each month is recorded
+with a fingerprint of its rows, and with those of the months that it was made from. So a backfill finds by
+itself what is stale, after a crash as after a new delivery, and a change stops where it no longer alters a row.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from creditloom import files, schemas
+from creditloom import __version__, schemas
 from creditloom.concurrency import run_together
 from creditloom.functions.dates import on_dates
 from creditloom.months import Months
@@ -25,38 +29,70 @@ from creditloom.operators.reports import as_text, preview
 from creditloom.operators.schema import blanks_to_null
 from creditloom.policy import DEFAULT_LABEL, OUTLIER_BOUNDS, Bound, LabelDefinition
 from creditloom.schemas import CUSTOMER_SOURCES, LOANS, MONTHLY_SOURCES, NUMBERS_IN_TEXT, Source
-from creditloom.sources.extracts import UNREADABLE_DATE, Extracts, extract_path, read_for_landing
-from creditloom.sources.journal import Journal
+from creditloom.sources.extracts import UNREADABLE_DATE, Extracts, read_for_landing
+from creditloom.sources.manifest import Manifest, digest
 from creditloom.sources.monthly_store import MonthlyStore
 
 log = logging.getLogger(__name__)
 
 BRANCHES = ("labels", "features")
 
-RowCounts = dict[date, int]
-Step = Callable[[str, Callable[[], object]], object]
+# The stores that each derived store is directly built from.
+BUILT_FROM = {
+    "silver_loans": ("bronze_loans",),
+    "silver_features": tuple(f"bronze_{source.name}" for source in CUSTOMER_SOURCES),
+    "gold_labels": ("silver_loans",),
+    "gold_features": ("silver_features",),
+}
 
+# A backfill publishes a derived store's months whenever they have taken this many input rows.
+ROWS_PER_COMMIT = 2_000_000_000
 
-def _unrecorded(_name: str, action: Callable[[], object]) -> None:
-    action()
+RowCounts = dict[date, int]
+RebuiltMonths = dict[str, list[date]]
 
 
 class Datamart:
     """The bronze, silver and gold stores under one root folder, for one writer at a time.
 
-    ``date_format`` is a second way, such as ``dd/MM/yyyy``, in which CSV extracts may spell the snapshot date.
+    All share one ``manifest``, whose versions can be read, restored and expired. ``date_format`` is a second
+    way, such as ``dd/MM/yyyy``, in which CSV extracts may spell the snapshot date.
     """
 
-    def __init__(self, spark: SparkSession, root: str, date_format: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, date_format: str | None = None, manifest: Manifest | None = None
+    ):
         self.spark, self.root, self.date_format = spark, root, date_format
+        self.manifest = manifest or Manifest(spark, root)
+        customer = customers.matching_id()
         self.bronze = {
-            source.name: MonthlyStore(spark, f"{root}/bronze/{source.name}", schemas.bronze_layout(source), "csv")
+            source.name: self.store(
+                f"bronze/{source.name}",
+                schemas.bronze_layout(source),
+                file_format="csv",
+                join_key=customer if source in CUSTOMER_SOURCES else None,
+            )
             for source in MONTHLY_SOURCES
         }
-        self.silver_loans = MonthlyStore(spark, f"{root}/silver/loans", schemas.SILVER_LOANS)
-        self.silver_features = MonthlyStore(spark, f"{root}/silver/features", schemas.SILVER_FEATURES)
-        self.gold_labels = MonthlyStore(spark, f"{root}/gold/labels", schemas.GOLD_LABELS)
-        self.gold_features = MonthlyStore(spark, f"{root}/gold/features", schemas.GOLD_FEATURES)
+        self.silver_loans = self.store("silver/loans", schemas.SILVER_LOANS)
+        self.silver_features = self.store("silver/features", schemas.SILVER_FEATURES)
+        self.gold_labels = self.store("gold/labels", schemas.GOLD_LABELS, lookup_column="loan_id")
+        self.gold_features = self.store("gold/features", schemas.GOLD_FEATURES)
+        self.quarantined_features = self.store("quarantine/features", schemas.QUARANTINED_FEATURES)
+
+    def store(self, folder: str, schema: StructType, **options) -> MonthlyStore:
+        """A store in a folder below the root, versioned together with the others."""
+        return MonthlyStore(self.spark, f"{self.root}/{folder}", schema, listed_in=self.manifest, **options)
+
+    def at(self, version: int | None = None) -> "Datamart":
+        """The stores, read-only, as one version has them. By default that is the current one, whatever follows it."""
+        return type(self)(self.spark, self.root, self.date_format, self.manifest.at(version))
+
+    @contextmanager
+    def publication(self, note: str, keep: int | None = None, batch: int | None = None) -> Iterator["Datamart"]:
+        """The stores as a draft: all that is written to it becomes one version, as by :meth:`Manifest.publication`."""
+        with self.manifest.publication(note, keep, batch) as draft:
+            yield type(self)(self.spark, self.root, self.date_format, draft)
 
     @property
     def stores(self) -> dict[str, MonthlyStore]:
@@ -94,62 +130,125 @@ class Datamart:
 
     def build_silver_loans(self, months: Months) -> RowCounts:
         """Type the bronze loans and derive their delinquency."""
-        return self.silver_loans.replace(loans.to_silver_loans(self.read_bronze(LOANS, months)), months)
+        silver = loans.to_silver_loans(self.read_bronze(LOANS, months))
+        return self.silver_loans.replace(silver, months, self._lineage("silver_loans", months))
 
     def build_labels(self, months: Months, definition: LabelDefinition = DEFAULT_LABEL) -> RowCounts:
         """Label the silver loans under one definition."""
-        return self.gold_labels.replace(loans.to_labels(self.silver_loans.read(months), definition), months)
+        labels = loans.to_labels(self.silver_loans.read(months), definition)
+        return self.gold_labels.replace(labels, months, self._lineage("gold_labels", months, definition))
 
     def build_silver_features(self, months: Months) -> RowCounts:
-        """Join and clean the three bronze customer sources. The same pass counts what cleaning did."""
+        """Join and clean the three bronze customer sources. The one pass over them also counts what cleaning did."""
         if not months:
             return {}
-        sources = (self.read_bronze(source, months) for source in CUSTOMER_SOURCES)
-        audit = Observation()
-        joined = customers.join_customer_sources(*sources, flag_repairs=True)
+        sources = [self.read_bronze(source, months) for source in CUSTOMER_SOURCES]
+        frequent = [self.bronze[source.name].frequent_keys(months) for source in CUSTOMER_SOURCES]
+        key_counts, audit = None if None in frequent else frequent, Observation()
+        joined = customers.join_customer_sources(*sources, flag_repairs=True, key_counts=key_counts)
         cleaned = customers.clean_categories(joined.observe(audit, *customers.audit_counters()))
-        counts = self.store_silver_features(cleaned, months)
+        counts = self.store_silver_features(cleaned, months, self._lineage("silver_features", months))
         if any(counts.values()):
             figures = audit.get
             for name in NUMBERS_IN_TEXT:
                 log.info("%s: %d values cleaned, %d null", name, figures[f"{name}_cleaned"], figures[f"{name}_null"])
         return counts
 
-    def store_silver_features(self, rows: DataFrame, months: Months) -> RowCounts:
+    def store_silver_features(
+        self, rows: DataFrame, months: Months, made_from: Mapping[date, str] | None = None
+    ) -> RowCounts:
         """Replace months of silver features with rows that are already joined and clean."""
         # The join scatters every month over all tasks; regrouping keeps the files few and evenly sized.
         stored = rows.select(*self.silver_features.schema.names, *schemas.extra_columns(rows.columns))
-        return self.silver_features.replace(stored.hint("rebalance", "snapshot_date"), months)
+        return self.silver_features.replace(stored.hint("rebalance", "snapshot_date"), months, made_from)
 
     def build_features(self, months: Months, bounds: Sequence[Bound] = OUTLIER_BOUNDS) -> RowCounts:
         """Turn the silver features within the bounds into model-ready ones."""
-        silver = self.silver_features.read(months, extras=True)
-        return self.gold_features.replace(features.to_gold_features(silver, bounds), months)
+        gold = features.to_gold_features(self.silver_features.read(months, extras=True), bounds)
+        return self.gold_features.replace(gold, months, self._lineage("gold_features", months, tuple(bounds)))
+
+    def _lineage(self, name: str, months: Months, *rules: object) -> dict[date, str]:
+        """Per month whose inputs are all recorded, a digest of all that a derived store's rows depend on."""
+        inputs = [self.stores[source].built() for source in BUILT_FROM[name]]
+        known = (day for day in months if all(day in built for built in inputs))
+        return {day: digest(__version__, rules, [built[day].fingerprint for built in inputs]) for day in known}
+
+    def stale_months(self, name: str, months: Months, *rules: object) -> list[date]:
+        """The months in which a derived store was not built from its current inputs, under these rules."""
+        built, wanted = self.stores[name].built(), self._lineage(name, months, *rules)
+        return sorted(set(months) - {day for day in wanted if day in built and built[day].made_from == wanted[day]})
+
+    def update(
+        self, name: str, build: Callable[..., RowCounts], months: Months, *rules: object, resume: bool = True
+    ) -> list[date]:
+        """Build the stale months of a derived store, or without ``resume`` all, and return them.
+
+        Large stores are published in runs of months, so that a crash costs only the run under way.
+        """
+        stale = self.stale_months(name, months, *rules) if resume else sorted(set(months))
+        inputs, run, rows = [self.stores[source].built() for source in BUILT_FROM[name]], [], 0
+        for day in stale:
+            run.append(day)
+            rows += sum(built[day].rows for built in inputs if day in built)
+            if rows >= ROWS_PER_COMMIT or day == stale[-1]:
+                build(run, *rules)
+                run, rows = [], 0
+        return stale
+
+    def _update_bronze(self, source: Source, rows: DataFrame, months: Months, resume: bool) -> RebuiltMonths:
+        store = self.bronze[source.name]
+        changed = store.changed_months(blanks_to_null(rows), months) if resume else sorted(set(months))
+        self.land(source, rows, changed)
+        return {f"bronze_{source.name}": changed}
 
     def run_label_branch(
+        self, loan_rows: DataFrame, months: Months, definition: LabelDefinition = DEFAULT_LABEL, resume: bool = True
+    ) -> RebuiltMonths:
+        """Take loan rows through bronze and silver to the label store, as far as they change anything."""
+        return {
+            **self._update_bronze(LOANS, loan_rows, months, resume),
+            "silver_loans": self.update("silver_loans", self.build_silver_loans, months, resume=resume),
+            "gold_labels": self.update("gold_labels", self.build_labels, months, definition, resume=resume),
+        }
+
+    def land_customer_extracts(self, extracts: Extracts, months: Months) -> None:
+        """Land attributes, financials and clickstream side by side."""
+        run_together(self.spark, [partial(self.land_extract, source, extracts, months) for source in CUSTOMER_SOURCES])
+
+    def run_feature_branch(
+        self, delivery: Mapping[str, DataFrame], months: Months, resume: bool = True
+    ) -> RebuiltMonths:
+        """Take the delivered customer sources through bronze and silver to the feature store, likewise."""
+        delivered = [source for source in CUSTOMER_SOURCES if source.name in delivery]
+        landings = [partial(self._update_bronze, source, delivery[source.name], months, resume) for source in delivered]
+        return {
+            **_combined(run_together(self.spark, landings)),
+            "silver_features": self.update("silver_features", self.build_silver_features, months, resume=resume),
+            "gold_features": self.update("gold_features", self.build_features, months, OUTLIER_BOUNDS, resume=resume),
+        }
+
+    def refresh(
         self,
-        loan_rows: DataFrame,
+        delivery: Mapping[str, DataFrame],
         months: Months,
         definition: LabelDefinition = DEFAULT_LABEL,
-        step: Step = _unrecorded,
-    ) -> None:
-        """Take loan rows through bronze and silver to the label store."""
-        step("bronze_loans", partial(self.land, LOANS, loan_rows, months))
-        step("silver_loans", partial(self.build_silver_loans, months))
-        step("gold_labels", partial(self.build_labels, months, definition))
-
-    def land_customer_extracts(self, extracts: Extracts, months: Months, step: Step = _unrecorded) -> None:
-        """Land attributes, financials and clickstream side by side."""
-        landings = {
-            f"bronze_{source.name}": partial(self.land_extract, source, extracts, months) for source in CUSTOMER_SOURCES
-        }
-        run_together(self.spark, [partial(step, name, landing) for name, landing in landings.items()])
+        resume: bool = True,
+    ) -> RebuiltMonths:
+        """Make the stores equal a fresh build from a delivery, and return the months that had to be written in each.
 
-    def run_feature_branch(self, extracts: Extracts, months: Months, step: Step = _unrecorded) -> None:
-        """Take the three customer extracts through bronze and silver to the feature store."""
-        self.land_customer_extracts(extracts, months, step)
-        step("silver_features", partial(self.build_silver_features, months))
-        step("gold_features", partial(self.build_features, months))
+        ``delivery`` has all rows of these months for some sources, by name; the other sources stay as they were
+        landed. A bronze month is stale if its rows differ from the delivered ones, and any other if its inputs or
+        rules changed. So the same call finishes a refresh that stopped, and after that it writes nothing.
+        ``resume=False`` takes every month for stale.
+        """
+        work = []
+        if LOANS.name in delivery:
+            work.append(partial(self.run_label_branch, delivery[LOANS.name], months, definition, resume))
+        if any(source.name in delivery for source in CUSTOMER_SOURCES):
+            work.append(partial(self.run_feature_branch, delivery, months, resume))
+        rebuilt = _combined(run_together(self.spark, work))
+        log.info("Months written: %s", ", ".join(f"{len(days)} of {name}" for name, days in rebuilt.items()))
+        return rebuilt
 
     def backfill(
         self,
@@ -158,29 +257,24 @@ class Datamart:
         definition: LabelDefinition = DEFAULT_LABEL,
         branches: Sequence[str] = BRANCHES,
         resume: bool = True,
-    ) -> None:
-        """Build all layers of the chosen branches, which run side by side.
-
-        If the last backfill stopped early with the same arguments and unchanged extracts, the stores
-        it finished are kept and all others are written again in full. ``resume=False`` starts over.
-        """
+    ) -> RebuiltMonths:
+        """:meth:`refresh` all layers of the chosen branches, which run side by side, from the extracts."""
         if unknown := set(branches) - set(BRANCHES):
             raise ValueError(f"Unknown branches: {', '.join(sorted(unknown))}")
         if not months:
-            return
+            return {}
         sources = [*([LOANS] if "labels" in branches else []), *(CUSTOMER_SOURCES if "features" in branches else [])]
-        paths = {source.name: extract_path(self.spark, extracts, source) for source in sources}
-        deliveries = {path: files.version(self.spark, path) for path in paths.values()}
-        arguments = repr((paths, deliveries, sorted(months), definition, self.date_format))
-        journal = Journal.open(self.spark, f"{self.root}/runs", arguments, resume)
-        work = []
-        if "labels" in branches:
-            loan_rows = read_for_landing(self.spark, paths, LOANS, self.date_format)
-            work.append(partial(self.run_label_branch, loan_rows, months, definition, journal.step))
-        if "features" in branches:
-            work.append(partial(self.run_feature_branch, paths, months, journal.step))
-        run_together(self.spark, work)
-        journal.close()
+        return self.refresh(self.delivery(extracts, sources), months, definition, resume)
+
+    def delivery(self, extracts: Extracts, sources: Sequence[Source] = MONTHLY_SOURCES) -> dict[str, DataFrame]:
+        """The extracts of some sources by name, with all their columns, as :meth:`refresh` takes them."""
+        readings = [partial(read_for_landing, self.spark, extracts, source, self.date_format) for source in sources]
+        return {source.name: rows for source, rows in zip(sources, run_together(self.spark, readings), strict=True)}
+
+    def unneeded_folders(self) -> list[str]:
+        """The folders that no kept version needs, and that may be deleted while nothing writes."""
+        stores = [*self.stores.values(), self.quarantined_features]
+        return [folder for store in stores for folder in store.unneeded_folders()]
 
     def show(self, *names: str, rows: int = 20) -> None:
         """Log the size, schema and first rows of the named stores."""
@@ -191,3 +285,7 @@ class Datamart:
             log.info("%s has %d rows\n%s%s", name, table.count(), table.schema.treeString(), first_rows)
 
         run_together(self.spark, [partial(describe, name) for name in names])
+
+
+def _combined(reports: Sequence[RebuiltMonths]) -> RebuiltMonths:
+    return {name: months for report in reports for name, months in report.items()}

@@ -2,11 +2,10 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
@@ -26,13 +25,16 @@ from creditloom.schemas import (
     FINANCIALS,
     LOANS,
     MONTHLY_SOURCES,
+    PERSONAL_COLUMNS,
     TYPED_LOANS,
     Source,
     bronze_layout,
     extra_column,
     extra_columns,
     extra_origin,
+    holds_rare_extras,
     layout,
+    rare_extras_column,
     types_of,
 )
 from creditloom.sources.extracts import Extracts, read_extract
@@ -44,8 +46,8 @@ log = logging.getLogger(__name__)
 SECOND_DATE_FORMAT = "dd/MM/yyyy"
 FILE_FEEDS = (LOANS, ATTRIBUTES, FINANCIALS)
 
-# More different pairs of feed and header name than this are taken for broken headers, and refused.
-MAX_HEADER_NAMES = 2_000
+# So many of a feed's most used header names become columns. The others share one, laid out by each line's own header.
+OWN_COLUMNS = 128
 
 
 def _date_as_delivered(source: Source) -> str:
@@ -60,8 +62,19 @@ def _quarantine(mart: Datamart, rows: DataFrame, name: str) -> DataFrame:
 
 
 def _bronze_store(mart: Datamart, source: Source) -> MonthlyStore:
-    loans_store = mart.bronze[LOANS.name]
-    return replace(loans_store, path=f"{mart.root}/bronze/{quote(source.name, safe='')}", schema=bronze_layout(source))
+    if source.name in mart.bronze:
+        return mart.bronze[source.name]
+    return mart.store(f"bronze/{quote(source.name, safe='')}", bronze_layout(source), file_format="csv")
+
+
+def _most_used_names(lines: DataFrame, count: int) -> dict[str, list[str]]:
+    """Per feed, up to so many header names: those of most lines, after personal ones, which silver must drop."""
+    headers = lines.groupBy("feed", "header").count().select("feed", "count", F.explode("header").alias("name"))
+    order = ~F.col("name").isin(*PERSONAL_COLUMNS), F.desc("lines"), "name"
+    rank = F.row_number().over(Window.partitionBy("feed").orderBy(*order))
+    ranked = headers.groupBy("feed", "name").agg(F.sum("count").alias("lines")).withColumn("rank", rank)
+    names = F.sort_array(F.collect_list(F.struct("rank", "name")))["name"]
+    return dict(ranked.where(F.col("rank") <= count).groupBy("feed").agg(names).collect())
 
 
 def land_files(
@@ -70,24 +83,27 @@ def land_files(
     """Replace ``months`` of each feed's bronze store by its files' lines, and quarantine the lines that land nowhere.
 
     Returns the sources, those in ``always`` even without files, and the quarantine. Bronze keeps each line's
-    date as it was spelled in an extra column. A feed of an unknown name has only extra columns. Lines of
-    other reporting months are left to the runs for those.
+    date as it was spelled in an extra column. A feed of an unknown name has only extra columns. A file may
+    have any number of columns. Lines of other reporting months are left to the runs for those.
     """
     schedule = sorted({*REPORTING_MONTHS, *months})
     lines = scratch_table(deliveries.dated_lines(deliveries.data_lines(headed, keep=["feed"]), schedule, second_format))
     landed = lines.where((F.col("outcome") == "landed") & on_dates(months))
-    names = landed.select("feed", F.explode("header").alias("name")).distinct().take(MAX_HEADER_NAMES + 1)
-    if len(names) > MAX_HEADER_NAMES:
-        raise ValueError(f"The files have more than {MAX_HEADER_NAMES} different columns")
+    names = _most_used_names(landed, OWN_COLUMNS + 1)
     known = {source.name: source for source in MONTHLY_SOURCES}
-    feeds = sorted({*(source.name for source in always), *(row.feed for row in names)})
+    feeds = sorted({*(source.name for source in always), *names})
     sources = [known.get(feed) or Source(feed, feed, layout(snapshot_date=DATE)) for feed in feeds]
 
     def land(source: Source) -> None:
-        further = {row.name for row in names if row.feed == source.name} - set(source.schema.names)
+        used = names.get(source.name, [])
+        further = set(used[:OWN_COLUMNS]) - set(source.schema.names)
         fields = {name: name for name in source.schema.names if name != "snapshot_date"}
         fields |= {extra_column(source, name): name for name in ["snapshot_date", *sorted(further)]}
-        rows = landed.where(F.col("feed") == source.name).select("snapshot_date", *deliveries.named_fields(fields))
+        rows, columns = landed.where(F.col("feed") == source.name), deliveries.named_fields(fields)
+        if len(used) > OWN_COLUMNS:
+            rows = deliveries.with_other_fields(rows, list(fields.values()), rare_extras_column(source))
+            columns.append(F.col(rare_extras_column(source)))
+        rows = rows.select("snapshot_date", *columns)
         _bronze_store(mart, source).replace(rows.hint("rebalance", "snapshot_date"), months)
 
     run_together(mart.spark, [partial(land, source) for source in sources])
@@ -95,6 +111,22 @@ def land_files(
     return sources, _quarantine(mart, set_aside, "lines")
 
 
+def _filled_fields(columns: Sequence[str]) -> Column:
+    """A row's non-null values in the columns, rare extras one by one, each with an ``origin`` like ``loans.note``."""
+
+    def field(origin: Column, value: Column) -> Column:
+        return F.struct(origin.alias("origin"), value.cast("string").alias("value"))
+
+    def rare_fields(name: str) -> Column:
+        prefix, entries = F.lit(f"{extra_origin(name)[0]}."), F.map_entries(deliveries.other_fields(name))
+        return F.transform(entries, lambda entry: field(F.concat(prefix, entry.key), entry.value))
+
+    own = (field(F.lit(".".join(extra_origin(name))), F.col(name)) for name in columns if not holds_rare_extras(name))
+    rare = map(rare_fields, filter(holds_rare_extras, columns))
+    fields = F.concat(F.array(*own).cast("array<struct<origin: string, value: string>>"), *rare)
+    return F.filter(fields, lambda one: one.value.isNotNull())
+
+
 def extract_files_landing(
     spark: SparkSession,
     extracts: Extracts,
@@ -109,7 +141,7 @@ def extract_files_landing(
 
     def stored_lines(source: Source) -> DataFrame:
         rows, spelled = _bronze_store(mart, source).read(months, extras=True), _date_as_delivered(source)
-        filled = sum(F.col(name).isNotNull().cast("long") for name in rows.columns if name != spelled)
+        filled = F.size(_filled_fields([name for name in rows.columns if name != spelled])).cast("long")
         return rows.select(
             F.lit(source.name).alias("feed"),
             F.lit("landed").alias("outcome"),
@@ -130,14 +162,12 @@ def extract_files_landing(
 
 def _extra_figures(rows: DataFrame) -> DataFrame:
     """Per month, the rows, and the values in extra columns with their total length and their columns' names."""
-    extras = {".".join(extra_origin(name)): F.col(name) for name in extra_columns(rows.columns)}
-    zero = F.lit(0).cast("long")
-    used = F.array(*(F.when(F.count(column) > 0, origin) for origin, column in sorted(extras.items())))
-    return rows.groupBy("snapshot_date").agg(
-        F.count("*").alias("row_count"),
-        sum(map(F.count, extras.values()), zero).alias("extra_values"),
-        sum((F.coalesce(F.sum(F.length(column)), zero) for column in extras.values()), zero).alias("extra_chars"),
-        F.array_compact(used.cast("array<string>")).alias("extra_columns"),
+    fields = F.posexplode_outer(_filled_fields(extra_columns(rows.columns))).alias("position", "field")
+    return rows.select("snapshot_date", fields).groupBy("snapshot_date").agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("row_count"),
+        F.count("field").alias("extra_values"),
+        F.sum(F.length("field.value")).alias("extra_chars"),
+        F.sort_array(F.collect_set("field.origin")).alias("extra_columns"),
     )
 
 

@@ -19,7 +19,7 @@ from creditloom.schemas import ATTRIBUTES, CORRECTIONS, GOLD_FEATURES, LOANS, la
 from creditloom.sources.extracts import Extracts, read_extract
 from creditloom.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_key, by_month
 from creditloom.sources.tables import save_table
-from creditloom.workspace import materialize, output_path
+from creditloom.workspace import output_path
 
 # The columns of the lookup table after the customer id; their order also decides which row is the newest.
 LOOKUP_COLUMNS = (
@@ -66,8 +66,8 @@ def rerun_corrected_months(
     """Rebuild the label branch from corrected loans for those of ``months`` that corrections touch, and return them."""
     corrections = corrections.where(on_dates(months))
     touched = distinct_dates(corrections)
-    corrected = revisions.merge_corrections(revisions.as_history(loans.where(on_dates(touched))), corrections)
-    mart.run_label_branch(revisions.in_force(corrected), touched, definition)
+    corrected = revisions.corrected(loans.where(on_dates(touched)), corrections)
+    mart.run_label_branch(corrected, touched, definition, resume=False)
     return touched
 
 
@@ -88,8 +88,7 @@ def late_rows_month_rerun(
         return fill_gaps(counts, snapshot_date=months)
 
     mart.run_label_branch(loans, months, definition)
-    # These counts must be taken now, because the rerun replaces the files they come from.
-    before = materialize(label_counts("before"))
+    before = label_counts("before")
     touched = rerun_corrected_months(mart, loans, read_extract(spark, extracts, CORRECTIONS), months, definition)
     return before.join(label_counts("after"), "snapshot_date").select(
         "snapshot_date", on_dates(touched).alias("rerun"), "labels_before", "bad_before", "labels_after", "bad_after"

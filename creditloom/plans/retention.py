@@ -44,8 +44,7 @@ def _months_with_expired(store: MonthlyStore, active: DataFrame) -> Months:
 def _erase(store: MonthlyStore, active: DataFrame, months: Months) -> None:
     rows = store.read(months, extras=True).withColumn("_customer", _customer())
     flagged = spread_join(rows, lookups=[active.withColumn("_active", F.lit(True))], on=["_customer"], how="left")
-    # The rows that stay are set down first, because the months that they come from are about to be replaced.
-    kept = scratch_table(flagged.where("_active OR _customer IS NULL").drop("_customer", "_active"))
+    kept = flagged.where("_active OR _customer IS NULL").drop("_customer", "_active")
     store.replace(kept.hint("rebalance", "snapshot_date"), months)
 
 
@@ -53,15 +52,24 @@ def purge(mart: Datamart, active: DataFrame) -> dict[str, Months]:
     """Erase all but the active customers from every store, and return the months that were rewritten in each.
 
     Rows without a customer stay. The feature store is rebuilt from silver and not filtered, since its balance
-    logarithm depends on each month's least balance. A purge that stopped early is finished by the next.
+    logarithm depends on each month's least balance. One version publishes all of it and expires all earlier
+    versions, so a purge that stops leaves every store readable, and the next finishes it.
+
+    Replaced folders are removed if this run wrote them. Those of earlier runs are named in a warning and by
+    :meth:`Datamart.unneeded_folders`, and the erasure is complete only when they have been deleted.
     """
-    active, stores = scratch_table(active), mart.stores
-    searches = [partial(_months_with_expired, store, active) for store in stores.values()]
-    touched = dict(zip(stores, run_together(mart.spark, searches), strict=True))
-    filtered = [name for name, months in touched.items() if months and name != "gold_features"]
-    run_together(mart.spark, [partial(_erase, stores[name], active, touched[name]) for name in filtered])
-    mart.build_features(touched["gold_features"])
+    active = scratch_table(active)
+    with mart.publication("inactive customers erased", keep=1) as draft:
+        stores = {**draft.stores, "quarantined_features": draft.quarantined_features}
+        stores = {name: store for name, store in stores.items() if store.months()}
+        searches = [partial(_months_with_expired, store, active) for store in stores.values()]
+        touched = dict(zip(stores, run_together(mart.spark, searches), strict=True))
+        filtered = [name for name, months in touched.items() if months and name != "gold_features"]
+        run_together(mart.spark, [partial(_erase, stores[name], active, touched[name]) for name in filtered])
+        draft.build_features(touched.get("gold_features", []))
     log.info("Months rewritten: %s", ", ".join(f"{len(months)} of {name}" for name, months in touched.items()))
+    if left := mart.unneeded_folders():
+        log.warning("Delete these folders of earlier runs, which may still hold erased rows:\n%s", "\n".join(left))
     return touched
 
 

@@ -114,8 +114,8 @@ def bronze_inferred_types(
         mart.land_extract(source, extracts, months)
         schema = SILVER_LOANS if source == LOANS else SILVER_FEATURES
         silver = {field.name: field.dataType.simpleString() for field in schema}
-        inferred = read_csv(spark, mart.bronze[source.name].path, infer_types=True, multi_line=True).dtypes
-        return [(source.name, name, kind, silver.get(name)) for name, kind in inferred]
+        inferred = read_csv(spark, mart.bronze[source.name].folders(), infer_types=True, multi_line=True).dtypes
+        return [(source.name, name, kind, silver.get(name)) for name, kind in [*inferred, ("snapshot_date", "date")]]
 
     columns = chain.from_iterable(run_together(spark, [partial(compare, source) for source in MONTHLY_SOURCES]))
     return small_frame(spark, columns, "source string, column_name string, inferred_type string, silver_type string")
@@ -182,13 +182,20 @@ def labelled_features(
 
 
 def store_row_counts(mart: Datamart, months: Months) -> DataFrame:
-    """The rows that each store holds for each month."""
+    """The rows that each store holds for each month, counted in its files."""
     tables = run_together(mart.spark, [partial(store.read, months) for store in mart.stores.values()])
     dates = {name: rows.select("snapshot_date") for name, rows in zip(mart.stores, tables, strict=True)}
     counts = stack_tables(dates, "store").groupBy("store", "snapshot_date").agg(F.count("*").alias("row_count"))
     return fill_gaps(counts, store=list(dates), snapshot_date=months)
 
 
+def recorded_row_counts(mart: Datamart, months: Months) -> DataFrame:
+    """Like :func:`store_row_counts`, but as counted on the way into the files, so that none is read again."""
+    stores = {name: store.row_counts(months) for name, store in mart.at().stores.items()}
+    counts = ((name, day, rows) for name, per_month in stores.items() for day, rows in per_month.items())
+    return small_frame(mart.spark, counts, "store string, snapshot_date date, row_count long")
+
+
 def datamart_backfill(
     spark: SparkSession,
     extracts: Extracts,
@@ -201,7 +208,7 @@ def datamart_backfill(
     mart = open_datamart(spark, output)
     mart.backfill(extracts, months, definition, resume=resume)
     mart.show("gold_labels", "gold_features")
-    return store_row_counts(mart, months)
+    return recorded_row_counts(mart, months)
 
 
 def _per_month(months: Months, *figures: DataFrame) -> DataFrame:
@@ -318,9 +325,11 @@ def gold_store_inspect(
 
 def export_silver_features(mart: Datamart, path: str) -> DataFrame:
     """Export all silver feature months as one CSV data set, dated by their folders, and return it as read back."""
-    schema = mart.silver_features.schema
-    size = Observation()
-    rows = read_dated_folders(mart.spark, mart.silver_features.path).select(schema.names)
+    store, size = mart.at().silver_features, Observation()
+    # The folders of a month that a stream has updated also hold superseded rows, which only the store leaves out.
+    is_updated = any(len(month.parts) > 1 for month in store.built().values())
+    schema = store.schema
+    rows = store.read() if is_updated else read_dated_folders(mart.spark, *store.folders()).select(schema.names)
     export_csv(rows.observe(size, F.count("*").alias("rows")), path)
     log.info("Exported %d rows of %d columns to %s", size.get["rows"], len(schema), path)
     return read_export(mart.spark, path, schema)

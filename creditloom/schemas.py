@@ -140,6 +140,7 @@ _ENGINEERED_TYPES = {
 GOLD_FEATURES = layout(
     **{name: kind for name, kind in _ENGINEERED_TYPES.items() if name not in policy.COLLINEAR_COLUMNS}
 )
+QUARANTINED_FEATURES = layout(**types_of(GOLD_FEATURES), failed_checks=ArrayType(TEXT))
 LABELLED_FEATURES = layout(loan_id=TEXT, label=INT, label_date=DATE, decision_date=DATE, **types_of(GOLD_FEATURES))
 
 
@@ -156,8 +157,18 @@ def extra_column(source: Source, delivered_name: str) -> str:
     return "__".join(quote(part, safe="").replace(".", "%2E") for part in (source.name, delivered_name.lower()))
 
 
+def rare_extras_column(source: Source) -> str:
+    """The column that holds, as a JSON object per row, the extra columns that are too rare to get their own."""
+    return extra_column(source, "rare") + "+"
+
+
+def holds_rare_extras(name: str) -> bool:
+    """Whether :func:`rare_extras_column` gave the name. No escaped name ends like it."""
+    return name.endswith("+")
+
+
 def extra_columns(names: Iterable[str]) -> list[str]:
-    """Those of the names that :func:`extra_column` gave."""
+    """Those of the names that :func:`extra_column` or :func:`rare_extras_column` gave."""
     return [name for name in names if "__" in name]
 
 

@@ -10,42 +10,32 @@ from pyspark.sql.types import StructType
 from creditloom import files
 from creditloom.months import Months, parse_date
 from creditloom.schemas import LONG, layout, types_of
-from creditloom.sources.monthly_store import COMPLETE
 from creditloom.workspace import small_frame
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows under ``<path>/<date_column>=<day>/batch=<id>/``. A retried batch overwrites its own folders.
-
-    Days are marked complete as in a monthly store, so the log can also be read as one. Files are sorted
-    by the ``order`` columns, so that a filter on them skips most of each.
-    """
+    """Rows under ``<path>/<date_column>=<day>/batch=<id>/``. A retried batch overwrites its own folders."""
 
     spark: SparkSession
     path: str
     schema: StructType
     date_column: str = "snapshot_date"
-    order: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store the rows of one micro-batch, none of which may be undated, and return their dates."""
         stamped = rows.select(*self.schema.names, F.lit(batch_id).alias("batch")).hint("rebalance", self.date_column)
-        stamped = stamped.sortWithinPartitions(self.date_column, "batch", *self.order)
         writer = stamped.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.date_column, "batch")
         writer.parquet(self.path, mode="overwrite")
         folders = files.matching(self.spark, f"{self.path}/{self.date_column}=*/batch={batch_id}")
-        days = [folder.rpartition("/")[0] for folder in folders]
-        if days:
-            files.leave_marker(self.spark, *(f"{day}/{COMPLETE}" for day in days))
-        return [parse_date(day.rpartition("=")[2]) for day in days]
+        return [parse_date(folder.split("/")[-2].partition("=")[2]) for folder in folders]
 
-    def read(self, dates: Months | None = None, before_batch: int | None = None, from_batch: int = 0) -> DataFrame:
-        """The rows of the given dates, or of all, optionally only from a range of batches."""
+    def read(self, dates: Months | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows of the given dates, or of all, optionally only from earlier batches."""
         names = [name for name in files.names_in(self.spark, self.path) if name.startswith(f"{self.date_column}=")]
         folders = [f"{self.path}/{name}" for name in names if dates is None or parse_date(name[-10:]) in dates]
         if not folders:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(layout(**types_of(self.schema), batch=LONG)).option("basePath", self.path)
-        rows = reader.parquet(*folders).where(F.col("batch") >= from_batch)
+        rows = reader.parquet(*folders)
         return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(self.schema.names)

@@ -18,7 +18,9 @@ DELIVERY_OPTIONS = {**_DIALECT, "enforceSchema": False}
 READ_OPTIONS = {**DELIVERY_OPTIONS, "lineSep": "\n", "multiLine": True}
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], infer_types: bool = False, multi_line: bool = False
+) -> DataFrame:
     """CSV files with one common header. Columns are text unless ``infer_types`` is set, which costs a second pass.
 
     Large files are split among tasks unless ``multi_line`` allows values to span lines.

@@ -1,13 +1,14 @@
-"""A table with one folder per snapshot date, in which any set of months can be replaced."""
+"""A table kept by snapshot date, in which any set of months can be replaced at once."""
 
+import json
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,8 @@ from creditloom.months import Months, parse_date
 from creditloom.operators.schema import quoted
 from creditloom.schemas import TEXT, extra_columns, layout, types_of
 from creditloom.sources import csv_files
+from creditloom.sources.manifest import WRITE, Manifest, Month, Part, StoreMonths
+from creditloom.sources.month_figures import Figures, MonthObserver, measure
 from creditloom.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -26,34 +29,33 @@ log = logging.getLogger(__name__)
 # Bounds the size of a CSV file, which one task must read whole because values may span lines.
 MAX_CSV_ROWS_PER_FILE = 1_000_000
 
+# A month is compacted once appends and upserts have given it more parts than this.
+MAX_PARTS = 12
+
 # Where a streaming file sink lists the files that count. Spark heeds it only when reading from the root.
 _STREAM_LOG = "_spark_metadata"
 
-# Left in a month's folder once all its files are there. It goes with the folder when the month is replaced,
-# and lists the month's extra columns.
-COMPLETE = "_COMPLETE"
-
-# What that marker says while some of the month's buckets are being replaced.
-_UNFINISHED = "?"
-
-BUCKET = "bucket"
+# Lies among the rows that it counts, so that a key is gone when they are.
+_FREQUENT_KEYS = "_frequent_keys.json"
 
 _DAY_IN_LAST_FOLDER = r"([0-9]{4}[-_][0-9]{2}[-_][0-9]{2})[^/]*/[^/]*\z"
 
 
 class MissingMonthsError(LookupError):
-    """A store was asked for months that have never been built, or whose last write did not finish."""
+    """A store was asked for months that have never been built."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MonthlyStore:
-    """Rows under ``<path>/<date_column>=<day>/``, as Parquet or as headed CSV.
+    """Rows under ``<path>/write=<id>/<date_column>=<day>/``, as Parquet or as headed CSV.
 
-    A month that was built without rows keeps a folder with an empty file. That tells it apart from
-    a month that was never built, from which nothing may be derived. A folder counts only once it is
-    marked complete, so no reader takes a half-written month for a finished one.
+    Every write goes to a new folder, and a :class:`Manifest` then switches its months over all at once. The
+    store has a manifest of its own unless it is ``listed_in`` that of a folder above it. A month built without
+    rows is told apart from one that was never built, from which nothing may be derived.
 
-    Beside those of the schema, a month keeps the :func:`schemas.extra_columns` that it was written with.
+    Beside those of the schema, a month keeps the :func:`schemas.extra_columns` that it was written with. The
+    frequent values of ``join_key`` are counted as it is written. Files are sorted by ``lookup_column``, so that
+    a filter on it skips most of each.
     """
 
     spark: SparkSession
@@ -61,113 +63,228 @@ class MonthlyStore:
     schema: StructType
     file_format: str = "parquet"
     date_column: str = "snapshot_date"
+    listed_in: Manifest | None = None
+    join_key: Column | None = None
+    lookup_column: str | None = None
+
+    @cached_property
+    def manifest(self) -> Manifest:
+        """The versions of this store."""
+        return self.listed_in or Manifest(self.spark, self.path)
+
+    def built(self) -> StoreMonths:
+        """What the current version says about each month."""
+        return self.manifest.current().stores.get(self._name, {})
 
     def months(self) -> list[date]:
-        """The months that have been built completely."""
-        return sorted(self._extras_by_month())
+        """The months that have been built."""
+        return sorted(self.built() or self._streamed_months())
+
+    def folders(self, months: Months | None = None) -> list[str]:
+        """Where the files of the given months, or of all, lie now. Other tools must read these and not the root."""
+        return [f"{self.path}/{part.folder}" for part in self._parts(self.built(), months)]
+
+    def unneeded_folders(self) -> list[str]:
+        """The folders that no kept version needs, such as those of expired months and of writes that died."""
+        needed = set().union(*(version.folders() for version in self.manifest.history()))
+        found = files.matching(self.spark, f"{self.path}/{WRITE}=*/{{{self.date_column}=*,_temporary}}")
+        return [path for path in found if "/".join(path.split("/")[-2:]) not in needed]
 
     def read(self, months: Months | None = None, extras: bool = False) -> DataFrame:
-        """The given months, or the whole store, as one table. Only the folders of those months are listed.
+        """The given months, or the whole store, as one table that stays at the current version.
 
         With ``extras`` it has the extra columns of all these months too, null in the months that lack them.
         """
         if months is not None and not months:
             return small_frame(self.spark, [], self.schema)
-        built = self._extras_by_month()
-        wanted = sorted(set(self._started_months() if months is None else months))
-        if missing := [day for day in wanted if day not in built]:
-            torn = ", as a write did not finish" if set(missing) & set(self._started_months()) else ""
-            raise MissingMonthsError(f"{self.path} has not been built for {', '.join(map(str, missing))}{torn}")
-        if months is None and not any(built.values()):
-            return self._scan([self.path])
-        if self._is_streamed():
-            return self._scan([self.path]).where(on_dates(months, self.date_column))
+        built = self.built()
+        if not built and self._is_streamed():
+            self._require(self._streamed_months(), months or ())
+            rows = self._scan([self.path]).drop(WRITE)
+            return rows if months is None else rows.where(on_dates(months, self.date_column))
+        return self._merged(self._parts(built, months), extras)
+
+    def row_counts(self, months: Months) -> dict[date, int]:
+        """The rows of each month. Only a month in which rows may have been superseded is read to count them."""
+        built = self.built()
+        recorded = {day for day, month in built.items() if not month.parts[-1].supersedes}
+        counts = {day: built[day].rows if day in recorded else 0 for day in months}
+        if unknown := sorted(set(months) - recorded):
+            counts.update(self.read(unknown).groupBy(self.date_column).count().collect())
+        return counts
 
-        folders = defaultdict(list)
-        for day in wanted:
-            folders[built[day]].append(self._folder(day))
-        parts = (self._scan(alike, names) for names, alike in folders.items())
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return rows if extras or not any(folders) else rows.select(self.schema.names)
+    def frequent_keys(self, months: Months) -> Counter | None:
+        """The estimated rows of each frequent ``(join key, day)``; None if the months were not counted."""
+        built, counts = self.built(), Counter()
+        if self.join_key is None or not built:
+            return None
+        for day in set(months):
+            for part in self._parts(built, [day]):
+                if part.has_frequent_keys:
+                    saved = json.loads(files.read_text(self.spark, f"{self.path}/{part.folder}/{_FREQUENT_KEYS}"))
+                    counts.update({(key, day): rows for key, rows in saved})
+        return counts
+
+    def changed_months(self, rows: DataFrame, months: Months) -> list[date]:
+        """Those of ``months`` that :meth:`replace` would change or build. Only ``rows`` are read, and at most once."""
+        built, extras = self.built(), tuple(extra_columns(rows.columns))
+        comparable = [day for day in set(months) if day in built]
+        measured = measure(self._selected(rows, comparable), self.date_column) if comparable else {}
+
+        def is_same(day: date) -> bool:
+            figures = measured.get(day, Figures())
+            return Month((Part("", figures.rows, figures.checksum, extras),)).fingerprint == built[day].fingerprint
+
+        return sorted(set(months).difference(filter(is_same, comparable)))
 
-    def replace(self, rows: DataFrame, months: Months) -> dict[date, int]:
+    def replace(self, rows: DataFrame, months: Months, made_from: Mapping[date, str] | None = None) -> dict[date, int]:
         """Make ``months`` hold exactly their share of ``rows`` and return its size. Other months stay.
 
-        One pass writes all months and counts them. Spark swaps in only the folders that received
-        rows, so the months counted as empty are then overwritten with nothing.
+        One pass writes and measures all months. ``rows`` may be read from the months that they replace.
         """
         if not months:
             return {}
-        if self._is_streamed():
-            raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see replaced months")
-        written = Observation()
-        counters = [F.expr(f"count_if({self.date_column} = DATE'{day}') AS `{day}`") for day in set(months)]
-        extras = extra_columns(rows.columns)
-        selected = rows.where(on_dates(months, self.date_column)).select(*self.schema.names, *extras)
-        writer = self._writer(selected.observe(written, *counters)).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.date_column).save(self.path)
-
-        observed = written.get
-        counts = {day: observed[str(day)] for day in months}
-        run_together(self.spark, [partial(self._clear, day, extras) for day, count in counts.items() if not count])
-        files.leave_marker(self.spark, *(f"{self._folder(day)}/{COMPLETE}" for day in counts), note=" ".join(extras))
-        log.info("%s: %s", self.path, ", ".join(f"{day} has {count} rows" for day, count in counts.items()))
-        return counts
-
-    def replace_buckets(self, rows: DataFrame, months: Months) -> None:
-        """Replace the buckets of ``months`` that ``rows`` name in a column ``bucket``. Other buckets stay.
-
-        Each is a folder within its month, so a store is written either this way or by whole months. The
-        months can't be read until the write, or a repeat of it, has finished.
+        parts = self._write(rows, months)
+        run_together(self.spark, [partial(self._write_empty, part) for part in parts.values() if not part.rows])
+        lineage = made_from or {}
+        self.manifest.switch(self._name, {day: Month((part,), lineage.get(day)) for day, part in parts.items()})
+        log.info("%s: %s", self.path, ", ".join(f"{day} has {part.rows} rows" for day, part in parts.items()))
+        return {day: part.rows for day, part in parts.items()}
+
+    def append(self, rows: DataFrame, months: Months, superseding: str | None = None) -> list[date]:
+        """Add their share of ``rows`` to ``months``, and return the months that got any. No stored file is touched.
+
+        With ``superseding``, a column, they take the place of the month's rows that have one of their values there.
+        A null is no such value. Readers apply that until :meth:`compact` does.
         """
         if not months:
-            return
-        markers = [f"{self._folder(day)}/{COMPLETE}" for day in months]
-        selected = rows.where(on_dates(months, self.date_column)).select(*self.schema.names, BUCKET)
-        writer = self._writer(selected.hint("rebalance", self.date_column, BUCKET))
-        files.leave_marker(self.spark, *markers, note=_UNFINISHED)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.date_column, BUCKET).save(self.path)
-        files.leave_marker(self.spark, *markers)
+            return []
+        added = {day: replace(part, supersedes=superseding) for day, part in self._write(rows, months).items()}
+        built = self.built()
+        grown = {day: _extended(built.get(day, Month()).parts, part) for day, part in added.items() if part.rows}
+        if grown:
+            self.manifest.switch(self._name, grown)
+        return list(grown)
+
+    def compact(self) -> list[date]:
+        """Merge the latest parts of each month that has too many, and return those months.
+
+        An older part joins in only if it is at most twice as large as all later ones together. So small
+        appends leave a month's bulk alone, and a row is rewritten a logarithmic number of times.
+        """
+        crowded = {day: month.parts for day, month in self.built().items() if len(month.parts) > MAX_PARTS}
+        if not crowded:
+            return []
+        firsts = {day: _first_to_merge([part.rows for part in parts]) for day, parts in crowded.items()}
+        rows = self._merged([part for day, parts in crowded.items() for part in parts[firsts[day] :]], extras=True)
+        merged = self._write(rows.hint("rebalance", self.date_column), list(crowded))
+        compacted = {
+            day: _extended(parts[: firsts[day]], replace(merged[day], supersedes=parts[-1].supersedes))
+            for day, parts in crowded.items()
+        }
+        self.manifest.switch(self._name, compacted)
+        return sorted(crowded)
+
+    @property
+    def _name(self) -> str:
+        return self.path.removeprefix(self.manifest.root).strip("/") or "."
 
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
 
-    def _extras_by_month(self) -> dict[date, tuple[str, ...]]:
-        if self._is_streamed():
-            return dict.fromkeys(self._started_months(), ())
-        notes = files.marker_notes(self.spark, f"{self.path}/{self.date_column}=*/{COMPLETE}")
-        days = {parse_date(path.split("/")[-2].partition("=")[2]): note for path, note in notes.items()}
-        return {day: tuple(note.split()) for day, note in days.items() if note != _UNFINISHED}
-
-    def _started_months(self) -> list[date]:
-        prefix = f"{self.date_column}="
-        folders = files.names_in(self.spark, self.path)
-        return [parse_date(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)]
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.date_column}={day}"
+    def _streamed_months(self) -> list[date]:
+        folders = files.matching(self.spark, f"{self.path}/{self.date_column}=*") if self._is_streamed() else []
+        return [parse_date(folder.rpartition("=")[2]) for folder in folders]
+
+    def _require(self, built: Iterable[date], months: Months) -> None:
+        if missing := sorted(set(months).difference(built)):
+            raise MissingMonthsError(f"{self.path} has not been built for {', '.join(map(str, missing))}")
+
+    def _parts(self, built: StoreMonths, months: Months | None) -> list[Part]:
+        if months is None and not built:
+            raise MissingMonthsError(f"{self.path} has not been built")
+        self._require(built, months or ())
+        return [part for day in sorted(set(built if months is None else months)) for part in built[day].parts]
+
+    def _merged(self, parts: Sequence[Part], extras: bool) -> DataFrame:
+        """The rows of the parts that no later one among them supersedes."""
+        rows = self._scan_parts(parts)
+        for key in {part.supersedes for part in parts} - {None}:
+            updates = self._scan_parts([part for part in parts if part.supersedes == key])
+            latest = updates.groupBy(key, self.date_column).agg(F.max(WRITE)).toDF("_key", "_day", "_write")
+            outdated = F.expr(f"{quoted(key)} = _key AND {self.date_column} = _day AND {WRITE} < _write")
+            rows = rows.join(latest, outdated, "left_anti")
+        return rows.drop(WRITE, *(() if extras else {name for part in parts for name in part.extras}))
+
+    def _scan_parts(self, parts: Sequence[Part]) -> DataFrame:
+        folders = defaultdict(list)
+        for part in parts:
+            folders[part.extras].append(f"{self.path}/{part.folder}")
+        alike = (self._scan(paths, extras) for extras, paths in folders.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), alike)
 
-    def _clear(self, day: date, extras: Sequence[str]) -> None:
-        self._writer(small_frame(self.spark, [], self._file_schema(extras))).save(self._folder(day))
+    def _scan(self, folders: list[str], extras: Sequence[str] = ()) -> DataFrame:
+        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
+        rows = self.spark.read.load(folders, self.file_format, self._file_schema(extras), basePath=self.path, **options)
+        day, write = (name if name in rows.columns else "NULL" for name in (self.date_column, WRITE))
+        declared = (f"date({day}) AS {name}" if name == self.date_column else name for name in self.schema.names)
+        return rows.selectExpr(*declared, *map(quoted, extras), f"{write} AS {WRITE}")
 
     def _file_schema(self, extras: Sequence[str]) -> StructType:
         declared = {name: kind for name, kind in types_of(self.schema).items() if name != self.date_column}
         return layout(**declared, **dict.fromkeys(extras, TEXT))
 
-    def _scan(self, folders: list[str], extras: Sequence[str] = ()) -> DataFrame:
-        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        rows = self.spark.read.load(folders, self.file_format, self._file_schema(extras), basePath=self.path, **options)
-        day = f"date({self.date_column if self.date_column in rows.columns else 'NULL'}) AS {self.date_column}"
-        declared = (day if name == self.date_column else name for name in self.schema.names)
-        return rows.selectExpr(*declared, *map(quoted, extras))
+    def _selected(self, rows: DataFrame, months: Months) -> DataFrame:
+        names = [*self.schema.names, *extra_columns(rows.columns)]
+        return rows.where(on_dates(months, self.date_column)).selectExpr(*map(quoted, names))
+
+    def _write(self, rows: DataFrame, months: Months) -> dict[date, Part]:
+        """Write the months' rows to a new folder, where no reader looks yet."""
+        built = self.built()
+        if not built and self._is_streamed():
+            raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see replaced months")
+        folders = {day: f"{self.date_column}={day}" for day in sorted(set(months))}
+        sequence = 1 + max((part.sequence for month in built.values() for part in month.parts), default=0)
+        write = self.manifest.new_write(self.path, sequence, folders.values())
+
+        observer = MonthObserver(self._selected(rows, months), self.date_column, list(folders), self.join_key)
+        ordered = observer.rows
+        if self.lookup_column:
+            ordered = ordered.sortWithinPartitions(self.date_column, self.lookup_column)
+        self._writer(ordered).partitionBy(self.date_column).save(f"{self.path}/{write}")
+
+        parts, extras = {}, tuple(extra_columns(rows.columns))
+        for day, figures in observer.figures().items():
+            folder, keys = f"{write}/{folders[day]}", list(figures.frequent_keys.items())
+            if keys:
+                files.leave_marker(self.spark, f"{self.path}/{folder}/{_FREQUENT_KEYS}", note=json.dumps(keys))
+            parts[day] = Part(folder, figures.rows, figures.checksum, extras, bool(keys))
+        return parts
+
+    def _write_empty(self, part: Part) -> None:
+        self._writer(small_frame(self.spark, [], self._file_schema(part.extras))).save(f"{self.path}/{part.folder}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format(self.file_format).mode("overwrite")
+        writer = rows.write.format(self.file_format).mode("errorifexists")
         if self.file_format == "csv":
             return writer.options(**csv_files.WRITE_OPTIONS, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
         return writer
 
 
+def _extended(earlier: Sequence[Part], part: Part) -> Month:
+    """A month with one more part. The first has nothing to supersede, and all later ones must do so alike."""
+    if len(earlier) > 1 and earlier[-1].supersedes != part.supersedes:
+        raise ValueError("The rows that are added to a month must all supersede by the same column, or none")
+    return Month((*earlier, part if earlier else replace(part, supersedes=None)))
+
+
+def _first_to_merge(sizes: Sequence[int]) -> int:
+    first = len(sizes) - 2
+    while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return first
+
+
 def read_dated_folders(spark: SparkSession, *paths: str) -> DataFrame:
     """Parquet folders or globs as one table, each row taking ``snapshot_date`` from its folder's name.
 

@@ -1,34 +1,32 @@
 """The silver feature store, kept current from three independent streams."""
 
-from functools import reduce
-from operator import or_
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from creditloom.functions import text
 from creditloom.functions.dates import on_dates
 from creditloom.operators import customers
+from creditloom.operators.joins import lookup_filter
 from creditloom.plans.datamart import Datamart
-from creditloom.schemas import CUSTOMER_SOURCES, PERSONAL_COLUMNS
-from creditloom.sources.batch_log import BatchLog
+from creditloom.schemas import ATTRIBUTES, CUSTOMER_SOURCES, PERSONAL_COLUMNS
 from creditloom.sources.extracts import Extracts
-from creditloom.sources.merged_table import DEFAULT_BUCKETS
-from creditloom.sources.monthly_store import BUCKET
 from creditloom.streaming.job import StreamJob, replay
 
+_KEY = "customer_month"
+
 
 class SilverFeatures(StreamJob):
-    """Logs arriving rows without their personal data, and rejoins the buckets of customers that a batch touches.
+    """Logs arriving rows without their personal data, and rejoins only the customers that a batch touches.
 
-    A stream-to-stream outer join can't take back a row that it has emitted with nulls, and a match
-    may come any time later. Rejoining a bucket from the log can, and gives the rows of a batch build.
-    The number of ``buckets`` per month is part of the layout and must stay the same.
+    A stream-to-stream outer join can't take back a row that it has emitted with nulls, and a match may come
+    any time later. So a customer's month is rejoined from the log and supersedes its earlier rows in the store,
+    which then holds the rows of a batch build. Log and store grow by small parts that are merged as they add
+    up, and a batch changes both in one version.
     """
 
     sources = CUSTOMER_SOURCES
-    buckets = DEFAULT_BUCKETS
 
     def writers(self) -> dict[str, DataStreamWriter]:
         tagged = (
@@ -39,30 +37,37 @@ class SilverFeatures(StreamJob):
         return {"features": rows.where(on_dates(self.months)).writeStream.foreachBatch(self.update)}
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
-        """Log a batch and replace its buckets in the store. Both are safe to repeat."""
-        rows = rows.withColumn(BUCKET, self._bucket(text.normalize("customer_id")))
-        log = BatchLog(self.spark, f"{self.folder}/arrivals", rows.schema.toNullable(), order=(BUCKET,))
-        months = log.append(rows, batch_id)
+        """Log a batch and update its customers in the store. It is safe to repeat."""
+        self.publish_once(batch_id, partial(self._rejoin, rows, batch_id))
+
+    def _rejoin(self, rows: DataFrame, batch_id: int, draft: Datamart) -> None:
+        customer = customers.matching_id()
+        # An applicant without an id matches nothing and is joined once, so only its own batch has its key.
+        key = F.xxhash64(customer, "snapshot_date", F.when(customer.isNull(), batch_id))
+        rows = rows.where(customer.isNotNull() | (F.col("source") == ATTRIBUTES.name)).withColumn(_KEY, key)
+        log = draft.store("arrivals", rows.schema.toNullable(), lookup_column=_KEY)
+        logged_before = set(log.months())
+        months = log.append(rows.hint("rebalance", "snapshot_date"), self.months)
         if not months:
             return
-        touched = log.read(months, from_batch=batch_id).groupBy("snapshot_date").agg(F.collect_set(BUCKET)).collect()
-        in_touched = ((F.col("snapshot_date") == day) & F.col(BUCKET).isin(buckets) for day, buckets in touched)
-        arrived = log.read(months).where(reduce(or_, in_touched))
+
+        arrived = log.read(months)
+        if logged_before.intersection(months):
+            few, touched = lookup_filter(rows, _KEY), rows.select(_KEY).distinct()
+            arrived = arrived.join(touched, _KEY, "left_semi") if few is None else arrived.where(few)
         tables = (
             arrived.where(F.col("source") == source.name).select(
                 [name for name in source.schema.names if name not in PERSONAL_COLUMNS]
             )
             for source in self.sources
         )
-        features = customers.to_silver_features(*tables).withColumn(BUCKET, self._bucket(F.col("customer_id")))
-        Datamart(self.spark, self.folder).silver_features.replace_buckets(features, months)
-
-    def _bucket(self, customer_id: Column) -> Column:
-        """The bucket of a normalized id. Cleaning turns an empty id into a missing one, so both have the same."""
-        return F.pmod(F.hash(F.coalesce(customer_id, F.lit(""))), F.lit(self.buckets))
+        features = customers.to_silver_features(*tables).hint("rebalance", "snapshot_date")
+        draft.silver_features.append(features, months, superseding="customer_id")
+        log.compact()
+        draft.silver_features.compact()
 
     def read(self) -> DataFrame:
-        store = Datamart(self.spark, self.folder).silver_features
+        store = self.mart.at().silver_features
         return store.read(store.months())
 
 

@@ -1,8 +1,9 @@
 """What all stream jobs share: an inbox of arriving files, checkpoints, and a way to be started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from creditloom import files
 from creditloom.concurrency import run_together
 from creditloom.months import Months
+from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
 from creditloom.schemas import PERSONAL_COLUMNS, Source
 from creditloom.sources import csv_files
@@ -24,6 +26,9 @@ _MAX_FILE_AGE = f"{2**62}ms"
 # A backlog is worked off in batches of about this much per source.
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+# A reader of a stream's monthly stores has this many batches' time before its version expires.
+KEPT_VERSIONS = 16
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -51,6 +56,17 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far, from what it has written."""
 
+    @cached_property
+    def mart(self) -> Datamart:
+        """The monthly stores in the job's folder."""
+        return Datamart(self.spark, self.folder)
+
+    def publish_once(self, batch_id: int, write: Callable[[Datamart], None]) -> None:
+        """Publish all that a batch writes to the monthly stores as one version, unless it has been published."""
+        if batch_id > self.mart.manifest.current().batch:
+            with self.mart.publication(f"batch {batch_id}", KEPT_VERSIONS, batch_id) as draft:
+                write(draft)
+
     def arrivals(self, source: Source) -> DataFrame:
         """The stream of a source's rows."""
         reader = self.spark.readStream.schema(source.schema)

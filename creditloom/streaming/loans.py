@@ -6,9 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from creditloom.functions.dates import month_start, on_dates
 from creditloom.operators import loans, revisions
+from creditloom.operators.joins import lookup_filter
 from creditloom.operators.reports import distinct_dates
 from creditloom.operators.schema import blanks_to_null
-from creditloom.schemas import CORRECTIONS, DATE, FLOAT, GOLD_LABELS, INT, LOANS, LONG, TEXT, layout, types_of
+from creditloom.plans.datamart import Datamart
+from creditloom.schemas import CORRECTIONS, DATE, FLOAT, INT, LOANS, LONG, TEXT, layout, types_of
 from creditloom.sources import csv_files
 from creditloom.sources.batch_log import BatchLog
 from creditloom.sources.extracts import Extracts
@@ -66,27 +68,34 @@ class BronzeLoans(StreamJob):
 class GoldLabels(StreamJob):
     """Appends each distinct label to the label store once, however often its report is sent.
 
-    The store itself remembers what was published: a batch is compared with its own months there.
+    The store itself remembers what was published. A batch is compared with its own months there, and a small
+    one only with the pages that can hold its loans. Small appends are merged as they add up.
     """
 
     sources = (LOANS,)
 
-    @property
-    def _store(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/gold/labels", GOLD_LABELS)
-
     def writers(self) -> dict[str, DataStreamWriter]:
         silver = loans.to_silver_loans(self.arrivals(LOANS).where(on_dates(self.months)))
         return {"labels": loans.to_labels(silver, self.definition).writeStream.foreachBatch(self.publish)}
 
     def publish(self, labels: DataFrame, batch_id: int) -> None:
         """Append the labels that no earlier batch has published."""
-        labels = materialize(labels.distinct())
-        published = self._store.read(distinct_dates(labels), before_batch=batch_id)
-        self._store.append(labels.exceptAll(published), batch_id)
+
+        def append(draft: Datamart) -> None:
+            store, new = draft.gold_labels, labels.distinct()
+            if built := store.months():
+                new = materialize(new)
+                published = store.read([day for day in distinct_dates(new) if day in built])
+                own_loans = lookup_filter(new, "loan_id")
+                new = new.exceptAll(published if own_loans is None else published.where(own_loans))
+            store.append(new.hint("rebalance", "snapshot_date"), self.months)
+            store.compact()
+
+        self.publish_once(batch_id, append)
 
     def read(self) -> DataFrame:
-        return self._store.read()
+        store = self.mart.at().gold_labels
+        return store.read(store.months())
 
 
 class LoanStatus(StreamJob):

@@ -82,3 +82,20 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
     deliver(tmp_path / "inbox", LOANS, [loan(installment_num=3)])
     main(["stream", "gold_labels", "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path / "out"), "--mob", "3"])
     assert_rows(Datamart(spark, str(tmp_path / "out")).gold_labels.read(), [("L1", "C1", 0, "30dpd_3mob", JAN)])
+
+
+def test_refresh_restore_expire_and_purge(spark, extracts, tmp_path, capsys):
+    location, january = ["--datamart", str(tmp_path / "mart")], ["--start", "2023-01-01", "--end", "2023-01-01"]
+    labels = Datamart(spark, str(tmp_path / "mart")).gold_labels
+    main(["refresh", "--extracts", extracts, *location, *january])
+    assert "gold_features" in capsys.readouterr().out
+    main(["relabel", *location, *january, "--dpd", "60"])
+    main(["restore", *location, "--version", "1"])
+    assert_rows(labels.read().select("label", "label_def"), [(1, "30dpd_6mob")])
+    main(["expire", *location, "--keep", "1"])
+    main(["versions", *location])
+    assert capsys.readouterr().out.endswith("expired: 1, 2\n")
+    with pytest.raises(SystemExit, match="keeps no version 2"):
+        main(["run", "roll_rates", *location, "--version", "2"])
+    main(["purge", "--extracts", extracts, *location, "--cutoff", "2024-01-01"])
+    assert labels.read().isEmpty()

@@ -64,9 +64,9 @@ def interrupt(monkeypatch, mart, extracts, store, **arguments):
     """Run a backfill that dies after writing a few rows of one store's first month."""
     replace = MonthlyStore.replace
 
-    def torn(self, rows, months):
+    def torn(self, rows, months, *lineage):
         if self.path != mart.stores[store].path:
-            return replace(self, rows, months)
+            return replace(self, rows, months, *lineage)
         replace(self, rows.limit(3), months[:1])
         raise KeyboardInterrupt
 

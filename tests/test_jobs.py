@@ -62,6 +62,17 @@ def test_extra_columns_follow_their_lines_through_months_with_different_columns(
     assert_rows(spark.read.parquet(f"{root}/quarantine/files").select("file_id", "missing_columns"), [(3, ["balance"])])
 
 
+def test_a_very_wide_file_lands_beside_the_others_and_reaches_silver(spark, tmp_path):
+    wide = csv_file(1, "loans", loan(**{f"c{number}": "ab"[: number % 3] for number in range(2400)}, ssn="900-00-0003"))
+    header, line = wide["content"].split("\n")
+    wide["content"] = f"{header},C998,c999\n{line},repeated,repeated"
+    extracts = write_extracts(tmp_path / "in", deliveries=[wide, csv_file(2, "loans", loan(note="x"), loan(note="y"))])
+    assert_rows(landing.extract_files_landing(spark, extracts, [JAN]), [("loans", "landed", JAN, 3, 0, 33 + 1603)])
+    report = landing.delivered_files_backfill(spark, extracts, [JAN]).where("store = 'silver_loans'")
+    names = sorted([*(f"loans.c{number}" for number in range(2400) if number % 3), "loans.note"])
+    assert_rows(report, [("silver_loans", JAN, 3, 1602, 2402, names)])
+
+
 def test_csv_extract_keeps_extra_columns_and_reports_unreadable_dates(spark, tmp_path, caplog):
     rows = [applicant(Branch="north", snapshot_date=day) for day in (JAN, "01/01/2023", "soon")]
     (tmp_path / "people.csv").write_text(csv_file(1, "attributes", *rows)["content"])

@@ -1,5 +1,6 @@
 """Stores, merged tables, exports and working folders. The corrupted texts are made up."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -70,18 +71,15 @@ def test_failed_write_leaves_the_old_month(spark, store):
     assert_rows(store.read(), [("old", JAN, 1)])
 
 
-def test_month_of_an_aborted_write_is_refused_until_it_is_written_again(spark, store, monkeypatch):
+def test_months_of_an_aborted_write_stay_as_they_were_until_they_are_written_again(spark, store, monkeypatch):
     def die(*_):
         raise KeyboardInterrupt
 
     store.replace(notes(spark, *(("old", day, 1) for day in (JAN, FEB, MAR))), [JAN, FEB, MAR])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(MonthlyStore, "_clear", die)
+        patch.setattr(MonthlyStore, "_write_empty", die)
         store.replace(notes(spark, ("new", JAN, 2)), [JAN, FEB])
-    for months in ([JAN], None):
-        with pytest.raises(MissingMonthsError, match="2023-01-01"):
-            store.read(months)
-    assert_rows(store.read([MAR]), [("old", MAR, 1)])
+    assert_rows(store.read(), [("old", day, 1) for day in (JAN, FEB, MAR)])
 
     store.replace(notes(spark, ("new", JAN, 2)), [JAN, FEB])
     assert_rows(store.read(), [("new", JAN, 2), ("old", MAR, 1)])
@@ -89,15 +87,15 @@ def test_month_of_an_aborted_write_is_refused_until_it_is_written_again(spark, s
 
 def test_empty_csv_month_has_its_header(spark, tmp_path):
     MonthlyStore(spark, str(tmp_path), NOTES, "csv").replace(notes(spark), [JAN])
-    assert [file.read_text() for file in tmp_path.glob("snapshot_date=2023-01-01/*.csv")] == ["note,number\n"]
+    assert [file.read_text() for file in tmp_path.glob("*/snapshot_date=2023-01-01/*.csv")] == ["note,number\n"]
 
 
 def test_csv_month_that_lacks_a_column_is_an_error(spark, tmp_path):
-    (tmp_path / "snapshot_date=2023-01-01").mkdir()
-    (tmp_path / "snapshot_date=2023-01-01" / "part.csv").write_text("number\n1\n")
-    (tmp_path / "snapshot_date=2023-01-01" / "_COMPLETE").touch()
+    store = MonthlyStore(spark, str(tmp_path), NOTES, "csv")
+    store.replace(notes(spark), [JAN])
+    Path(store.folders()[0], "part.csv").write_text("number\n1\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
-        MonthlyStore(spark, str(tmp_path), NOTES, "csv").read().collect()
+        store.read().collect()
 
 
 def test_dates_are_recovered_from_folder_names(spark, tmp_path):

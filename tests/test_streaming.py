@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from creditloom.operators import joins
 from creditloom.plans.datamart import Datamart
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, CORRECTIONS, FINANCIALS, LOANS
-from creditloom.sources.monthly_store import MissingMonthsError
+from creditloom.sources import monthly_store
+from creditloom.streaming import job as stream_job
 from creditloom.streaming.features import SilverFeatures
 from creditloom.streaming.job import replay
 from creditloom.streaming.loans import BronzeLoans, CorrectedLoans, GoldLabels, LoanStatus
@@ -106,27 +107,36 @@ def test_late_match_replaces_the_row_with_nulls(spark, feed, tmp_path):
     assert {"name", "ssn"}.isdisjoint(spark.read.parquet(str(tmp_path / "job" / "arrivals")).columns)
 
 
-def test_one_late_row_rewrites_only_its_own_bucket(feed, tmp_path):
-    ids = [f"c{number}" for number in range(60)] + [None, "", " "]
+@pytest.mark.parametrize("lookup_limit", [joins.MAX_LOOKUP_VALUES, 0])
+def test_a_batch_writes_only_the_rows_of_its_own_customers(spark, feed, tmp_path, monkeypatch, lookup_limit):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_VALUES", lookup_limit)
+    ids = [f"c{number}" for number in range(5000)] + [None, "", " "]
     applicants = [applicant(customer_id=one, snapshot_date=day) for one in ids for day in (JAN, FEB)]
     feed(SilverFeatures, (ATTRIBUTES, applicants), (FINANCIALS, []), (CLICKSTREAM, []))
     before = set((tmp_path / "job" / "silver").rglob("*.parquet"))
-    stored = feed(SilverFeatures, (FINANCIALS, [finances(customer_id=" C7 ")]))
+    late = [finances(customer_id=f" C{number} ") for number in range(1000)] + [finances(customer_id=None)]
+    stored = feed(SilverFeatures, (FINANCIALS, late), (ATTRIBUTES, [applicant(customer_id="")]))
     after = set((tmp_path / "job" / "silver").rglob("*.parquet"))
-    assert (len(before), len(before - after), len(after - before)) == (2 * SilverFeatures.buckets, 1, 1)
-    assert_rows(stored.where("interest_rate IS NOT NULL").select("customer_id", "snapshot_date"), [("c7", JAN)])
-    assert feed(SilverFeatures, (ATTRIBUTES, [applicant(customer_id="")])).count() == len(applicants) + 1
-
-
-def test_month_is_refused_until_its_buckets_are_replaced(spark, feed, tmp_path):
-    rows = feed(SilverFeatures, (ATTRIBUTES, [applicant()]), (FINANCIALS, []), (CLICKSTREAM, []))
-    store = Datamart(spark, str(tmp_path / "copy")).silver_features
-    with pytest.raises(Exception, match="lost"):
-        store.replace_buckets(rows.withColumn("bucket", F.raise_error("lost").cast("int")), [JAN])
-    with pytest.raises(MissingMonthsError, match="did not finish"):
-        store.read()
-    store.replace_buckets(rows.withColumn("bucket", F.lit(0)), [JAN, FEB])
-    assert (store.months(), store.read().count(), store.read([FEB]).count()) == ([JAN, FEB], 1, 0)
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == 1001
+    matched = stored.where("interest_rate IS NOT NULL").select("customer_id", "snapshot_date")
+    assert_rows(matched, [(one, JAN) for one in ids[:1000]])
+    assert stored.count() == len(applicants) + 1
+
+
+def test_readers_get_the_whole_previous_store_until_a_batch_is_published(spark, feed, tmp_path, monkeypatch):
+    def die(_):
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(monthly_store, "MAX_PARTS", 1)
+    monkeypatch.setattr(stream_job, "KEPT_VERSIONS", 1)
+    feed(SilverFeatures, (ATTRIBUTES, [applicant(), applicant(snapshot_date=FEB)]), (FINANCIALS, []), (CLICKSTREAM, []))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(monthly_store.MonthlyStore, "compact", die)
+        feed(SilverFeatures, (FINANCIALS, [finances()]))
+    store = Datamart(spark, str(tmp_path / "job")).silver_features
+    assert_rows(store.read().select("snapshot_date", "interest_rate"), [(JAN, None), (FEB, None)])
+    assert_rows(feed(SilverFeatures).select("snapshot_date", "interest_rate"), [(JAN, 10), (FEB, None)])
+    assert len(list((tmp_path / "job" / "silver").rglob("*.parquet"))) == len(store.folders()) == 2
 
 
 def test_late_report_counts_in_its_own_month(feed):
