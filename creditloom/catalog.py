@@ -14,6 +14,7 @@ from creditloom.plans import (
     predictions,
     profiling,
     quality,
+    releases,
     retention,
     screening,
     stores,
@@ -23,7 +24,7 @@ from creditloom.streaming.job import StreamJob
 
 _MODULES = (
     stores, maintenance, retention, deliveries, landing, quality, profiling, portfolio, screening, models, predictions,
-    loans, features, monitors,
+    releases, loans, features, monitors,
 )
 
 

@@ -8,11 +8,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import files
+from creditloom.concurrency import run_together
 from creditloom.months import Months
 from creditloom.operators import early_warning, screening, segmentation, training
 from creditloom.operators.correlation import CompleteCases
@@ -47,8 +49,9 @@ class _History:
     def of(
         cls, spark: SparkSession, data: Data, months: Months, definition: LabelDefinition, cutoff: date
     ) -> "_History":
-        features = inputs.gold_features(spark, data, months, [*GOLD_NUMBERS, *CREDIT_CATEGORIES])
-        return cls(inputs.labels(spark, data, months, definition), features, definition.mob, cutoff)
+        labels = partial(scratch_table, inputs.labels(spark, data, months, definition))
+        features = partial(inputs.gold_features, spark, data, months, [*GOLD_NUMBERS, *CREDIT_CATEGORIES])
+        return cls(*run_together(spark, [labels, features]), definition.mob, cutoff)
 
     def _labels(self, earlier: bool) -> DataFrame:
         return self.labels.where(training.decided_before(self.cutoff, self.mob) == earlier)

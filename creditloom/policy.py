@@ -14,6 +14,9 @@ FINAL_INSTALLMENT = 10
 # Models learn from decisions before this day and are judged on the later ones.
 TRAINING_CUTOFF = date(2024, 1, 1)
 
+# In ready-made training sets, the decisions from this day up to that cutoff are set aside for tuning.
+VALIDATION_START = date(2023, 10, 1)
+
 
 @dataclass(frozen=True)
 class LabelDefinition:
