@@ -1,136 +1,136 @@
 """Finding benchmark items in training texts by spaced seeds, even with a few words changed. It all runs in the JVM.
 
-Words are the lower-cased runs of letters, marks and digits. A document overlaps an item if ``window``
-words in a row equal as many of the item's, but for at most ``substitutions`` of them. A seed is the
-hash of the words under the ``#`` of a mask; words under ``-`` are ignored. The masks are such that
-every overlap holds an intact seed, so joining seeds misses none, and comparing the words around the
-hits removes those that are chance.
+Words are the lower-cased runs of letters, marks and digits; in scripts without spaces, each character is one.
+A document overlaps an item if a window of its words equals one of the item's, but for a few substitutions. A
+seed is the hash of the words that a mask reads. Equal windows of all items form one class, and each class is
+indexed under the rarest set of seeds of which any overlap leaves one intact. So joining seeds misses nothing,
+and a stem that many items share is not a seed unless sharing it is an overlap. Each hit is verified against
+the words around it before anything is gathered.
 """
 
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.corpus import ROW, boxed, keyed_texts, lasting_table, row_key, text_of
+from creditloom.llm.corpus import ROW, Scratch, boxed, keyed_texts, lasting_table, row_key, text_of
+from creditloom.llm.spaced_seeds import Seeds, read_positions
+from creditloom.operators.joins import spread_join
+from creditloom.workspace import small_frame
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+WORD = rf"(?:[a-z]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 
 # The benchmark's seeds are broadcast up to this number, about 100 MB, and joined by a shuffle beyond it.
 MAX_BROADCAST_SEEDS = 2_000_000
 
 
-@dataclass(frozen=True)
-class Seeds:
-    """What counts as an overlap, and masks that are sure to find it."""
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_of()), F.lit(WORD), 0).alias("words")
 
-    masks: tuple[str, ...] = ("####-##", "###-#--##")
-    window: int = 13
-    substitutions: int = 2
 
-    def __post_init__(self):
-        if not self.detects(self.window, self.substitutions):
-            raise ValueError(f"The masks can miss {self.window} words with {self.substitutions} substitutions")
+def _seeds_at(masks: Sequence[str], at: str) -> Column:
+    """The seed of each mask at a position of ``words``; null where it doesn't fit."""
 
-    @property
-    def shortest(self) -> int:
-        """The fewest words that hold a seed."""
-        return min(map(len, self.masks))
+    def seed(mask: str) -> str:
+        read = ", ".join(f"get(words, {at} + {step})" for step in read_positions(mask))
+        return f"if({at} + {len(mask)} <= size(words), xxhash64(hash('{mask}'), {read}), NULL)"
 
-    def detects(self, length: int, substitutions: int) -> bool:
-        """Whether some mask fits between the substituted words of so long an overlap, wherever they are."""
-        placements = [
-            {start + at for at, mark in enumerate(mask) if mark == "#"}
-            for mask in self.masks
-            for start in range(length - len(mask) + 1)
-        ]
-        changes = combinations(range(length), substitutions)
-        return bool(placements) and all(any(read.isdisjoint(changed) for read in placements) for changed in changes)
+    return F.expr(f"array({', '.join(map(seed, masks))})")
 
-    def tolerance(self, length: int) -> int:
-        """The substitutions allowed in an overlap of this length: in proportion, as far as the masks reach."""
-        allowed = range(self.substitutions * length // self.window + 1)
-        return max((count for count in allowed if self.detects(length, count)), default=0)
 
+def _item_windows(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
+    """The ``words`` of every window of every item, with a ``class`` that equal windows share."""
+    items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - seeds.window + 1, F.lit(1))))
+    windows = items.withColumn("at", starts).select("item_id", F.slice("words", "at", seeds.window).alias("words"))
+    return windows.withColumn("class", F.unhex(F.md5(F.array_join("words", " "))))
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_of()), F.lit(WORD), 0).alias("words")
 
+def _rarest_seeds(classes: DataFrame, seeds: Seeds, scratch: Scratch) -> DataFrame:
+    """The seeds of each class's cheapest cover, with their ``mask`` and ``offset`` in the window.
 
-def _seed_hashes(rows: DataFrame, keys: list[str], seeds: Seeds) -> DataFrame:
-    """The ``seed`` of every mask ``at`` every position of ``words``."""
-    words, at = F.col("words"), F.col("at")
-    positions = F.sequence(F.lit(0), F.greatest(F.size(words) - seeds.shortest, F.lit(0)))
-    hashes = (
-        F.when(
-            at + len(mask) <= F.size(words),
-            F.xxhash64(F.lit(number), *(F.get(words, at + step) for step, mark in enumerate(mask) if mark == "#")),
-        )
-        for number, mask in enumerate(seeds.masks)
-    )
-    placed = rows.select(*keys, words, F.explode(positions).alias("at"))
-    return placed.select(*keys, at, F.explode(F.array(*hashes)).alias("seed")).where(F.col("seed").isNotNull())
-
-
-def _alignments(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
-    """For each row with a hit, the stretches of items to compare with it and where each would start."""
-    items = benchmark.select("item_id", F.xxhash64("item_id", text_of()).alias("item"), _words())
-    items = lasting_table(items.dropDuplicates(["item"]))
-    test = _seed_hashes(items, ["item"], seeds).withColumnRenamed("at", "item_at")
-    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) * len(seeds.masks) <= MAX_BROADCAST_SEEDS:
-        test = F.broadcast(test)
-    else:
-        test = test.hint("merge")
-    hits = _seed_hashes(docs.select(*row_key(), _words()), ROW, seeds).join(test, "seed")
-
-    # Hits of one overlap lie on one diagonal, and are compared together.
-    diagonals = hits.groupBy(*ROW, "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.min("item_at").alias("first"), F.max("item_at").alias("last")
-    )
-    start = F.greatest(F.col("first") - (seeds.window - seeds.shortest), -F.col("shift"), F.lit(0))
-    alignment = F.struct(
-        "item_id",
-        (start + F.col("shift")).alias("start"),
-        F.least(F.size("words"), F.lit(seeds.window)).alias("width"),
-        F.slice("words", start + 1, F.col("last") + seeds.window - start).alias("expected"),
-    )
-    return diagonals.join(items, "item").groupBy(*ROW).agg(F.collect_list(alignment).alias("alignments"))
+    A seed costs as many as the classes that have it at that offset.
+    """
+    lengths = range(1, seeds.window + 1)
+    layouts = [
+        (length, mask, offset, [number for number, cover in enumerate(seeds.covers(length)) if place in cover])
+        for length in lengths
+        for place, (mask, offset) in enumerate(seeds.placements(length))
+    ]
+    masks = sorted({mask for _, mask, _, _ in layouts})
+    placements = small_frame(classes.sparkSession, layouts, "length int, mask string, offset int, covers array<int>")
+    placed = classes.join(F.broadcast(placements.where(F.size("covers") > 0)), F.size("words") == F.col("length"))
+    seed = F.get(_seeds_at(masks, "offset"), F.array_position(F.lit(masks), F.col("mask")).cast("int") - 1)
+    offers = scratch.table(placed.select("class", "mask", "offset", "covers", seed.alias("seed")))
+
+    shared = offers.groupBy("seed", "offset").count().where("count > 1")
+    priced = spread_join(offers, lookups=[shared], on=["seed", "offset"], how="left").fillna(1, "count")
+    cover_costs = priced.select("class", "count", F.explode("covers").alias("cover")).groupBy("class", "cover")
+    cheapest = cover_costs.agg(F.sum("count").alias("cost")).groupBy("class").agg(F.min(F.struct("cost", "cover")))
+    chosen = offers.join(cheapest.toDF("class", "best").hint("merge"), "class")
+    return chosen.where(F.array_contains("covers", F.col("best.cover"))).select("class", "mask", "offset", "seed")
+
+
+def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """For each row that has seeds of the index, where: at most one of its ``hits`` per word and mask."""
+    count, masks = index.agg(F.count("*"), F.collect_set("mask")).first()
+    masks, test = sorted(masks) or ["#"], index.select("seed").distinct()
+    positions = F.sequence(F.lit(0), F.greatest(F.size("words") - min(map(len, masks)), F.lit(0)))
+    placed = docs.select(*row_key(), _words()).select(*ROW, "words", F.explode(positions).alias("at"))
+    training = placed.select(*ROW, "at", F.explode(_seeds_at(masks, "at")).alias("seed")).dropna(subset="seed")
+    found = training.join(test.hint("broadcast" if count <= MAX_BROADCAST_SEEDS else "merge"), "seed", "left_semi")
+    return found.groupBy(*ROW).agg(F.collect_set(F.struct("at", "seed")).alias("hits"))
+
+
+def _matches(docs: DataFrame, windows: DataFrame, seeds: Seeds, scratch: Scratch) -> DataFrame:
+    """The ``start`` and ``length`` of every window of a row that overlaps a ``class``; some come more than once."""
+    classes = scratch.table(windows.select("class", "words").distinct())
+    index = scratch.table(_rarest_seeds(classes, seeds, scratch))
+    hit_texts = keyed_texts(docs).join(scratch.table(_hits(docs, index)), ROW)
+    hits = hit_texts.select(*ROW, _words(), "hits").select(*ROW, "words", F.inline("hits"))
+    first = F.greatest(F.col("at") - seeds.window + 1, F.lit(0))
+    around = F.slice("words", first + 1, F.col("at") - first + seeds.window)
+    hits = scratch.table(hits.select(*ROW, "at", "seed", first.alias("first"), around.alias("around")))
+
+    entries = index.drop("mask").join(classes.hint("merge"), "class")
+    start, length = F.col("at") - F.col("offset"), F.size("words")
+    same = (f"int(get(words, {at}) = get(around, at - offset - first + {at}))" for at in range(seeds.window))
+    changed = length - F.expr(" + ".join(f"coalesce({term}, 0)" for term in same))
+    allowed = F.get(F.lit([seeds.tolerance(size) for size in range(seeds.window + 1)]), length)
+    fits = (start >= 0) & (start + length <= F.col("first") + F.size("around"))
+    verified = spread_join(hits, [entries], on=["seed"]).where(fits & (changed <= allowed))
+    return verified.select(*ROW, "class", start.alias("start"), length.alias("length"))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
-    """The verified ``overlaps`` of each row that has any."""
-    candidates = keyed_texts(docs).join(lasting_table(_alignments(docs, benchmark, seeds)), ROW)
-    aligned = candidates.select(*ROW, _words(), "alignments").select(*ROW, "words", F.inline("alignments"))
-    found = F.slice("words", F.col("start") + 1, F.size("expected"))
-    differs = F.transform(found, lambda word, at: word != F.get("expected", at))
-    compared = aligned.select(*ROW, "item_id", "start", "width", differs.alias("differs"))
-
-    width, last = F.col("width"), F.size("differs") - F.col("width")
-    allowed = F.get(F.lit([seeds.tolerance(length) for length in range(seeds.window + 1)]), width)
-    windows = F.filter(
-        F.when(last >= 0, F.sequence(F.lit(0), last)),
-        lambda at: F.size(F.filter(F.slice("differs", at + 1, width), lambda changed: changed)) <= allowed,
-    )
-    overlap = F.struct(
-        (F.col("start") + F.array_min("windows")).alias("start"),
-        (F.col("start") + F.array_max("windows") + width).alias("end"),
-        "item_id",
-    )
-    verified = compared.withColumn("windows", windows).groupBy(*ROW)
-    overlaps = F.sort_array(F.collect_set(F.when(F.size("windows") > 0, overlap)))
-    return lasting_table(verified.agg(overlaps.alias("overlaps")).where(F.size("overlaps") > 0))
+    """The ``overlaps`` of each row that has any."""
+    with Scratch(docs.sparkSession) as scratch:
+        windows = scratch.table(_item_windows(benchmark, seeds))
+        matches = scratch.table(_matches(docs, windows, seeds, scratch).distinct())
+        of_items = spread_join(matches, [windows.select("class", "item_id").distinct()], on=["class"])
+        per_item = of_items.groupBy(*ROW, "item_id", "length").agg(F.sort_array(F.collect_set("start")).alias("all"))
+
+        def is_apart(start: Column, neighbour: Column) -> Column:
+            return F.coalesce(F.abs(start - F.get("all", neighbour)) >= F.col("length"), F.lit(True))
+
+        firsts = F.filter("all", lambda start, at: is_apart(start, at - 1)).alias("start")
+        lasts = F.filter("all", lambda start, at: is_apart(start, at + 1)).alias("last")
+        spans = per_item.select(*ROW, "item_id", "length", F.inline(F.arrays_zip(firsts, lasts)))
+        overlap = F.struct("start", (F.col("last") + F.col("length")).alias("end"), "item_id")
+        return lasting_table(spans.groupBy(*ROW).agg(F.sort_array(F.collect_set(overlap)).alias("overlaps")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """``doc_id``, whether it is ``contaminated``, the ``item_ids`` that it overlaps, and the ``overlaps``.
 
     ``benchmark`` has ``item_id`` and ``text``. An overlap is ``(start, end, item_id)`` in the document's
-    words, end excluded, from the first to the last matching window of one alignment. An item shorter
-    than the window must occur whole, with fewer substitutions (:meth:`Seeds.tolerance`). One that is
-    null or shorter than every mask is too common a phrase to be evidence, and matches nothing. A null
-    ``item_id`` is reported as null, and repeated items once. A null or empty text is clean, as is every
-    text if the benchmark is empty. Each row, repeated or without an id, gets its text's result.
+    words, end excluded, and unites the matching windows of one item that share words. An item shorter than
+    the window, even of one word, must occur whole, within :meth:`Seeds.tolerance`; one without words matches
+    nothing. A null ``item_id`` is reported as null, and repeated items once. A null or empty text is clean, as
+    is every text if the benchmark is empty, and a long one is read whole. Each row, repeated or without an id,
+    gets its text's result. Other columns are ignored.
     """
     rows = docs.select("doc_id", *row_key()).join(_overlaps(docs, benchmark, seeds), ROW, "left")
     overlaps = F.coalesce("overlaps", F.array())
@@ -143,5 +143,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    return boxed(docs).join(_overlaps(docs, benchmark, seeds).select(*ROW), ROW, "left_anti").select("document.*")
+    """The rows in which :func:`find_contamination` finds nothing, with all their columns. No items are listed."""
+    with Scratch(docs.sparkSession) as scratch:
+        leaking = lasting_table(_matches(docs, _item_windows(benchmark, seeds), seeds, scratch).select(*ROW).distinct())
+    return boxed(docs).join(leaking, ROW, "left_anti").select("document.*")

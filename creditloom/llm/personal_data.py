@@ -1,7 +1,8 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Strict rules find the well-formed cases. A neural tagger reads every text as well, and adds what they
-miss, such as phone numbers without a country code and card numbers with a wrong check digit.
+miss, such as phone numbers without a country code and card numbers with a wrong check digit. It takes an
+ambiguous group of digits for one of those only where a word like "call" or "card" announces it.
 """
 
 import re
@@ -89,17 +90,20 @@ def _all_spans(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool]
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
-def train_on_spans(labelled: DataFrame, max_examples: int = 5_000, max_chars: int = 10_000) -> Tagger:
+def train_on_spans(
+    labelled: DataFrame, max_examples: int = 5_000, max_chars: int = 10_000, steps: int = tagger.TRAINING_STEPS
+) -> Tagger:
     """A tagger from rows of ``text`` and ``spans`` ``(kind, start, end)``, such as hand-labelled ones.
 
     It is fitted on a sample of at most ``max_examples`` distinct rows of at most ``max_chars`` characters.
     """
     rows = labelled.select(F.xxhash64("text").alias("draw"), valid_text(), "spans").where(F.length("text") <= max_chars)
     sample = least_draws(rows, max_examples).collect()
-    return tagger.train([(row.text, [(s.kind, s.start, s.end) for s in row.spans or []]) for row in sample], KINDS)
+    examples = [(row.text, [(span.kind, span.start, span.end) for span in row.spans or []]) for row in sample]
+    return tagger.train(examples, KINDS, steps)
 
 
-def train_on_corpus(docs: DataFrame, max_snippets: int = 1_000, examples: int = 4_000) -> Tagger:
+def train_on_corpus(docs: DataFrame, max_snippets: int = 1_000, examples: int = 15_000) -> Tagger:
     """A tagger for a corpus without labels, from made-up values set into at most ``max_snippets`` bits of its prose."""
     chosen = docs.select(F.xxhash64("doc_id").alias("draw"), text_of().alias("text"))
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - _SNIPPET, F.lit(1))).cast("int")
@@ -140,7 +144,7 @@ def _masked(text: str, spans: list[tuple]) -> str:
 def mask_personal_data(docs: DataFrame, model: Tagger) -> DataFrame:
     """``doc_id`` and ``text`` with a marker such as ``<EMAIL>`` for each span, or each run of overlapping ones.
 
-    A null text comes back empty.
+    A null text comes back empty, and odd rows are otherwise treated as by :func:`find_personal_data`.
     """
 
     def kernel(texts: pa.Array) -> list:

@@ -1,4 +1,8 @@
-"""Labelled spans for the personal-data tagger, made by setting made-up values into a corpus's own prose."""
+"""Labelled spans for the personal-data tagger, made by setting made-up values into a corpus's own prose.
+
+Some layouts are personal data wherever they stand. Any other group of digits is that only after a word that
+announces it, and is shown just as often after other words, so that the tagger has to read the context.
+"""
 
 import re
 import string
@@ -7,39 +11,81 @@ from random import Random
 
 from creditloom.llm.tagger import Span
 
-# Layouts of made-up values: 9 is a digit, # a number up to 255, w a word and x a hexadecimal digit.
+# Layouts of made-up values: 9 is a digit, 4 the first digit of a card, # a number up to 255, y a year, w a word
+# and x a hexadecimal digit.
 LAYOUTS = {
-    "email": ("w@w.w", "w.w@w.w", "w99@w.w", "w.99@w9.w.w", "w_w@w-w.w", "w+w@w.w.w", "w.w9@w.w"),
+    "email": ("w@w.w", "w.w@w.w", "w99@w.w", "w.99@w9.w.w", "w_w@w-w.w", "w+w@w.w.w", "w.w9@w.w", "w-w9999@w.w.w"),
     "ip": ("#.#.#.#",),
-    "card": ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999", "999999999999999"),
+    "card": ("4999 9999 9999 9999", "4999-9999-9999-9999", "4999 999999 99999"),
     "phone": (
         "+9 (999) 999-9999", "+9 999 999 9999", "+99 99 9999 9999", "+99 9 99 99 99 99", "+99999999999",
-        "(999) 999-9999", "999-999-9999", "999.999.9999", "9-999-999-9999",
+        "(999) 999-9999", "999-999-9999", "999.999.9999", "1-999-999-9999",
     ),
 }
 
 # Numbers and codes that are nobody's personal data.
 DECOYS = (
     "9", "99", "999", "9999", "999999", "9.9", "9.9.9", "v9.99.9", "99.99", "$9,999.99", "9,999,999", "99%", "+9",
-    "(9999)",
-    "9999-99-99", "99/99/9999", "99.99.9999", "99:99:99", "9999-9999", "9 99 999", "w99", "@w", "w.w", "w://w.w/w/999",
+    "9,999,999,999", "9.999999999999", "(y)", "y y y y", "y-y", "y-99-99", "y-99-99 99:99", "99/99/y", "99.99.y",
+    "99:99:99", "9 99 999", "w99", "@w", "w.w", "w://w.w/w/999",
     "xxxxxxxx", "x" * 32, '= "' + "x" * 40 + '"', "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx",
 )
 
-_BEFORE = (" ",) * 8 + ("\n", ": ", " (", " <", ' "', " | ")
-_AFTER = (" ",) * 8 + (". ", ", ", ".\n", "\n", ") ", "> ", '" ', "!! ", "*** ", "%%% ", "; ")
+# Words that announce a phone number, a card number, or some other number, in English, German, French and Spanish.
+CUES = {
+    "phone": "call call phone phone tel tel telephone mobile cell fax dial ring contact whatsapp hotline telefon handy "
+    "téléphone tél teléfono móvil",
+    "card": "card card card visa mastercard amex karte kreditkarte carte tarjeta",
+    None: "order invoice id isbn ean serial ref ticket tracking time timestamp total size code account item number",
+}
+
+_LINKS = (" ",) * 6 + (": ", ": ", ":", ". ", ".: ", " : ", " - ", " #", " = ", " at ", " on ", " is ", " me at ")
+_LINKS += (" us on ", " no. ", " number ", " number: ", " number is ")
+_BEFORE = (" ",) * 8 + ("\n", ": ", ":", "=", " (", " <", ' "', " | ")
+_AFTER = (" ",) * 8 + (". ", ", ", ".\n", "\n", ") ", " (", "> ", '" ', ":", "!! ", "*** ", "%%% ", "; ")
+
+
+def _in_any_case(text: str, random: Random) -> str:
+    return random.choice((text,) * 5 + (text.upper(), text.capitalize(), text.capitalize()))
 
 
 def _fill(layout: str, random: Random) -> str:
     def part(mark: re.Match) -> str:
         if mark[0] == "w":
-            return "".join(random.choices(string.ascii_lowercase, k=random.choice((2, 3, 3, 4, 5, 7, 9, 13))))
+            return "".join(random.choices(string.ascii_lowercase, k=random.choice((1, 2, 3, 3, 4, 5, 7, 9, 13))))
         if mark[0] == "#":
-            return str(random.randrange(256))
-        return random.choice(string.digits if mark[0] == "9" else "0123456789abcdef")
+            return str(random.randrange(random.choice((10, 256, 256))))
+        if mark[0] == "y":
+            return str(random.randint(1900, 2040))
+        return random.choice({"9": string.digits, "4": "3456", "x": "0123456789abcdef"}[mark[0]])
+
+    return _in_any_case(re.sub("[94#ywx]", part, layout), random)
+
+
+def _any_layout(kind: str, random: Random) -> str:
+    """Digits as many as a phone or a card number has, grouped in some way."""
+    if kind == "card":
+        groups = random.choice(((4, 4, 4, 4), (4, 4, 4, 4), (4, 6, 5), (4, 4, 5), (4, 4, 4, 4, 3)))
+        return random.choice("4441") + random.choice(("", "", " ", "-")).join("9" * size for size in groups)[1:]
+    left, groups = random.randint(10, 12), []
+    while left:
+        groups.append("9" * min(random.choice((1, 2, 2, 3, 3, 3, 4, 4, 4, 5, 7)), left))
+        left -= len(groups[-1])
+    separator = random.choice(("", " ", " ", " ", "-", "."))
+    first = random.choice(("{}" + separator,) * 6 + ("({}) ", "{}/", "{} / ", "+{} ", "+{} (0)"))
+    return first.format(random.choice("09") + groups[0][1:]) + separator.join(groups[1:])
+
 
-    value = re.sub("[9#wx]", part, layout)
-    return random.choice((value,) * 8 + (value.upper(), value.capitalize()))
+def _mention(random: Random) -> tuple[str, str | None, str]:
+    """The words that announce a value, if any, its kind, and the value."""
+    kind, draw = random.choice(("phone", "phone", "card")), random.random()
+    if draw < 0.4:
+        kind = random.choice([*LAYOUTS, None, None])
+        return "", kind, _fill(random.choice(LAYOUTS.get(kind, DECOYS)), random)
+    layout, announced = _any_layout(kind, random), kind if draw < 0.7 else None
+    cue = _in_any_case(random.choice(CUES[announced].split()), random) + random.choice(_LINKS)
+    is_telling = layout in LAYOUTS[kind] or layout[0] in "+("
+    return cue if draw < 0.85 else "", kind if is_telling else announced, _fill(layout, random)
 
 
 def make_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
@@ -58,12 +104,12 @@ def make_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[tuple
     for _ in range(count):
         text, spans = "", []
         for number in range(random.randint(1, 6)):
-            if random.random() < (0.9 if number else 0.7):
-                text += some_words(random.choice((3, 6, 20))) + random.choice(_BEFORE)
-            kind = random.choice([*LAYOUTS, None, None])
-            value = _fill(random.choice(LAYOUTS.get(kind, DECOYS)), random)
+            cue, kind, value = _mention(random)
+            if number or random.random() < 0.7:
+                text += _in_any_case(some_words(random.choice((2, 3, 8))), random) + random.choice(_BEFORE)
+            text += cue
             if kind:
                 spans.append((kind, len(text), len(text) + len(value)))
             text += value + random.choice(_AFTER)
-        examples.append((text + some_words(6) if random.random() < 0.7 else text.rstrip(), spans))
+        examples.append((text + some_words(3) if random.random() < 0.5 else text.rstrip(), spans))
     return examples

@@ -1,6 +1,6 @@
 """A character-level bidirectional LSTM with CRF transitions, trained and run in NumPy.
 
-Characters are read by class, such as digit or at sign, so the network learns shapes and not values.
+Every letter and digit has an embedding of its own, so the network learns the words around a value too.
 Tag 0 is ordinary text and tag ``k`` lies inside a span of the ``k``-th kind. Arrays are laid out as
 step, direction, feature, window, so one matrix product advances every window in both directions.
 """
@@ -17,10 +17,11 @@ from creditloom.llm import arrays
 Span = tuple[str, int, int]
 
 # The classes of ASCII characters. Class 0 is padding, and two more take all other ASCII and all the rest.
-CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\t\n\r", *'@.-+()_%/:,="')
+CLASSES = (*(letter + letter.upper() for letter in string.ascii_lowercase), *string.digits, "\t\n\r", *' @.-+()_%/:,="')
 
-EMBEDDING = 6
-HIDDEN = 12
+EMBEDDING = 10
+HIDDEN = 16
+TRAINING_STEPS = 1500
 
 # Windows overlap by twice the margin, so every character is scored with that much context on both sides.
 STRIDE = 240
@@ -218,7 +219,7 @@ def untrained(kinds: Sequence[str], random: np.random.Generator) -> Tagger:
 
 
 def train(
-    examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], steps: int = 300, seed: int = 0
+    examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], steps: int = TRAINING_STEPS, seed: int = 0
 ) -> Tagger:
     """Fit a tagger to texts and their spans ``(kind, start, end)`` by Adam, on windows drawn from them."""
     random = np.random.default_rng(seed)

@@ -1,6 +1,8 @@
 """Personal data, secrets and benchmark overlaps. Every address, number and credential here is made up for the test."""
 
+import hashlib
 import re
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -9,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditloom.llm import arrays, decontamination, personal_data, secret_scan, span_examples, tagger, trigrams
-from creditloom.llm.decontamination import Seeds
+from creditloom.llm import arrays, decontamination, personal_data, queries, secret_scan, span_examples, tagger, trigrams
+from creditloom.llm.corpus import Scratch
+from creditloom.llm.spaced_seeds import Seeds, read_positions
 from creditloom.workspace import small_frame
+from tests.llm import written_examples
 from tests.llm.corpora import bag, edited, frame, odd_rows, prose, words
 
 
@@ -71,6 +75,43 @@ def test_tagger_finds_held_out_spans(model):
     assert right > 0.9 * sum(len(spans) for _, spans in examples) and right > 0.9 * sum(map(len, found))
 
 
+def test_tagger_alone_reads_hand_written_sentences(model):
+    examples = list(map(written_examples.labelled, written_examples.SENTENCES))
+    tagged = model.spans(*arrays.code_points(pa.array([text for text, _ in examples])))
+    found = {(text, *span) for (text, _), own in zip(examples, tagged, strict=True) for span in own}
+    found = {span for span in found if personal_data._is_plausible(*span)}
+    true = {(text, *span) for text, spans in examples for span in spans}
+    assert len(found & true) >= 0.9 * max(len(found), len(true))
+
+
+def test_training_on_labelled_spans_learns_their_own_layout(spark):
+    def example(random):
+        before, number = prose(random, 3), f"{random.randrange(10**5):05d}_{random.randrange(10**5):05d}"
+        return f"{before} {number} {prose(random, 3)}", [("phone", len(before) + 1, len(before) + 12)]
+
+    rows = [*map(example, [Random(0)] * 300), (None, None), ("", []), ("no spans", None), ("x" * 20_000, [])]
+    labelled = small_frame(spark, rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    texts, spans = zip(*map(example, [Random(1)] * 20), strict=True)
+    learned = personal_data.train_on_spans(labelled, steps=100)
+    assert learned.spans(*arrays.code_points(pa.array(texts))) == list(spans)
+
+
+def test_query_counts_and_digests_the_spans_of_the_rules(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(personal_data, "train_on_corpus", lambda _: model)
+    rows = [(1, "é 10.0.0.7 or a@b.cd, then +1 202 555 0175 or call (212) 555-0147"), (2, None)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    base = "email:14:20,ip:2:10,phone:27:42"
+    assert sorted(queries.personal_data_spans(spark, str(tmp_path)).collect()) == [
+        (1, 1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},phone:51:65"),
+        (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
+def test_masking_leaves_odd_rows_as_they_are(spark, model):
+    masked = personal_data.mask_personal_data(frame(spark, odd_rows()), model)
+    assert bag(masked.collect()) == bag((doc_id, text or "") for doc_id, text in odd_rows())
+
+
 def test_spans_are_whole_wherever_windows_meet(model):
     filler = prose(Random(4), 200)
     cuts = range(tagger.STRIDE - 20, tagger.STRIDE + 4)
@@ -192,7 +233,7 @@ def overlapping_items(text, items, seeds):
     for item_id, item in items:
         theirs = re.findall(r"[^\W_]+", (item or "").lower())
         width = min(len(theirs), seeds.window)
-        if seeds.shortest <= width <= len(own) and set(own) & set(theirs):
+        if 0 < width <= len(own) and set(own) & set(theirs):
             equal = np.array(own)[:, None] == np.array(theirs)
             matches = sum(
                 equal[at : len(own) - width + 1 + at, at : len(theirs) - width + 1 + at].astype(int)
@@ -207,7 +248,8 @@ def overlapping_items(text, items, seeds):
 def test_contamination_matches_brute_force(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", broadcast_limit)
     random = Random(6)
-    passages = [words(random, size, "abcdefgh") for size in (3, 7, 10, 13, 14, 20, 45)]
+    passages = [words(random, size, "abcdefgh") for size in (3, 7, 10, 13, 14, 20, 45, 1, 5, 12)]
+    passages += [passages[6][:shared] + words(random, 9) for shared in (7, 11, 16)]
     items = [(number, " ".join(tokens).title() + "?") for number, tokens in enumerate(passages)]
     items += [items[4], (20, None), (21, "")]
     rows = []
@@ -223,7 +265,44 @@ def test_contamination_matches_brute_force(spark, monkeypatch, broadcast_limit):
     found = decontamination.find_contamination(docs, benchmark)
     assert not runs_python(found)
     assert bag(found.drop("overlaps").collect()) == bag(expected)
-    assert found.where("doc_id = 400").first().overlaps == [(0, 20, 5), (20, 65, 6)]
+    assert found.where("doc_id = 400").first().overlaps == [(0, 20, 5), (20, 33, 11), (20, 38, 12), (20, 65, 6)]
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    sentence = "".join(chr(0x4E00 + 7 * at) for at in range(40))
+    items = [(1, "Who wrote the first dictionary?"), (2, f"{sentence}。"), (3, "これはなんですか")]
+    rows = [
+        (1, "who wrote the first dictionary"),
+        (2, "Who wrote the second dictionary?"),
+        (3, f"abc{sentence[:9]}猫{sentence[10:20]}"),
+        (4, f"{sentence[:10]} 質問:これはなんですか?"),
+    ]
+    docs, benchmark = frame(spark, rows), small_frame(spark, items, "item_id long, text string")
+    found = decontamination.find_contamination(docs, benchmark).select("doc_id", "overlaps")
+    assert bag(found.collect()) == bag([(1, [(0, 5, 1)]), (2, []), (3, [(1, 21, 2)]), (4, [(12, 20, 3)])])
+    assert decontamination.drop_contaminated(docs, benchmark, Seeds(words_per_substitution=5)).isEmpty()
+
+
+@pytest.mark.parametrize("stem_words", [7, 10])
+def test_a_stem_that_all_items_share_gives_no_hits(spark, stem_words):
+    random = Random(stem_words)
+    stem = prose(random, stem_words)
+    items, rows = ([(number, f"{stem} {prose(random, 12)}") for number in range(1000)] for _ in range(2))
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    with Scratch(spark) as scratch:
+        classes = decontamination._item_windows(benchmark, Seeds()).drop("item_id")
+        index = scratch.table(decontamination._rarest_seeds(classes, Seeds(), scratch))
+        hits = decontamination._hits(frame(spark, [*rows, (-1, items[0][1])]), index)
+        assert [row.row_id for row in hits.collect()] == [-1]
+
+
+@pytest.mark.parametrize("seeds", [Seeds(), Seeds(("##-#", "###"), 9, 1, words_per_substitution=3)])
+def test_every_cover_survives_every_choice_of_substitutions(seeds):
+    for length in range(1, seeds.window + 1):
+        reads = [set(read_positions(*placement)) for placement in seeds.placements(length)]
+        assert seeds.covers(length) and all(max(read) < length for read in reads)
+        for cover, changed in product(seeds.covers(length), combinations(range(length), seeds.tolerance(length))):
+            assert any(reads[place].isdisjoint(changed) for place in cover)
 
 
 def test_contamination_of_empty_tables(spark):
