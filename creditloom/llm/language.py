@@ -4,9 +4,9 @@ Texts are lower-cased, and every run of characters other than letters and marks
 """
 
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +15,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
-from creditloom.llm.corpus import map_batches, map_texts, text_slices, valid_text
+from creditloom.llm.corpus import Scratch, map_batches, map_texts, text_slices, valid_text
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 BUCKET_BITS = 18
 BUCKETS = 2**BUCKET_BITS
 
-# The model holds one row of buckets per language, so this bounds what is collected and broadcast: 256 MB.
-MAX_LANGUAGES = 256
+# Bounds what is collected and broadcast, at eight bytes a weight: 128 MB.
+MAX_WEIGHTS = 2**24
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_LANGUAGES_PER_FLUSH = 16
+_SUMMED_LANGUAGES = 32
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in alphabetical order, their log priors, and their log probabilities of each bucket."""
+    """Languages in alphabetical order, their log priors, and the sparse matrix of their log probabilities.
+
+    A bucket that a language has not shown has its ``floor``. Those that it has shown are its stretch of
+    ``buckets``, between its ``offsets``, and exceed the floor by their ``gains``. Buckets are numbered without
+    their last ``folded_bits``.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    floors: np.ndarray
+    offsets: np.ndarray
+    buckets: np.ndarray
+    gains: np.ndarray
+    folded_bits: int
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,49 +81,63 @@ def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def _count_per_language(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-    """Sum a task's n-grams by language. The extra bucket at the end counts documents."""
-    totals = defaultdict(lambda: np.zeros(BUCKETS + 1, np.int64))
-
-    def flush() -> Iterator[list]:
-        for language, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield [pa.repeat(language, len(seen)), seen, counts[seen]]
-        totals.clear()
+    """A task's n-grams by language. The extra bucket at the end counts documents.
 
+    The first few languages are summed here in full rows. Spark sums the counts of any others, text by text.
+    """
+    totals = {}
     for part in text_slices(batches):
         offsets, buckets, counts, has_letter = gram_counts(part["text"])
-        for row, language in enumerate(part["lang"].to_pylist()):
-            if has_letter[row]:
+        others = []
+        for row, language in compress(enumerate(part["lang"].to_pylist()), has_letter):
+            if language not in totals and len(totals) < _SUMMED_LANGUAGES:
+                totals[language] = np.zeros(BUCKETS + 1, np.int64)
+            if language in totals:
                 own = slice(offsets[row], offsets[row + 1])
                 np.add.at(totals[language], buckets[own], counts[own])
                 totals[language][BUCKETS] += 1
-        if len(totals) > _LANGUAGES_PER_FLUSH:
-            yield from flush()
-    yield from flush()
+            else:
+                others.append(row)
+        if others:
+            cells = arrays.ranges(offsets[others], np.diff(offsets)[others])
+            yield [part["lang"].take(arrays.owners(offsets)[cells]), buckets[cells], counts[cells]]
+            yield [part["lang"].take(others), np.full(len(others), BUCKETS), np.ones(len(others), np.int64)]
+    for language, counts in totals.items():
+        seen = np.flatnonzero(counts)
+        yield [pa.repeat(language, len(seen)), seen, counts[seen]]
+
+
+def _shown(buckets: np.ndarray) -> np.ndarray:
+    """Which buckets any language has shown. The others are no evidence, and must not favour the one with least text."""
+    shown = np.zeros(BUCKETS, bool)
+    shown[buckets] = True
+    return shown
 
 
-def train(examples: DataFrame, smoothing: float = 0.1) -> LanguageModel:
+def train(examples: DataFrame, smoothing: float = 0.1, max_weights: int = MAX_WEIGHTS) -> LanguageModel:
     """Count the n-grams of every ``text`` that has a ``lang`` and a letter. Repeated rows count each time.
 
-    More than :data:`MAX_LANGUAGES` languages are an error.
+    There may be any number of languages; each arrives as one packed row of the buckets that it has shown. If
+    those are more than ``max_weights`` in all, the n-grams are hashed into half as many buckets until they fit.
     """
     labelled = examples.select(F.col("lang").cast("string"), valid_text()).where(F.col("lang").isNotNull())
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned")
-    partial = map_batches(labelled, _count_per_language, "lang string, bucket long, count long")
-    table = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
-
-    languages = sorted(pc.unique(table["lang"]).to_pylist())
-    counts = np.zeros((len(languages), BUCKETS + 1))
-    rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, table["bucket"].to_numpy()] = table["count"].to_numpy()
-    documents, counts = counts[:, BUCKETS], counts[:, :BUCKETS]
-    # An n-gram that no language has shown is no evidence, and must not favour the language with the least text.
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageModel(languages, np.log(documents / documents.sum()), log_probabilities)
+    partial = map_batches(labelled, _count_per_language, "lang string, bucket int, count long")
+    with Scratch(examples.sparkSession) as scratch:
+        counts = scratch.table(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
+        documents = counts.where(F.col("bucket") == BUCKETS).select("lang", F.col("count").alias("documents"))
+        grams, folded_bits = counts.where(F.col("bucket") < BUCKETS), 0
+        while folded_bits < BUCKET_BITS and grams.count() > max_weights:
+            halved = grams.groupBy("lang", F.shiftright("bucket", 1).alias("bucket")).agg(F.sum("count").alias("count"))
+            grams, folded_bits = scratch.replace(grams, halved), folded_bits + 1
+        gain = F.log1p(F.col("count") / smoothing).cast("float").alias("gain")
+        rows = grams.groupBy("lang").agg(F.sum("count"), F.sort_array(F.collect_list(F.struct("bucket", gain))))
+        table = rows.toDF("lang", "grams", "weights").join(documents, "lang").orderBy("lang").toArrow()
+
+    weights, documents = table["weights"].combine_chunks(), table["documents"].to_numpy()
+    buckets, gains = (weights.flatten().field(name).to_numpy() for name in ("bucket", "gain"))
+    floors = np.log(smoothing / (table["grams"].to_numpy() + smoothing * _shown(buckets).sum()))
+    log_priors, offsets = np.log(documents / documents.sum()), arrays.offsets_of(weights.value_lengths().to_numpy())
+    return LanguageModel(table["lang"].to_pylist(), log_priors, floors, offsets, buckets, gains, folded_bits)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -124,16 +147,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     has learned no language. A tie goes to the first language in the alphabet. Long texts are read whole.
     Each row, repeated or without an id, gets its own result; other columns are ignored.
     """
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    names, log_priors = np.array([*model.languages, UNDETERMINED], object), model.log_priors
+    matrix = docs.sparkSession.sparkContext.broadcast((model.buckets, model.gains, _shown(model.buckets)))
+    names, log_priors, floors = np.array([*model.languages, UNDETERMINED], object), model.log_priors, model.floors
+    stretches, folded_bits = model.offsets.tolist(), model.folded_bits
 
     def predict(texts: pa.Array) -> list:
         if not len(log_priors):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
         offsets, buckets, counts, has_letter = gram_counts(texts)
-        counts = counts.astype(np.float64)
-        scores = np.stack([np.add.reduceat(row[buckets] * counts, offsets[:-1]) for row in matrix.value], axis=1)
-        scores += log_priors
+        (known, gains, shown), row = matrix.value, np.zeros(BUCKETS, np.float32)
+        buckets, counts = buckets >> folded_bits, counts.astype(np.float64)
+        scores = log_priors + np.outer(np.add.reduceat(shown[buckets] * counts, offsets[:-1]), floors)
+        for number, (start, end) in enumerate(pairwise(stretches)):
+            row[known[start:end]] = gains[start:end]
+            scores[:, number] += np.add.reduceat(row[buckets] * counts, offsets[:-1])
+            row[known[start:end]] = 0
         posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         return [names[np.where(has_letter, scores.argmax(axis=1), -1)], np.where(has_letter, posterior, 0.0)]
 

@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from creditloom.llm import arrays
 from creditloom.llm.corpus import map_batches, map_texts, valid_text
@@ -94,6 +93,9 @@ class PieceModel:
     @classmethod
     def parse(cls, serialized: bytes) -> "PieceModel":
         """Read a serialized unigram or BPE model. User-defined and unused pieces are not supported."""
+        # Imported on use, so that the other operators work without this optional package.
+        from sentencepiece import sentencepiece_model_pb2
+
         model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
         kinds, trainer, rules = model.SentencePiece, model.trainer_spec, model.normalizer_spec
         if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE) or trainer.treat_whitespace_as_suffix:
@@ -196,6 +198,8 @@ class PieceModel:
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self.normalizer:
+            from sentencepiece import SentencePieceProcessor
+
             marked = SentencePieceProcessor(model_proto=self.normalizer).normalize(texts.to_pylist())
             return pc.replace_substring(pa.array(marked, pa.string()), SPACE_MARK, " ")
         if self.adds_prefix:

@@ -28,6 +28,9 @@ _SIGNIFICANT = 2 * np.log(2**WORD_BITS)
 _RIDGE = 0.1
 _SLICE_BYTES = 2**19
 
+# No text takes more than this share of a sample's bytes, or a few long ones would crowd out all others.
+_LARGEST_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -106,10 +109,19 @@ def _fit_classifier(
     return weights[0], weights[1 : 1 + len(toxic)], buckets, weights[1 + len(toxic) :]
 
 
+def _fitting(sizes: Sequence[int], room: int) -> np.ndarray:
+    """Which items fit when they are taken in turn. One that doesn't is skipped, and later ones still get in."""
+    taken = np.zeros(len(sizes), bool)
+    for at, size in enumerate(sizes):
+        if size <= room:
+            taken[at], room = True, room - size
+    return taken
+
+
 def _sample(docs: DataFrame, rows: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, pa.Table]:
     """The texts and the rows of a pseudo-random sample of ``rows``, which have a ``draw`` and a ``size``."""
-    drawn = least_draws(rows.where(F.col("size") <= max_bytes), max_rows).toArrow()
-    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)
+    drawn = least_draws(rows.where(F.col("size") <= max_bytes * _LARGEST_SHARE), max_rows).toArrow()
+    drawn = drawn.filter(_fitting(drawn["size"].to_pylist(), max_bytes))
     wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["draw"])))
     texts = docs.select(_draw(), valid_text()).join(wanted, "draw", "left_semi").distinct().toArrow()
     sample = texts.join(drawn, "draw", join_type="inner").sort_by("draw")
@@ -131,8 +143,9 @@ def train(
 
     The label model counts the votes on all rows. The lexicons are adapted to a sample of the labelled rows,
     unless ``voters`` are given, and the classifier is fitted on a sample of all. Each has at most
-    ``sample_rows`` distinct rows and ``sample_bytes`` of text. A null label is unknown, and so are labels that
-    contradict each other. With nothing to learn from, the model follows the voters' majority.
+    ``sample_rows`` distinct rows and ``sample_bytes`` of text, a sixteenth of that from any one row. A null label
+    is unknown, and so are labels that contradict each other. With nothing to learn from, the model follows the
+    voters' majority.
     """
     if labels is None:
         labels = docs.select("doc_id", F.lit(None).alias("toxic")).limit(0)

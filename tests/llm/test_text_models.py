@@ -2,6 +2,7 @@
 
 import math
 import os
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -109,6 +110,24 @@ def test_fingerprints_of_odd_rows(spark):
     assert winnowing.fingerprints(frame(spark, [])).collect() == []
 
 
+def test_likeness_and_index_follow_from_the_selected_grams(spark):
+    def selected(text):
+        return winnowing.winnow(pa.array([text or ""]), winnowing.GRAM, winnowing.WINDOW)[0]
+
+    def grams(text):
+        return {text[at : at + winnowing.GRAM] for at in selected(text)["position"].tolist()}
+
+    random = Random(5)
+    text = prose(random, 300)
+    pairs = [(cut, text, text[:cut] + prose(random, 100)) for cut in range(200, 2200, 400)]
+    found = winnowing.compare(small_frame(spark, pairs, "doc_id long, text string, other string"), ["other"])
+    expected = [(cut, len(grams(a) & grams(b)) / len(grams(a) | grams(b))) for cut, a, b in pairs]
+    assert sorted(found.select("doc_id", "other_likeness").collect()) == expected
+    assert all(0 < likeness < 1 for _, likeness in expected)
+    entries = ((doc_id, *entry) for doc_id, odd in odd_rows() for entry in selected(odd).tolist())
+    assert bag(winnowing.fingerprint_index(frame(spark, odd_rows())).collect()) == bag(entries)
+
+
 def test_language_scores_are_those_of_naive_bayes(spark):
     def grams(text):
         return [f" {text} "[at : at + n] for n in range(1, 5) for at in range(len(text) + 3 - n)]
@@ -141,6 +160,18 @@ def test_language_without_examples_and_with_a_tie(spark):
     assert language.identify(frame(spark, []), tied).collect() == []
 
 
+@pytest.mark.parametrize("max_weights", [language.MAX_WEIGHTS, 150_000])
+def test_a_thousand_languages_are_told_apart(spark, max_weights):
+    random = Random(0)
+    alphabets = {f"l{number}": "".join(map(chr, random.sample(range(0x4E00, 0x9000), 3))) for number in range(1000)}
+    examples = [(" ".join(words(random, 80, letters)), lang) for lang, letters in alphabets.items()]
+    model = language.train(small_frame(spark, examples, "text string, lang string"), max_weights=max_weights)
+    assert len(model.languages) == 1000 and len(model.gains) <= max_weights
+    assert (model.folded_bits > 0) == (max_weights < language.MAX_WEIGHTS)
+    rows = [(number, " ".join(words(random, 20, letters))) for number, letters in enumerate(alphabets.values())]
+    assert language.identify(frame(spark, rows), model).where("lang_pred != concat('l', doc_id)").isEmpty()
+
+
 def test_held_out_language_accuracy(spark, sample_extracts):
     folder = sample_extracts("sf0.01")
     judged = queries.languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
@@ -162,6 +193,35 @@ def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert model.parents[5] == 2 or model.parents[2] == 5
 
 
+def test_posterior_is_that_of_the_enumerated_joint_distribution():
+    chances, parents = np.random.default_rng(1).uniform(0.1, 0.9, (4, 2, 2)), [-1, 0, 0, -1]
+    model = label_model.LabelModel(0.3, np.array(parents), chances, np.zeros(4), np.eye(4))
+    patterns, joint = list(np.ndindex(2, 2, 2, 2)), np.array([[0.7, 0.3]] * 16)
+    for (row, votes), label, (voter, parent) in product(enumerate(patterns), (0, 1), enumerate(parents)):
+        chance = chances[voter, label, votes[parent] if parent >= 0 else 0]
+        joint[row, label] *= chance if votes[voter] else 1 - chance
+    assert joint.sum() == pytest.approx(1)
+    posterior = model.posterior(np.array(patterns, bool), np.full(16, label_model.UNKNOWN))
+    assert posterior == pytest.approx(joint[:, 1] / joint.sum(axis=1))
+
+
+def test_classifier_weights_are_those_of_plain_gradient_descent():
+    random = np.random.default_rng(2)
+    design, targets, prior = random.integers(0, 2, (80, 4)).astype(float), random.random(80), random.normal(size=4)
+    weights = np.zeros(4)
+    for _ in range(5000):
+        weights -= 0.02 * (design.T @ (1 / (1 + np.exp(-design @ weights)) - targets) + 0.1 * (weights - prior))
+    assert toxicity._newton(design, targets, prior) == pytest.approx(weights, abs=1e-3)
+
+
+def test_long_texts_do_not_cut_the_training_sample_short(spark):
+    rows = [(number, "word " * (400 if number % 20 == 0 else 1)) for number in range(300)]
+    docs = frame(spark, rows)
+    texts, _ = toxicity._sample(docs, docs.select(toxicity._draw(), F.octet_length("text").alias("size")), 300, 2100)
+    assert len(texts) == 285
+    assert toxicity._fitting([4, 9, 5, 2, 1], 10).tolist() == [True, False, True, False, True]
+
+
 def test_known_labels_speak_for_unlabelled_rows_with_the_same_votes():
     # Three voters that agree, one that votes alone on other toxic rows, and one that votes when all abstain.
     cast = np.array([[1, 1, 1, 0, 0], [0, 0, 0, 1, 0], [0, 0, 0, 0, 1]] * 2, bool)
