@@ -25,9 +25,6 @@ from creditloom.llm import arrays
 from creditloom.llm.corpus import ROW, Scratch, boxed, lasting_table, map_batches, row_key, text_of
 from creditloom.workspace import small_frame
 
-# A queue or a shard is numbered in this many independent parts, so that no task holds a large one.
-LANES = 1024
-
 # Bounds what is collected and broadcast, which is a few numbers per point.
 MAX_RING_POINTS = 2**20
 
@@ -87,22 +84,24 @@ class Ring:
             yield stretches
 
 
-def _weight_before(rows: DataFrame, keys: list[str], weight: Column, name: str) -> DataFrame:
-    """Add the total weight of the earlier rows with the same keys, in the order of ``lane``, then ``draw``."""
+def _weight_before(rows: DataFrame, keys: list[str], weight: Column, name: str, count: int) -> DataFrame:
+    """Add the total weight of the rows with the same keys that come earlier by ``draw``, a 64-bit hash.
+
+    The range of draws is cut into about as many lanes as the square root of the ``count`` of rows. Sums run
+    within each lane and over the lanes, so neither kind is long even if all rows have the same keys.
+    """
     lane, earlier = [*keys, "lane"], (Window.unboundedPreceding, -1)
+    rows = rows.withColumn("lane", F.shiftright("draw", 63 - max(count.bit_length() // 2 - 1, 0)))
     earlier_lanes = Window.partitionBy(keys).orderBy("lane").rowsBetween(*earlier)
     starts = rows.groupBy(lane).agg(F.sum(weight).alias("total"))
     starts = starts.select(*lane, F.coalesce(F.sum("total").over(earlier_lanes), F.lit(0)).alias(name))
     in_lane = F.sum(weight).over(Window.partitionBy(lane).orderBy("draw", *ROW, "doc_id").rowsBetween(*earlier))
-    return rows.join(starts.hint("merge"), lane).withColumn(name, F.col(name) + F.coalesce(in_lane, F.lit(0)))
-
-
-def _in_lanes(rows: DataFrame, draw: Column) -> DataFrame:
-    return rows.withColumns({"draw": draw, "lane": F.pmod(draw, F.lit(LANES))})
+    summed = rows.join(starts.hint("merge"), lane).withColumn(name, F.col(name) + F.coalesce(in_lane, F.lit(0)))
+    return summed.drop("lane", "draw")
 
 
 def _queued(rows: DataFrame, ring: Ring, scratch: Scratch) -> DataFrame:
-    """Add each row's queue, a ``wave`` and a ``point``, and its order there. Only large groups are parted in lanes."""
+    """Add each row's queue, a ``wave`` and a ``point``, and its ``draw`` there. Only large groups are parted."""
     total = rows.agg(F.sum("weight")).first()[0] or 0
     is_large = F.sum("weight") > _LARGE_GROUP_SHARE * total / ring.shards
     wave = F.when(F.count("*") > 1, F.when(is_large, _LARGE_GROUPS).otherwise(_GROUPS))
@@ -115,7 +114,7 @@ def _queued(rows: DataFrame, ring: Ring, scratch: Scratch) -> DataFrame:
             yield [*batch.columns, ring.first_points(batch["text_hash"].to_numpy())]
 
     located = map_batches(waved, locate, f"{waved.schema.toNullable().toDDL()}, point int")
-    return _in_lanes(located, F.xxhash64("text_hash", F.when(F.col("wave") == _LARGE_GROUPS, F.col("row_id"))))
+    return located.withColumn("draw", F.xxhash64("text_hash", F.when(F.col("wave") == _LARGE_GROUPS, F.col("row_id"))))
 
 
 def _placements(docs: DataFrame, ring: Ring) -> DataFrame:
@@ -134,11 +133,12 @@ def _placements(docs: DataFrame, ring: Ring) -> DataFrame:
             ((wave, point, stretches) for (wave, point, _), stretches in walks),
             "wave int, point int, stretches array<struct<end: long, shard: int>>",
         )
-        routed = _weight_before(rows, queue, F.col("weight"), "ahead").join(F.broadcast(routes), queue)
+        count = rows.count()
+        routed = _weight_before(rows, queue, F.col("weight"), "ahead", count).join(F.broadcast(routes), queue)
         shard = F.get(F.filter("stretches", lambda stretch: stretch.end > F.col("ahead")), 0).shard
         placed = routed.select("doc_id", *ROW, "size", "text_crc32", shard.alias("shard"))
-        placed = _in_lanes(scratch.table(placed), F.xxhash64(*ROW))
-        return lasting_table(_weight_before(placed, ["shard"], F.lit(1), "slot").drop("lane", "draw"))
+        placed = scratch.table(placed).withColumn("draw", F.xxhash64(*ROW))
+        return lasting_table(_weight_before(placed, ["shard"], F.lit(1), "slot", count))
 
 
 def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:

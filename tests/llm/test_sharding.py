@@ -32,7 +32,7 @@ def one_at_a_time(docs, ring):
     def turn(row):
         wave = 2 if copies[row.text_hash] == 1 else int(copies[row.text_hash] > len(rows) / ring.shards / 4)
         draw = row.by_id if wave == 1 else row.by_text
-        return wave, int((positions < row.text_hash).sum()) % len(positions), draw % sharding.LANES, draw, row.row_id
+        return wave, int((positions < row.text_hash).sum()) % len(positions), draw, row.row_id
 
     for row in sorted(rows, key=turn):
         shard = next(owner for owner in np.roll(owners, -turn(row)[1]) if room[owner])
@@ -61,7 +61,7 @@ def test_shards_are_those_of_admitting_rows_one_at_a_time(spark, ring):
 def test_one_more_shard_moves_few_rows_and_copies_stay_together(spark):
     rows = corpus(6000)
     before, after = (
-        {row.doc_id: row.shard for row in sharding.assign_shards(frame(spark, rows, partitions), Ring(shards)).collect()}
+        dict(sharding.assign_shards(frame(spark, rows, partitions), Ring(shards)).select("doc_id", "shard").collect())
         for shards, partitions in ((24, 2), (25, 5))
     )
     assert sum(before[doc_id] != after[doc_id] for doc_id in before) < 3 * len(rows) / 25
