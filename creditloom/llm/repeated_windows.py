@@ -29,6 +29,9 @@ MAX_CROWD = 5_000
 _NARROWING = 12
 _MAX_STRETCH = 4096
 
+# Bounds what is broadcast. Any further stretch has too few copies to fill a task.
+_HOT_STRETCHES_PER_PARTITION = 4
+
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int, places: int) -> tuple[np.ndarray, ...]:
     """Cut the windows of texts into runs with one anchor, of which a window has ``places`` to choose from.
@@ -152,8 +155,12 @@ def _covered(pieces: DataFrame, owner: list[str], length: int, places: int, scra
 
     # Merged first, the ranges of a stretch are few however finely it was split.
     ranges = _merged(ranges, ["digest"]).select("digest", F.inline("spans")).toDF("digest", "first", "last")
-    # Against a stored table, Spark can split this join where one stretch fills a third of the corpus.
-    placed = pieces.select(*owner, "start", "digest").join(scratch.table(ranges), "digest")
+    ranges, places = scratch.table(ranges), pieces.select(*owner, "start", "digest")
+    # The ranges of the commonest stretches go to their places, which would otherwise all meet in one task.
+    common = distinct.where(F.col("copies") > crowd).orderBy(F.desc("copies"), "digest").select("digest")
+    hot = F.broadcast(scratch.table(common.limit(_HOT_STRETCHES_PER_PARTITION * partitions)))
+    placed = places.join(hot, "digest", "left_anti").join(ranges, "digest")
+    placed = placed.union(places.join(F.broadcast(ranges.join(hot, "digest", "left_semi")), "digest"))
     return placed.select(*owner, *((F.col("start") + F.col(end)).alias(end) for end in ("first", "last")))
 
 
