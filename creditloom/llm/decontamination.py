@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import ROW, Scratch, boxed, keyed_texts, lasting_table, row_key, text_of
-from creditloom.llm.spaced_seeds import Seeds, read_positions
+from creditloom.llm.spaced_seeds import Seeds, chance_cost, read_positions
 from creditloom.operators.joins import spread_join
 from creditloom.workspace import small_frame
 
@@ -51,26 +51,29 @@ def _item_windows(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
 def _rarest_seeds(classes: DataFrame, seeds: Seeds, scratch: Scratch) -> DataFrame:
     """The seeds of each class's cheapest cover, with their ``mask`` and ``offset`` in the window.
 
-    A seed costs as many as the classes that have it at that offset.
+    A seed costs as many as the classes that have it at that offset, plus the chance hits of its mask.
     """
-    lengths = range(1, seeds.window + 1)
     layouts = [
-        (length, mask, offset, [number for number, cover in enumerate(seeds.covers(length)) if place in cover])
-        for length in lengths
+        (length, mask, offset, chance_cost(mask), [n for n, cover in enumerate(seeds.covers(length)) if place in cover])
+        for length in range(1, seeds.window + 1)
         for place, (mask, offset) in enumerate(seeds.placements(length))
     ]
-    masks = sorted({mask for _, mask, _, _ in layouts})
-    placements = small_frame(classes.sparkSession, layouts, "length int, mask string, offset int, covers array<int>")
+    masks = sorted({layout[1] for layout in layouts})
+    columns = "length int, mask string, offset int, chance double, covers array<int>"
+    placements = small_frame(classes.sparkSession, layouts, columns)
     placed = classes.join(F.broadcast(placements.where(F.size("covers") > 0)), F.size("words") == F.col("length"))
     seed = F.get(_seeds_at(masks, "offset"), F.array_position(F.lit(masks), F.col("mask")).cast("int") - 1)
-    offers = scratch.table(placed.select("class", "mask", "offset", "covers", seed.alias("seed")))
+    offers = placed.select("class", "mask", "offset", "chance", "covers", seed.alias("seed"))
 
     shared = offers.groupBy("seed", "offset").count().where("count > 1")
     priced = spread_join(offers, lookups=[shared], on=["seed", "offset"], how="left").fillna(1, "count")
-    cover_costs = priced.select("class", "count", F.explode("covers").alias("cover")).groupBy("class", "cover")
-    cheapest = cover_costs.agg(F.sum("count").alias("cost")).groupBy("class").agg(F.min(F.struct("cost", "cover")))
-    chosen = offers.join(cheapest.toDF("class", "best").hint("merge"), "class")
-    return chosen.where(F.array_contains("covers", F.col("best.cover"))).select("class", "mask", "offset", "seed")
+    covers = range(max(len(seeds.covers(length)) for length in range(1, seeds.window + 1)))
+    costs = ", ".join(f"sum(if(array_contains(covers, {cover}), count + chance, NULL))" for cover in covers)
+    per_class = priced.groupBy("class").agg(
+        F.expr(f"array({costs}) AS costs"), F.collect_list(F.struct("mask", "offset", "seed", "covers")).alias("offers")
+    )
+    chosen = per_class.selectExpr("class", "array_position(costs, array_min(costs)) - 1 AS cheapest", "inline(offers)")
+    return chosen.where("array_contains(covers, int(cheapest))").select("class", "mask", "offset", "seed")
 
 
 def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
 
-# A window chooses its seeds among at most this many covers, the smallest ones.
-_MAX_COVERS = 24
+# A window chooses its seeds among so many covers with the fewest seeds, and as many with the fewest chance hits.
+_COVERS_OF_A_KIND = 8
 
 # A mask, and the word of a window at which it starts.
 Placement = tuple[str, int]
@@ -16,14 +16,19 @@ def read_positions(mask: str, start: int = 0) -> list[int]:
     return [start + at for at, mark in enumerate(mask) if mark == "#"]
 
 
+def chance_cost(mask: str) -> float:
+    """A rough measure of a mask's chance hits: 1 if it reads six words, and four times more for each word less."""
+    return 4.0 ** (6 - mask.count("#"))
+
+
 @cache
-def _smallest_covers(placements: tuple[Placement, ...], length: int, substitutions: int) -> list[tuple[int, ...]]:
+def _covers(placements: tuple[Placement, ...], length: int, substitutions: int) -> list[tuple[int, ...]]:
     """Minimal sets of placements, by number, of which one stays intact wherever the substitutions fall."""
     reads = [set(read_positions(*placement)) for placement in placements]
     changes = combinations(range(length), substitutions)
     intact = sorted(({at for at, read in enumerate(reads) if read.isdisjoint(change)} for change in changes), key=len)
     covers, partial = [], {frozenset()}
-    while partial and len(covers) < _MAX_COVERS:
+    while partial:
         grown = set()
         for chosen in sorted(partial, key=sorted):
             if not any(cover <= chosen for cover in covers):
@@ -31,7 +36,8 @@ def _smallest_covers(placements: tuple[Placement, ...], length: int, substitutio
                 covers += [chosen] if unmet is None else []
                 grown.update(chosen | {option} for option in unmet or ())
         partial = grown
-    return [tuple(sorted(cover)) for cover in covers[:_MAX_COVERS]]
+    surest = sorted(covers, key=lambda cover: sum(chance_cost(placements[at][0]) for at in cover))
+    return sorted({tuple(sorted(cover)) for kind in (covers, surest) for cover in kind[:_COVERS_OF_A_KIND]})
 
 
 @dataclass(frozen=True)
@@ -66,4 +72,4 @@ class Seeds:
 
     def covers(self, length: int) -> list[tuple[int, ...]]:
         """Sets of :meth:`placements`, by number, any one of which finds every overlap with a window."""
-        return _smallest_covers(self.placements(length), length, self.tolerance(length))
+        return _covers(self.placements(length), length, self.tolerance(length))
