@@ -10,20 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm import decontamination, jaccard_join, line_dedup, sentence_pieces, toxicity
-from creditloom.llm.corpus import in_fold, read_table
+from creditloom.llm.corpus import read_table
 from creditloom.sources.tables import save_table
 from creditloom.workspace import output_folder, over_all_cores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a weakly supervised classifier rejects. A fifth of the rows is kept out of its training, to test it."""
-    docs, training = over_all_cores(docs), ~in_fold(0, 5)
-    model = toxicity.train(docs.where(training), read_table(spark, sf_dir, "labels").where(training))
-    return toxicity.drop_toxic(docs, model)
+    """Drop what a weakly supervised classifier rejects, which learns from these documents and all their labels."""
+    docs = over_all_cores(docs)
+    return toxicity.drop_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of lines that are nearly the same, and drop the documents that lose all theirs."""
+    """Keep the first of lines that are nearly the same, and drop the documents that this leaves blank or as stubs."""
     kept = line_dedup.drop_repeated_lines(over_all_cores(docs))
     if "n_chars" not in docs.columns:
         return kept

@@ -88,7 +88,10 @@ def _near_copies(lines: DataFrame, count: int, similarity: LineSimilarity, scrat
 
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each row that loses lines, their positions as ``removed``. A row that comes twice keeps the same ones."""
+    """For each row that loses lines, their positions as ``removed``, and how many it has ``borrowed`` from other rows.
+
+    A row that comes twice keeps the same ones.
+    """
     with Scratch(docs.sparkSession) as scratch:
         lines = _lines(docs)
         # A second hash keeps apart unrelated lines whose 64-bit names collide, as a few do among billions.
@@ -101,14 +104,18 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         )
         firsts = classed.groupBy("component", "check").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         repeated = scratch.table(firsts.where("copies > 1"))
-        later = classed.join(repeated, ["component", "check"]).where("place != first").select("place.*")
-        return lasting_table(later.groupBy(*ROW).agg(F.sort_array(F.collect_set("position")).alias("removed")))
+        later = classed.join(repeated, ["component", "check"]).where("place != first")
+        is_borrowed = F.col("place").dropFields("position") != F.col("first").dropFields("position")
+        lost = F.sort_array(F.collect_set(F.struct("place.position", is_borrowed.alias("is_borrowed"))))
+        rows = later.groupBy("place.row_id", "place.text_hash").agg(lost.alias("lost"))
+        borrowed = F.size(F.filter("lost", lambda line: line.is_borrowed)).alias("borrowed")
+        return lasting_table(rows.select(*ROW, F.col("lost.position").alias("removed"), borrowed))
 
 
 def _deduplicated(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each row as a ``document`` beside the ``kept`` text and the ``removed`` positions."""
     rows = boxed(docs).join(_removals(docs, similarity).hint("shuffle_hash"), ROW, "left")
-    rows = rows.select("document", "removed", F.split("document.text", "\n", -1).alias("lines"))
+    rows = rows.select("document", "removed", "borrowed", F.split("document.text", "\n", -1).alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     kept = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
     return rows.select(
@@ -116,6 +123,7 @@ def _deduplicated(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(kept).alias("kept"),
         F.coalesce("removed", F.array()).alias("removed"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
+        F.try_divide("borrowed", F.size(F.filter("lines", lambda line: ~_is_blank(line)))).alias("borrowed_share"),
     )
 
 
@@ -135,9 +143,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     )
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The rows with all their columns and the text of :func:`dedup_lines`, but for those that it left blank."""
-    rows = _deduplicated(docs, similarity)
-    emptied = (F.size("removed") > 0) & (F.btrim("kept", F.lit(_BLANKS + "\n")) == "")
-    updated = F.when(~emptied, F.array(F.col("document").withField("text", F.col("kept"))))
-    return rows.select(F.inline(updated))
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), copy_share: float = 2 / 3
+) -> DataFrame:
+    """The rows with all their columns and the text of :func:`dedup_lines`, but for blanks and stubs that it leaves.
+
+    A stub is what remains of a near copy: at least ``copy_share`` of its lines stand in earlier documents, and as
+    large a share of its characters is gone. Above 1, all stubs stay. A text that was null or blank before stays.
+    """
+    lost_share = 1 - F.try_divide(F.length("kept"), F.length("document.text"))
+    is_stub = (lost_share >= copy_share) & (F.col("borrowed_share") >= copy_share)
+    goes = (F.size("removed") > 0) & ((F.btrim("kept", F.lit(_BLANKS + "\n")) == "") | is_stub)
+    # A plain filter would be pushed below the projection, and each text be cut twice.
+    updated = F.when(~goes, F.array(F.col("document").withField("text", F.col("kept"))))
+    return _deduplicated(docs, similarity).select(F.explode(updated).alias("document")).select("document.*")

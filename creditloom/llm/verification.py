@@ -4,32 +4,39 @@ Buckets with the same least node are pooled into a group. A group is cut into ti
 each with that node, and a task compares the sets within a tile exactly and reports a spanning forest.
 That settles small groups, and unites nearly all of a large group of near copies in linear time. What
 remains is to compare across the tiles of large groups, leaving out pairs that both lie in the group's
-main component. So no link between candidates is lost, and no task holds more than two tiles.
+main component. That too is linear while few sets lie outside it. A group with many, such as the lines
+of one template, is first regrouped by the exact :mod:`prefix_filter`. So no link between candidates is
+lost, and no task holds more than two tiles.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
 from creditloom.llm.corpus import Scratch, map_batches
+from creditloom.llm.prefix_filter import ToSets, prefix_groups
 from creditloom.llm.union_find import components, relabel, unite
 
 # A tile holds about this many sets, or fewer if they have more elements than this.
 TILE_SETS = 256
 TILE_ELEMENTS = 2**19
 
+# A group is compared tile against tile if no more tiles than this lie outside its main component.
+MAX_STRAY_TILES = 4
+
+# So is a group that is left after the prefix filter has split it this often.
+_MAX_REGROUPINGS = 3
+
 _PAIRWISE_UP_TO = 4
 _RARE_UP_TO = 8
 _COLUMNS_PER_PRODUCT = 4096
 
-ToSets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 def exact_fraction(threshold: float) -> Fraction:
     """A similarity threshold as the decimal that it is written as, so that ties are decided in integers."""
@@ -119,16 +126,19 @@ def _own_tile() -> Column:
     return F.pmod(F.xxhash64("node"), "tiles")
 
 
-def _tile_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of large groups, dealt to every pair of tiles that could still hold a new link."""
+def _sides(members: DataFrame, pool_by: str, scratch: Scratch) -> DataFrame:
+    """The members of large groups, each on a ``side``, pooled by their group's ``main`` component or ``label``."""
     counts = members.groupBy("label", "component").count()
     main = counts.groupBy("label").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
-    # A crowd of near copies fills many groups. Those with the same main component become one.
-    pooled = members.join(scratch.table(main), "label").groupBy("main", "node", "component", "elements")
+    members = members.join(scratch.table(main), "label").withColumn("label", F.col(pool_by))
+    pooled = members.groupBy("label", "main", "node", "component", "elements")
     # Members are tiled by side: bit 0 says that they probe, bit 1 that they are in the main component.
     side = F.max("probes").cast("long") + 2 * (F.col("component") == F.col("main")).cast("long")
-    sided = scratch.table(pooled.agg(side.alias("side")).withColumnRenamed("main", "label"))
-    layout = scratch.table(sided.groupBy("label", "side").agg(_tile_count()))
+    return scratch.table(pooled.agg(side.alias("side")).drop("main"))
+
+
+def _tile_pairs(sided: DataFrame, layout: DataFrame) -> DataFrame:
+    """The members of the sides in the layout, dealt to every pair of tiles that could still hold a new link."""
     others = layout.select("label", F.col("side").alias("other_side"), F.col("tiles").alias("other_tiles"))
 
     needed = F.expr("(side | other_side) & 1 = 1 AND side & other_side & 2 = 0")
@@ -140,7 +150,7 @@ def _tile_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def similar_components(
-    groups: DataFrame, payloads: DataFrame, to_sets: ToSets, threshold: Fraction, scratch: Scratch
+    groups: DataFrame, payloads: DataFrame, to_sets: ToSets, threshold: Fraction, scratch: Scratch, regrouped: int = 0
 ) -> DataFrame:
     """``node`` and ``component`` for the members of :func:`candidate_groups` that are similar to another.
 
@@ -162,6 +172,19 @@ def similar_components(
         return found
     found = scratch.table(found)
     placed = weighed.join(large, "label", "left_semi").join(found, "node", "left")
+    # A crowd of near copies fills many groups, which become one. Groups that the filter has parted stay apart.
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    merged = components(_links(_tile_pairs(placed, scratch).join(contents, "node"), to_sets, threshold), scratch)
+    sided = _sides(placed, "label" if regrouped else "main", scratch)
+    stray_tiles = F.sum(F.when(F.col("side") < 2, F.col("tiles")).otherwise(0)).over(Window.partitionBy("label"))
+    is_scattered = (stray_tiles > MAX_STRAY_TILES) & (regrouped < _MAX_REGROUPINGS)
+    layout = scratch.table(sided.groupBy("label", "side").agg(_tile_count()).withColumn("scattered", is_scattered))
+    links = _links(_tile_pairs(sided, layout.where("NOT scattered")).join(contents, "node"), to_sets, threshold)
+
+    if not layout.where("scattered").isEmpty():
+        pool = (F.col("label") if regrouped else F.lit(0)).alias("pool")
+        scattered = sided.join(layout.where("scattered"), "label", "left_semi").select(pool, "node", "component")
+        parted = prefix_groups(scattered.distinct().join(contents, "node"), to_sets, threshold, scratch)
+        finer = similar_components(parted, payloads, to_sets, threshold, scratch, regrouped + 1)
+        return components(links.union(found).union(finer), scratch)
+    merged = components(links, scratch)
     return relabel(found, merged).union(merged.join(found, "node", "left_anti"))

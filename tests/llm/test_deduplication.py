@@ -3,14 +3,26 @@
 import hashlib
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
+from functools import partial
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditloom.llm import jaccard_join, line_dedup, queries, repeated_windows, union_find, verification
+from creditloom.llm import (
+    arrays,
+    jaccard_join,
+    line_dedup,
+    prefix_filter,
+    queries,
+    repeated_windows,
+    union_find,
+    verification,
+)
 from creditloom.llm.corpus import LAST_ID, Scratch, read_table
 from creditloom.llm.postings import shared_postings
 from creditloom.workspace import small_frame
@@ -152,6 +164,50 @@ def test_documents_that_lose_every_line_go(spark):
     assert bag(kept.select("doc_id", "text", "removed").collect()) == bag((*row, "own removed") for row in expected)
 
 
+def templated_lines(count):
+    random = Random(count)
+    template = "All rights reserved by the publisher of this page, which was made for visitor {} and nobody else"
+    names = (random.choices(string.ascii_letters, k=random.randint(5, 22)) for _ in range(count))
+    return [template.format("".join(name)) for name in names]
+
+
+def test_templated_lines_cost_linear_work_and_lose_no_link(spark, monkeypatch):
+    compared, links = Counter(), verification._links
+
+    def counting(tiles, *arguments):
+        compared[count] += tiles.count()
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(verification, "_links", counting)
+    monkeypatch.setattr(verification, "TILE_ELEMENTS", 16 * 2048)
+    monkeypatch.setattr(verification, "TILE_SETS", 16)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    for count in (3200, 800):
+        rows = list(enumerate(templated_lines(count)))
+        found = line_dedup.dedup_lines(frame(spark, rows)).collect()
+    assert 0 < sum(row.n_removed for row in found) < 400
+    assert bag(found) == bag(without_repeated_lines(rows))
+    assert compared[3200] < 5 * compared[800]
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_prefix_groups_hold_every_similar_pair(spark, threshold):
+    random = Random(11)
+    sets = [{int(random.paretovariate(0.6)) % 40 for _ in range(random.randint(1, 25))} for _ in range(600)]
+    rows = [(0, node, node, np.array(sorted(own), np.uint64).tobytes()) for node, own in enumerate(sets)]
+    table, groups = small_frame(spark, rows, "pool long, node long, component long, payload binary"), defaultdict(dict)
+    with Scratch(spark) as scratch:
+        found = prefix_filter.prefix_groups(table, partial(arrays.unpacked, dtype=np.uint64), threshold, scratch)
+        for label, node, probes in found.collect():
+            groups[node][label] = probes
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    assert len(similar) > 100
+    for a, b in similar:
+        assert any(groups[a][label] or groups[b][label] for label in groups[a].keys() & groups[b].keys())
+
+
 def test_banding_reaches_its_stated_recall_at_the_threshold():
     random, similarity = Random(2), line_dedup.LineSimilarity()
     # 80 shared shingles of 100.

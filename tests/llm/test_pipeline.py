@@ -5,6 +5,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from creditloom.sources.tables import save_table
 from creditloom.workspace import small_frame
 from tests.llm.corpora import bag, frame, odd_rows, prose, words
 
@@ -40,6 +41,31 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert bag(tokens.where("round_trip").select("doc_id").collect()) == left
 
 
+def test_stages_keep_stored_columns_alike_when_collected_and_when_written(spark, tmp_path):
+    random = Random(1)
+    lines, footer, item = [prose(random, 15) for _ in range(12)], prose(random, 40), prose(random, 20)
+    texts = [
+        "\n".join([*lines, footer]),
+        "\n".join([prose(random, 15), *lines[1:-1], prose(random, 15)]),
+        f"{(body := prose(random, 6))}\n{footer}",
+        "\n".join([refrain := prose(random, 5)] * 9),
+        "you stupid worthless idiot",
+        f"see {item}",
+        None,
+    ]
+    write_tables(spark, tmp_path, [], item)
+    rows = [(number, text, f"l{number}", None, [number]) for number, text in enumerate(texts, 10)]
+    columns = "doc_id long, text string, lang string, source string, removed array<int>"
+    docs = save_table(small_frame(spark, rows, columns).coalesce(1), f"{tmp_path}/stored")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        docs = save_table(kept, f"{tmp_path}/{name}")
+        assert bag(kept.collect()) == bag(docs.collect())
+    # The copy with two rewritten lines leaves no stub; the page that shares a footer and the refrain stay.
+    shortened = [(12, body, "l12", None, [12]), (13, refrain, "l13", None, [13])]
+    assert bag(docs.collect()) == bag([rows[0], *shortened, rows[6]])
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
