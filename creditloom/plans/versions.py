@@ -1,7 +1,9 @@
 """Publishing the stores in versions, and finding out what changed between two of them."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from creditloom.operators.loans import to_silver_loans
 from creditloom.operators.reports import fill_gaps
 from creditloom.operators.revisions import row_changes
 from creditloom.plans.datamart import Datamart
-from creditloom.plans.stores import recorded_row_counts
 from creditloom.policy import DEFAULT_LABEL, LabelDefinition
+from creditloom.schemas import BOOLEAN, DATE, LONG, TEXT, layout
 from creditloom.workspace import small_frame
 
-_STORE_MONTH = ["store", "snapshot_date"]
+_REFRESH_REPORT = layout(
+    store=TEXT, snapshot_date=DATE, rebuilt=BOOLEAN, row_count=LONG, rows_added=LONG, rows_removed=LONG
+)
 
 
 def publish_loans(
@@ -49,29 +53,23 @@ def loan_totals(mart: Datamart, months: Months, version: int | None = None) -> D
     return fill_gaps(totals, snapshot_date=months)
 
 
-def changes_between(earlier: Datamart, later: Datamart, months: Months) -> DataFrame:
-    """Per store and month, the whole rows that were gained and lost from one version to another.
+def changes_between(earlier: Datamart, later: Datamart, months: Months) -> dict[tuple[str, date], tuple[int, int]]:
+    """The whole rows that were gained and lost from one version to another, by store and month where any were.
 
     Only the months whose fingerprints differ are read. A month that a version has not built is empty there.
     """
 
-    def compare(name: str) -> list[DataFrame]:
+    def compare(name: str) -> list[tuple]:
         stores = earlier.stores[name], later.stores[name]
-        old, new = ({day: month.fingerprint for day, month in store.built().items()} for store in stores)
-        differing = [day for day in months if old.get(day) != new.get(day)]
-        if not differing:
-            return []
-        before, after = (
-            store.read([day for day in differing if day in built], extras=True)
-            for store, built in zip(stores, (old, new), strict=True)
-        )
-        return [row_changes(before, after, "snapshot_date").withColumn("store", F.lit(name))]
-
-    spark = later.spark
-    compared = run_together(spark, [partial(compare, name) for name in later.stores])
-    nothing = small_frame(spark, [], "store string, snapshot_date date, rows_added long, rows_removed long")
-    changes = reduce(DataFrame.unionByName, (rows for found in compared for rows in found), nothing)
-    return fill_gaps(changes, store=list(later.stores), snapshot_date=months)
+        old, new = ({day: month.fingerprint for day, month in store.built().items() if month.rows} for store in stores)
+        gained, lost = ([day for day in months if day in own.keys() - other] for own, other in ((new, old), (old, new)))
+        changes = [(day, rows, 0) for day, rows in stores[1].row_counts(gained).items()]
+        changes += [(day, 0, rows) for day, rows in stores[0].row_counts(lost).items()]
+        if differing := [day for day in months if day in old and day in new and old[day] != new[day]]:
+            changes += row_changes(*(store.read(differing, extras=True) for store in stores), "snapshot_date").collect()
+        return [((name, day), (added, removed)) for day, added, removed in changes]
+
+    return dict(chain.from_iterable(run_together(later.spark, [partial(compare, name) for name in later.stores])))
 
 
 def refresh_and_compare(
@@ -80,9 +78,11 @@ def refresh_and_compare(
     """Refresh all stores from a full delivery, and say of each month whether it was rebuilt and how its rows moved."""
     before = mart.at()
     rebuilt = mart.refresh(delivery, months, definition)
-    flags = ((name, day, day in rebuilt.get(name, ())) for name in mart.stores for day in months)
-    return (
-        small_frame(mart.spark, flags, "store string, snapshot_date date, rebuilt boolean")
-        .join(recorded_row_counts(mart, months), _STORE_MONTH)
-        .join(changes_between(before, mart.at(), months), _STORE_MONTH)
+    after = mart.at()
+    changes = changes_between(before, after, months)
+    report = (
+        (name, day, day in rebuilt.get(name, ()), rows, *changes.get((name, day), (0, 0)))
+        for name, store in after.stores.items()
+        for day, rows in store.row_counts(months).items()
     )
+    return small_frame(mart.spark, report, _REFRESH_REPORT)
