@@ -2,9 +2,9 @@
 
 ``functions``  column expressions: text cleaning, strict parsing, delinquency arithmetic
 ``operators``  DataFrame-to-DataFrame transformations, reports and models
-``sources``    extracts, monthly stores, merged tables and exports
+``sources``    extracts, versioned monthly stores, merged tables and exports
 ``plans``      batch jobs that wire the three together
 ``streaming``  the same stores kept current from arriving files
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
