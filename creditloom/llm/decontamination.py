@@ -76,26 +76,30 @@ def _rarest_seeds(classes: DataFrame, seeds: Seeds, scratch: Scratch) -> DataFra
     return chosen.where("array_contains(covers, int(cheapest))").select("class", "mask", "offset", "seed")
 
 
-def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """For each row that has seeds of the index, where: at most one of its ``hits`` per word and mask."""
+def _hits(docs: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """Each ``seed`` of the index that a row has ``at`` some word, with the words ``around`` it from ``first`` on."""
     count, masks = index.agg(F.count("*"), F.collect_set("mask")).first()
     masks, test = sorted(masks) or ["#"], index.select("seed").distinct()
     positions = F.sequence(F.lit(0), F.greatest(F.size("words") - min(map(len, masks)), F.lit(0)))
-    placed = docs.select(*row_key(), _words()).select(*ROW, "words", F.explode(positions).alias("at"))
-    training = placed.select(*ROW, "at", F.explode(_seeds_at(masks, "at")).alias("seed")).dropna(subset="seed")
-    found = training.join(test.hint("broadcast" if count <= MAX_BROADCAST_SEEDS else "merge"), "seed", "left_semi")
-    return found.groupBy(*ROW).agg(F.collect_set(F.struct("at", "seed")).alias("hits"))
+    placed = docs.select(*row_key(), _words()).withColumn("at", F.explode(positions))
+    training = placed.withColumn("seed", F.explode(_seeds_at(masks, "at"))).dropna(subset="seed")
+    if count <= MAX_BROADCAST_SEEDS:
+        hits = training.join(F.broadcast(test), "seed")
+    else:
+        # A text must not travel with each of its seeds, so those that have hits are fetched again.
+        found = training.drop("words").join(test.hint("merge"), "seed", "left_semi")
+        per_row = found.groupBy(*ROW).agg(F.collect_set(F.struct("at", "seed")).alias("hits"))
+        hits = keyed_texts(docs).join(per_row, ROW).select(*ROW, _words(), "hits").select("*", F.inline("hits"))
+    first = F.greatest(F.col("at") - window + 1, F.lit(0))
+    around = F.slice("words", first + 1, F.col("at") - first + window)
+    return hits.select(*ROW, "at", "seed", first.alias("first"), around.alias("around"))
 
 
 def _matches(docs: DataFrame, windows: DataFrame, seeds: Seeds, scratch: Scratch) -> DataFrame:
     """The ``start`` and ``length`` of every window of a row that overlaps a ``class``; some come more than once."""
     classes = scratch.table(windows.select("class", "words").distinct())
     index = scratch.table(_rarest_seeds(classes, seeds, scratch))
-    hit_texts = keyed_texts(docs).join(scratch.table(_hits(docs, index)), ROW)
-    hits = hit_texts.select(*ROW, _words(), "hits").select(*ROW, "words", F.inline("hits"))
-    first = F.greatest(F.col("at") - seeds.window + 1, F.lit(0))
-    around = F.slice("words", first + 1, F.col("at") - first + seeds.window)
-    hits = scratch.table(hits.select(*ROW, "at", "seed", first.alias("first"), around.alias("around")))
+    hits = scratch.table(_hits(docs, index, seeds.window))
 
     entries = index.drop("mask").join(classes.hint("merge"), "class")
     start, length = F.col("at") - F.col("offset"), F.size("words")

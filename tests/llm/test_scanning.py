@@ -292,8 +292,8 @@ def test_a_stem_that_all_items_share_gives_no_hits(spark, stem_words):
     with Scratch(spark) as scratch:
         classes = decontamination._item_windows(benchmark, Seeds()).drop("item_id")
         index = scratch.table(decontamination._rarest_seeds(classes, Seeds(), scratch))
-        hits = decontamination._hits(frame(spark, [*rows, (-1, items[0][1])]), index)
-        assert [row.row_id for row in hits.collect()] == [-1]
+        hits = decontamination._hits(frame(spark, [*rows, (-1, items[0][1])]), index, Seeds().window)
+        assert {row.row_id for row in hits.collect()} == {-1}
 
 
 @pytest.mark.parametrize("seeds", [Seeds(), Seeds(("##-#", "###"), 9, 1, words_per_substitution=3)])
