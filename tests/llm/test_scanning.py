@@ -287,7 +287,10 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
 def test_a_stem_that_all_items_share_gives_no_hits(spark, stem_words):
     random = Random(stem_words)
     stem = prose(random, stem_words)
-    items, rows = ([(number, f"{stem} {prose(random, 12)}") for number in range(1000)] for _ in range(2))
+    items, rows = (
+        [(number, " ".join([stem, *words(random, 12, letters)])) for number in range(1000)]
+        for letters in ("abcdefghijklm", "nopqrstuvwxyz")
+    )
     benchmark = small_frame(spark, items, "item_id long, text string")
     with Scratch(spark) as scratch:
         classes = decontamination._item_windows(benchmark, Seeds()).drop("item_id")
