@@ -89,9 +89,11 @@ class Datamart:
         return type(self)(self.spark, self.root, self.date_format, self.manifest.at(version))
 
     @contextmanager
-    def publication(self, note: str, keep: int | None = None, batch: int | None = None) -> Iterator["Datamart"]:
+    def publication(
+        self, note: str, keep: int | None = None, batches: Mapping[str, int] | None = None
+    ) -> Iterator["Datamart"]:
         """The stores as a draft: all that is written to it becomes one version, as by :meth:`Manifest.publication`."""
-        with self.manifest.publication(note, keep, batch) as draft:
+        with self.manifest.publication(note, keep, batches) as draft:
             yield type(self)(self.spark, self.root, self.date_format, draft)
 
     @property

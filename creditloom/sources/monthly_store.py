@@ -20,7 +20,7 @@ from creditloom.months import Months, parse_date
 from creditloom.operators.schema import quoted
 from creditloom.schemas import TEXT, extra_columns, layout, types_of
 from creditloom.sources import csv_files
-from creditloom.sources.manifest import WRITE, Manifest, Month, Part, StoreMonths
+from creditloom.sources.manifest import WRITE, Draft, Manifest, Month, Part, StoreMonths
 from creditloom.sources.month_figures import Figures, MonthObserver, measure
 from creditloom.workspace import small_frame
 
@@ -86,7 +86,7 @@ class MonthlyStore:
 
     def unneeded_folders(self) -> list[str]:
         """The folders that no kept version needs, such as those of expired months and of writes that died."""
-        needed = set().union(*(version.folders() for version in self.manifest.history()))
+        needed = self.manifest.needed_folders()
         found = files.matching(self.spark, f"{self.path}/{WRITE}=*/{{{self.date_column}=*,_temporary}}")
         return [path for path in found if "/".join(path.split("/")[-2:]) not in needed]
 
@@ -144,10 +144,11 @@ class MonthlyStore:
         """
         if not months:
             return {}
-        parts = self._write(rows, months)
-        run_together(self.spark, [partial(self._write_empty, part) for part in parts.values() if not part.rows])
         lineage = made_from or {}
-        self.manifest.switch(self._name, {day: Month((part,), lineage.get(day)) for day, part in parts.items()})
+        with self.manifest.writing(f"{self._name}: {len(set(months))} months replaced") as draft:
+            parts = self._write(draft, rows, months)
+            run_together(self.spark, [partial(self._write_empty, part) for part in parts.values() if not part.rows])
+            draft.switch(self._name, {day: Month((part,), lineage.get(day)) for day, part in parts.items()})
         log.info("%s: %s", self.path, ", ".join(f"{day} has {part.rows} rows" for day, part in parts.items()))
         return {day: part.rows for day, part in parts.items()}
 
@@ -159,11 +160,14 @@ class MonthlyStore:
         """
         if not months:
             return []
-        added = {day: replace(part, supersedes=superseding) for day, part in self._write(rows, months).items()}
-        built = self.built()
-        grown = {day: _extended(built.get(day, Month()).parts, part) for day, part in added.items() if part.rows}
-        if grown:
-            self.manifest.switch(self._name, grown)
+        with self.manifest.writing(f"{self._name}: rows added") as draft:
+            built = draft.current().stores.get(self._name, {})
+            grown = {
+                day: _extended(built.get(day, Month()).parts, replace(part, supersedes=superseding))
+                for day, part in self._write(draft, rows, months).items()
+                if part.rows
+            }
+            draft.switch(self._name, grown)
         return list(grown)
 
     def compact(self) -> list[date]:
@@ -177,12 +181,13 @@ class MonthlyStore:
             return []
         firsts = {day: _first_to_merge([part.rows for part in parts]) for day, parts in crowded.items()}
         rows = self._merged([part for day, parts in crowded.items() for part in parts[firsts[day] :]], extras=True)
-        merged = self._write(rows.hint("rebalance", self.date_column), list(crowded))
-        compacted = {
-            day: _extended(parts[: firsts[day]], replace(merged[day], supersedes=parts[-1].supersedes))
-            for day, parts in crowded.items()
-        }
-        self.manifest.switch(self._name, compacted)
+        with self.manifest.writing(f"{self._name}: {len(crowded)} months compacted") as draft:
+            merged = self._write(draft, rows.hint("rebalance", self.date_column), list(crowded))
+            compacted = {
+                day: _extended(parts[: firsts[day]], replace(merged[day], supersedes=parts[-1].supersedes))
+                for day, parts in crowded.items()
+            }
+            draft.switch(self._name, compacted)
         return sorted(crowded)
 
     @property
@@ -238,14 +243,14 @@ class MonthlyStore:
         names = [*self.schema.names, *extra_columns(rows.columns)]
         return rows.where(on_dates(months, self.date_column)).selectExpr(*map(quoted, names))
 
-    def _write(self, rows: DataFrame, months: Months) -> dict[date, Part]:
+    def _write(self, draft: Draft, rows: DataFrame, months: Months) -> dict[date, Part]:
         """Write the months' rows to a new folder, where no reader looks yet."""
         built = self.built()
         if not built and self._is_streamed():
             raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see replaced months")
         folders = {day: f"{self.date_column}={day}" for day in sorted(set(months))}
         sequence = 1 + max((part.sequence for month in built.values() for part in month.parts), default=0)
-        write = self.manifest.new_write(self.path, sequence, folders.values())
+        write = draft.new_write(self.path, sequence, folders.values())
 
         observer = MonthObserver(self._selected(rows, months), self.date_column, list(folders), self.join_key)
         ordered = observer.rows

@@ -38,7 +38,7 @@ class SilverFeatures(StreamJob):
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Log a batch and update its customers in the store. It is safe to repeat."""
-        self.publish_once(batch_id, partial(self._rejoin, rows, batch_id))
+        self.publish_once("features", batch_id, partial(self._rejoin, rows, batch_id))
 
     def _rejoin(self, rows: DataFrame, batch_id: int, draft: Datamart) -> None:
         customer = customers.matching_id()

@@ -61,10 +61,10 @@ class StreamJob(ABC):
         """The monthly stores in the job's folder."""
         return Datamart(self.spark, self.folder)
 
-    def publish_once(self, batch_id: int, write: Callable[[Datamart], None]) -> None:
-        """Publish all that a batch writes to the monthly stores as one version, unless it has been published."""
-        if batch_id > self.mart.manifest.current().batch:
-            with self.mart.publication(f"batch {batch_id}", KEPT_VERSIONS, batch_id) as draft:
+    def publish_once(self, stream: str, batch_id: int, write: Callable[[Datamart], None]) -> None:
+        """Publish all that a stream's batch writes to the monthly stores as one version, unless that has happened."""
+        if batch_id > self.mart.manifest.current().batches.get(stream, -1):
+            with self.mart.publication(f"batch {batch_id} of {stream}", KEPT_VERSIONS, {stream: batch_id}) as draft:
                 write(draft)
 
     def arrivals(self, source: Source) -> DataFrame:

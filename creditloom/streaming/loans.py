@@ -91,7 +91,7 @@ class GoldLabels(StreamJob):
             store.append(new.hint("rebalance", "snapshot_date"), self.months)
             store.compact()
 
-        self.publish_once(batch_id, append)
+        self.publish_once("labels", batch_id, append)
 
     def read(self) -> DataFrame:
         store = self.mart.at().gold_labels

@@ -139,6 +139,12 @@ def test_readers_get_the_whole_previous_store_until_a_batch_is_published(spark,
     assert len(list((tmp_path / "job" / "silver").rglob("*.parquet"))) == len(store.folders()) == 2
 
 
+def test_label_and_feature_streams_share_a_folder(feed):
+    feed(GoldLabels, (LOANS, [loan()]))
+    assert feed(SilverFeatures, (ATTRIBUTES, [applicant()]), (FINANCIALS, []), (CLICKSTREAM, [])).count() == 1
+    assert feed(GoldLabels, (LOANS, [loan(loan_id="L2")])).count() == 2
+
+
 def test_late_report_counts_in_its_own_month(feed):
     feed(BadRateMonitor, (LOANS, [loan(), loan(snapshot_date=FEB)]))
     figures = feed(BadRateMonitor, (LOANS, [loan(overdue_amt=100.0)]))

@@ -134,11 +134,21 @@ def test_folders_of_earlier_runs_are_listed_and_never_removed(spark, store):
     assert stored <= data_files(store.path) and store.unneeded_folders() == [f"file:{earlier}"]
 
 
-def test_a_publication_that_another_writer_overtook_is_refused(spark, tmp_path):
-    with pytest.raises(ConcurrentWriteError), Manifest(spark, str(tmp_path)).publication("slow") as draft:
-        draft.switch("notes", {JAN: Month()})
-        Manifest(spark, str(tmp_path)).switch("notes", {FEB: Month()})
-    assert Manifest(spark, str(tmp_path)).current().stores == {"notes": {FEB: Month()}}
+@pytest.mark.parametrize("day", [JAN, FEB])
+def test_a_publication_that_was_overtaken_is_refused_only_for_the_same_months(spark, tmp_path, day):
+    slow, fast = Month(made_from="slow"), Month(made_from="fast")
+    with suppress(ConcurrentWriteError), Manifest(spark, str(tmp_path)).publication("slow") as draft:
+        draft.switch("notes", {JAN: slow})
+        with Manifest(spark, str(tmp_path)).publication("fast") as other:
+            other.switch("notes", {day: fast})
+    assert Manifest(spark, str(tmp_path)).current().stores == {"notes": {JAN: slow, day: fast}}
+
+
+def test_expiring_spares_a_publication_that_is_under_way(spark, mart):
+    with mart.publication("slow") as draft:
+        draft.store("notes", NOTES).replace(notes(spark, ("a", JAN, 1)), [JAN])
+        mart.manifest.expire([])
+    assert_rows(mart.store("notes", NOTES).read(), [("a", JAN, 1)])
 
 
 def test_the_latest_version_is_found_from_any_earlier_one(spark, tmp_path):
@@ -152,7 +162,7 @@ def test_the_latest_version_is_found_from_any_earlier_one(spark, tmp_path):
 
 def test_a_version_survives_its_file():
     month = Month((Part("write=w000000007-a/day=1", 3, -(2**80), ("loans__note",), True, "note"),), "digest")
-    version = Version(2, "é", "now", (1, 2), 5, {"notes": {JAN: month}})
+    version = Version(2, "é", "now", (1, 2), {"labels": 5}, {"notes": {JAN: month}})
     assert Version.from_json(version.to_json()) == version and month.parts[0].sequence == 7
     assert json.loads(version.to_json())["stores"]["notes"]["2023-01-01"]["parts"][0]["rows"] == 3
 
