@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: scrubbing, filtering, deduplication and tokenizing.
+"""Preparing text corpora for language-model training: scrubbing, filtering, deduplication, tokenizing, sharding.
 
 Operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Unless one says otherwise:
 

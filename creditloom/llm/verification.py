@@ -156,6 +156,7 @@ def similar_components(
 
     ``payloads`` is a table of ``node``, ``payload`` and a bound on its ``elements``. ``to_sets`` turns
     payloads into non-empty sets of 64-bit values. Sets link if their Jaccard similarity reaches the threshold.
+    ``regrouped`` is how often the prefix filter has already parted these groups.
     """
     contents = payloads.select("node", "payload")
     weighed = groups.join(payloads.select("node", "elements"), "node")
@@ -172,8 +173,8 @@ def similar_components(
         return found
     found = scratch.table(found)
     placed = weighed.join(large, "label", "left_semi").join(found, "node", "left")
-    # A crowd of near copies fills many groups, which become one. Groups that the filter has parted stay apart.
     placed = placed.withColumn("component", F.coalesce("component", "node"))
+    # A crowd of near copies fills many groups, which become one. Groups that the filter has parted stay apart.
     sided = _sides(placed, "label" if regrouped else "main", scratch)
     stray_tiles = F.sum(F.when(F.col("side") < 2, F.col("tiles")).otherwise(0)).over(Window.partitionBy("label"))
     is_scattered = (stray_tiles > MAX_STRAY_TILES) & (regrouped < _MAX_REGROUPINGS)
