@@ -1,6 +1,7 @@
 """Versions of the stores: crashes, rollback, expiry and erasure. All ids and notes are made up."""
 
 import json
+import re
 from contextlib import suppress
 from itertools import count
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom import files
+from creditloom.operators.joins import lookup_filter
 from creditloom.plans import retention, versions
 from creditloom.plans.datamart import Datamart
 from creditloom.schemas import CUSTOMER_SOURCES, DATE, INT, LOANS, TEXT, layout
@@ -19,6 +21,7 @@ from creditloom.sources.monthly_store import MonthlyStore
 from creditloom.workspace import small_frame
 from tests.builders import FEB, JAN, MAR, applicant, clicks, finances, frame, loan
 from tests.comparison import assert_rows
+from tests.test_query_plans import plan_of
 
 NOTES = layout(note=TEXT, snapshot_date=DATE, number=INT)
 
@@ -198,6 +201,14 @@ def test_superseding_appends_read_like_a_dictionary_before_and_after_compaction(
         store.append(notes(spark, ("n1", JAN, 9)), [JAN])
 
 
+def test_files_are_sorted_by_the_lookup_column_and_a_lookup_reaches_them(spark, tmp_path):
+    store = MonthlyStore(spark, str(tmp_path), NOTES, lookup_column="number")
+    store.append(notes(spark, *(("a", day, -number) for number in range(50) for day in (JAN, FEB))), [JAN, FEB, MAR])
+    assert [pq.read_table(file)["number"].to_pylist() for file in data_files(tmp_path)] == [[*range(-49, 1)]] * 2
+    found = store.read().where(lookup_filter(notes(spark, ("", JAN, -3), ("", JAN, 7), ("", JAN, None)), "number"))
+    assert "In(number" in re.search("PushedFilters: .*", plan_of(found))[0] and found.count() == 2
+
+
 def test_stopped_purges_leave_the_stores_readable_and_the_last_leaves_no_trace(spark, mart, monkeypatch):
     monkeypatch.setattr(month_figures, "MIN_FREQUENT_ROWS", 1)
     builders = zip((LOANS, *CUSTOMER_SOURCES), (loan, applicant, finances, clicks), strict=True)
