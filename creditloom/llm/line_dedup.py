@@ -18,7 +18,7 @@ from creditloom.llm import arrays, verification
 from creditloom.llm.corpus import ROW, Scratch, boxed, lasting_table, row_key, text_of, text_slices
 from creditloom.llm.postings import Postings, shared_postings
 
-_BLANKS = " \t\r\f\v"
+_BLANKS = " \t\n\r\f\v"
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,11 @@ class LineSimilarity:
         hashes, starts = hashes.astype(np.uint32), offsets[:-1]
         count = self.bands * self.rows_per_band
         multipliers = arrays.mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-        minima, permuted = np.empty((count, len(lines)), np.uint32), np.empty_like(hashes)
+        minima = np.empty((count, len(lines)), np.uint32)
+        # Each odd multiplier permutes the values afresh, so they can be overwritten and stay in the cache.
         for multiplier, least in zip(multipliers, minima, strict=True):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=least)
+            hashes *= multiplier
+            np.minimum.reduceat(hashes, starts, out=least)
         keys = np.arange(self.bands, dtype=np.uint64)[:, None] << np.uint64(32)
         for row in minima.reshape(self.rows_per_band, self.bands, -1):
             keys = arrays.mix(keys + row)
@@ -59,7 +61,8 @@ class LineSimilarity:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS)) == ""
+    # Trimming reads the whole line, which the first character nearly always makes needless.
+    return (line < "!") & (F.btrim(line, F.lit(_BLANKS)) == "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def drop_repeated_lines(
     """
     lost_share = 1 - F.try_divide(F.length("kept"), F.length("document.text"))
     is_stub = (lost_share >= copy_share) & (F.col("borrowed_share") >= copy_share)
-    goes = (F.size("removed") > 0) & ((F.btrim("kept", F.lit(_BLANKS + "\n")) == "") | is_stub)
+    goes = (F.size("removed") > 0) & (_is_blank(F.col("kept")) | is_stub)
     # A plain filter would be pushed below the projection, and each text be cut twice.
     updated = F.when(~goes, F.array(F.col("document").withField("text", F.col("kept"))))
     return _deduplicated(docs, similarity).select(F.explode(updated).alias("document")).select("document.*")
