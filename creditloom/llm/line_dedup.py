@@ -147,15 +147,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 
 def drop_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), copy_share: float = 2 / 3
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), copy_share: float = 2 / 3, frame_chars: int = 500
 ) -> DataFrame:
     """The rows with all their columns and the text of :func:`dedup_lines`, but for blanks and stubs that it leaves.
 
     A stub is what remains of a near copy: at least ``copy_share`` of its lines stand in earlier documents, and as
-    large a share of its characters is gone. Above 1, all stubs stay. A text that was null or blank before stays.
+    large a share of its characters is gone. Those must be more than ``frame_chars``, which a header and a footer
+    could explain, so a short page in a long frame stays. So does a text that was null or blank before.
     """
-    lost_share = 1 - F.try_divide(F.length("kept"), F.length("document.text"))
-    is_stub = (lost_share >= copy_share) & (F.col("borrowed_share") >= copy_share)
+    length = F.length("document.text")
+    lost = length - F.length("kept")
+    is_stub = (lost > frame_chars) & (lost >= copy_share * length) & (F.col("borrowed_share") >= copy_share)
     goes = (F.size("removed") > 0) & (_is_blank(F.col("kept")) | is_stub)
     # A plain filter would be pushed below the projection, and each text be cut twice.
     updated = F.when(~goes, F.array(F.col("document").withField("text", F.col("kept"))))

@@ -164,6 +164,15 @@ def test_documents_that_lose_every_line_go(spark):
     assert bag(kept.select("doc_id", "text", "removed").collect()) == bag((*row, "own removed") for row in expected)
 
 
+def test_the_stub_of_a_copy_goes_and_a_short_page_in_a_shared_frame_stays(spark):
+    random = Random(8)
+    header, *body, footer = (prose(random, 12) for _ in range(10))
+    texts = [[header, *body, footer], [header, "brief note", footer], [header, *body[1:], "new ending", footer]]
+    rows = list(enumerate(map("\n".join, texts)))
+    kept = line_dedup.drop_repeated_lines(frame(spark, rows, partitions=1)).select("doc_id", "text")
+    assert bag(kept.collect()) == bag([rows[0], (1, "brief note")])
+
+
 def templated_lines(count):
     random = Random(count)
     template = "All rights reserved by the publisher of this page, which was made for visitor {} and nobody else"
