@@ -26,6 +26,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of unsigned 64-bit values, and much faster where their upper bits look random.
+
+    The lower bits carry each value's place through a plain sort. A second sort mends the rare misorder.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes[order]
+    return order if (ordered[:-1] <= ordered[1:]).all() else order[np.argsort(ordered, kind="stable")]
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -19,14 +19,19 @@ POSTINGS_PER_SORT = 2**20
 Postings = tuple[np.ndarray, np.ndarray]
 
 
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) * np.uint64(arrays.GOLDEN)
+
+
 def _distinct(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct postings in order of key, and whether each one's key is in another too."""
-    order = np.argsort(keys)
+    """The distinct postings in order of their scrambled keys, and whether each one's key is in another too."""
+    order = arrays.hash_order(_scrambled(keys))
     keys, nodes = keys[order], nodes[order]
     tied = np.flatnonzero(_repeated(keys))
-    nodes[tied] = nodes[tied][np.lexsort((nodes[tied], keys[tied]))]
+    nodes[tied] = nodes[tied][np.lexsort((nodes[tied], _scrambled(keys[tied])))]
     first = arrays.changes(keys, nodes)
-    return keys[first], nodes[first], _repeated(keys[first])
+    keys = keys[first]
+    return keys, nodes[first], _repeated(keys)
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
@@ -34,23 +39,27 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return ~(first & np.roll(first, -1))
 
 
-def _deal(held: list[Postings], slots: int) -> list:
-    """One packed row per slot. A key's first posting goes to the key's own slot, to meet those from elsewhere.
+def _deal(held: list[Postings], slots: int) -> Iterator[list]:
+    """Packed rows by slot. A key's first posting goes to the key's own slot, to meet those from elsewhere.
 
     If the key is already known to be shared, all its postings are dealt out evenly and marked so.
     Thus no slot gets more than one posting of a key per call, however hot the key.
     """
+
+    def by_slot(ascending: np.ndarray, known: bool, *columns: np.ndarray) -> list:
+        homes = ((ascending >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32)
+        offsets = arrays.run_offsets(homes)
+        filled = homes[offsets[:-1]].view(np.int64)
+        return [filled, np.full(len(filled), known), *(arrays.packed(column, offsets) for column in columns)]
+
     keys, nodes, shared = _distinct(*map(np.concatenate, zip(*held, strict=True)))
     first = arrays.changes(keys)
-    spread = arrays.mix((keys[shared] ^ nodes[shared]).view(np.uint64))
-    homes = np.concatenate([arrays.mix(keys[first].view(np.uint64)), spread]) % np.uint64(slots)
-    parts = 2 * homes + (np.arange(len(homes)) >= first.sum())
-    order = np.argsort(parts.astype(np.min_scalar_type(2 * slots)), kind="stable")
-    rows = np.concatenate([np.flatnonzero(first), np.flatnonzero(shared)])[order]
-    parts = parts[order].astype(np.int64)
-    offsets = arrays.run_offsets(parts)
-    parts = parts[offsets[:-1]]
-    return [parts // 2, parts % 2 == 1, arrays.packed(keys[rows], offsets), arrays.packed(nodes[rows], offsets)]
+    yield by_slot(_scrambled(keys[first]), False, keys[first], nodes[first])
+    if shared.any():
+        keys, nodes = keys[shared], nodes[shared]
+        spread = arrays.mix((keys ^ nodes).view(np.uint64))
+        order = arrays.hash_order(spread)
+        yield by_slot(spread[order], True, keys[order], nodes[order])
 
 
 def shared_postings(
@@ -70,10 +79,10 @@ def shared_postings(
             held.append((keys, nodes))
             size += len(keys)
             if size >= POSTINGS_PER_SORT:
-                yield _deal(held, slots)
+                yield from _deal(held, slots)
                 held, size = [], 0
         if size:
-            yield _deal(held, slots)
+            yield from _deal(held, slots)
 
     def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         for batch, offsets in arrays.whole_groups(batches, "slot"):

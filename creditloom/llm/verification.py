@@ -51,11 +51,13 @@ def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     sizes = np.zeros((count, count), np.int64)
     if count <= _PAIRWISE_UP_TO:
         for left, right in combinations(range(count), 2):
-            sizes[left, right] = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
+            # A stable sort merges two sorted sets in linear time.
+            both = np.sort(np.concatenate([sets[left], sets[right]]), kind="stable")
+            sizes[left, right] = np.count_nonzero(both[1:] == both[:-1])
         return sizes
 
     values = np.concatenate(sets)
-    order = np.argsort(values)
+    order = arrays.hash_order(values)
     values, rows = values[order], arrays.owners(arrays.offsets_of([len(one) for one in sets]))[order]
     holders = np.diff(arrays.run_offsets(values))
     per_entry = np.repeat(holders, holders)
