@@ -6,20 +6,25 @@ component only the first line stays: that of the least ``doc_id``, then the earl
 line feed. Blank lines carry layout, not content, and always stay.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays, verification
-from creditloom.llm.corpus import ROW, Scratch, boxed, lasting_table, row_key, text_of, text_slices
+from creditloom.llm.corpus import ROW, Scratch, boxed, keyed_texts, lasting_table, map_batches, text_slices, valid_text
 from creditloom.llm.postings import Postings, shared_postings
 
 _BLANKS = " \t\n\r\f\v"
 
+# A task remembers up to this many lines, and signs none of them again.
+_REMEMBERED_LINES = 2**18
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -34,60 +39,125 @@ class LineSimilarity:
         """The chance that lines so similar share a band: by default 0.996 at 0.8, and 0.9999 at 0.85."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
-    def shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all shingles of the lines, and their offsets."""
-        points, offsets = arrays.code_points(lines)
-        return arrays.shingle_hashes(points + np.uint32(1), offsets, self.shingle)
-
     def sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`shingles`, with each shingle of a line once."""
-        return arrays.distinct_per_piece(*self.shingles(lines))
+        """The 64-bit hashes of each line's distinct shingles, and their offsets."""
+        points, offsets = arrays.code_points(lines)
+        return arrays.distinct_per_piece(*arrays.shingle_hashes(points + np.uint32(1), offsets, self.shingle))
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
-        """One key per band and non-empty line: a hash of the band's minima under as many permutations."""
-        hashes, offsets = self.shingles(lines)
-        hashes, starts = hashes.astype(np.uint32), offsets[:-1]
+        """One key per band and line: a hash of the band's minima, each under a permutation of its own.
+
+        Each odd multiplier permutes the hashes afresh. Read upwards and downwards, with and without a sign, they
+        are in four orders, which go to different bands.
+        """
+        hashes, starts = self._short_hashes(lines)
+        orders = [(pick, values) for values in (hashes, hashes.view(np.int32)) for pick in (np.minimum, np.maximum)]
         count = self.bands * self.rows_per_band
         multipliers = arrays.mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-        minima = np.empty((count, len(lines)), np.uint32)
-        # Each odd multiplier permutes the values afresh, so they can be overwritten and stay in the cache.
-        for multiplier, least in zip(multipliers, minima, strict=True):
-            hashes *= multiplier
-            np.minimum.reduceat(hashes, starts, out=least)
-        keys = np.arange(self.bands, dtype=np.uint64)[:, None] << np.uint64(32)
-        for row in minima.reshape(self.rows_per_band, self.bands, -1):
-            keys = arrays.mix(keys + row)
+        keys = np.repeat(np.arange(self.bands, dtype=np.uint64)[:, None] << np.uint64(32), len(lines), axis=1)
+        minima = np.empty(keys.shape, np.uint32)
+        for row in multipliers.reshape(self.rows_per_band, self.bands):
+            for band in range(0, self.bands, len(orders)):
+                hashes *= row[band]
+                for (pick, values), first in zip(orders, minima[band:]):
+                    pick.reduceat(values, starts, out=first.view(values.dtype))
+            keys += minima
+            keys *= np.uint64(arrays.GOLDEN)
         return keys.view(np.int64)
 
+    def _short_hashes(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A 32-bit hash of the shingle at each code point, and where each line starts.
+
+        The last places of a line start no shingle. They repeat its first one, which changes no minimum.
+        """
+        points, offsets = arrays.code_points(pc.utf8_rpad(lines, self.shingle, "\n"))
+        hashes, factor = np.zeros(len(points), np.uint32), np.uint32(arrays.GOLDEN >> 32)
+        for step in range(self.shingle):
+            hashes[: len(points) - step] += points[step:]
+            hashes *= factor
+        hashes ^= hashes >> np.uint32(16)
+        hashes *= factor
+        hashes ^= hashes >> np.uint32(15)
+        for back in range(1, self.shingle):
+            hashes[offsets[1:] - back] = hashes[offsets[:-1]]
+        return hashes, offsets[:-1]
+
 
 def _is_blank(line: Column) -> Column:
     # Trimming reads the whole line, which the first character nearly always makes needless.
     return (line < "!") & (F.btrim(line, F.lit(_BLANKS)) == "")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank, with its row, its ``position`` there, and a hash that names it as a ``node``."""
-    texts = docs.select(*row_key(), text_of().alias("text"))
-    lines = texts.select(*ROW, F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
-    return lines.where(~_is_blank(F.col("line"))).withColumn("node", F.xxhash64("line"))
+def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In slices, every ``line`` that is not blank, with its row, its ``position`` there, and two hashes.
+
+    One names it as a ``node``. The ``check`` keeps apart lines whose names collide, as a few do among billions.
+    """
+    for batch in text_slices(batches, 16 * arrays.SLICE_BYTES):
+        lists = pc.split_pattern(batch["text"], "\n")
+        texts, rows = lists.flatten(), lists.value_parent_indices().to_numpy()
+        positions = np.arange(len(texts)) - lists.offsets.to_numpy()[rows]
+        lines = pa.record_batch({name: batch[name].take(rows) for name in ROW} | {"position": positions, "line": texts})
+        is_blank = pc.or_(pc.equal(pc.binary_length(texts), 0), pc.ascii_is_space(texts))
+        for part in text_slices([lines.filter(pc.invert(is_blank))], column="line"):
+            contents = part["line"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            digests = np.frombuffer(b"".join([hashlib.sha256(line).digest() for line in contents]), "<i8")
+            named = part.append_column("node", pa.array(digests[::4]))
+            yield named.append_column("check", pa.array(digests[1::4].astype(np.int32)))
+
 
+def _places(texts: DataFrame) -> DataFrame:
+    """The columns of :func:`_lines` but for the line itself."""
 
-def _near_copies(lines: DataFrame, count: int, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """``node`` and ``component`` of the distinct lines that are similar to another."""
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for part in _lines(batches):
+            yield part.drop_columns("line").columns
+
+    layout = "row_id long, text_hash long, position int, node long, check int"
+    return map_batches(texts.select(*ROW, valid_text()), work, layout)
+
+
+def _candidates(texts: DataFrame, count: int, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """The :func:`verification.candidate_groups` of those among ``count`` lines that share a band."""
 
     def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[Postings]:
-        for part in text_slices(batches, arrays.SLICE_BYTES // 2, "line"):
-            yield similarity.band_keys(part["line"]).ravel(), np.tile(part["node"].to_numpy(), similarity.bands)
+        # No entry starts out as a name that would be stored in its place.
+        signed = np.arange(1, _REMEMBERED_LINES + 1)
+        for part in _lines(batches):
+            nodes = part["node"].to_numpy()
+            entries = nodes % _REMEMBERED_LINES
+            new = signed[entries] != nodes
+            signed[entries] = nodes
+            if new.any():
+                yield similarity.band_keys(part["line"].filter(new)).ravel(), np.tile(nodes[new], similarity.bands)
+
+    buckets = scratch.table(shared_postings(texts.select(*ROW, valid_text()), postings, count * similarity.bands))
+    return verification.candidate_groups(buckets.withColumn("probes", F.lit(True)), scratch)
+
+
+def _suspects(places: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """The places of the lines that come twice, or of which one ``is_candidate``. All others stay in any case."""
+    mentions = places.selectExpr("node", "false AS is_candidate").union(candidates.selectExpr("node", "true"))
+    nodes = mentions.groupBy("node").agg(F.max("is_candidate").alias("is_candidate"), F.count("*").alias("mentions"))
+    # Against a stored table, Spark can split this join where one line fills a third of the corpus.
+    suspected = scratch.table(nodes.where("mentions > 1").drop("mentions"))
+    return scratch.table(places.join(suspected.hint("shuffle_hash"), "node"))
+
+
+def _payloads(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``node`` of the places with its line as ``payload``, cut from the first text that has it."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            lists, wanted = pc.split_pattern(batch["text"], "\n"), batch["wanted"].flatten()
+            starts = lists.offsets.take(batch["wanted"].value_parent_indices())
+            lines = lists.flatten().take(pc.add(starts, wanted.field("position")))
+            yield [wanted.field("node"), lines, pc.binary_length(lines)]
 
-    texts = lines.select("node", F.make_valid_utf8("line").alias("line"))
-    buckets = scratch.table(shared_postings(texts, postings, count * similarity.bands))
-    groups = verification.candidate_groups(buckets.withColumn("probes", F.lit(True)), scratch)
-    # With nothing built on it, Spark can split this join where one line fills a third of the corpus.
-    wanted = scratch.table(texts.join(groups.select("node").hint("shuffle_hash"), "node", "left_semi"))
-    payloads = wanted.select("node", F.col("line").alias("payload")).dropDuplicates(["node"])
-    payloads = scratch.table(payloads.withColumn("elements", F.octet_length("payload")))
-    threshold = verification.exact_fraction(similarity.threshold)
-    return verification.similar_components(groups, payloads, similarity.sets, threshold, scratch)
+    firsts = places.groupBy("node").agg(F.min(F.struct(*ROW, "position")).alias("first")).select("node", "first.*")
+    by_row = firsts.groupBy(ROW).agg(F.collect_list(F.struct("node", "position")).alias("wanted"))
+    holders = texts.join(by_row.hint("shuffle_hash"), ROW).select(valid_text(), "wanted")
+    return map_batches(holders, work, "node long, payload string, elements int").dropDuplicates(["node"])
 
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -95,12 +165,14 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     A row that comes twice keeps the same ones.
     """
+    texts, threshold = keyed_texts(docs), verification.exact_fraction(similarity.threshold)
     with Scratch(docs.sparkSession) as scratch:
-        lines = _lines(docs)
-        # A second hash keeps apart unrelated lines whose 64-bit names collide, as a few do among billions.
-        places = scratch.table(lines.select(*ROW, "position", "node", F.hash("line").alias("check")))
-        near = scratch.table(_near_copies(lines, places.count(), similarity, scratch))
-        classed = places.join(near, "node", "left").select(
+        places = scratch.table(_places(texts))
+        groups = _candidates(texts, places.count(), similarity, scratch)
+        suspects = _suspects(places, groups, scratch)
+        payloads = scratch.table(_payloads(texts, suspects.where("is_candidate")))
+        near = scratch.table(verification.similar_components(groups, payloads, similarity.sets, threshold, scratch))
+        classed = suspects.join(near, "node", "left").select(
             F.struct(*ROW, "position").alias("place"),
             F.coalesce("component", "node").alias("component"),
             F.when(F.col("component").isNull(), F.col("check")).otherwise(0).alias("check"),

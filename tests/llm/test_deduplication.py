@@ -228,6 +228,29 @@ def test_banding_reaches_its_stated_recall_at_the_threshold():
     assert (left == right).any(axis=0).mean() > 0.99
 
 
+@pytest.mark.parametrize("union", [5, 10, 25, 1000])
+def test_short_and_long_lines_share_bands_as_often_as_theory_says(union):
+    random, similarity = Random(union), line_dedup.LineSimilarity()
+    lines = ["".join(random.choices("abcdefghijklmnop é中😀", k=union + 4)) for _ in range(3000)]
+    left, right = (similarity.band_keys(pa.array([line[cut:] for line in lines])) for cut in (0, union // 5))
+    assert (left == right).mean() == pytest.approx(0.8**similarity.rows_per_band, abs=0.01)
+    assert (left == right).any(axis=0).mean() > 0.99
+
+
+def test_band_keys_depend_on_the_set_of_shingles_alone():
+    similarity, lines = line_dedup.LineSimilarity(bands=7), ["ab", "ababab", "é", "bababababa", "ab\x00"]
+    keys = similarity.band_keys(pa.array(lines))
+    assert np.array_equal(keys, np.hstack([similarity.band_keys(pa.array([line])) for line in lines]))
+    assert np.array_equal(keys[:, 1], keys[:, 3]) and len(np.unique(keys)) == 4 * similarity.bands
+
+
+@pytest.mark.parametrize("bits", [3, 20, 64])
+@pytest.mark.parametrize("count", [0, 1, 4096])
+def test_hash_order_is_a_stable_argsort(bits, count):
+    values = np.random.default_rng(bits).integers(2**bits, size=count, dtype=np.uint64).repeat(2)
+    assert np.array_equal(arrays.hash_order(values), np.argsort(values, kind="stable"))
+
+
 def test_union_find_follows_a_long_chain_across_tasks(uncoalesced_spark):
     links = [(node, node + 1) for node in range(600) if node != 299] + [(1000, leaf) for leaf in range(1001, 1200)]
     with Scratch(uncoalesced_spark) as scratch:
