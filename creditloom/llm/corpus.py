@@ -1,5 +1,6 @@
 """What the corpus operators share: reading documents, naming rows, batching texts and scratch tables."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ LAST_ID = 2**63 - 1
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * 2**20))
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, its own choice of releasing shuffles, once for every write that now overrides it.
+_own_settings: dict[SparkSession, list[str]] = {}
+_changing_settings = threading.Lock()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet``."""
@@ -132,13 +137,22 @@ def map_texts(
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Have Spark drop an action's shuffle files when it ends, and not at some later garbage collection.
+
+    Where several threads do so in one session, the last to end gives it back its own setting.
+    """
+    with _changing_settings:
+        users = _own_settings.setdefault(spark, [])
+        users.append(users[0] if users else spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _changing_settings:
+            before = users.pop()
+            if not users:
+                del _own_settings[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def _new_folder(spark: SparkSession) -> str:
