@@ -274,9 +274,13 @@ class Datamart:
         return {source.name: rows for source, rows in zip(sources, run_together(self.spark, readings), strict=True)}
 
     def unneeded_folders(self) -> list[str]:
-        """The folders that no kept version needs, and that may be deleted while nothing writes."""
-        stores = [*self.stores.values(), self.quarantined_features]
-        return [folder for store in stores for folder in store.unneeded_folders()]
+        """The folders that no kept version needs, and that may be deleted while nothing writes.
+
+        All that the manifest lists is searched, so this also serves the folder of a stream or of a merged table.
+        """
+        paths = {store.path for store in (*self.stores.values(), self.quarantined_features)}
+        paths.update(f"{self.root}/{name}" for name in self.manifest.current().stores)
+        return [folder for path in sorted(paths) for folder in self.manifest.unneeded_folders(path)]
 
     def show(self, *names: str, rows: int = 20) -> None:
         """Log the size, schema and first rows of the named stores."""

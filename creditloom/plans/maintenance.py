@@ -119,9 +119,8 @@ def latest_features_table(spark: SparkSession, path: str, buckets: int = DEFAULT
     """The lookup table with one row of gold features per customer."""
     types = types_of(GOLD_FEATURES)
     schema = layout(**{name: types[name] for name in ("customer_id", *LOOKUP_COLUMNS)})
-    return MergedTable(
-        spark, path, schema, by_key("customer_id", buckets), lambda old, new: _newest(old.unionByName(new))
-    )
+    partitioning = by_key("customer_id", buckets)
+    return MergedTable(spark, path, schema, partitioning, lambda old, new: _newest(old.unionByName(new)), "customer_id")
 
 
 def upsert_latest_features(table: MergedTable, gold_features: DataFrame) -> None:

@@ -1,25 +1,28 @@
 """A Parquet table that takes inserts, updates and deletes: small ones as deltas, large ones by partition."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom import files
 from creditloom.functions.dates import month_number
+from creditloom.operators.joins import lookup_filter
 from creditloom.schemas import INT, layout, types_of
+from creditloom.sources.manifest import Draft, Manifest, Month, Part, Version
 from creditloom.workspace import materialize, small_frame
 
 # The number of partitions of a table keyed by id. It is part of the layout and must stay the same.
 DEFAULT_BUCKETS = 8
 
-# Deltas are merged in once they have this share of the table's bytes, or this many files.
+# Deltas are merged in once they have this share of the table's rows, or there are more than this many.
 MAX_DELTA_SHARE = 0.25
-MAX_DELTA_FILES = 256
+MAX_DELTAS = 64
 
 _PART = "part"
+_MERGED, _DELTAS = "merged", "deltas"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -34,15 +37,16 @@ def by_month(column: str) -> Column:
     return F.coalesce(month_number(column), F.lit(0))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MergedTable:
-    """Rows under ``<path>/current``, for one writer at a time.
+    """Rows under ``<path>/merged/write=<id>/part=<number>/``, for one writer at a time and any number of readers.
 
-    ``partitioning`` is an integer that depends on the key alone. A merge is first written in full
-    to ``<path>/staged`` and then copied over the old partitions. If the application dies during
-    the copy, the next merge repeats it before anything else, so no stored row is lost.
+    ``partitioning`` is an integer that depends on the key alone. Rows only go to new folders, and each load,
+    merge or upsert is one version of the table's :class:`Manifest`. So wherever a writer dies, readers get the
+    whole table as it was before or after. The last ``kept_versions`` can be read and restored.
 
     A table that is given its ``combine`` rule also takes upserts, which wait under ``<path>/deltas``.
+    Files are sorted by ``lookup_column``, a part of the key, so that a filter on it skips most of each.
     """
 
     spark: SparkSession
@@ -50,85 +54,95 @@ class MergedTable:
     schema: StructType
     partitioning: Column
     combine: Combine | None = None
+    lookup_column: str | None = None
+    kept_versions: int = 4
 
-    def read(self) -> DataFrame:
-        """The whole table with any waiting deltas applied. It is empty before the first write."""
-        if not files.exists(self.spark, self._current):
-            return small_frame(self.spark, [], self.schema)
-        stored = self._scan(self._current).select(self.schema.names)
-        if self.combine is None or not files.matching(self.spark, f"{self._deltas}/*/*.parquet"):
-            return stored
-        return self.combine(stored, self._waiting()).select(self.schema.names)
+    @cached_property
+    def manifest(self) -> Manifest:
+        """The versions of this table."""
+        return Manifest(self.spark, self.path)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Apply changes at a cost in proportion to them. Repeating an upsert, after a crash or not, does no harm.
+    def read(self, version: int | None = None) -> DataFrame:
+        """The whole table, with its deltas applied, at a kept version or the current one. At first it is empty."""
+        return self._rows(self.manifest.at(version).current())
 
-        They are appended as a delta. Partitions are rewritten only when the deltas have grown to a fixed
-        share of the table, or into many files.
-        """
-        self._finish_staged_merge()
-        stored_bytes, _ = files.size(self.spark, self._current)
-        if not stored_bytes:
-            return self.merge(changes, self.combine)
-        self._placed(changes).withColumn(_PART, F.lit(0)).write.parquet(self._deltas, mode="append", partitionBy=_PART)
-        delta_bytes, delta_files = files.size(self.spark, self._deltas)
-        if delta_bytes >= MAX_DELTA_SHARE * stored_bytes or delta_files > MAX_DELTA_FILES:
-            self.merge(self._waiting(), self.combine)
-            self._write(self._placed(changes).limit(0), self._deltas, "static")
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the ``keys``, and perhaps more. No other partitions than theirs are read."""
+        touched = self._partitions_of(keys)
+        rows = self._rows(self.manifest.current(), touched).where(self.partitioning.isin(touched))
+        few = lookup_filter(keys, self.lookup_column) if self.lookup_column else None
+        return rows if few is None else rows.where(few)
 
     def load_once(self, rows: DataFrame) -> None:
-        """Give the table its initial rows, unless an earlier run has finished doing so."""
-        if not files.exists(self.spark, f"{self.path}/_LOADED"):
-            self._write(self._placed(rows), self._current, "dynamic")
-            files.leave_marker(self.spark, f"{self.path}/_LOADED")
+        """Give the table its initial rows, unless it has been written before."""
+        if not self.manifest.current().number:
+            with self.manifest.publication("loaded", self.kept_versions) as draft:
+                self._replace(draft, rows)
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that ``changes`` fall in with ``combine(their rows, changes)``.
 
-        ``combine`` must give the same rows when applied twice, and must keep a row for every changed
-        key: a deletion is a row with a flag, which also stops an older change from undoing it.
+        ``combine`` must give the same rows in any order of changes and when applied twice, and must keep a row for
+        every changed key: a deletion is a row with a flag, which also stops an older change from undoing it.
+        """
+        with self.manifest.publication("merged", self.kept_versions) as draft:
+            self._merge(draft, materialize(changes), combine)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Apply changes at a cost in proportion to them. Repeating an upsert, after a crash or not, does no harm.
+
+        They are appended as a delta. Partitions are rewritten only when the deltas have grown to a fixed
+        share of the table, or become many.
         """
-        self._finish_staged_merge()
-        changes = materialize(changes)
-        touched = {f"{_PART}={row[0]}" for row in changes.select(self.partitioning).distinct().collect()}
-        stored = sorted(touched.intersection(files.names_in(self.spark, self._current)))
-        if not stored:
-            merged = combine(small_frame(self.spark, [], self.schema), changes)
-            self._write(self._placed(merged).hint("rebalance", _PART), self._current, "dynamic")
-            return
-        before = self._scan(self._current, *stored).select(self.schema.names)
-        self._write(self._placed(combine(before, changes)).hint("rebalance", _PART), self._staged, "static")
-        files.leave_marker(self.spark, f"{self._staged}/_READY")
-        self._finish_staged_merge()
-
-    @property
-    def _current(self) -> str:
-        return f"{self.path}/current"
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/staged"
-
-    @property
-    def _deltas(self) -> str:
-        return f"{self.path}/deltas"
-
-    def _waiting(self) -> DataFrame:
-        return self._scan(self._deltas).select(self.schema.names)
-
-    def _finish_staged_merge(self) -> None:
-        markers = files.names_in(self.spark, self._staged)
-        if "_READY" in markers and "_COPIED" not in markers:
-            self._write(self._scan(self._staged), self._current, "dynamic")
-            files.leave_marker(self.spark, f"{self._staged}/_COPIED")
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.partitioning.alias(_PART))
-
-    def _scan(self, folder: str, *partitions: str) -> DataFrame:
-        reader = self.spark.read.schema(layout(**types_of(self.schema), **{_PART: INT})).option("basePath", folder)
-        return reader.parquet(*([f"{folder}/{name}" for name in partitions] or [folder]))
-
-    @staticmethod
-    def _write(rows: DataFrame, folder: str, overwrite: str) -> None:
-        rows.write.option("partitionOverwriteMode", overwrite).parquet(folder, mode="overwrite", partitionBy=_PART)
+        with self.manifest.publication("upserted", self.kept_versions) as draft:
+            stored_rows = sum(part.rows for part in _parts(draft.current(), _MERGED))
+            if not stored_rows:
+                return self._merge(draft, changes, self.combine)
+            deltas = (*_parts(draft.current(), _DELTAS), *self._write(draft, _DELTAS, changes, F.lit(0)).values())
+            if sum(part.rows for part in deltas) >= MAX_DELTA_SHARE * stored_rows or len(deltas) > MAX_DELTAS:
+                self._merge(draft, self._scan(_DELTAS, deltas), self.combine)
+                deltas = ()
+            draft.switch(_DELTAS, {0: Month(deltas)})
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.partitioning).distinct().collect()]
+
+    def _rows(self, version: Version, partitions: Collection[int] | None = None) -> DataFrame:
+        stored, deltas = self._scan(_MERGED, _parts(version, _MERGED, partitions)), _parts(version, _DELTAS)
+        return self.combine(stored, self._scan(_DELTAS, deltas)).select(self.schema.names) if deltas else stored
+
+    def _scan(self, store: str, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{store}/{part.folder}" for part in parts))
+
+    def _merge(self, draft: Draft, changes: DataFrame, combine: Combine) -> None:
+        version = draft.current()
+        touched = self._partitions_of(changes) if _parts(version, _MERGED) else []
+        self._replace(draft, combine(self._scan(_MERGED, _parts(version, _MERGED, touched)), changes))
+
+    def _replace(self, draft: Draft, rows: DataFrame) -> None:
+        parts = self._write(draft, _MERGED, rows, self.partitioning)
+        draft.switch(_MERGED, {number: Month((part,)) for number, part in parts.items()})
+
+    def _write(self, draft: Draft, store: str, rows: DataFrame, partitioning: Column) -> dict[int, Part]:
+        """Write rows to a new folder, where no reader looks yet, and count each partition from its files' footers."""
+        write = draft.new_write(f"{self.path}/{store}", draft.current().number + 1, ())
+        folder = f"{self.path}/{store}/{write}"
+        placed = rows.select(*self.schema.names, partitioning.alias(_PART))
+        if store == _MERGED:
+            placed = placed.hint("rebalance", _PART)
+        if self.lookup_column:
+            placed = placed.sortWithinPartitions(_PART, self.lookup_column)
+        placed.write.parquet(folder, mode="errorifexists", partitionBy=_PART)
+
+        written = self.spark.read.schema(layout(**types_of(self.schema), **{_PART: INT})).parquet(folder)
+        counts = dict(written.groupBy(_PART).count().collect())
+        draft.writes[folder].update(f"{_PART}={number}" for number in counts)
+        return {number: Part(f"{write}/{_PART}={number}", count) for number, count in counts.items()}
+
+
+def _parts(version: Version, store: str, partitions: Collection[int] | None = None) -> list[Part]:
+    stored = version.stores.get(store, {})
+    chosen = stored.keys() if partitions is None else stored.keys() & set(partitions)
+    return [part for number in sorted(chosen) for part in stored[number].parts]

@@ -85,10 +85,8 @@ class MonthlyStore:
         return [f"{self.path}/{part.folder}" for part in self._parts(self.built(), months)]
 
     def unneeded_folders(self) -> list[str]:
-        """The folders that no kept version needs, such as those of expired months and of writes that died."""
-        needed = self.manifest.needed_folders()
-        found = files.matching(self.spark, f"{self.path}/{WRITE}=*/{{{self.date_column}=*,_temporary}}")
-        return [path for path in found if "/".join(path.split("/")[-2:]) not in needed]
+        """The store's :meth:`Manifest.unneeded_folders`."""
+        return self.manifest.unneeded_folders(self.path)
 
     def read(self, months: Months | None = None, extras: bool = False) -> DataFrame:
         """The given months, or the whole store, as one table that stays at the current version.

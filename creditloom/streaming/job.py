@@ -26,7 +26,7 @@ _MAX_FILE_AGE = f"{2**62}ms"
 # A backlog is worked off in batches of about this much per source.
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
-# A reader of a stream's monthly stores has this many batches' time before its version expires.
+# A reader of a stream's stores and tables has this many batches' time before its version expires.
 KEPT_VERSIONS = 16
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from creditloom.functions.dates import month_start, on_dates
+from creditloom.functions.dates import on_dates
 from creditloom.operators import loans, revisions
 from creditloom.operators.joins import lookup_filter
 from creditloom.operators.reports import distinct_dates
@@ -12,11 +13,10 @@ from creditloom.operators.schema import blanks_to_null
 from creditloom.plans.datamart import Datamart
 from creditloom.schemas import CORRECTIONS, DATE, FLOAT, INT, LOANS, LONG, TEXT, layout, types_of
 from creditloom.sources import csv_files
-from creditloom.sources.batch_log import BatchLog
 from creditloom.sources.extracts import Extracts
-from creditloom.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_key, by_month
+from creditloom.sources.merged_table import DEFAULT_BUCKETS, Combine, MergedTable, by_key, by_month
 from creditloom.sources.monthly_store import MonthlyStore
-from creditloom.streaming.job import StreamJob, replay
+from creditloom.streaming.job import KEPT_VERSIONS, StreamJob, replay
 from creditloom.workspace import materialize
 
 LOAN_STATUS = layout(
@@ -106,8 +106,8 @@ class LoanStatus(StreamJob):
 
     @property
     def _table(self) -> MergedTable:
-        path = f"{self.folder}/loan_status"
-        return MergedTable(self.spark, path, LOAN_STATUS, by_key("loan_id", self.buckets), _worst_and_latest)
+        path, buckets = f"{self.folder}/loan_status", by_key("loan_id", self.buckets)
+        return MergedTable(self.spark, path, LOAN_STATUS, buckets, _worst_and_latest, "loan_id", KEPT_VERSIONS)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         statuses = revisions.as_status(loans.with_arrears(self.arrivals(LOANS)), self.definition.dpd)
@@ -124,32 +124,33 @@ class LoanStatus(StreamJob):
 class CorrectedLoans(StreamJob):
     """Upserts and deletes loan reports by the corrections in force, in whatever order those arrive.
 
-    A ledger of the correction ids seen so far tells a new version from a redelivery.
+    A ledger of the correction ids seen so far tells a new version from a redelivery. A batch looks only into its
+    own months there, and a small one only into the pages that can hold its loans.
     """
 
     sources = (CORRECTIONS,)
 
+    def _by_month(self, name: str, schema: StructType, combine: Combine) -> MergedTable:
+        path = f"{self.folder}/{name}"
+        return MergedTable(self.spark, path, schema, by_month("snapshot_date"), combine, "loan_id", KEPT_VERSIONS)
+
     @property
     def _table(self) -> MergedTable:
-        schema = layout(**types_of(CORRECTIONS.schema), versions=LONG)
-        return MergedTable(self.spark, f"{self.folder}/corrected_loans", schema, by_month("snapshot_date"), _newer)
+        return self._by_month("corrected_loans", layout(**types_of(CORRECTIONS.schema), versions=LONG), _newer)
 
     @property
-    def _ledger(self) -> BatchLog:
-        schema = layout(loan_id=TEXT, snapshot_date=DATE, correction_id=LONG, month=DATE)
-        return BatchLog(self.spark, f"{self.folder}/ledger", schema, "month")
+    def _ledger(self) -> MergedTable:
+        return self._by_month("ledger", layout(loan_id=TEXT, snapshot_date=DATE, correction_id=LONG), _each_once)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"corrections": self.arrivals(CORRECTIONS).writeStream.foreachBatch(self.upsert)}
 
-    def upsert(self, corrections: DataFrame, batch_id: int) -> None:
-        """Record a batch's ids, then merge its winners with their keys' number of versions."""
-        months = self._ledger.append(corrections.withColumn("month", month_start("snapshot_date")), batch_id)
-        versions = (
-            self._ledger.read(months)
-            .groupBy(*revisions.LOAN_MONTH)
-            .agg(F.count_distinct("correction_id").alias("versions"))
-        )
+    def upsert(self, corrections: DataFrame, _batch_id: int) -> None:
+        """Record a batch's ids, then merge its winners with their keys' number of versions. Both can be repeated."""
+        ledger = self._ledger
+        ids = corrections.select(ledger.schema.names)
+        ledger.upsert(ids)
+        versions = ledger.read_around(ids).groupBy(*revisions.LOAN_MONTH).agg(F.count("*").alias("versions"))
         self._table.upsert(revisions.winning_corrections(corrections).join(versions, list(revisions.LOAN_MONTH)))
 
     def read(self) -> DataFrame:
@@ -160,6 +161,10 @@ def _worst_and_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
     return revisions.combine_statuses(stored.unionByName(new))
 
 
+def _each_once(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).distinct()
+
+
 def _newer(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The winning correction of each key with its highest version count, which a losing correction also raises."""
     counted = revisions.greatest_per_key(

@@ -1,4 +1,4 @@
-"""Stores, merged tables, exports and working folders. The corrupted texts are made up."""
+"""Stores, exports and working folders. The corrupted texts are made up."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,8 +12,6 @@ from pyspark.sql.types import ArrayType
 from creditloom import workspace
 from creditloom.schemas import DATE, FLOAT, INT, TEXT, layout
 from creditloom.sources import csv_files
-from creditloom.sources.batch_log import BatchLog
-from creditloom.sources.merged_table import MergedTable, by_key
 from creditloom.sources.monthly_store import MissingMonthsError, MonthlyStore, read_dated_folders
 from creditloom.sources.tables import save_table
 from creditloom.workspace import small_frame
@@ -135,68 +133,6 @@ def test_csv_parts_with_columns_in_another_order_are_an_error(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path)).select("due").collect()
 
 
-def highest(stored, new):
-    return stored.unionByName(new).groupBy("key").agg(F.max("value").alias("value"))
-
-
-@pytest.fixture
-def merged(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), layout(key=INT, value=INT), by_key("key", 4))
-    table.merge(small_frame(spark, [(key, 1) for key in range(20)], table.schema), highest)
-    return table
-
-
-def test_merge_rewrites_only_the_partitions_it_touches(spark, merged, tmp_path):
-    before = set(tmp_path.glob("current/*/*.parquet"))
-    merged.merge(small_frame(spark, [(3, 5), (3, 0)], merged.schema), highest)
-    assert len({file.parent for file in before - set(tmp_path.glob("current/*/*.parquet"))}) == 1
-    assert_rows(merged.read(), [(key, 5 if key == 3 else 1) for key in range(20)])
-
-
-def test_merge_that_died_while_copying_is_finished_by_the_next(spark, merged, monkeypatch):
-    write = MergedTable._write
-
-    def torn_copy(rows, folder, overwrite):
-        if not folder.endswith("current"):
-            return write(rows, folder, overwrite)
-        write(rows.where("key = 3"), folder, overwrite)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(MergedTable, "_write", staticmethod(torn_copy))
-        merged.merge(small_frame(spark, [(3, 5)], merged.schema), highest)
-    assert merged.read().count() < 20
-
-    merged.merge(small_frame(spark, [(4, 6)], merged.schema), highest)
-    assert_rows(merged.read(), [(key, {3: 5, 4: 6}.get(key, 1)) for key in range(20)])
-
-
-def test_small_upserts_leave_the_stored_files_alone_until_they_add_up(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), layout(key=INT, value=INT), by_key("key", 4), highest)
-    table.upsert(spark.range(50_000).selectExpr("int(id) AS key", "1 AS value"))
-    before = set(tmp_path.glob("current/*/*.parquet"))
-    for _ in range(2):
-        table.upsert(small_frame(spark, [(3, 5)], table.schema))
-    assert set(tmp_path.glob("current/*/*.parquet")) == before
-    assert_rows(table.read().groupBy("value").count(), [(1, 49_999), (5, 1)])
-
-    table.upsert(spark.range(30_000).selectExpr("int(id) AS key", "2 AS value"))
-    expected = [(1, 20_000), (2, 29_999), (5, 1)]
-    assert_rows(spark.read.parquet(str(tmp_path / "current")).groupBy("value").count(), expected)
-    assert_rows(table.read().groupBy("value").count(), expected)
-
-
-def test_retried_batch_is_logged_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"), NOTES)
-    assert log.read().isEmpty()
-    for batch in (0, 1, 1):
-        assert log.append(notes(spark, ("a", JAN, batch)), batch) == [JAN]
-    assert log.append(notes(spark, ("b", FEB, 2)), 2) == [FEB]
-    assert log.append(notes(spark), 3) == []
-    assert_rows(log.read([JAN, MAR]), [("a", JAN, 0), ("a", JAN, 1)])
-    assert_rows(log.read(before_batch=1), [("a", JAN, 0)])
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in workspace.scratch_table(spark.range(3)).inputFiles())

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from creditloom.operators import joins
 from creditloom.plans.datamart import Datamart
 from creditloom.schemas import ATTRIBUTES, CLICKSTREAM, CORRECTIONS, FINANCIALS, LOANS
-from creditloom.sources import monthly_store
+from creditloom.sources import merged_table, monthly_store
 from creditloom.streaming import job as stream_job
 from creditloom.streaming.features import SilverFeatures
 from creditloom.streaming.job import replay
@@ -96,6 +96,25 @@ def test_older_correction_does_not_undo_a_delete_but_a_newer_one_does(feed):
     assert_rows(feed(CorrectedLoans).select("correction_id", "balance", "versions"), [(3, None, 3)])
 
 
+def test_batch_that_died_between_ledger_and_table_is_counted_once(spark, feed, tmp_path, monkeypatch):
+    upsert = merged_table.MergedTable.upsert
+
+    def ledger_only(table, changes):
+        if not table.path.endswith("ledger"):
+            raise RuntimeError("lost")
+        upsert(table, changes)
+
+    shown, job = ["correction_id", "versions"], CorrectedLoans(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    feed(CorrectedLoans, (CORRECTIONS, [correction(1, 5)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(merged_table.MergedTable, "upsert", ledger_only)
+        feed(CorrectedLoans, (CORRECTIONS, [correction(1, 5), correction(2, 10)]))
+    assert_rows(job.read().select(shown), [(1, 1)])
+    assert_rows(feed(CorrectedLoans).select(shown), [(2, 2)])
+    (ledger_file,) = job._ledger.read().inputFiles()
+    assert spark.read.parquet(ledger_file).count() == 2
+
+
 def test_late_match_replaces_the_row_with_nulls(spark, feed, tmp_path):
     shown = ["snapshot_date", "interest_rate", "fe_1"]
     first = (ATTRIBUTES, [applicant()]), (FINANCIALS, []), (CLICKSTREAM, [clicks(snapshot_date=FEB)])
