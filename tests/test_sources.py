@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from creditloom import workspace
