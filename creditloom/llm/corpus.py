@@ -103,6 +103,8 @@ def map_batches(
                 for column, field in zip(columns, layout, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(typed, schema=layout)
+        # A worker outlives its task, and would hold on to Arrow's freed buffers through the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

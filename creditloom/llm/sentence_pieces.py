@@ -31,7 +31,7 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
 _NO_PIECE = -1
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2**19
 _MAX_REMEMBERED = 400_000
 _MAX_REMEMBERED_BYTES = 64
 
@@ -83,7 +83,7 @@ class PieceModel:
     normalizer: bytes | None
     automaton: tuple
     known_words: dict[bytes, bytes] = field(default_factory=dict)
-    known_steps: dict[tuple[int, int], bool] = field(default_factory=dict)
+    known_steps: dict[int, bool] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -147,14 +147,14 @@ class PieceModel:
             symbols[best_at : best_at + 2] = [symbols[best_at] + symbols[best_at + 1]]
         if len(self.known_steps) >= _MAX_REMEMBERED:
             self.known_steps.clear()
-        allowed = self.known_steps[before, piece] = symbols == wanted
+        allowed = self.known_steps[before * len(self.scores) + piece] = symbols == wanted
         return allowed
 
     def segment(self, text: str) -> list[int]:
         """The ids on the best path through a normalized text. Of equal scores the longer last piece wins."""
         children, failure, spelled, output = self.automaton
         spellings, scores, steps, follows_merges = self.spellings, self.scores, self.known_steps, self.follows_merges
-        best, last, state = [0.0], [_NO_PIECE], 0
+        best, last, state, size = [0.0], [_NO_PIECE], 0, len(scores)
         for end, character in enumerate(text, 1):
             while state and character not in children[state]:
                 state = failure[state]
@@ -166,7 +166,7 @@ class PieceModel:
                 start = end - len(spellings[piece])
                 score = best[start] + scores[piece]
                 if score > top:
-                    allowed = steps.get((last[start], piece)) if follows_merges else True
+                    allowed = steps.get(last[start] * size + piece) if follows_merges else True
                     if allowed or (allowed is None and self._may_follow(last[start], piece)):
                         top, winner = score, piece
             if winner == _NO_PIECE or (character not in self.pieces and not follows_merges):
@@ -217,8 +217,8 @@ class PieceModel:
         cuts[offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = arrays.packed(data, word_offsets).dictionary_encode()
-        known = self.known_words
-        encoded = [known.get(word) or self._word_ids(word) for word in words.dictionary.to_pylist()]
+        known, distinct = self.known_words, words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [known.get(word) or self._word_ids(word) for word in distinct]
         ids, id_offsets = arrays.unpacked(pa.array(encoded, pa.large_binary()).take(words.indices), np.int32)
         return arrays.listed(ids, id_offsets[np.searchsorted(word_offsets, offsets)])
 
