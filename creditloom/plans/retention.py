@@ -1,7 +1,7 @@
 """Erasing customers who have long been inactive from all stores."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.concurrency import run_together
 from creditloom.functions.text import normalize
 from creditloom.months import Months
-from creditloom.operators.joins import spread_join
-from creditloom.operators.reports import distinct_dates
+from creditloom.operators.joins import without_keys
 from creditloom.plans.datamart import Datamart
 from creditloom.plans.stores import open_datamart, store_row_counts
 from creditloom.policy import REPORTING_MONTHS
@@ -36,16 +35,24 @@ def active_customers(sources: Iterable[DataFrame], cutoff: date) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(_customer()) for rows in recent)).dropna().distinct()
 
 
-def _months_with_expired(store: MonthlyStore, active: DataFrame) -> Months:
-    seen = store.read().select(_customer(), "snapshot_date").dropna().distinct()
-    return distinct_dates(seen.join(active, "_customer", "left_anti"))
+def _find_expired(stores: Mapping[str, MonthlyStore], active: DataFrame) -> tuple[DataFrame, dict[str, Months]]:
+    """The stored customers who are not active, and the months of each store that hold any of them."""
+    if not stores:
+        return active.limit(0), {}
+    seen = (
+        store.read().select(_customer(), "snapshot_date", F.lit(place).alias("_store")).dropna()
+        for place, store in enumerate(stores.values())
+    )
+    # Nothing is grouped after this join, so adaptive execution is free to split a pooled account's rows.
+    found = scratch_table(reduce(DataFrame.union, seen).join(active, "_customer", "left_anti"))
+    months = dict(found.groupBy("_store").agg(F.array_sort(F.collect_set("snapshot_date"))).collect())
+    touched = {name: months.get(place, []) for place, name in enumerate(stores)}
+    return scratch_table(found.select("_customer").distinct()), touched
 
 
-def _erase(store: MonthlyStore, active: DataFrame, months: Months) -> None:
+def _erase(store: MonthlyStore, expired: DataFrame, months: Months) -> None:
     rows = store.read(months, extras=True).withColumn("_customer", _customer())
-    flagged = spread_join(rows, lookups=[active.withColumn("_active", F.lit(True))], on=["_customer"], how="left")
-    kept = flagged.where("_active OR _customer IS NULL").drop("_customer", "_active")
-    store.replace(kept.hint("rebalance", "snapshot_date"), months)
+    store.replace(without_keys(rows, expired, ["_customer"]).drop("_customer"), months)
 
 
 def purge(mart: Datamart, active: DataFrame) -> dict[str, Months]:
@@ -58,14 +65,12 @@ def purge(mart: Datamart, active: DataFrame) -> dict[str, Months]:
     Replaced folders are removed if this run wrote them. Those of earlier runs are named in a warning and by
     :meth:`Datamart.unneeded_folders`, and the erasure is complete only when they have been deleted.
     """
-    active = scratch_table(active)
     with mart.publication("inactive customers erased", keep=1) as draft:
         stores = {**draft.stores, "quarantined_features": draft.quarantined_features}
         stores = {name: store for name, store in stores.items() if store.months()}
-        searches = [partial(_months_with_expired, store, active) for store in stores.values()]
-        touched = dict(zip(stores, run_together(mart.spark, searches), strict=True))
+        expired, touched = _find_expired(stores, active)
         filtered = [name for name, months in touched.items() if months and name != "gold_features"]
-        run_together(mart.spark, [partial(_erase, stores[name], active, touched[name]) for name in filtered])
+        run_together(mart.spark, [partial(_erase, stores[name], expired, touched[name]) for name in filtered])
         draft.build_features(touched.get("gold_features", []))
     log.info("Months rewritten: %s", ", ".join(f"{len(months)} of {name}" for name, months in touched.items()))
     if left := mart.unneeded_folders():

@@ -1,5 +1,6 @@
 """Versions of the stores: crashes, rollback, expiry and erasure. All ids and notes are made up."""
 
+import gzip
 import json
 import re
 from contextlib import suppress
@@ -216,9 +217,12 @@ def test_stopped_purges_leave_the_stores_readable_and_the_last_leaves_no_trace(s
     mart.refresh({source.name: frame(spark, source, rows) for source, rows in both}, [JAN])
     active = small_frame(spark, [("stays",)], "_customer string")
 
+    def content(file):
+        return gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
+
     def mentions():
         stored = (file for file in Path(mart.root).rglob("*") if file.is_file())
-        texts = (str(pq.read_table(file) if file.suffix == ".parquet" else file.read_bytes()) for file in stored)
+        texts = (str(pq.read_table(file) if file.suffix == ".parquet" else content(file)) for file in stored)
         return sum("forgotten" in text for text in texts)
 
     stops = ((MonthlyStore, "_write"), 5, 2), ((files, "write_once"), 0, 2), ((files, "remove"), 3, 1)
