@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.text import is_meaningful, normalize
-from creditloom.operators.joins import spread_join
+from creditloom.operators.joins import without_keys
 from creditloom.operators.schema import quoted
 from creditloom.policy import DEFAULT_LABEL
 from creditloom.schemas import LOANS
@@ -38,7 +38,7 @@ def merge_corrections(history: DataFrame, corrections: DataFrame) -> DataFrame:
     corrected = F.col("correction_id").isNotNull()
     winners = winning_corrections(history.where(corrected).unionByName(corrections))
     changed_keys = corrections.select(*LOAN_MONTH).distinct()
-    untouched = spread_join(history.where(~corrected), lookups=[changed_keys], on=LOAN_MONTH, how="left_anti")
+    untouched = without_keys(history.where(~corrected), changed_keys, LOAN_MONTH)
     return untouched.unionByName(winners).select(history.columns)
 
 
