@@ -16,6 +16,7 @@ from creditloom.operators.revisions import row_changes
 from creditloom.plans.datamart import Datamart
 from creditloom.policy import DEFAULT_LABEL, LabelDefinition
 from creditloom.schemas import BOOLEAN, DATE, LONG, TEXT, layout
+from creditloom.sources.monthly_store import regrouped_if_small
 from creditloom.workspace import small_frame
 
 _REFRESH_REPORT = layout(
@@ -34,7 +35,7 @@ def publish_loans(
     with mart.publication(note) as draft:
         silver = to_silver_loans(loans)
         changed = draft.silver_loans.changed_months(silver, months)
-        draft.silver_loans.replace(silver.hint("rebalance", "snapshot_date"), changed)
+        draft.silver_loans.replace(regrouped_if_small(silver, changed), changed)
         draft.update("gold_labels", draft.build_labels, months, definition)
     return mart.manifest.current().number
 
