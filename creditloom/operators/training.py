@@ -47,21 +47,31 @@ def join_labels_to_features(labels: DataFrame, features: DataFrame, mob: int = D
     return joined.select(*decisions.columns, *(name for name in features.columns if name != "customer_id"))
 
 
-def count_outcomes(labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LABEL.mob) -> DataFrame:
+def count_outcomes(
+    labels: DataFrame, features: DataFrame, mob: int = DEFAULT_LABEL.mob, known_by: Sequence[date] = ()
+) -> DataFrame:
     """The feature rows that :func:`join_labels_to_features` would use, with their ``good`` and ``bad`` labels counted.
 
     Labels are counted before the join, so the result is never larger than ``features``, even where a
-    pooled account has both many loans and many feature rows.
+    pooled account has both many loans and many feature rows. Given days ``known_by``, both counts are arrays
+    that hold, for each of these days, the labels dated on or before it. One join then serves all the days.
     """
+
+    def total(name: str) -> Column:
+        until = (F.expr(f"sum(if(label_date <= DATE'{day}', {name}, 0))") for day in known_by)
+        return (F.array(*until) if known_by else F.sum(name)).alias(name)
+
+    decisions = _decisions(labels, mob)
+    if known_by:
+        decisions = decisions.where(F.col("label_date") <= max(known_by))
     per_decision = (
-        _decisions(labels, mob)
-        .groupBy("customer_id", "decision_date")
+        decisions.groupBy("customer_id", "decision_date", *(["label_date"] if known_by else []))
         .agg(F.count_if(F.col("label") == 0).alias("good"), F.count_if(F.col("label") == 1).alias("bad"))
     )
     per_snapshot = (
         per_decision.join(snapshot_calendar(features, "customer_id", "snapshot_date"), "customer_id")
         .groupBy("customer_id", latest_date_until("decision_date").alias("snapshot_date"))
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        .agg(total("good"), total("bad"))
     )
     return spread_join(features, lookups=[per_snapshot], on=["customer_id", "snapshot_date"])
 

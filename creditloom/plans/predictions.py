@@ -17,7 +17,7 @@ from creditloom.plans.inputs import GOLD_NUMBERS, Data
 from creditloom.policy import DEFAULT_LABEL, REPORTING_MONTHS, LabelDefinition
 from creditloom.schemas import DATE, DOUBLE, LONG, TEXT, layout, types_of
 from creditloom.sources.monthly_store import MonthlyStore
-from creditloom.workspace import materialize, output_folder, scratch_table
+from creditloom.workspace import output_folder, scratch_table
 
 MODELS = layout(**types_of(MODEL_TABLE), training_rows=LONG, snapshot_date=DATE)
 PREDICTIONS = layout(customer_id=TEXT, score=DOUBLE, snapshot_date=DATE)
@@ -25,11 +25,10 @@ PREDICTIONS = layout(customer_id=TEXT, score=DOUBLE, snapshot_date=DATE)
 SCORED_MONTHS = month_starts("2024-01-01", "2024-12-01")
 
 
-def _model_of(day: date, labels: DataFrame, features: DataFrame, mob: int) -> DataFrame:
-    known = training.count_outcomes(labels.where(F.col("snapshot_date") <= day), features, mob)
-    known = materialize(known.select("good", "bad", *GOLD_NUMBERS))
+def _model_of(day: date, place: int, history: DataFrame) -> DataFrame:
+    known = history.select(*(F.col(name)[place].alias(name) for name in ("good", "bad")), *GOLD_NUMBERS)
     loans = known.select(F.sum(F.col("good") + F.col("bad"))).first()[0] or 0
-    table = LogisticModel.fit(known, GOLD_NUMBERS).to_table(labels.sparkSession)
+    table = LogisticModel.fit(known, GOLD_NUMBERS).to_table(history.sparkSession)
     return table.withColumns({"training_rows": F.lit(loans).cast("long"), "snapshot_date": F.lit(day)})
 
 
@@ -72,7 +71,9 @@ def prediction_store_backfill(
     labels = scratch_table(inputs.labels(spark, data, months, definition))
     features = scratch_table(inputs.gold_features(spark, data, months, GOLD_NUMBERS))
 
-    fitted = run_together(spark, [partial(_model_of, day, labels, features, definition.mob) for day in scored_months])
+    counted = training.count_outcomes(labels, features, definition.mob, known_by=scored_months)
+    history = scratch_table(counted.select("good", "bad", *GOLD_NUMBERS))
+    fitted = run_together(spark, [partial(_model_of, day, place, history) for place, day in enumerate(scored_months)])
     models.replace(reduce(DataFrame.union, fitted).coalesce(1), scored_months)
     scores = run_together(spark, [partial(_scores_of, day, models, features) for day in scored_months])
     store.replace(reduce(DataFrame.union, scores), scored_months)
